@@ -74,17 +74,23 @@ class MonthlyTrend:
 
     def update(self, ledger: PaymentLedger, batch_id: int) -> None:
         """Replace the touched months, add the new ones and leave the others as they are."""
-        rows, touched = ledger.cleaned(batch_id), None
+        calendar = {"year": F.year("date"), "month": F.month("date")}
+
+        def months_of(payments: DataFrame) -> DataFrame:
+            return keep_positive(payments).withColumns(calendar).select(*calendar).dropna().distinct()
+
+        rows, maybe_emptied = ledger.cleaned(batch_id), None
         if batch_id:
             changes = ledger.changes(batch_id)
-            changed = changes.added if changes.displaced is None else changes.added.unionByName(changes.displaced)
-            calendar = {"year": F.year("date"), "month": F.month("date")}
-            touched = keep_positive(changed).withColumns(calendar).select(*calendar).dropna().distinct()
-            # The calendar bounds this broadcast to twelve rows a year.
+            touched = months_of(changes.added)
+            if changes.displaced is not None:
+                maybe_emptied = months_of(changes.displaced)
+                touched = touched.union(maybe_emptied)
+            # The calendar bounds this broadcast.
             rows = rows.withColumns(calendar).join(F.broadcast(touched), list(calendar), "left_semi")
         delivered = F.col("origin") == FEED
         status = F.when(F.bool_and(delivered), "new").when(F.bool_or(delivered), "restated").otherwise("unchanged")
-        self._table.upsert(batch_id, month_totals(rows, status=status), cleared=touched)
+        self._table.upsert(batch_id, month_totals(rows, status=status), cleared=maybe_emptied)
 
     def read(self) -> DataFrame:
         """One row per month; ``status`` tells whether deliveries made it new, restated it or left it unchanged."""

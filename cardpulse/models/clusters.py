@@ -30,25 +30,30 @@ def client_points(cleaned: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
     return examples.groupBy("client_id").agg(row_count().alias("row_count"), *means)
 
 
-def _standardised(name: str, mean: float, deviation: float) -> Column:
-    return (F.col(name) - mean) / deviation if deviation > abs(mean) * _CONSTANT_BELOW else F.lit(0.0)
+def _standardised(name: str, mean: float | None, deviation: float | None) -> Column:
+    if mean is None or deviation <= abs(mean) * _CONSTANT_BELOW:
+        return F.lit(0.0)
+    return (F.col(name) - mean) / deviation
 
 
 def with_clusters(points: DataFrame, settings: ModelSettings, clusters: int = CLUSTERS) -> DataFrame:
-    """Add each client's ``cluster``. The points are read three times, so they should be cached or stored.
+    """Add each client's ``cluster``. The points are read several times, so they should be cached or stored.
 
     Features are standardised first; otherwise income, in rupees, would outweigh all the others.
     """
     moments = (F.struct(F.avg(name), F.stddev_pop(name)) for name in settings.features)
     size, *scales = points.agg(row_count(), *moments).first()
-    if not size:
+    coordinates = F.array(*(_standardised(name, *scale) for name, scale in zip(settings.features, scales)))
+    # MLlib fails with fewer distinct points than centres. For so few points the estimate is never too high.
+    k = min(clusters, points.agg(F.approx_count_distinct(coordinates)).first()[0])
+    if k < 2:
         return points.withColumn("cluster", F.lit(0))
-    coordinates = (_standardised(name, *scale) for name, scale in zip(settings.features, scales))
-    placed = points.withColumn("_point", array_to_vector(F.array(*coordinates)))
+    placed = points.withColumn("_point", array_to_vector(coordinates))
     k_means = KMeans(
         featuresCol="_point",
         predictionCol="cluster",
-        k=clusters,
+        k=k,
+        initSteps=k,
         tol=_TOLERANCE,
         maxIter=_MAX_ITERATIONS,
         seed=settings.seed,

@@ -49,13 +49,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner-join a stored lookup table that has one row per key.
+    """Left-join a stored lookup table that has one row per key.
 
     A small lookup is broadcast. Of a large one only the hot keys are, and the other rows are shuffled.
     """
     if fits_broadcast(lookup):
-        return join_on(rows, F.broadcast(lookup), keys)
+        return join_on(rows, F.broadcast(lookup), keys, "left")
     hot = hot_keys(rows, keys)
     hot_rows, other_rows = split_by_keys(rows, hot)
     hot_lookup, other_lookup = split_by_keys(lookup, hot)
-    return join_on(hot_rows, F.broadcast(hot_lookup), keys).unionByName(join_on(other_rows, other_lookup, keys))
+    in_place = join_on(hot_rows, F.broadcast(hot_lookup), keys, "left")
+    return in_place.unionByName(join_on(other_rows, other_lookup, keys, "left"))

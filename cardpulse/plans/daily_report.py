@@ -36,6 +36,7 @@ from cardpulse.sources.tables import read_table, write_table, write_tables
 log = logging.getLogger(__name__)
 
 DETAIL = "Transaction_Data"
+ALERTS = "At_Risk_Alerts"
 CLIENT_RISK = "Churn_Prediction"
 
 # The published tables, each with its columns of clients and of money, where it has them.
@@ -48,7 +49,7 @@ REPORT_TABLES = {
     "Age_Group_Analysis": ("clients", None),
     "Financial_Health": ("count", None),
     "Savings_Segments": ("count", None),
-    "At_Risk_Alerts": ("client_id", None),
+    ALERTS: ("client_id", None),
     CLIENT_RISK: ("client_id", None),
     "KPI_Digest": (None, None),
     DETAIL: ("client_id", "amount"),
@@ -70,7 +71,7 @@ def summary_tables(detail: DataFrame, figures: DataFrame, as_of: datetime, polic
         "Age_Group_Analysis": segments.age_group_analysis(detail, policy),
         "Financial_Health": segments.health_distribution(detail, policy),
         "Savings_Segments": segments.savings_segments(detail, policy),
-        "At_Risk_Alerts": alerts.at_risk_alerts(detail),
+        ALERTS: alerts.at_risk_alerts(detail),
         CLIENT_RISK: client_risk(detail, policy),
         "KPI_Digest": kpis.kpi_digest(figures, as_of),
     }
@@ -135,12 +136,12 @@ def _write_detail(extract: Extract, folder: str, as_of: datetime, policy: Policy
         model, fence = run_concurrently(
             spark,
             lambda: RiskModel.train(numbers, policy) if has_payments else None,
-            lambda: number(anomalies.iqr_fence(numbers, policy).first().upper_fence),
+            lambda: anomalies.iqr_fence(numbers, policy).first().upper_fence,
         )
         top_income = number(model.highest_income if model else None)
-        enriched = anomalies.enrich(cleaned, policy, top_income, fence)
+        enriched = anomalies.enrich(cleaned, policy, top_income, number(fence))
         detail = model.with_churn_probability(enriched) if model else enriched.withColumn("churn_probability", number(None))
-        labelled = anomalies.with_anomaly_label(with_indicators(numbers, policy, top_income), policy, fence)
+        labelled = anomalies.with_anomaly_label(with_indicators(numbers, policy, top_income), policy, number(fence))
 
         journal.begin()
         checks, counts, accuracy, *_ = run_concurrently(
@@ -151,7 +152,7 @@ def _write_detail(extract: Extract, folder: str, as_of: datetime, policy: Policy
             lambda: model and model.save(spark, child(folder, "model")),
             lambda: write_table(detail, folder, DETAIL),
         )
-    return {"quality": checks, "rows": counts, "model": accuracy}
+    return {"quality": checks, "rows": counts, "upper_fence": fence, "model": accuracy}
 
 
 def _write_audit(extract: Extract, folder: str, as_of: datetime, policy: Policy) -> dict[str, int]:
@@ -162,10 +163,17 @@ def _write_audit(extract: Extract, folder: str, as_of: datetime, policy: Policy)
     return {check.check_name: check.n for check in write_tables(tables, folder)["quality_report"].collect()}
 
 
+def report_figures(spark: SparkSession, folder: str) -> dict[str, Any]:
+    """The counts, fence and model accuracy of a finished run. Raises ``IncompleteReportError`` for any other folder."""
+    status = read_status(spark, folder)
+    if status.get("status") != COMPLETE:
+        raise IncompleteReportError(f"{folder} holds no complete report")
+    return status["figures"]
+
+
 def read_report(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The twelve tables of a finished run. Raises ``IncompleteReportError`` for any other folder."""
-    if read_status(spark, folder).get("status") != COMPLETE:
-        raise IncompleteReportError(f"{folder} holds no complete report")
+    report_figures(spark, folder)
     return {name: spark.read.parquet(child(folder, name)) for name in REPORT_TABLES}
 
 

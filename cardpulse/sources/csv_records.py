@@ -113,7 +113,7 @@ def parse_lines(
 
     A line is accepted if its reason is null. Otherwise the reason is the first that applies of
     ``blank``, ``header`` (the file's header is unusable), ``quoting``, ``field_count`` and ``value``.
-    A file's own header is never accepted, as "date" is no date. Files with only blank lines are left out.
+    A file's own header is never accepted, as "date" is no date.
     """
     placed = attach(lines, checkpointed(_layouts(lines, file, order, csv_format)), [file])
     # As a generator's output the fields are split once, however many filters Spark pushes towards them.

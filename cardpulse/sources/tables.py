@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -29,14 +30,16 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    "mode": "FAILFAST",
 }
 
+# By default the reader takes "" for null. With a noncharacter as the marker, only an empty field is null.
+_CSV_READ_OPTIONS = {**_CSV_OPTIONS, "nullValue": "\uffff", "mode": "FAILFAST"}
 
-def _options(table_format: str) -> dict:
+
+def _options(table_format: str, csv_options: Mapping[str, Any]) -> Mapping[str, Any]:
     if table_format not in TABLE_FORMATS:
         raise ValueError(f"Unknown table format {table_format!r}; choose from {', '.join(TABLE_FORMATS)}")
-    return _CSV_OPTIONS if table_format == "csv" else {}
+    return csv_options if table_format == "csv" else {}
 
 
 def read_payments(spark: SparkSession, path: str) -> DataFrame:
@@ -49,12 +52,12 @@ def read_table(
     spark: SparkSession, folder: str, name: str, schema: StructType | str, table_format: str = "parquet"
 ) -> DataFrame:
     """Read a table that ``write_table`` wrote, with a declared schema."""
-    return spark.read.load(child(folder, name), table_format, schema, **_options(table_format))
+    return spark.read.load(child(folder, name), table_format, schema, **_options(table_format, _CSV_READ_OPTIONS))
 
 
 def write_table(rows: DataFrame, folder: str, name: str, table_format: str = "parquet") -> DataFrame:
     """Write a table in parallel, replacing an earlier one of that name, and return it as read back."""
-    rows.write.options(**_options(table_format)).save(child(folder, name), table_format, "overwrite")
+    rows.write.options(**_options(table_format, _CSV_OPTIONS)).save(child(folder, name), table_format, "overwrite")
     return read_table(rows.sparkSession, folder, name, rows.schema, table_format)
 
 

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cardpulse.schema import FEED_COLUMNS, conform, ddl
+from cardpulse.session import session_settings
 from cardpulse.sources import filesystem
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -21,22 +21,6 @@ _STATE_ON_DISK = {
 }
 
 
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for one block. A stream takes a copy of them when it starts."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 class StreamJob(ABC):
     """A streaming query that keeps its tables and its checkpoint in one folder on shared storage."""
 
@@ -75,5 +59,6 @@ class StreamJob(ABC):
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         writer = self.writer(self.source(inbox, {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}))
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        with _session_settings(self.spark, settings):
+        # A stream takes its own copy of the settings when it starts.
+        with session_settings(self.spark, settings):
             return writer.option("checkpointLocation", filesystem.child(self.folder, "checkpoint")).start()
