@@ -16,6 +16,7 @@ from cardpulse.config import DEFAULT_POLICY, Policy
 from cardpulse.incremental.views import HealthScores, LatestProfiles, MonthlyTrend
 from cardpulse.models.risk import RiskModel
 from cardpulse.operators.cleaning import clean
+from cardpulse.operators.portfolio import Portfolio
 from cardpulse.plans import modelling
 from cardpulse.plans.audit import run_audit
 from cardpulse.plans.daily_report import IncompleteReportError, report_figures, run_daily_report
@@ -122,7 +123,7 @@ def audit(spark: SparkSession, args: Namespace) -> None:
 def churn(spark: SparkSession, args: Namespace) -> None:
     """Train, test and save the risk model, and publish each client's churn risk."""
     with _raw_payments(spark, args) as raw:
-        modelling.run_churn_prediction(clean(raw), args.output, _policy(args))
+        modelling.run_churn_prediction(Portfolio(raw, _policy(args)), args.output)
 
 
 def score(spark: SparkSession, args: Namespace) -> None:
@@ -134,19 +135,19 @@ def score(spark: SparkSession, args: Namespace) -> None:
 def cross_validate(spark: SparkSession, args: Namespace) -> None:
     """Test the risk model on clients that it never saw."""
     with _raw_payments(spark, args) as raw:
-        modelling.run_cross_validation(clean(raw), args.output, _policy(args))
+        modelling.run_cross_validation(Portfolio(raw, _policy(args)), args.output)
 
 
 def forecast(spark: SparkSession, args: Namespace) -> None:
     """Forecast which clients will be stressed next month, and test that on later months."""
     with _raw_payments(spark, args) as raw:
-        modelling.run_stress_forecast(clean(raw), args.output, _run_time(args), args.test_from, _policy(args))
+        modelling.run_stress_forecast(Portfolio(raw, _policy(args)), args.output, _run_time(args), args.test_from)
 
 
 def cluster(spark: SparkSession, args: Namespace) -> None:
     """Segment the clients by their financial indicators."""
     with _raw_payments(spark, args) as raw:
-        modelling.run_clustering(clean(raw), args.output, _policy(args))
+        modelling.run_clustering(Portfolio(raw, _policy(args)), args.output)
 
 
 def store_extract(spark: SparkSession, args: Namespace) -> None:

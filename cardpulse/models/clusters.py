@@ -9,10 +9,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardpulse.config import DEFAULT_POLICY, ModelSettings, Policy
+from cardpulse.config import ModelSettings
 from cardpulse.functions.aggregates import row_count
 from cardpulse.models.examples import in_fixed_layout, training_set
-from cardpulse.operators.features import with_indicators
 
 CLUSTERS = 4
 
@@ -23,10 +22,10 @@ _MAX_ITERATIONS = 200
 _CONSTANT_BELOW = 1e-12
 
 
-def client_points(cleaned: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def client_points(scored: DataFrame, settings: ModelSettings) -> DataFrame:
     """Per client: the number of their complete rows and their mean of each feature."""
-    examples = training_set(with_indicators(cleaned, policy), policy.model, ["client_id"]).dropna(subset="client_id")
-    means = (F.avg(name).alias(name) for name in policy.model.features)
+    examples = training_set(scored, settings, ["client_id"]).dropna(subset="client_id")
+    means = (F.avg(name).alias(name) for name in settings.features)
     return examples.groupBy("client_id").agg(row_count().alias("row_count"), *means)
 
 

@@ -17,7 +17,8 @@ from cardpulse.schema import ROW_SEQ
 TRAIN = "train"
 TEST = "test"
 
-_ROWS_PER_PARTITION = 1_000_000
+# A forest caches one weight per row and tree, which makes such a partition about 130 MB.
+_ROWS_PER_PARTITION = 250_000
 _MIN_PARTITIONS = 8
 
 

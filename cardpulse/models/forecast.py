@@ -7,27 +7,26 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardpulse.config import DEFAULT_POLICY, ModelSettings, Policy
+from cardpulse.config import ModelSettings
 from cardpulse.functions.aggregates import latest, percent_of_rows, row_count
 from cardpulse.functions.dates import month_index, month_label, wall_clock
 from cardpulse.models.forest import accuracy_measures, fit_and_score
 from cardpulse.operators.clients import client_months
-from cardpulse.operators.features import with_indicators
 from cardpulse.operators.reshape import side_by_side
 
 # Probabilities closer than one step count as tied in the ROC curve, which bounds its length.
 _ROC_STEPS = 100_000
 
 
-def client_month_outcomes(cleaned: DataFrame, as_of: datetime, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def client_month_outcomes(scored: DataFrame, as_of: datetime, settings: ModelSettings) -> DataFrame:
     """Per client and month up to ``as_of``: the features of its latest row, and stress in it and in the next.
 
     ``stressed_next`` is null if the client made no payment in the following month.
     """
-    known = with_indicators(cleaned, policy).where(F.col("date") <= wall_clock(as_of))
+    known = scored.where(F.col("date") <= wall_clock(as_of))
     months = client_months(known).agg(
         F.bool_or("financial_stress_flag").alias("stressed_now"),
-        latest(F.struct(*policy.model.features)).alias("latest"),
+        latest(F.struct(*settings.features)).alias("latest"),
     )
     history = Window.partitionBy("client_id").orderBy("month_index")
     is_followed = F.lead("month_index").over(history) == F.col("month_index") + 1

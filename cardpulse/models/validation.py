@@ -11,12 +11,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardpulse.config import DEFAULT_POLICY, ModelSettings, Policy
+from cardpulse.config import ModelSettings
 from cardpulse.functions.aggregates import row_count
 from cardpulse.functions.numeric import uniform_draw
 from cardpulse.models.examples import training_set
 from cardpulse.models.forest import accuracy_measures, fit_and_score
-from cardpulse.operators.features import with_indicators
 from cardpulse.operators.reshape import stacked
 from cardpulse.schema import ROW_SEQ
 from cardpulse.session import run_concurrently
@@ -24,10 +23,10 @@ from cardpulse.session import run_concurrently
 FOLDS = 5
 
 
-def folded_examples(cleaned: DataFrame, policy: Policy = DEFAULT_POLICY, folds: int = FOLDS) -> DataFrame:
+def folded_examples(scored: DataFrame, settings: ModelSettings, folds: int = FOLDS) -> DataFrame:
     """The training set of known clients, with each client dealt repeatably into one ``fold``."""
-    examples = training_set(with_indicators(cleaned, policy), policy.model, ["client_id"]).dropna(subset="client_id")
-    return examples.withColumn("fold", F.floor(uniform_draw(F.col("client_id"), policy.model.seed) * folds).cast("int"))
+    examples = training_set(scored, settings, ["client_id"]).dropna(subset="client_id")
+    return examples.withColumn("fold", F.floor(uniform_draw(F.col("client_id"), settings.seed) * folds).cast("int"))
 
 
 def out_of_fold_scores(examples: DataFrame, settings: ModelSettings, folds: int = FOLDS) -> DataFrame:

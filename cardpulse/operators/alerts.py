@@ -11,14 +11,15 @@ from cardpulse.functions.numeric import rounded
 from cardpulse.operators.cleaning import FEED
 
 
-def _stressed_rows(flagged: DataFrame) -> DataFrame:
+def stressed_rows(flagged: DataFrame) -> DataFrame:
+    """The stressed payments of known clients."""
     return flagged.where(F.col("financial_stress_flag") & F.col("client_id").isNotNull())
 
 
 def at_risk_alerts(featured: DataFrame) -> DataFrame:
     """One line per stressed client, built from their stressed rows only, weakest health score first."""
     return (
-        _stressed_rows(featured)
+        stressed_rows(featured)
         .groupBy("client_id")
         .agg(
             first_known("current_age").alias("age"),
@@ -40,7 +41,7 @@ def stress_spells(flagged: DataFrame) -> DataFrame:
     Rows are counted per month first, so the window over a client is bounded by the calendar.
     """
     months = (
-        _stressed_rows(flagged)
+        stressed_rows(flagged)
         .where(F.col("date").isNotNull())
         .groupBy("client_id", month_index(F.col("date")).alias("month_index"))
         .agg(row_count().alias("stressed_rows"), F.min("credit_score").alias("lowest_credit_score"))

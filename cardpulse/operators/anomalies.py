@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardpulse.config import DEFAULT_POLICY, LARGE_PAYMENT, NORMAL_PAYMENT, Policy
-from cardpulse.functions.aggregates import total
 from cardpulse.operators.features import with_features
 from cardpulse.operators.quantiles import (
     OUTER_QUARTILES,
     exact_quantiles,
-    ranked_quantile,
+    quantiles_of_smallest,
     ranked_values,
     with_small_group_quantiles,
 )
@@ -81,19 +78,17 @@ def client_amount_outliers(cleaned: DataFrame, policy: Policy = DEFAULT_POLICY)
 def iterated_iqr_fence(cleaned: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Remove the amounts above the fence and test the rest again, until none is removed. One row per pass.
 
-    What remains is always the smallest amounts. They are therefore ranked once, and each pass looks
-    up two quartiles and one count in that table instead of reading the payments again.
+    What remains is always the smallest amounts. They are therefore ranked and stored in order once, and
+    each pass reads only the row groups of that table that hold its quartiles and its fence.
     """
     passes = []
-    with staged(ranked_values(cleaned, "amount"), "amount-ranks") as ranks:
-        remaining = ranks.agg(total("copies")).first()[0]
-        for number in count(1) if remaining else ():
-            quartiles = (ranked_quantile(p, F.lit(remaining)).alias(name) for name, p in OUTER_QUARTILES.items())
-            q1, q3, fence = ranks.agg(*quartiles).select("q1", "q3", upper_fence(policy)).first()
-            kept = ranks.where(F.col("value") <= fence + FENCE_MARGIN).agg(total("copies")).first()[0]
-            removed = max(remaining - kept, 0)
-            passes.append((number, remaining, q1, q3, fence, removed))
-            if not removed:
-                break
-            remaining = kept
+    with staged(ranked_values(cleaned, "amount").orderBy("value"), "amount-ranks") as ranks:
+        remaining = removed = ranks.agg(F.max("up_to")).first()[0]
+        while removed:
+            quartiles = quantiles_of_smallest(ranks, remaining, OUTER_QUARTILES)
+            q1, q3, fence = quartiles.withColumn("upper_fence", upper_fence(policy)).first()
+            first_out = ranks.where(F.col("value") > fence + FENCE_MARGIN).orderBy("value").first()
+            removed = max(remaining - first_out.below, 0) if first_out else 0
+            passes.append((len(passes) + 1, remaining, q1, q3, fence, removed))
+            remaining -= removed
     return cleaned.sparkSession.createDataFrame(passes, _PASSES_SCHEMA)

@@ -44,6 +44,25 @@ def clean(raw: DataFrame, order: Sequence[str] = (ROW_SEQ,), keys: Sequence[str]
     return keep_positive(keep_first(conform(raw), keys, order))
 
 
+def highest_after_cleaning(raw: DataFrame, name: str, candidates: int = 1_000) -> float | None:
+    """The highest value of a column among the cleaned rows, nearly always found without shuffling the table.
+
+    The highest raw rows are checked for being the first of their id. If any is, no other row can beat the
+    best of those. If none is, the whole table is cleaned, so the answer is exact either way.
+    """
+    rows = conform(raw).select(ROW_SEQ, *PAYMENT_KEY, "amount", F.col(name).alias("value"))
+    shortlist = keep_first(keep_positive(rows).orderBy(F.desc_nulls_last("value"), ROW_SEQ).limit(candidates))
+    rivals = rows.select(*PAYMENT_KEY, F.col(ROW_SEQ).alias("rival_seq"))
+    survivors = (
+        join_on(rivals, F.broadcast(shortlist), PAYMENT_KEY)
+        .groupBy(ROW_SEQ, "value")
+        .agg(F.min("rival_seq").alias("first_seq"))
+        .where(F.col("first_seq") == F.col(ROW_SEQ))
+    )
+    highest = survivors.agg(F.max("value")).first()[0]
+    return keep_positive(keep_first(rows)).agg(F.max("value")).first()[0] if highest is None else highest
+
+
 def with_origin(rows: DataFrame, origin: str) -> DataFrame:
     """An extract or a delivery with ``origin`` and ``seq`` in place of its own sequence number."""
     seq = {EXTRACT: ROW_SEQ, FEED: FEED_SEQ}[origin]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardpulse.config import DEFAULT_POLICY, DIGITAL_METHOD, LARGE_PAYMENT, Policy
 from cardpulse.functions import finance
-from cardpulse.functions.aggregates import latest, latest_known, row_count
+from cardpulse.functions.aggregates import latest_known, row_count
 from cardpulse.functions.dates import month_index, month_label
 from cardpulse.functions.numeric import clipped, defined, percent, rounded_sum
 from cardpulse.operators.reshape import as_rows
@@ -60,18 +60,18 @@ def client_tier_shares(scored: DataFrame, policy: Policy = DEFAULT_POLICY) -> Da
     tiers = dict(enumerate(policy.health_tiers.labels))
     tier = F.array_position(F.lit(list(tiers.values())), F.col("health_tier")) - 1
     clients = (
-        scored.dropna(subset=["client_id", "health_tier"])
+        scored.dropna(subset="client_id")
         .withColumn("tier", tier)
         .groupBy("client_id")
         .agg(
-            row_count().alias("rows"),
-            F.max_by("tier", ROW_SEQ).alias("last_tier"),
+            F.count("tier").alias("rows"),
+            F.max_by("tier", F.when(F.col("tier").isNotNull(), F.col(ROW_SEQ))).alias("last_tier"),
             *(F.count_if(F.col("tier") == index).alias(f"rows_{index}") for index in tiers),
         )
     )
     totals = clients.agg(
         F.sum("rows").alias("rows"),
-        row_count().alias("clients"),
+        F.count("last_tier").alias("clients"),
         *(F.sum(f"rows_{index}").alias(f"rows_{index}") for index in tiers),
         *(F.count_if(F.col("last_tier") == index).alias(f"clients_{index}") for index in tiers),
     )
@@ -90,7 +90,7 @@ def client_tier_shares(scored: DataFrame, policy: Policy = DEFAULT_POLICY) -> Da
 
 def health_tier_migration(scored: DataFrame) -> DataFrame:
     """How many clients moved from each tier to each tier between consecutive months; staying counts too."""
-    months = client_months(scored.dropna(subset="health_tier")).agg(latest("health_tier").alias("to_tier"))
+    months = client_months(scored).agg(latest_known("health_tier").alias("to_tier")).dropna(subset="to_tier")
     history = Window.partitionBy("client_id").orderBy("month_index")
     follows_on = F.lag("month_index").over(history) == F.col("month_index") - 1
     moves = (

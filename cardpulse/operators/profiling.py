@@ -61,8 +61,12 @@ def column_profile(raw: DataFrame) -> DataFrame:
 
 
 def preview(raw: DataFrame, n: int = 5) -> DataFrame:
-    """The first rows in the extract's own order."""
-    return raw.orderBy(ROW_SEQ).limit(n)
+    """The first rows in the extract's own order.
+
+    Their positions are found from ``row_seq`` alone, so other columns are read only in the row groups that hold them.
+    """
+    last = raw.select(ROW_SEQ).orderBy(ROW_SEQ).limit(n).agg(F.max(ROW_SEQ)).scalar()
+    return raw.where(F.col(ROW_SEQ) <= last).orderBy(ROW_SEQ).limit(n)
 
 
 def _measurements(raw: DataFrame) -> dict[str, Column]:

@@ -12,7 +12,7 @@ from cardpulse.config import DEFAULT_POLICY, Policy
 from cardpulse.functions.aggregates import row_count, total
 from cardpulse.functions.dates import wall_clock
 from cardpulse.functions.numeric import holds
-from cardpulse.operators.cleaning import PAYMENT_KEY
+from cardpulse.operators.cleaning import PAYMENT_KEY, keep_first, keep_positive
 from cardpulse.operators.reshape import as_rows
 from cardpulse.schema import ROW_SEQ, column, payment_columns, quoted
 
@@ -86,16 +86,15 @@ def quality_report(raw: DataFrame, as_of: datetime, policy: Policy = DEFAULT_POL
     return lines.where((F.col("n") > 0) | F.col("check_name").isin(*always))
 
 
-def flagged_rows(cleaned: DataFrame, as_of: datetime, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The cleaned rows with an invalid credit score, a future date or nulls, and which columns are null."""
-    checks = findings(cleaned, wall_clock(as_of), policy)
-    null_columns = F.concat_ws(",", *(F.when(column(name).isNull(), name) for name in payment_columns(cleaned)))
-    return cleaned.select(
-        ROW_SEQ,
-        "transaction_id",
-        *(check.alias(name) for name, check in checks.items()),
-        null_columns.alias("null_columns"),
-    ).where(F.col("invalid_credit_score") | F.col("future_date") | (F.col("null_cells") > 0))
+def flagged_rows(raw: DataFrame, as_of: datetime, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The rows that cleaning keeps despite an invalid credit score, a future date or nulls, and which columns are null.
+
+    As for the counts, rows are reduced to their findings before they are shuffled.
+    """
+    checks = findings(raw, wall_clock(as_of), policy)
+    checks["null_columns"] = F.concat_ws(",", *(F.when(column(name).isNull(), name) for name in payment_columns(raw)))
+    kept = keep_positive(keep_first(raw.withColumns(checks))).select(ROW_SEQ, "transaction_id", *checks)
+    return kept.where(F.col("invalid_credit_score") | F.col("future_date") | (F.col("null_cells") > 0))
 
 
 def duplicate_id_conflicts(raw: DataFrame) -> DataFrame:

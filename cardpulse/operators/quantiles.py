@@ -9,7 +9,9 @@ rows, however large or skewed the table is.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,18 +36,25 @@ def _value_counts(rows: DataFrame, name: str, by: Sequence[str]) -> DataFrame:
 
 
 def _subdivide(values: DataFrame, by: Sequence[str], cell: str) -> DataFrame:
-    """Count values per cell and refine ``below``, the number of smaller values, from their parent cell to that one."""
+    """Rank the cells within their parent cell, whose ``below`` the values carry.
+
+    A cell's ``below`` counts the rows before it, and its ``up_to`` includes its own.
+    """
     cells = values.groupBy(*by, "below", cell).agg(F.sum("copies").alias("copies"))
     running = F.sum("copies").over(Window.partitionBy(*by, "below").orderBy(cell))
-    return cells.withColumn("below", F.col("below") + running - F.col("copies"))
+    return _with_below(cells.withColumn("up_to", F.col("below") + running))
+
 
+def _with_below(cells: DataFrame) -> DataFrame:
+    return cells.withColumn("below", F.col("up_to") - F.col("copies")).drop("copies")
 
-def holds_position(position: Column) -> Column:
+
+def _holds_position(position: Column) -> Column:
     """Whether a ranked row holds one of the two sorted values around a position, counted from 0."""
-    return (F.col("below") <= F.ceil(position)) & (F.floor(position) < F.col("below") + F.col("copies"))
+    return (F.col("below") <= F.ceil(position)) & (F.col("up_to") > F.floor(position))
 
 
-def interpolated(low: Column, high: Column, position: Column) -> Column:
+def _interpolated(low: Column, high: Column, position: Column) -> Column:
     """The point between two neighbouring values at a fractional position, measured from the nearer one."""
     fraction = position - F.floor(position)
     return (
@@ -55,20 +64,26 @@ def interpolated(low: Column, high: Column, position: Column) -> Column:
     )
 
 
-def ranked_quantile(probability: float, n: Column) -> Column:
+def _ranked_quantile(probability: float, n: Column) -> Column:
     """Aggregate ranked rows to a quantile of their ``n`` smallest values."""
     position = (n - 1) * probability
-    neighbour = F.when(holds_position(position), F.col("value"))
-    return interpolated(F.min(neighbour), F.max(neighbour), F.max(position))
+    neighbour = F.when(_holds_position(position), F.col("value"))
+    return _interpolated(F.min(neighbour), F.max(neighbour), F.max(position))
 
 
 def ranked_values(rows: DataFrame, name: str) -> DataFrame:
-    """``(value, copies, below)`` for every distinct non-null value; ``below`` counts the rows with a smaller one."""
+    """``(value, below, up_to)`` per distinct non-null value: the rows with a smaller one, and with no larger one."""
     counts = _value_counts(rows, name, ())
     values = counts.withColumn("below", F.lit(0))
     for cell in _GRIDS:
-        values = counts.join(_subdivide(values, (), cell).drop("copies"), cell)
-    return _subdivide(values, (), "value").select("value", "copies", "below")
+        values = counts.join(_subdivide(values, (), cell).drop("up_to"), cell)
+    return _subdivide(values, (), "value").select("value", "below", "up_to")
+
+
+def quantiles_of_smallest(ranks: DataFrame, n: int, probabilities: Mapping[str, float]) -> DataFrame:
+    """One row with the quantiles of the ``n`` smallest values, looked up in a table of ``ranked_values``."""
+    wanted = reduce(operator.or_, (_holds_position(F.lit((n - 1) * p)) for p in probabilities.values()))
+    return ranks.where(wanted).agg(*(_ranked_quantile(p, F.lit(n)).alias(label) for label, p in probabilities.items()))
 
 
 def exact_quantiles(
@@ -81,10 +96,10 @@ def exact_quantiles(
     """
     counts = _value_counts(rows, name, by)
     search = (*by, "probability")
-    wanted = holds_position((F.col("n") - 1) * F.col("probability"))
+    wanted = _holds_position((F.col("n") - 1) * F.col("probability"))
 
     def values_in(cells: DataFrame, cell: str) -> DataFrame:
-        chosen = cells.where(wanted).drop("copies")
+        chosen = cells.where(wanted).drop("up_to")
         return counts.join(F.broadcast(chosen) if few_groups or not by else chosen, [*by, cell])
 
     in_order = Window.partitionBy(*search).orderBy("coarse_cell")
@@ -93,13 +108,14 @@ def exact_quantiles(
         counts.groupBy(*by, "coarse_cell")
         .agg(F.sum("copies").alias("copies"))
         .withColumn("probability", F.explode(F.lit(sorted({float(p) for p in probabilities.values()}))))
-        .withColumns({"n": F.sum("copies").over(whole), "below": F.sum("copies").over(in_order) - F.col("copies")})
+        .withColumns({"n": F.sum("copies").over(whole), "up_to": F.sum("copies").over(in_order)})
+        .transform(_with_below)
     )
     fine = _subdivide(values_in(coarse, "coarse_cell"), (*search, "n"), "fine_cell")
     ranked = _subdivide(values_in(fine, "fine_cell"), (*search, "n"), "value")
     return ranked.groupBy(*by).agg(
         F.coalesce(F.max("n"), F.lit(0)).alias("n"),
-        *(ranked_quantile(probability, F.col("n")).alias(label) for label, probability in probabilities.items()),
+        *(_ranked_quantile(probability, F.col("n")).alias(label) for label, probability in probabilities.items()),
     )
 
 
@@ -117,6 +133,6 @@ def with_small_group_quantiles(
     def quantile(probability: float) -> Column:
         position = (F.col("n") - 1) * probability
         neighbour = F.when(F.abs(F.col("_rank") - position) < 1, F.col(name))
-        return interpolated(F.min(neighbour).over(whole), F.max(neighbour).over(whole), position)
+        return _interpolated(F.min(neighbour).over(whole), F.max(neighbour).over(whole), position)
 
     return ranked.withColumns({label: quantile(p) for label, p in probabilities.items()}).drop("_rank")

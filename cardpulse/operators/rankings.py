@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardpulse.functions.aggregates import exact_mean, row_count
+from cardpulse.functions.aggregates import exact_mean, first_known, row_count
+from cardpulse.operators.alerts import stressed_rows
 
 
 def top_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], k: int) -> DataFrame:
@@ -45,9 +46,10 @@ def city_savings_ranking(featured: DataFrame) -> DataFrame:
     return ranked.select("merchant_city", F.col("value").alias("avg_savings_capacity"), "baseline", "position")
 
 
-def city_stress_ranking(alerts: DataFrame) -> DataFrame:
-    """Cities ranked by their number of lines in ``at_risk_alerts``."""
-    ranked = rank_groups(alerts, "city", {"clients": row_count()})
+def city_stress_ranking(flagged: DataFrame) -> DataFrame:
+    """Cities ranked by their stressed clients. As in the alerts, a client belongs to their first known city."""
+    clients = stressed_rows(flagged).groupBy("client_id").agg(first_known("merchant_city").alias("city"))
+    ranked = rank_groups(clients, "city", {"clients": row_count()})
     return ranked.select("city", F.col("value").alias("stressed_clients"), "position")
 
 

@@ -28,7 +28,12 @@ def _volume() -> dict[str, Column]:
 
 
 def _report(rows: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
-    return rows.dropna(subset=keys).groupBy(*keys).agg(*(measure.alias(name) for name, measure in measures.items()))
+    # The null group is dropped afterwards. Ahead of the grouping, Spark would copy the whole formula behind
+    # a band into the filter once per edge, and the generated code would be too long for the JIT compiler.
+    groups = rows.groupBy(*keys).agg(
+        F.count(keys[0]).alias("_keyed_rows"), *(measure.alias(name) for name, measure in measures.items())
+    )
+    return groups.where(F.col("_keyed_rows") > 0).drop("_keyed_rows")
 
 
 def _band_report(featured: DataFrame, key: str, bands: Bands, **measures: Column) -> DataFrame:

@@ -49,13 +49,14 @@ def approx_city_quartiles(
     rows: DataFrame, names: Sequence[str] = PROFILED_COLUMNS, rank_error: float = 0.001
 ) -> DataFrame:
     """Per city and column: the exact number of values and their estimated quartiles."""
-    values = melted(
-        rows.dropna(subset="merchant_city"), {name: F.col(name).cast("double") for name in names}, ["merchant_city"]
-    )
-    quartiles = _estimated_quantiles("value", QUARTILES, rank_error)
-    return values.groupBy("merchant_city", "column_name").agg(
-        row_count().alias("n"), *(quartile.alias(name) for name, quartile in quartiles.items())
-    )
+
+    def profile(name: str) -> Column:
+        quartiles = (estimate.alias(label) for label, estimate in _estimated_quantiles(name, QUARTILES, rank_error).items())
+        return F.struct(F.lit(name).alias("column_name"), F.count(name).alias("n"), *quartiles)
+
+    cities = rows.dropna(subset="merchant_city").groupBy("merchant_city")
+    profiles = cities.agg(F.array(*map(profile, names)).alias("profiles"))
+    return profiles.select("merchant_city", F.inline("profiles")).where(F.col("n") > 0)
 
 
 def approx_unique_clients(cleaned: DataFrame, precision: int = 14) -> DataFrame:

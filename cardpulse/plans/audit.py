@@ -16,7 +16,7 @@ def run_audit(raw: DataFrame, folder: str, as_of: datetime, policy: Policy = DEF
     tables = {
         "quality_report": quality.quality_report(raw, as_of, policy),
         "removed_rows": cleaning.removed_rows(raw),
-        "flagged_rows": quality.flagged_rows(cleaning.clean(raw), as_of, policy),
+        "flagged_rows": quality.flagged_rows(raw, as_of, policy),
         "duplicate_id_conflicts": quality.duplicate_id_conflicts(raw),
         "frequent_ids": sketches.frequent_values(raw),
     }

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardpulse.config import DEFAULT_POLICY, Policy
 from cardpulse.models.risk import risk_overview
 from cardpulse.operators import alerts, anomalies, clients, dashboard, rankings
-from cardpulse.plans.daily_report import ALERTS, CLIENT_RISK, DETAIL, read_report
+from cardpulse.plans.daily_report import CLIENT_RISK, DETAIL, read_report
 from cardpulse.sources.tables import write_tables
 
 
@@ -21,7 +21,7 @@ def run_dashboard(
         "cube": dashboard.dashboard_cube(detail),
         "city_monthly_trend": dashboard.city_monthly_trend(detail),
         "city_savings_ranking": rankings.city_savings_ranking(detail),
-        "city_stress_ranking": rankings.city_stress_ranking(report[ALERTS]),
+        "city_stress_ranking": rankings.city_stress_ranking(detail),
         "top_savers": rankings.top_savers_per_city(detail),
         "churn_overview": risk_overview(report[CLIENT_RISK]),
         "client_profiles": clients.client_profiles(detail),

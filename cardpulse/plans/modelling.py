@@ -1,4 +1,4 @@
-"""The model jobs. Each takes cleaned payments, writes its tables into a folder and returns them as read back."""
+"""The model jobs. Each writes its tables into a folder and returns them as read back."""
 
 from __future__ import annotations
 
@@ -6,19 +6,20 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from cardpulse.config import DEFAULT_POLICY, Policy
 from cardpulse.models import clusters, forecast, validation
 from cardpulse.models.examples import model_inputs
 from cardpulse.models.risk import RiskModel, client_risk, risk_overview
+from cardpulse.operators.portfolio import Portfolio
 from cardpulse.session import cached, run_concurrently
 from cardpulse.sources.filesystem import child
 from cardpulse.sources.tables import write_table
 
 
-def run_churn_prediction(cleaned: DataFrame, folder: str, policy: Policy = DEFAULT_POLICY) -> dict[str, DataFrame]:
+def run_churn_prediction(portfolio: Portfolio, folder: str) -> dict[str, DataFrame]:
     """Train, test and save the risk model, and publish ``clients``, ``accuracy`` and ``risk_overview``."""
-    spark = cleaned.sparkSession
-    with cached(model_inputs(cleaned, policy.model, ["client_id", "merchant_city", "current_age"])) as payments:
+    spark, policy = portfolio.raw.sparkSession, portfolio.policy
+    shown = ["client_id", "merchant_city", "current_age"]
+    with cached(model_inputs(portfolio.cleaned, policy.model, shown)) as payments:
         model = RiskModel.train(payments, policy)
         clients, accuracy, _ = run_concurrently(
             spark,
@@ -30,25 +31,28 @@ def run_churn_prediction(cleaned: DataFrame, folder: str, policy: Policy = DEFAU
     return {"clients": clients, "accuracy": accuracy, "risk_overview": overview}
 
 
-def run_cross_validation(cleaned: DataFrame, folder: str, policy: Policy = DEFAULT_POLICY) -> dict[str, DataFrame]:
+def run_cross_validation(portfolio: Portfolio, folder: str) -> dict[str, DataFrame]:
     """Score every client with a forest that never saw them; publish ``scores`` and ``fold_accuracy``."""
-    with cached(validation.folded_examples(cleaned, policy)) as examples:
-        scores = write_table(validation.out_of_fold_scores(examples, policy.model), folder, "scores")
+    settings = portfolio.policy.model
+    with cached(validation.folded_examples(portfolio.scored(), settings)) as examples:
+        scores = write_table(validation.out_of_fold_scores(examples, settings), folder, "scores")
     return {"scores": scores, "fold_accuracy": write_table(validation.fold_accuracy(scores), folder, "fold_accuracy")}
 
 
 def run_stress_forecast(
-    cleaned: DataFrame, folder: str, as_of: datetime, test_from: datetime, policy: Policy = DEFAULT_POLICY
+    portfolio: Portfolio, folder: str, as_of: datetime, test_from: datetime
 ) -> dict[str, DataFrame]:
     """Forecast next month's stress from ``test_from`` on; publish ``forecasts`` and their ``quality``."""
-    with cached(forecast.client_month_outcomes(cleaned, as_of, policy)) as months:
-        forecasts = write_table(forecast.forecast_stress(months, test_from, policy.model), folder, "forecasts")
+    settings = portfolio.policy.model
+    with cached(forecast.client_month_outcomes(portfolio.scored(), as_of, settings)) as months:
+        forecasts = write_table(forecast.forecast_stress(months, test_from, settings), folder, "forecasts")
     return {"forecasts": forecasts, "quality": write_table(forecast.forecast_quality(forecasts), folder, "quality")}
 
 
-def run_clustering(cleaned: DataFrame, folder: str, policy: Policy = DEFAULT_POLICY) -> dict[str, DataFrame]:
+def run_clustering(portfolio: Portfolio, folder: str) -> dict[str, DataFrame]:
     """Segment the clients; publish ``clients`` with their cluster, and the clusters' ``centres``."""
-    with cached(clusters.client_points(cleaned, policy)) as points:
-        clients = write_table(clusters.with_clusters(points, policy.model), folder, "clients")
-    centres = clusters.cluster_centres(clients, policy.model.features)
+    settings = portfolio.policy.model
+    with cached(clusters.client_points(portfolio.scored(), settings)) as points:
+        clients = write_table(clusters.with_clusters(points, settings), folder, "clients")
+    centres = clusters.cluster_centres(clients, settings.features)
     return {"clients": clients, "centres": write_table(centres, folder, "centres")}

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardpulse.operators import alerts, anomalies
-from cardpulse.operators.features import with_indicators, with_stress_flag
-from cardpulse.queries.inputs import CLEANED_SQL, ENRICHED_SQL, FEATURED_SQL, FENCE_SQL, cleaned_payments, sql_rounded
+from cardpulse.operators.features import with_stress_flag
+from cardpulse.queries.inputs import cleaned_payments, portfolio
+from cardpulse.queries.shared_sql import CLEANED_SQL, ENRICHED_SQL, FEATURED_SQL, FENCE_SQL, sql_rounded
 from cardpulse.schema import ROW_SEQ
 
 
@@ -63,7 +64,7 @@ SELECT round_no, rows_in, q1, q3, upper_fence, rows_in - len(kept) AS rows_remov
 
 def at_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The early-warning list: one line per stressed client, weakest health score first."""
-    return alerts.at_risk_alerts(with_indicators(cleaned_payments(spark, data_dir)))
+    return alerts.at_risk_alerts(portfolio(spark, data_dir).scored())
 
 
 ALERTS_SQL = f"""alerts AS (

@@ -8,16 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardpulse.operators import cleaning, quality
-from cardpulse.queries.inputs import (
-    CLEANED_SQL,
-    NULL_CELLS_SQL,
-    NULL_COLUMNS_SQL,
-    PAYMENT_COLUMNS_SQL,
-    RAW_SQL,
-    REPORT_TIME,
-    cleaned_payments,
-    raw_payments,
-)
+from cardpulse.queries.inputs import REPORT_TIME, cleaned_payments, raw_payments
+from cardpulse.queries.shared_sql import CLEANED_SQL, NULL_CELLS_SQL, NULL_COLUMNS_SQL, PAYMENT_COLUMNS_SQL, RAW_SQL
 from cardpulse.sources.tables import write_table
 from cardpulse.sources.workspace import new_folder
 
@@ -128,7 +120,7 @@ FROM placed WHERE reason IS NOT NULL"""
 
 def flagged_rows(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """The rows that cleaning keeps but flags: invalid credit scores, future dates and missing values."""
-    return quality.flagged_rows(cleaned_payments(spark, data_dir), as_of)
+    return quality.flagged_rows(raw_payments(spark, data_dir), as_of)
 
 
 FLAGGED_ROWS_SQL = f"""

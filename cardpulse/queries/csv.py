@@ -6,13 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardpulse.operators.profiling import monthly_volume
 from cardpulse.plans.ingest import run_ingest
-from cardpulse.queries.inputs import (
-    PAYMENT_COLUMNS_SQL,
-    archived_lines,
-    cleaned_payments,
-    raw_payments,
-    restored_csv_folder,
-)
+from cardpulse.queries.inputs import archived_lines, cleaned_payments, raw_payments, restored_csv_folder
+from cardpulse.queries.shared_sql import PAYMENT_COLUMNS_SQL
 from cardpulse.schema import ROW_SEQ
 from cardpulse.sources.csv_records import DEFAULT_FORMAT, rejected_lines
 from cardpulse.sources.tables import write_table

@@ -10,15 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardpulse.plans.daily_report import control_totals, run_daily_report
 from cardpulse.queries.csv import JUDGED_LINES_SQL
-from cardpulse.queries.inputs import (
-    FEATURED_SQL,
-    PAYMENT_COLUMNS_SQL,
-    REPORT_TIME,
-    extract_path,
-    restored_csv_folder,
-    sql_first_rows,
-    sql_with_features,
-)
+from cardpulse.queries.inputs import REPORT_TIME, extract_path, restored_csv_folder
+from cardpulse.queries.shared_sql import FEATURED_SQL, PAYMENT_COLUMNS_SQL, sql_first_rows, sql_with_features
 from cardpulse.sources.tables import write_tables
 from cardpulse.sources.workspace import new_folder
 

@@ -5,17 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardpulse.operators import clients, dashboard, rankings
-from cardpulse.operators.anomalies import enrich
-from cardpulse.operators.features import with_health_score, with_savings_capacity
-from cardpulse.queries.anomalies import ALERTS_SQL, at_risk_alerts
-from cardpulse.queries.inputs import (
-    CLEANED_SQL,
-    ENRICHED_SQL,
-    FEATURED_SQL,
-    cleaned_payments,
-    featured_payments,
-    sql_rounded,
-)
+from cardpulse.operators.features import with_savings_capacity, with_stress_flag
+from cardpulse.queries.anomalies import ALERTS_SQL
+from cardpulse.queries.inputs import cleaned_payments, portfolio
+from cardpulse.queries.shared_sql import CLEANED_SQL, ENRICHED_SQL, FEATURED_SQL, sql_rounded
 
 _MEAN_CAPACITY_SQL = "sum(round(savings_capacity * 100)) / (count(savings_capacity) * 100)"
 
@@ -34,7 +27,7 @@ FROM featured WHERE merchant_city IS NOT NULL GROUP BY merchant_city"""
 
 def city_stress_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities ranked by their number of early-warning clients."""
-    return rankings.city_stress_ranking(at_risk_alerts(spark, data_dir))
+    return rankings.city_stress_ranking(with_stress_flag(cleaned_payments(spark, data_dir)))
 
 
 CITY_STRESS_RANKING_SQL = f"""
@@ -62,7 +55,7 @@ FROM savers QUALIFY position <= 10"""
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's figures under every combination of its year, city, income and health filters."""
-    return dashboard.dashboard_cube(featured_payments(spark, data_dir))
+    return dashboard.dashboard_cube(portfolio(spark, data_dir).featured())
 
 
 DASHBOARD_CUBE_SQL = f"""
@@ -104,7 +97,7 @@ FROM months"""
 
 def client_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile per client: activity, spending, health, savings capacity and warnings."""
-    return clients.client_profiles(enrich(cleaned_payments(spark, data_dir)))
+    return clients.client_profiles(portfolio(spark, data_dir).enriched())
 
 
 CLIENT_PROFILES_SQL = f"""
@@ -120,7 +113,7 @@ FROM counted WHERE client_id IS NOT NULL GROUP BY client_id"""
 
 def client_tier_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each health tier's share of clients beside its share of payments, which busy accounts distort."""
-    return clients.client_tier_shares(with_health_score(cleaned_payments(spark, data_dir)))
+    return clients.client_tier_shares(portfolio(spark, data_dir).scored())
 
 
 CLIENT_TIER_SHARES_SQL = f"""
@@ -135,7 +128,7 @@ FROM tiered GROUP BY health_tier"""
 
 def health_tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How clients move between health tiers from one month to the next."""
-    return clients.health_tier_migration(with_health_score(cleaned_payments(spark, data_dir)))
+    return clients.health_tier_migration(portfolio(spark, data_dir).scored())
 
 
 HEALTH_TIER_MIGRATION_SQL = f"""

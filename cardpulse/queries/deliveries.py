@@ -13,8 +13,9 @@ from cardpulse.operators import alerts
 from cardpulse.operators.cleaning import EXTRACT, clean_merged
 from cardpulse.operators.features import with_stress_flag
 from cardpulse.plans.deliveries import PaymentStore
-from cardpulse.queries.inputs import FEED_END, MERGED_SQL, raw_payments, sql_with_features, stored_feed
+from cardpulse.queries.inputs import FEED_END, raw_payments, stored_feed
 from cardpulse.queries.reports import MONTH_MEASURES_SQL
+from cardpulse.queries.shared_sql import MERGED_SQL, sql_with_features
 from cardpulse.schema import CARRIED_COLUMNS, ROW_SEQ
 from cardpulse.sources.feed import delivery_periods
 from cardpulse.sources.workspace import new_folder

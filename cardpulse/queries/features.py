@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardpulse.operators import anomalies, features
-from cardpulse.queries.inputs import ENRICHED_SQL, FEATURED_SQL, PAYMENT_COLUMNS_SQL, cleaned_payments
+from cardpulse.operators import features
+from cardpulse.queries.inputs import cleaned_payments, portfolio
+from cardpulse.queries.shared_sql import ENRICHED_SQL, FEATURED_SQL, PAYMENT_COLUMNS_SQL
 from cardpulse.schema import ROW_SEQ
 from cardpulse.sources.tables import write_table
 from cardpulse.sources.workspace import new_folder
@@ -77,7 +78,7 @@ DEBT_TO_INCOME_SQL = _per_payment_sql("total_debt, yearly_income, debt_to_income
 
 
 def _scored(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return features.with_health_score(cleaned_payments(spark, data_dir)).select(ROW_SEQ, *columns)
+    return portfolio(spark, data_dir).scored().select(ROW_SEQ, *columns)
 
 
 def financial_health_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +145,7 @@ FINANCIAL_STRESS_FLAG_SQL = _per_payment_sql("client_id, debt_to_income, financi
 
 def enriched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the detail table, with all seventeen features and both flags, and return it as read back."""
-    return write_table(anomalies.enrich(cleaned_payments(spark, data_dir)), new_folder(spark, "detail"), "payments")
+    return write_table(portfolio(spark, data_dir).enriched(), new_folder(spark, "detail"), "payments")
 
 
 ENRICHED_TRANSACTIONS_SQL = f"""

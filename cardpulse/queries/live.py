@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardpulse.queries.anomalies import iqr_fence
-from cardpulse.queries.inputs import (
+from cardpulse.queries.inputs import stored_feed
+from cardpulse.queries.risk import saved_model_folder
+from cardpulse.queries.shared_sql import (
     CLEANED_FEED_SQL,
     CLEANED_SQL,
     FEED_SQL,
     FENCE_SQL,
     NULL_CELLS_SQL,
     sql_with_features,
-    stored_feed,
 )
-from cardpulse.queries.risk import saved_model_folder
 from cardpulse.sources.workspace import new_folder
 from cardpulse.streaming.alerts import ChurnScores, LargePayments, StressAlerts
 from cardpulse.streaming.backfill import backfill_feed

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardpulse.operators import profiling, quality, rankings
 from cardpulse.plans.exploration import SUMMARY, run_exploration
-from cardpulse.queries.inputs import NULL_CELLS_SQL, RAW_SQL, extract_path, raw_payments, sql_rounded
+from cardpulse.queries.inputs import extract_path, raw_payments
+from cardpulse.queries.shared_sql import NULL_CELLS_SQL, RAW_SQL, sql_rounded
 from cardpulse.sources.workspace import new_folder
 
 _DUPLICATE_ROWS_SQL = "count(*) - (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (row_seq) FROM raw))"

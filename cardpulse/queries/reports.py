@@ -7,23 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from cardpulse.operators import kpis, segments
-from cardpulse.operators.anomalies import enrich
-from cardpulse.operators.cleaning import clean
-from cardpulse.queries.inputs import (
-    CLEANED_SQL,
-    ENRICHED_SQL,
-    FEATURED_SQL,
-    REPORT_TIME,
-    cleaned_payments,
-    featured_payments,
-    raw_payments,
-    sql_rounded,
-)
+from cardpulse.operators.features import with_savings_capacity, with_segments
+from cardpulse.queries.inputs import REPORT_TIME, cleaned_payments, portfolio
+from cardpulse.queries.shared_sql import CLEANED_SQL, ENRICHED_SQL, FEATURED_SQL, sql_rounded
 
 
 def kpi_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The portfolio's key figures as one typed row."""
-    return kpis.kpi_values(featured_payments(spark, data_dir))
+    return kpis.kpi_values(portfolio(spark, data_dir).featured())
 
 
 _FIRST_INCOMES_SQL = """
@@ -105,8 +96,8 @@ FROM (SELECT list(coalesce(value, 'N/A') ORDER BY position) AS shown FROM summar
 
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts that each daily run records, as one row for monitoring."""
-    raw = raw_payments(spark, data_dir)
-    return kpis.run_metrics(raw, enrich(clean(raw)))
+    extract = portfolio(spark, data_dir)
+    return kpis.run_metrics(extract.raw, extract.enriched())
 
 
 RUN_METRICS_SQL = f"""
@@ -132,7 +123,7 @@ _VOLUME_SQL = f"count(transaction_id) AS transactions, {sql_rounded('sum(amount)
 
 def city_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, value and client health per merchant city, highest total value first."""
-    return segments.city_performance(featured_payments(spark, data_dir))
+    return segments.city_performance(portfolio(spark, data_dir).featured())
 
 
 CITY_PERFORMANCE_SQL = _grouped_sql(
@@ -156,7 +147,7 @@ MONTHLY_TREND_SQL = _grouped_sql("year, month", MONTH_MEASURES_SQL, "year, month
 
 def income_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients, health, savings capacity, spending and credit per income band."""
-    return segments.income_segments(featured_payments(spark, data_dir))
+    return segments.income_segments(portfolio(spark, data_dir).featured())
 
 
 INCOME_SEGMENTS_SQL = _grouped_sql(
@@ -170,7 +161,7 @@ INCOME_SEGMENTS_SQL = _grouped_sql(
 
 def credit_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients, income, debt, savings capacity and spending per credit band."""
-    return segments.credit_analysis(featured_payments(spark, data_dir))
+    return segments.credit_analysis(with_savings_capacity(with_segments(cleaned_payments(spark, data_dir))))
 
 
 CREDIT_ANALYSIS_SQL = _grouped_sql(
@@ -184,7 +175,7 @@ CREDIT_ANALYSIS_SQL = _grouped_sql(
 
 def age_group_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients, spending, income, health and savings capacity per age band."""
-    return segments.age_group_analysis(featured_payments(spark, data_dir))
+    return segments.age_group_analysis(portfolio(spark, data_dir).featured())
 
 
 AGE_GROUP_ANALYSIS_SQL = _grouped_sql(
@@ -198,7 +189,7 @@ AGE_GROUP_ANALYSIS_SQL = _grouped_sql(
 
 def health_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients, income, credit, debt and savings capacity per health tier."""
-    return segments.health_distribution(featured_payments(spark, data_dir))
+    return segments.health_distribution(portfolio(spark, data_dir).featured())
 
 
 HEALTH_DISTRIBUTION_SQL = _grouped_sql(
@@ -212,7 +203,7 @@ HEALTH_DISTRIBUTION_SQL = _grouped_sql(
 
 def savings_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients, income, health and spending per savings band."""
-    return segments.savings_segments(featured_payments(spark, data_dir))
+    return segments.savings_segments(portfolio(spark, data_dir).featured())
 
 
 SAVINGS_SEGMENTS_SQL = _grouped_sql(

@@ -10,9 +10,9 @@ from cardpulse.config import DEFAULT_POLICY
 from cardpulse.models.examples import training_set, with_split
 from cardpulse.models.risk import RiskModel, client_risk, client_rollup, risk_overview, riskiest_first, with_risk_label
 from cardpulse.operators.cleaning import clean
-from cardpulse.operators.features import with_indicators
 from cardpulse.plans import modelling
-from cardpulse.queries.inputs import FEATURED_SQL, REPORT_TIME, cleaned_payments, stored_feed
+from cardpulse.queries.inputs import REPORT_TIME, cleaned_payments, portfolio, stored_feed
+from cardpulse.queries.shared_sql import FEATURED_SQL
 from cardpulse.schema import FEED_SEQ, ROW_SEQ
 from cardpulse.sources.workspace import new_folder
 
@@ -22,7 +22,7 @@ FORECAST_TEST_FROM = datetime(2025, 7, 1)
 
 def churn_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's seven features and its label, for the cleaned payments that have them all."""
-    return training_set(with_indicators(cleaned_payments(spark, data_dir)), DEFAULT_POLICY.model)
+    return training_set(portfolio(spark, data_dir).scored(), DEFAULT_POLICY.model)
 
 
 CHURN_TRAINING_SET_SQL = f"""
@@ -64,14 +64,14 @@ def churn_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return RiskModel.train(cleaned).accuracy(cleaned)
 
 
-def _scored_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def _with_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = cleaned_payments(spark, data_dir)
     return RiskModel.train(cleaned).score(cleaned)
 
 
 def churn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn probability of every cleaned payment, incomplete ones included."""
-    return _scored_payments(spark, data_dir).select(ROW_SEQ, "client_id", "financial_stress_flag", "churn_probability")
+    return _with_probabilities(spark, data_dir).select(ROW_SEQ, "client_id", "financial_stress_flag", "churn_probability")
 
 
 def churn_model_persist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,18 +89,18 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, test and save the model, and publish each client's probability and label, highest first."""
-    tables = modelling.run_churn_prediction(cleaned_payments(spark, data_dir), new_folder(spark, "churn"))
+    tables = modelling.run_churn_prediction(portfolio(spark, data_dir), new_folder(spark, "churn"))
     return riskiest_first(tables["clients"])
 
 
 def churn_client_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's attributes, mean health score and mean churn probability, without writing anything."""
-    return client_rollup(_scored_payments(spark, data_dir))
+    return client_rollup(_with_probabilities(spark, data_dir))
 
 
 def churn_risk_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The call list: each client with their probability and risk label, highest first."""
-    return client_risk(_scored_payments(spark, data_dir)).select("client_id", "churn_probability", "churn_risk_label")
+    return client_risk(_with_probabilities(spark, data_dir)).select("client_id", "churn_probability", "churn_risk_label")
 
 
 def churn_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,18 +115,18 @@ def churn_risk_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_client_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete payment, scored by the one of five forests that never saw its client."""
-    return modelling.run_cross_validation(cleaned_payments(spark, data_dir), new_folder(spark, "validation"))["scores"]
+    return modelling.run_cross_validation(portfolio(spark, data_dir), new_folder(spark, "validation"))["scores"]
 
 
 def next_month_stress_forecast(
     spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME, test_from: datetime = FORECAST_TEST_FROM
 ) -> DataFrame:
     """For each client and later month, the probability of stress in the month after, beside what happened."""
-    cleaned = cleaned_payments(spark, data_dir)
-    return modelling.run_stress_forecast(cleaned, new_folder(spark, "forecast"), as_of, test_from)["forecasts"]
+    tables = modelling.run_stress_forecast(portfolio(spark, data_dir), new_folder(spark, "forecast"), as_of, test_from)
+    return tables["forecasts"]
 
 
 def client_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's segment among four that k-means learns from the seven indicators."""
-    tables = modelling.run_clustering(cleaned_payments(spark, data_dir), new_folder(spark, "clusters"))
+    tables = modelling.run_clustering(portfolio(spark, data_dir), new_folder(spark, "clusters"))
     return tables["clients"].select("client_id", "row_count", "cluster")

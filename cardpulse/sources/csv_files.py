@@ -27,10 +27,11 @@ from cardpulse.sources.workspace import checkpointed, staged
 # Lines end at a line feed only, so a carriage return inside a quoted field doesn't cut a record.
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
-# About one input split of text.
-LINES_PER_VOLUME = 500_000
+# From a few megabytes of text to about one input split.
+_MIN_VOLUME_LINES = 10_000
+_MAX_VOLUME_LINES = 500_000
 
-_VOLUME_PATH = r"/file_name=([^/]*)/volume=(-?\d+)/[^/]*\z"
+_VOLUME_PATH = r"\A(.*/file_name=([^/]*))/volume=(-?\d+)/continued=(true|false)/[^/]*\z"
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -49,10 +50,11 @@ class CsvExtract:
 def located_lines(text: DataFrame) -> DataFrame:
     """The rows of a text source, batch or streaming, with the file and the split they came from."""
     line = F.col("value")
+    without_return = F.substring(line.cast("binary"), 1, F.octet_length(line) - 1).cast("string")
     return text.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text"),
+        F.when(line.endswith("\r"), without_return).otherwise(line).alias("line_text"),
     )
 
 
@@ -60,12 +62,18 @@ def _unescaped(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _file_name(path: Column) -> Column:
-    """A file's own name, or for a volume the name of the file that it is a part of."""
-    volume_of = _unescaped(F.regexp_extract(path, _VOLUME_PATH, 1))
-    return (
-        F.when(volume_of == "", F.substring_index(path, "/", -1)).when(volume_of == _EMPTY_NAME, "").otherwise(volume_of)
-    )
+def _whole_file() -> dict[str, Column]:
+    """The file that a split belongs to: the one it lies in, or the one that its volume was cut from."""
+    path = _unescaped(F.col("file_path"))
+    folder, name, volume, continued = (F.regexp_extract(path, _VOLUME_PATH, group) for group in (1, 2, 3, 4))
+    is_volume = folder != ""
+    restored_name = F.when(name == _EMPTY_NAME, "").otherwise(_unescaped(name))
+    return {
+        "file": F.when(is_volume, folder).otherwise(path),
+        "file_name": F.when(is_volume, restored_name).otherwise(F.substring_index(path, "/", -1)),
+        "volume": volume.try_cast("bigint"),
+        "repeated_headers": ((continued == "true") & (F.col("split_start") == 0)).cast("int"),
+    }
 
 
 def _numbered(parsed: DataFrame) -> DataFrame:
@@ -74,22 +82,20 @@ def _numbered(parsed: DataFrame) -> DataFrame:
     Lines are numbered consecutively within their split, so a running count over the splits gives
     the offsets. That window has one row per input split, as many as the scan has tasks.
     """
-    path = _unescaped(F.col("file_path"))
-    volume = F.regexp_extract(path, _VOLUME_PATH, 2).try_cast("bigint")
 
-    def offset(window: WindowSpec) -> Column:
-        return F.sum("lines").over(window) - F.col("lines") - F.col("first_line_id") + 1
+    def offset(splits_so_far: WindowSpec) -> Column:
+        return F.sum(F.col("lines") - F.col("repeated_headers")).over(splits_so_far) - F.col("last_line_id")
 
     splits = (
         parsed.groupBy("file_path", "split_start")
-        .agg(row_count().alias("lines"), F.min("line_id").alias("first_line_id"))
-        .withColumn("file_name", _file_name(path))
+        .agg(row_count().alias("lines"), F.max("line_id").alias("last_line_id"))
+        .withColumns(_whole_file())
         .select(
             "file_path",
             "split_start",
             "file_name",
-            offset(Window.partitionBy("file_path").orderBy("split_start")).alias("file_offset"),
-            offset(Window.orderBy("file_name", volume, "file_path", "split_start")).alias("extract_offset"),
+            offset(Window.orderBy("file_name", "file", "volume", "split_start")).alias("extract_offset"),
+            offset(Window.partitionBy("file").orderBy("volume", "split_start")).alias("file_offset"),
         )
     )
     return attach(parsed, checkpointed(splits), ["file_path", "split_start"]).withColumns(
@@ -120,26 +126,35 @@ def read_csv_extract(spark: SparkSession, path: str, csv_format: CsvFormat = DEF
         yield extract
 
 
-def restore_csv_files(lines: DataFrame, path: str, lines_per_volume: int = LINES_PER_VOLUME) -> None:
+def _volume_size(lines: DataFrame) -> int:
+    """Enough volumes to give every core several, however the lines are spread over the files."""
+    even_share = lines.count() // (4 * lines.sparkSession.sparkContext.defaultParallelism)
+    return min(max(even_share, _MIN_VOLUME_LINES), _MAX_VOLUME_LINES)
+
+
+def restore_csv_files(lines: DataFrame, path: str, lines_per_volume: int | None = None) -> None:
     """Write a table of ``(file_name, line_no, line_text)`` as CSV files into a new folder.
 
     One task has to write a file, so a long one is cut into volumes that each repeat its header. They lie
-    in ``file_name=<name>/volume=<n>/``, and the reader gives them their file's name and order back.
+    below ``file_name=<name>/``, and the reader gives them their file's name, order and line numbers back.
     """
-    volumes = lines.select("file_name", F.floor(F.col("line_no") / lines_per_volume).alias("volume"), "line_no", "line_text")
+    volume = F.floor(F.col("line_no") / (lines_per_volume or _volume_size(lines)))
+    volumes = lines.select("file_name", volume.alias("volume"), "line_no", "line_text")
     openers = keep_first(volumes.where(~is_blank(F.col("line_text"))), ["file_name", "volume"], ["line_no"])
-    whole_file = Window.partitionBy("file_name").orderBy("volume")
+    header = F.first(F.struct("volume", "line_no", "line_text")).over(Window.partitionBy("file_name").orderBy("volume"))
     repeated_headers = (
-        openers.withColumn("header", F.first(F.struct("volume", "line_no", "line_text")).over(whole_file))
+        openers.withColumn("header", header)
         .where(F.col("volume") > F.col("header.volume"))
         .select("file_name", "volume", "header.line_no", "header.line_text")
     )
+    in_volume = Window.partitionBy("file_name", "volume").orderBy("line_no")
     (
-        volumes.unionByName(repeated_headers)
-        .repartition("file_name", "volume")
-        .sortWithinPartitions("file_name", "volume", "line_no")
-        .drop("line_no")
-        .write.partitionBy("file_name", "volume")
+        volumes.withColumn("is_repeat", F.lit(False))
+        .unionByName(repeated_headers.withColumn("is_repeat", F.lit(True)))
+        .withColumn("continued", F.first("is_repeat").over(in_volume))
+        .sortWithinPartitions("file_name", "volume", "continued", "line_no")
+        .drop("line_no", "is_repeat")
+        .write.partitionBy("file_name", "volume", "continued")
         .option("maxRecordsPerFile", 0)
         .text(path, lineSep="\r\n")
     )

@@ -7,7 +7,7 @@ with column expressions instead. A record is one line, which lets a large file b
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from cardpulse.functions.numeric import holds
 from cardpulse.operators.cleaning import keep_first
+from cardpulse.operators.reshape import as_rows
 from cardpulse.operators.skew import attach
-from cardpulse.schema import CARRIED_COLUMNS, REQUIRED_COLUMNS, column
+from cardpulse.schema import CARRIED_COLUMNS, REQUIRED_COLUMNS
 from cardpulse.sources.workspace import checkpointed
 
 # The field contents that stand for a missing value, quoted or not.
@@ -78,6 +79,11 @@ def _typed(text: Column, data_type: str, csv_format: CsvFormat) -> Column:
     return F.when(text.rlike(_SPELLINGS[data_type]), text.try_cast(data_type))
 
 
+def _computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns as a generator's output, which Spark doesn't copy into later filters and projections."""
+    return as_rows(rows, [columns], keep=rows.columns)
+
+
 def _layouts(lines: DataFrame, file: str, order: Sequence[str], csv_format: CsvFormat) -> DataFrame:
     """One short row per file: whether its header is usable, its width, and the place of each column.
 
@@ -116,32 +122,36 @@ def parse_lines(
     A file's own header is never accepted, as "date" is no date.
     """
     placed = attach(lines, checkpointed(_layouts(lines, file, order, csv_format)), [file])
-    # As a generator's output the fields are split once, however many filters Spark pushes towards them.
-    split = placed.withColumn("_fields", F.explode(F.array(_fields(F.col("line_text")))))
 
-    def text(index: int) -> Column:
-        field = F.get("_fields", F.col("_places")[index])
+    def content(place: Column) -> Column:
+        field = F.get("_fields", place)
         return F.when(~field.isin(*csv_format.null_markers), F.replace(field, F.lit('""'), F.lit('"')))
 
-    texts = split.withColumns({name: text(index) for index, name in enumerate(csv_format.columns)})
+    split = _computed_once(placed, {"_fields": _fields(F.col("line_text"))})
+    bound = _computed_once(split, {"_contents": F.transform("_places", content), "_size": F.array_size("_fields")})
+    texts = {name: F.col("_contents")[index] for index, name in enumerate(csv_format.columns)}
     values = {
-        name: _typed(F.col(name), data_type, csv_format)
+        name: _typed(texts[name], data_type, csv_format)
         for name, data_type in csv_format.columns.items()
         if data_type != "string"
     }
-    unreadable = (F.when(F.col(name).isNotNull() & value.isNull(), name) for name, value in values.items())
+    unreadable = F.coalesce(*(F.when(F.col(name).isNull() & texts[name].isNotNull(), name) for name in values))
     reason = (
         F.when(is_blank(F.col("line_text")), BLANK)
         .when(~F.col("_usable"), "header")
-        .when(F.col("_fields").isNull(), "quoting")
-        .when(F.size("_fields") > F.col("_width"), "field_count")
-        .when(F.col("bad_column").isNotNull(), "value")
+        .when(F.col("_size").isNull(), "quoting")
+        .when(F.col("_size") > F.col("_width"), "field_count")
+        .when(unreadable.isNotNull(), "value")
     )
     return (
-        texts.withColumns({**values, "bad_column": F.coalesce(*unreadable)})
+        _computed_once(bound, values)
         .withColumn("reason", reason)
-        .withColumn("bad_column", F.when(F.col("reason") == "value", F.col("bad_column")))
-        .select(*lines.columns, "reason", "bad_column", *map(column, csv_format.columns))
+        .select(
+            *lines.columns,
+            "reason",
+            F.when(F.col("reason") == "value", unreadable).alias("bad_column"),
+            *(F.col(name) if name in values else text.alias(name) for name, text in texts.items()),
+        )
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardpulse.operators import profiling, quality
 from cardpulse.operators.anomalies import enrich
-from cardpulse.operators.cleaning import clean, removed_rows
+from cardpulse.operators.cleaning import clean, highest_after_cleaning, removed_rows
 from cardpulse.queries.inputs import REPORT_TIME, raw_payments
 from tests.compare import assert_same_frames
 from tests.samples import frame, payment
@@ -30,7 +30,7 @@ def test_every_row_is_either_kept_or_removed(raw):
 
 def test_the_flagged_rows_add_up_to_the_quality_counts(raw):
     flags = ("invalid_credit_score", "future_date", "null_cells")
-    sums = quality.flagged_rows(clean(raw), REPORT_TIME).agg(*(F.sum(F.col(name).cast("int")) for name in flags)).first()
+    sums = quality.flagged_rows(raw, REPORT_TIME).agg(*(F.sum(F.col(name).cast("int")) for name in flags)).first()
     counts = quality.quality_counts(raw, REPORT_TIME).first()
     assert tuple(sums) == (counts.invalid_credit_scores, counts.future_dates, counts.null_cells)
 
@@ -40,6 +40,14 @@ def test_a_spotless_extract_reports_only_the_null_check_and_the_totals(spark):
     assert report.collect() == [("null_cells", "CLEAN", 0), ("rows_removed", "TOTAL", 0), ("rows_remaining", "TOTAL", 1)]
 
 
+@pytest.mark.parametrize("candidates", [1, 3, 4, 100])
+def test_the_highest_income_ignores_richer_rows_that_cleaning_removes(spark, candidates):
+    incomes = [("A", 1), ("A", 9), (None, 5), (None, 8), ("B", None), ("B", 7), ("C", 4)]
+    rows = [payment(seq, transaction_id=key, yearly_income=income) for seq, (key, income) in enumerate(incomes)]
+    rows.append(payment(99, amount=0.0, yearly_income=99.0))
+    assert highest_after_cleaning(frame(spark, rows), "yearly_income", candidates) == 5
+
+
 def test_absent_columns_are_named(raw):
     with pytest.raises(ValueError, match="lacks required columns: gender, credit_score"):
         clean(raw.drop("credit_score", "gender"))

@@ -123,7 +123,7 @@ def test_a_file_cut_into_volumes_reads_like_the_whole_file(spark, awkward_dir, t
     def read_back(name, lines_per_volume):
         restore_csv_files(archived_lines(spark, awkward_dir), str(tmp_path / name), lines_per_volume)
         payments, rejects = load(spark, tmp_path / name)
-        return [(row.file_name, *row[3:]) for row in payments], sorted((row.file_name, row.line_text) for row in rejects)
+        return payments, [(row.file_name, *row[2:]) for row in rejects]
 
     assert read_back("cut", 90) == read_back("whole", 10**6)
     assert len(list((tmp_path / "cut").rglob("part-*"))) > 50

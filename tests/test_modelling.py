@@ -8,9 +8,11 @@ import numpy as np
 import pytest
 
 from cardpulse.config import INDICATORS
+from cardpulse.operators.portfolio import Portfolio
 from cardpulse.plans import modelling
 from cardpulse.queries import risk
-from cardpulse.queries.inputs import FEATURED_SQL, REPORT_TIME, cleaned_payments
+from cardpulse.queries.inputs import REPORT_TIME, cleaned_payments
+from cardpulse.queries.shared_sql import FEATURED_SQL
 from tests.compare import assert_matches_sql, connect
 from tests.samples import STRESSED, frame, payment
 
@@ -51,14 +53,14 @@ def test_folds_keep_clients_together_and_the_model_carries_over_to_strangers(spa
 def test_a_fold_learns_nothing_from_its_own_clients(spark, tmp_path):
     calm = [payment(seq, client_id=f"C{seq}") for seq in range(60)]
     only_stressed_client = [payment(seq, client_id="S", **STRESSED) for seq in range(60, 120)]
-    tables = modelling.run_cross_validation(frame(spark, calm + only_stressed_client), str(tmp_path))
+    tables = modelling.run_cross_validation(Portfolio(frame(spark, calm + only_stressed_client)), str(tmp_path))
     assert {row.probability for row in tables["scores"].where("client_id = 'S'").collect()} == {0}
     folds = tables["fold_accuracy"].collect()
     assert (sum(fold.row_count for fold in folds), sum(fold.false_neg for fold in folds)) == (120, 60)
 
 
 def test_a_lone_client_has_no_model_to_be_scored_by(spark, tmp_path):
-    tables = modelling.run_cross_validation(frame(spark, [payment(1), payment(2)]), str(tmp_path))
+    tables = modelling.run_cross_validation(Portfolio(frame(spark, [payment(1), payment(2)])), str(tmp_path))
     assert [row.probability for row in tables["scores"].collect()] == [None, None]
     assert tables["fold_accuracy"].first().accuracy_pct is None
 
@@ -73,7 +75,7 @@ def test_the_forecast_covers_every_later_client_month(spark, request, folder):
 
 def test_the_forecast_ranks_unseen_months_well_and_records_that(spark, medium_dir, tmp_path):
     cleaned = cleaned_payments(spark, medium_dir)
-    tables = modelling.run_stress_forecast(cleaned, str(tmp_path), REPORT_TIME, risk.FORECAST_TEST_FROM)
+    tables = modelling.run_stress_forecast(Portfolio(cleaned), str(tmp_path), REPORT_TIME, risk.FORECAST_TEST_FROM)
     area = pairwise_roc_area(tables["forecasts"].collect())
     assert area >= 0.9
     assert tables["quality"].first().roc_area == pytest.approx(area, abs=0.001)
@@ -82,7 +84,7 @@ def test_the_forecast_ranks_unseen_months_well_and_records_that(spark, medium_di
 @pytest.mark.parametrize(("first_month", "probability"), [(1, 0), (7, None)])
 def test_the_forecast_learns_nothing_from_the_months_it_is_tested_on(spark, tmp_path, first_month, probability):
     rows = [payment(month, date=datetime(2025, month, 1), **(STRESSED if month > 7 else {})) for month in range(first_month, 13)]
-    tables = modelling.run_stress_forecast(frame(spark, rows), str(tmp_path), REPORT_TIME, datetime(2025, 7, 1))
+    tables = modelling.run_stress_forecast(Portfolio(frame(spark, rows)), str(tmp_path), REPORT_TIME, datetime(2025, 7, 1))
     assert [row.probability for row in tables["forecasts"].collect()] == [probability] * 6
 
 
@@ -108,7 +110,7 @@ def test_clusters_are_settled_and_explain_much_of_the_spread(spark, request, fol
 
 def test_centres_are_in_the_original_units_even_with_fewer_clients_than_clusters(spark, tmp_path):
     rows = [payment(1, client_id="A"), payment(2, client_id="B"), payment(3, client_id="C", yearly_income=900_000.0)]
-    centres = modelling.run_clustering(frame(spark, rows), str(tmp_path))["centres"].collect()
+    centres = modelling.run_clustering(Portfolio(frame(spark, rows)), str(tmp_path))["centres"].collect()
     assert sorted((row.clients, row.yearly_income, row.credit_score) for row in centres) == [(1, 900_000, 700), (2, 600_000, 700)]
 
 

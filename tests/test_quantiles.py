@@ -49,7 +49,7 @@ def test_the_window_equals_numpy_to_the_last_bit(values):
 
 def test_ranks_count_the_smaller_values(values):
     distinct, copies = np.unique(np.concatenate(list(SAMPLES.values())), return_counts=True)
-    assert sorted(map(tuple, ranked_values(values, "x").collect())) == list(zip(distinct, copies, copies.cumsum() - copies))
+    assert sorted(map(tuple, ranked_values(values, "x").collect())) == list(zip(distinct, copies.cumsum() - copies, copies.cumsum()))
 
 
 def test_infinities_rank_last_and_first(spark):

@@ -15,7 +15,8 @@ from cardpulse.operators.cleaning import clean
 from cardpulse.operators.features import with_indicators
 from cardpulse.plans.modelling import run_churn_prediction
 from cardpulse.queries import live, risk
-from cardpulse.queries.inputs import CLEANED_FEED_SQL, CLEANED_SQL, cleaned_payments, sql_with_features, stored_feed
+from cardpulse.queries.inputs import cleaned_payments, portfolio, stored_feed
+from cardpulse.queries.shared_sql import CLEANED_FEED_SQL, CLEANED_SQL, sql_with_features
 from tests.compare import assert_matches_sql, assert_same_frames
 from tests.samples import STRESSED, frame, payment
 
@@ -183,7 +184,7 @@ def test_the_overview_sums_up_the_client_table(spark, medium_dir, clients):
 
 def test_the_churn_job_leaves_a_model_that_reproduces_its_records(spark, awkward_dir, tmp_path):
     cleaned = cleaned_payments(spark, awkward_dir)
-    tables = run_churn_prediction(cleaned, str(tmp_path))
+    tables = run_churn_prediction(portfolio(spark, awkward_dir), str(tmp_path))
     assert_same_frames(tables["accuracy"], RiskModel.load(spark, str(tmp_path / "model")).accuracy(cleaned))
     assert tables["accuracy"].first().accuracy_pct >= 97
     assert tables["risk_overview"].first().clients == cleaned.select("client_id").dropna().distinct().count()
