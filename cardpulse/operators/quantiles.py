@@ -5,6 +5,9 @@ per value, and the values are then placed in two nested grids of logarithmic cel
 over the coarse cells, over the fine cells of one coarse cell, and over the values of one fine cell
 adds up to a value's rank. Doubles have 64 bits, so none of these windows can exceed six million
 rows, however large or skewed the table is.
+
+The value counts are joined null-safely. Spark then adds no filter of its own below them, and all three
+steps read the same shuffle.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardpulse.functions.aggregates import row_count
+from cardpulse.operators.skew import join_on
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 OUTER_QUARTILES = {"q1": 0.25, "q3": 0.75}
@@ -76,7 +80,7 @@ def ranked_values(rows: DataFrame, name: str) -> DataFrame:
     counts = _value_counts(rows, name, ())
     values = counts.withColumn("below", F.lit(0))
     for cell in _GRIDS:
-        values = counts.join(_subdivide(values, (), cell).drop("up_to"), cell)
+        values = join_on(counts, _subdivide(values, (), cell).drop("up_to"), [cell])
     return _subdivide(values, (), "value").select("value", "below", "up_to")
 
 
@@ -100,7 +104,7 @@ def exact_quantiles(
 
     def values_in(cells: DataFrame, cell: str) -> DataFrame:
         chosen = cells.where(wanted).drop("up_to")
-        return counts.join(F.broadcast(chosen) if few_groups or not by else chosen, [*by, cell])
+        return join_on(counts, F.broadcast(chosen) if few_groups or not by else chosen, [*by, cell])
 
     in_order = Window.partitionBy(*search).orderBy("coarse_cell")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
