@@ -41,11 +41,12 @@ _OPTIONS = {
     "--input": {"required": True, "help": "file, folder or glob to read"},
     "--output": {"required": True, "help": "folder to write the job's tables into"},
     "--input-format": {"choices": INPUT_FORMATS, "default": "csv", "help": "a Parquet extract needs a row_seq column"},
-    "--carry": {"nargs": "*", "default": DEFAULT_FORMAT.carried, "metavar": "COLUMN", "help": "further columns to keep"},
+    "--carry": {"nargs": "*", "metavar": "COLUMN", "help": "further CSV columns to keep (default: all)"},
     "--date-pattern": {"help": "Spark pattern of the CSV dates, such as dd/MM/yyyy (default: ISO)"},
     "--run-time": {"type": datetime.fromisoformat, "help": "wall-clock time of the run, ISO (default: now)"},
     "--policy": {"type": Path, "help": "JSON file that overrides bands, weights, thresholds or model settings"},
     "--csv-copy": {"metavar": "FOLDER", "help": "also write the twelve tables there as CSV"},
+    "--copy": {"metavar": "FOLDER", "help": "afterwards write the current tables there as plain Parquet"},
     "--report": {"required": True, "help": "output folder of a complete daily report"},
     "--model": {"required": True, "help": "folder of a saved risk model, such as <report>/model"},
     "--test-from": {"required": True, "type": datetime.fromisoformat, "help": "a day of the first month to test on"},
@@ -56,7 +57,7 @@ _OPTIONS = {
 }
 _CSV = ("--carry", "--date-pattern")
 _EXTRACT = ("--input", "--output", "--input-format", *_CSV)
-_STREAM = ("--inbox", "--output", "--interval", "--files-per-batch", "--state-partitions")
+_STREAM = ("--inbox", "--output", "--interval", "--files-per-batch", "--state-partitions", "--copy")
 
 
 def _policy(args: Namespace) -> Policy:
@@ -64,7 +65,7 @@ def _policy(args: Namespace) -> Policy:
 
 
 def _csv_format(args: Namespace) -> CsvFormat:
-    return CsvFormat(carried=tuple(args.carry), date_pattern=args.date_pattern)
+    return CsvFormat(carried=None if args.carry is None else tuple(args.carry), date_pattern=args.date_pattern)
 
 
 def _run_time(args: Namespace) -> datetime:
@@ -77,17 +78,23 @@ def _raw_payments(spark: SparkSession, args: Namespace) -> Iterator[DataFrame]:
         yield extract.payments
 
 
-def _store(spark: SparkSession, args: Namespace) -> PaymentStore:
-    views = (
-        LatestProfiles(spark, args.output, _run_time(args)),
-        MonthlyTrend(spark, args.output),
-        HealthScores(spark, args.output, _policy(args)),
-    )
-    return PaymentStore(spark, args.output, views)
+@contextmanager
+def _store(spark: SparkSession, args: Namespace) -> Iterator[PaymentStore]:
+    views = {
+        "client_profiles": LatestProfiles(spark, args.output, _run_time(args)),
+        "monthly_trend": MonthlyTrend(spark, args.output),
+        "health_scores": HealthScores(spark, args.output, _policy(args)),
+    }
+    store = PaymentStore(spark, args.output, list(views.values()))
+    yield store
+    if args.copy:
+        write_tables({"payments": store.payments()} | {name: view.read() for name, view in views.items()}, args.copy)
 
 
 def _run_stream(job: StreamJob, args: Namespace) -> None:
     job.start(args.inbox, args.interval, args.files_per_batch, args.state_partitions).awaitTermination()
+    if args.copy:
+        write_table(job.read(), args.copy, "current")
 
 
 def daily_report(spark: SparkSession, args: Namespace) -> None:
@@ -152,17 +159,20 @@ def cluster(spark: SparkSession, args: Namespace) -> None:
 
 def store_extract(spark: SparkSession, args: Namespace) -> None:
     """Start a store of cleaned payments, profiles, monthly trend and scores from a Parquet extract."""
-    _store(spark, args).apply_extract(read_payments(spark, args.input))
+    with _store(spark, args) as store:
+        store.apply_extract(read_payments(spark, args.input))
 
 
 def store_delivery(spark: SparkSession, args: Namespace) -> None:
     """Merge a Parquet delivery of the feed into a store."""
-    _store(spark, args).apply_delivery(read_payments(spark, args.input))
+    with _store(spark, args) as store:
+        store.apply_delivery(read_payments(spark, args.input))
 
 
 def stream_ingest(spark: SparkSession, args: Namespace) -> None:
-    """Load CSV files as they land, each exactly once."""
-    _run_stream(CsvIngest(spark, args.output, _csv_format(args)), args)
+    """Load CSV files as they land, each exactly once. Without --carry, the eight usual further columns are kept."""
+    carried = DEFAULT_FORMAT.carried if args.carry is None else tuple(args.carry)
+    _run_stream(CsvIngest(spark, args.output, CsvFormat(carried, date_pattern=args.date_pattern)), args)
 
 
 def stream_clean(spark: SparkSession, args: Namespace) -> None:
@@ -206,8 +216,8 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], Sequence[str]] = {
     cross_validate: (*_EXTRACT, "--policy"),
     forecast: (*_EXTRACT, "--test-from", "--run-time", "--policy"),
     cluster: (*_EXTRACT, "--policy"),
-    store_extract: ("--input", "--output", "--run-time", "--policy"),
-    store_delivery: ("--input", "--output", "--run-time", "--policy"),
+    store_extract: ("--input", "--output", "--run-time", "--policy", "--copy"),
+    store_delivery: ("--input", "--output", "--run-time", "--policy", "--copy"),
     stream_ingest: (*_STREAM, *_CSV),
     stream_clean: _STREAM,
     stream_quality: (*_STREAM, "--policy"),

@@ -29,10 +29,8 @@ def client_points(scored: DataFrame, settings: ModelSettings) -> DataFrame:
     return examples.groupBy("client_id").agg(row_count().alias("row_count"), *means)
 
 
-def _standardised(name: str, mean: float | None, deviation: float | None) -> Column:
-    if mean is None or deviation <= abs(mean) * _CONSTANT_BELOW:
-        return F.lit(0.0)
-    return (F.col(name) - mean) / deviation
+def _standardised(name: str, mean: float, deviation: float) -> Column:
+    return (F.col(name) - mean) / deviation if deviation > abs(mean) * _CONSTANT_BELOW else F.lit(0.0)
 
 
 def with_clusters(points: DataFrame, settings: ModelSettings, clusters: int = CLUSTERS) -> DataFrame:
@@ -42,17 +40,17 @@ def with_clusters(points: DataFrame, settings: ModelSettings, clusters: int = CL
     """
     moments = (F.struct(F.avg(name), F.stddev_pop(name)) for name in settings.features)
     size, *scales = points.agg(row_count(), *moments).first()
-    coordinates = F.array(*(_standardised(name, *scale) for name, scale in zip(settings.features, scales)))
-    # MLlib fails with fewer distinct points than centres. For so few points the estimate is never too high.
-    k = min(clusters, points.agg(F.approx_count_distinct(coordinates)).first()[0])
-    if k < 2:
+    if not size:
         return points.withColumn("cluster", F.lit(0))
+    coordinates = F.array(*(_standardised(name, *scale) for name, scale in zip(settings.features, scales)))
     placed = points.withColumn("_point", array_to_vector(coordinates))
     k_means = KMeans(
         featuresCol="_point",
         predictionCol="cluster",
-        k=k,
-        initSteps=k,
+        k=clusters,
+        # The block solver fails when there are fewer distinct points than centres.
+        solver="row",
+        initSteps=clusters,
         tol=_TOLERANCE,
         maxIter=_MAX_ITERATIONS,
         seed=settings.seed,

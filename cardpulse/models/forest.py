@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from cardpulse.config import ModelSettings
 from cardpulse.functions.numeric import finite_or_zero, number, percent
 from cardpulse.models.examples import EmptyTrainingSetError, in_fixed_layout
-from cardpulse.operators.reshape import as_rows
-from cardpulse.schema import ROW_SEQ
+from cardpulse.operators.reshape import local_rows
+from cardpulse.schema import ROW_SEQ, named
 
 _VECTOR = "_feature_vector"
 _CLASS_PROBABILITIES = "_class_probabilities"
@@ -68,8 +68,8 @@ class Forest:
         trees = self.model.trees
         shape = {"trees": len(trees), "max_depth": max(tree.depth for tree in trees)}
         shares = self.model.featureImportances.toArray().tolist()
-        lines = ({"feature": name, "importance": share, **shape} for name, share in zip(self.features, shares))
-        return as_rows(spark.range(1), lines)
+        lines = [{"feature": name, "importance": share, **shape} for name, share in zip(self.features, shares)]
+        return local_rows(spark, lines, "feature string, importance double, trees int, max_depth int")
 
 
 def fit_and_score(
@@ -101,7 +101,7 @@ def accuracy_measures() -> list[Column]:
         return F.bround(percent(rows, scored), 1)
 
     return [
-        *(count.alias(name) for name, count in counts.items()),
+        *named(counts),
         share(counts["true_pos"] + counts["true_neg"]).alias("accuracy_pct"),
         share(F.greatest(positives, scored - positives)).alias("majority_pct"),
     ]

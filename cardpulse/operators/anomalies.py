@@ -14,6 +14,7 @@ from cardpulse.operators.quantiles import (
     ranked_values,
     with_small_group_quantiles,
 )
+from cardpulse.operators.reshape import local_rows
 from cardpulse.operators.skew import hot_keys, split_by_keys
 from cardpulse.schema import ROW_SEQ, quoted
 from cardpulse.sources.workspace import staged
@@ -86,9 +87,9 @@ def iterated_iqr_fence(cleaned: DataFrame, policy: Policy = DEFAULT_POLICY) -> D
         remaining = removed = ranks.agg(F.max("up_to")).first()[0]
         while removed:
             quartiles = quantiles_of_smallest(ranks, remaining, OUTER_QUARTILES)
-            q1, q3, fence = quartiles.withColumn("upper_fence", upper_fence(policy)).first()
-            first_out = ranks.where(F.col("value") > fence + FENCE_MARGIN).orderBy("value").first()
+            found = quartiles.withColumn("upper_fence", upper_fence(policy)).first()
+            first_out = ranks.where(F.col("value") > found.upper_fence + FENCE_MARGIN).orderBy("value").first()
             removed = max(remaining - first_out.below, 0) if first_out else 0
-            passes.append((len(passes) + 1, remaining, q1, q3, fence, removed))
+            passes.append(dict(found.asDict(), round_no=len(passes) + 1, rows_in=remaining, rows_removed=removed))
             remaining -= removed
-    return cleaned.sparkSession.createDataFrame(passes, _PASSES_SCHEMA)
+    return local_rows(cleaned.sparkSession, passes, _PASSES_SCHEMA)

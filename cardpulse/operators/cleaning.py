@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardpulse.operators.skew import hot_keys, join_on, split_by_keys
+from cardpulse.operators.skew import hot_keys, join_on, split_by_keys, with_bounded_fan_in
 from cardpulse.schema import FEED_SEQ, ROW_SEQ, conform, payment_columns, quoted, require_columns
 
 PAYMENT_KEY = ("transaction_id",)
@@ -51,7 +51,8 @@ def highest_after_cleaning(raw: DataFrame, name: str, candidates: int = 1_000) -
     best of those. If none is, the whole table is cleaned, so the answer is exact either way.
     """
     rows = conform(raw).select(ROW_SEQ, *PAYMENT_KEY, "amount", F.col(name).alias("value"))
-    shortlist = keep_first(keep_positive(rows).orderBy(F.desc_nulls_last("value"), ROW_SEQ).limit(candidates))
+    highest_first = with_bounded_fan_in(keep_positive(rows)).orderBy(F.desc_nulls_last("value"), ROW_SEQ)
+    shortlist = keep_first(highest_first.limit(candidates))
     rivals = rows.select(*PAYMENT_KEY, F.col(ROW_SEQ).alias("rival_seq"))
     survivors = (
         join_on(rivals, F.broadcast(shortlist), PAYMENT_KEY)

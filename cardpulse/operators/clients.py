@@ -11,7 +11,7 @@ from cardpulse.functions.aggregates import latest_known, row_count
 from cardpulse.functions.dates import month_index, month_label
 from cardpulse.functions.numeric import clipped, defined, percent, rounded_sum
 from cardpulse.operators.reshape import as_rows
-from cardpulse.schema import ROW_SEQ
+from cardpulse.schema import ROW_SEQ, named
 
 
 def client_months(rows: DataFrame) -> GroupedData:
@@ -38,7 +38,7 @@ def client_profiles(enriched: DataFrame) -> DataFrame:
     per_city = (
         enriched.dropna(subset="client_id")
         .groupBy("client_id", "merchant_city")
-        .agg(*(count.alias(name) for name, count in counts.items()))
+        .agg(*named(counts))
     )
     busiest_first = F.when(F.col("merchant_city").isNotNull(), F.struct(-F.col("row_count"), "merchant_city"))
     return per_city.groupBy("client_id").agg(

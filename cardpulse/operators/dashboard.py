@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cardpulse.functions.aggregates import row_count
 from cardpulse.functions.numeric import percent
+from cardpulse.schema import named
 
 ALL = "ALL"
 CUBE_DIMENSIONS = ("year", "merchant_city", "income_segment", "health_tier")
@@ -38,7 +39,7 @@ def dashboard_cube(featured: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSI
     }
     cells = (
         featured.groupBy("client_id", *dimensions)
-        .agg(*(value.alias(name) for name, value in sums.items()))
+        .agg(*named(sums))
         .repartition("client_id")
         .withColumn("subset", F.explode(F.lit(list(range(len(subsets))))))
     )
@@ -59,7 +60,7 @@ def dashboard_cube(featured: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSI
     }
     return (
         per_client.groupBy("subset", *dimensions)
-        .agg(*(value.alias(name) for name, value in figures.items()))
+        .agg(*named(figures))
         .select(
             F.get(F.lit([",".join(subset) or "none" for subset in subsets]), "subset").alias("grouped_by"),
             *(F.coalesce(F.col(name).cast("string"), F.lit(ALL)).alias(name) for name in dimensions),

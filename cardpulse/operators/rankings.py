@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardpulse.functions.aggregates import exact_mean, first_known, row_count
 from cardpulse.operators.alerts import stressed_rows
+from cardpulse.schema import named
 
 
 def top_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], k: int) -> DataFrame:
@@ -22,7 +23,7 @@ def rank_groups(rows: DataFrame, key: str, measures: Mapping[str, Column]) -> Da
 
     The baseline is the average group: the unweighted mean of the groups' values, not a mean over rows.
     """
-    groups = rows.dropna(subset=key).groupBy(key).agg(*(value.alias(name) for name, value in measures.items()))
+    groups = rows.dropna(subset=key).groupBy(key).agg(*named(measures))
     ranking = Window.partitionBy("measure").orderBy(F.desc_nulls_last("value"), key)
     whole = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return groups.unpivot(key, list(measures), "measure", "value").select(

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardpulse.schema import named
+
 
 def as_rows(rows: DataFrame, records: Iterable[Mapping[str, Any]], keep: Sequence[str] = ()) -> DataFrame:
     """One output row per record for every input row. A record's values are columns or constants."""
@@ -16,6 +19,12 @@ def as_rows(rows: DataFrame, records: Iterable[Mapping[str, Any]], keep: Sequenc
     return rows.select(*keep, F.inline(F.array(*structs)))
 
 
+def local_rows(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
+    """A few computed figures as a table. Unlike ``createDataFrame``, this starts no Python worker."""
+    rows = F.from_json(F.lit(json.dumps(records)), f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(rows))
+
+
 def as_numbered_lines(figures: DataFrame, label: str, lines: Mapping[str, Column]) -> DataFrame:
     """A one-row aggregate as ``(position, <label>, value)`` rows of text."""
     return as_rows(
@@ -27,10 +36,9 @@ def as_numbered_lines(figures: DataFrame, label: str, lines: Mapping[str, Column
     )
 
 
-def melted(rows: DataFrame, values: Mapping[str, Column], keep: Sequence[str] = ()) -> DataFrame:
+def melted(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     """The non-null values of several columns as ``(column_name, value)`` rows, so one pass serves them all."""
-    named = [value.alias(name) for name, value in values.items()]
-    return rows.unpivot(list(keep), named, "column_name", "value").where(F.col("value").isNotNull())
+    return rows.unpivot([], named(values), "column_name", "value").where(F.col("value").isNotNull())
 
 
 def side_by_side(first: DataFrame, *others: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cardpulse.config import DEFAULT_POLICY, Bands, Policy
 from cardpulse.functions.numeric import band_position, rounded
+from cardpulse.schema import named
 
 
 def _clients() -> Column:
@@ -31,7 +32,7 @@ def _report(rows: DataFrame, keys: Sequence[str], **measures: Column) -> DataFra
     # The null group is dropped afterwards. Ahead of the grouping, Spark would copy the whole formula behind
     # a band into the filter once per edge, and the generated code would be too long for the JIT compiler.
     groups = rows.groupBy(*keys).agg(
-        F.count(keys[0]).alias("_keyed_rows"), *(measure.alias(name) for name, measure in measures.items())
+        F.count(keys[0]).alias("_keyed_rows"), *named(measures)
     )
     return groups.where(F.col("_keyed_rows") > 0).drop("_keyed_rows")
 

@@ -14,12 +14,16 @@ from cardpulse.functions.dates import month_index, month_label
 from cardpulse.operators.anomalies import upper_fence
 from cardpulse.operators.dashboard import ALL
 from cardpulse.operators.quantiles import OUTER_QUARTILES, QUARTILES
-from cardpulse.operators.reshape import as_rows, melted
+from cardpulse.operators.reshape import as_rows, local_rows, melted
+from cardpulse.operators.skew import with_bounded_fan_in
+from cardpulse.schema import named
 from cardpulse.session import cached
 
 ID_COLUMNS = ("client_id", "transaction_id", "merchant_id")
 PROFILED_COLUMNS = ("amount", "yearly_income", "total_debt", "credit_score")
 
+_FENCE_SCHEMA = "row_count bigint, q1 double, q3 double, upper_fence double, large_rows bigint"
+
 
 def _estimated_quantiles(name: str, probabilities: Mapping[str, float], rank_error: float) -> dict[str, Column]:
     """Aggregates that share one sketch. It gets half the error, since merging sketches uses some of it up."""
@@ -35,14 +39,14 @@ def approx_iqr_fence(cleaned: DataFrame, rank_error: float = 0.001, policy: Poli
     """
     quartiles = _estimated_quantiles("amount", OUTER_QUARTILES, rank_error)
     with cached(cleaned.select("amount")) as amounts:
-        estimate = amounts.agg(row_count().alias("row_count"), *(q.alias(name) for name, q in quartiles.items()))
-        estimate = estimate.withColumn("upper_fence", upper_fence(policy))
-        figures = estimate.first()
+        figures = (
+            with_bounded_fan_in(amounts)
+            .agg(row_count().alias("row_count"), *named(quartiles))
+            .withColumn("upper_fence", upper_fence(policy))
+            .first()
+        )
         large_rows = amounts.where(F.col("amount") > figures.upper_fence).count()
-    return cleaned.sparkSession.range(1).select(
-        *(F.lit(figures[name]).cast(data_type).alias(name) for name, data_type in estimate.dtypes),
-        F.lit(large_rows).cast("bigint").alias("large_rows"),
-    )
+    return local_rows(cleaned.sparkSession, [{**figures.asDict(), "large_rows": large_rows}], _FENCE_SCHEMA)
 
 
 def approx_city_quartiles(
@@ -51,10 +55,10 @@ def approx_city_quartiles(
     """Per city and column: the exact number of values and their estimated quartiles."""
 
     def profile(name: str) -> Column:
-        quartiles = (estimate.alias(label) for label, estimate in _estimated_quantiles(name, QUARTILES, rank_error).items())
+        quartiles = named(_estimated_quantiles(name, QUARTILES, rank_error))
         return F.struct(F.lit(name).alias("column_name"), F.count(name).alias("n"), *quartiles)
 
-    cities = rows.dropna(subset="merchant_city").groupBy("merchant_city")
+    cities = with_bounded_fan_in(rows.dropna(subset="merchant_city")).groupBy("merchant_city")
     profiles = cities.agg(F.array(*map(profile, names)).alias("profiles"))
     return profiles.select("merchant_city", F.inline("profiles")).where(F.col("n") > 0)
 
@@ -91,7 +95,7 @@ def frequent_values(rows: DataFrame, names: Sequence[str] = ID_COLUMNS, share: f
     frequent. Only those are counted in a second pass, so the billions of rare ids are never shuffled.
     """
     texts = rows.select(*(F.col(name).cast("string") for name in names))
-    sketches = texts.freqItems(list(names), share / 2)
+    sketches = with_bounded_fan_in(texts).freqItems(list(names), share / 2)
     candidates = as_rows(
         sketches, ({"column_name": name, "values": F.col(sketch)} for name, sketch in zip(names, sketches.columns))
     ).select("column_name", F.explode("values").alias("value"))

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key, such as a pooled account, holds much of a table."""
+"""Keeping any one task small: for keys such as a pooled account, for broadcasts and for final merges."""
 
 from __future__ import annotations
 
@@ -17,6 +17,15 @@ HOT_MIN_ROWS = 1_000
 HOT_SHARE = 0.000_01
 
 MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_FAN_IN = 10_000
+
+
+def with_bounded_fan_in(rows: DataFrame) -> DataFrame:
+    """Let each task read several splits of a huge table, ahead of a sketch or a top-k.
+
+    One task merges the results of all the others, so their number must not grow with the table.
+    """
+    return rows.coalesce(MAX_FAN_IN)
 
 
 def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -8,15 +8,15 @@ from cardpulse.operators.profiling import monthly_volume
 from cardpulse.plans.ingest import run_ingest
 from cardpulse.queries.inputs import archived_lines, cleaned_payments, raw_payments, restored_csv_folder
 from cardpulse.queries.shared_sql import PAYMENT_COLUMNS_SQL
-from cardpulse.schema import ROW_SEQ
-from cardpulse.sources.csv_records import DEFAULT_FORMAT, rejected_lines
+from cardpulse.schema import CARRIED_COLUMNS, REQUIRED_COLUMNS, ROW_SEQ
+from cardpulse.sources.csv_records import rejected_lines
 from cardpulse.sources.tables import write_table
 from cardpulse.sources.workspace import new_folder
 from cardpulse.streaming.backfill import backfill_csv
 from cardpulse.streaming.ingest import CsvIngest
 
 _FIELD_SQL = '(?:"(?:[^"]|"")*"|[^",]*)'
-_TEXTS_SQL = ", ".join(f"contents[list_position(names, '{name}')] AS {name}" for name in DEFAULT_FORMAT.columns)
+_TEXTS_SQL = ", ".join(f"contents[list_position(names, '{name}')] AS {name}" for name in REQUIRED_COLUMNS | CARRIED_COLUMNS)
 _READINGS_SQL = {
     "timestamp_ntz": r"if(regexp_full_match({0}, '\d{{4}}-\d\d-\d\d( ([01]\d|2[0-3]):\d\d:\d\d)?')"
     r" AND {0} NOT LIKE '0000%', try_cast({0} AS TIMESTAMP), NULL)",
@@ -25,7 +25,7 @@ _READINGS_SQL = {
 }
 _VALUES_SQL = {
     name: _READINGS_SQL[data_type].format(name)
-    for name, data_type in DEFAULT_FORMAT.columns.items()
+    for name, data_type in REQUIRED_COLUMNS.items()
     if data_type != "string"
 }
 

@@ -41,7 +41,7 @@ CARRIED_COLUMNS = {
 
 FEED_COLUMNS = {FEED_SEQ: "bigint", "delivery_date": "date", **REQUIRED_COLUMNS, **CARRIED_COLUMNS}
 
-_BOOKKEEPING_COLUMNS = (ROW_SEQ, FEED_SEQ, "delivery_date")
+_BOOKKEEPING_COLUMNS = (ROW_SEQ, FEED_SEQ, "delivery_date", "file_name", "line_no")
 
 
 def quoted(name: str) -> str:
@@ -54,6 +54,11 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Each expression under its name, ready for ``select`` or ``agg``."""
+    return [value.alias(name) for name, value in columns.items()]
+
+
 def ddl(columns: Mapping[str, str]) -> str:
     """A schema string for a mapping of names to types."""
     return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())

@@ -16,6 +16,7 @@ from cardpulse.schema import ROW_SEQ, column
 from cardpulse.sources import filesystem
 from cardpulse.sources.csv_records import (
     DEFAULT_FORMAT,
+    LINE_COLUMNS,
     CsvFormat,
     failed_lines,
     is_blank,
@@ -53,7 +54,7 @@ def located_lines(text: DataFrame) -> DataFrame:
     without_return = F.substring(line.cast("binary"), 1, F.octet_length(line) - 1).cast("string")
     return text.select(
         F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("_metadata.file_block_start").alias("_split_start"),
         F.when(line.endswith("\r"), without_return).otherwise(line).alias("line_text"),
     )
 
@@ -72,7 +73,7 @@ def _whole_file() -> dict[str, Column]:
         "file": F.when(is_volume, folder).otherwise(path),
         "file_name": F.when(is_volume, restored_name).otherwise(F.substring_index(path, "/", -1)),
         "volume": volume.try_cast("bigint"),
-        "repeated_headers": ((continued == "true") & (F.col("split_start") == 0)).cast("int"),
+        "repeated_headers": ((continued == "true") & (F.col("_split_start") == 0)).cast("int"),
     }
 
 
@@ -87,34 +88,34 @@ def _numbered(parsed: DataFrame) -> DataFrame:
         return F.sum(F.col("lines") - F.col("repeated_headers")).over(splits_so_far) - F.col("last_line_id")
 
     splits = (
-        parsed.groupBy("file_path", "split_start")
-        .agg(row_count().alias("lines"), F.max("line_id").alias("last_line_id"))
+        parsed.groupBy("file_path", "_split_start")
+        .agg(row_count().alias("lines"), F.max("_line_id").alias("last_line_id"))
         .withColumns(_whole_file())
         .select(
             "file_path",
-            "split_start",
+            "_split_start",
             "file_name",
-            offset(Window.orderBy("file_name", "file", "volume", "split_start")).alias("extract_offset"),
-            offset(Window.partitionBy("file").orderBy("volume", "split_start")).alias("file_offset"),
+            offset(Window.orderBy("file_name", "file", "volume", "_split_start")).alias("_extract_offset"),
+            offset(Window.partitionBy("file").orderBy("volume", "_split_start")).alias("_file_offset"),
         )
     )
-    return attach(parsed, checkpointed(splits), ["file_path", "split_start"]).withColumns(
-        {"line_no": F.col("line_id") + F.col("file_offset"), ROW_SEQ: F.col("line_id") + F.col("extract_offset")}
+    return attach(parsed, checkpointed(splits), ["file_path", "_split_start"]).withColumns(
+        {"line_no": F.col("_line_id") + F.col("_file_offset"), ROW_SEQ: F.col("_line_id") + F.col("_extract_offset")}
     )
 
 
 @contextmanager
 def parsed_extract(lines: DataFrame, csv_format: CsvFormat = DEFAULT_FORMAT) -> Iterator[CsvExtract]:
     """Parse the ``located_lines`` of whole files once. The result is readable until the block ends."""
-    in_order = lines.withColumn("line_id", F.monotonically_increasing_id())
-    parsed = parse_lines(in_order, csv_format, "file_path", ("split_start", "line_id"))
+    in_order = lines.withColumn("_line_id", F.monotonically_increasing_id())
+    parsed = parse_lines(in_order, csv_format, "file_path", ("_split_start", "_line_id"))
     accepted = F.col("reason").isNull()
     with staged(parsed.withColumn("line_text", F.when(~accepted, F.col("line_text"))), "parsed-lines") as stored:
         numbered = _numbered(stored)
-        failed = failed_lines(numbered).select("file_name", "file_path", "line_no", "line_text", "reason", "bad_column")
+        values = (column(name) for name in stored.columns if name not in (*in_order.columns, *LINE_COLUMNS))
         yield CsvExtract(
-            numbered.where(accepted).select(ROW_SEQ, "file_name", "line_no", *map(column, csv_format.columns)),
-            without_headers(failed, "file_path"),
+            numbered.where(accepted).select(ROW_SEQ, "file_name", "line_no", *values),
+            without_headers(failed_lines(numbered), "file_path"),
         )
 
 

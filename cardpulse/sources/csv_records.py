@@ -7,23 +7,28 @@ with column expressions instead. A record is one line, which lets a large file b
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardpulse.functions.numeric import holds
 from cardpulse.operators.cleaning import keep_first
 from cardpulse.operators.reshape import as_rows
 from cardpulse.operators.skew import attach
-from cardpulse.schema import CARRIED_COLUMNS, REQUIRED_COLUMNS
+from cardpulse.schema import CARRIED_COLUMNS, REQUIRED_COLUMNS, ROW_SEQ
 from cardpulse.sources.workspace import checkpointed
 
 # The field contents that stand for a missing value, quoted or not.
 NULL_MARKERS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NaN", "nan", "NULL", "null", "None")
 
-BLANK = "blank"
+MAX_COLUMNS = 500
+
+# The columns that say where a line lies and what became of it.
+LINE_COLUMNS = ("file_name", "file_path", "line_no", "line_text", "reason", "bad_column")
+
+_BLANK = "blank"
 
 # RFC 4180. All repetition is possessive, so a long field costs neither backtracking nor stack.
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
@@ -44,19 +49,14 @@ _SPELLINGS = {
 class CsvFormat:
     """How an extract is spelt.
 
-    ``carried`` names the optional columns to keep, as text. ``date_pattern`` is a Spark datetime
-    pattern; without one, dates are yyyy-MM-dd with an optional HH:mm:ss.
+    ``carried`` names the further columns to keep, as text; ``None`` keeps all that the headers name.
+    ``date_pattern`` is a Spark datetime pattern; without one, dates are yyyy-MM-dd with an optional HH:mm:ss.
     """
 
-    carried: tuple[str, ...] = tuple(CARRIED_COLUMNS)
+    carried: tuple[str, ...] | None = tuple(CARRIED_COLUMNS)
     null_markers: tuple[str, ...] = NULL_MARKERS
     date_pattern: str | None = None
 
-    @property
-    def columns(self) -> dict[str, str]:
-        """The names and types of the loaded columns."""
-        return REQUIRED_COLUMNS | {name: "string" for name in self.carried if name not in REQUIRED_COLUMNS}
-
 
 DEFAULT_FORMAT = CsvFormat()
 
@@ -71,9 +71,14 @@ def _fields(line: Column) -> Column:
     return F.when(line.rlike(_RECORD), F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_CONTENT), 1))
 
 
+def _unescaped(field: Column) -> Column:
+    return F.replace(field, F.lit('""'), F.lit('"'))
+
+
 def _typed(text: Column, data_type: str, csv_format: CsvFormat) -> Column:
     """The value that a field spells; null if it is unreadable."""
     if data_type == "timestamp_ntz" and csv_format.date_pattern:
+        # Of Spark's functions only this one reads a pattern without a time zone and gives null on failure.
         options = {"timestampNTZFormat": csv_format.date_pattern, "sep": "\t"}
         return F.from_csv(text, "moment timestamp_ntz", options)["moment"]
     return F.when(text.rlike(_SPELLINGS[data_type]), text.try_cast(data_type))
@@ -84,10 +89,10 @@ def _computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return as_rows(rows, [columns], keep=rows.columns)
 
 
-def _layouts(lines: DataFrame, file: str, order: Sequence[str], csv_format: CsvFormat) -> DataFrame:
-    """One short row per file: whether its header is usable, its width, and the place of each column.
+def _usable_headers(lines: DataFrame, file: str, order: Sequence[str]) -> DataFrame:
+    """``(file, names)`` for each file whose first non-blank line names every required column exactly once.
 
-    Only a line that mentions the id column can be a usable header. Blanking out all others lets a
+    Only a line that mentions the id column can be such a header. Blanking out all others lets a
     hash aggregate find each file's first line without sorting any text.
     """
     line = F.col("line_text")
@@ -97,16 +102,29 @@ def _layouts(lines: DataFrame, file: str, order: Sequence[str], csv_format: CsvF
         .groupBy(file, *section, F.when(line.contains("transaction_id"), line).alias("header"))
         .agg(F.min(place).alias(place))
     )
-    headers = keep_first(candidates, [file], order).select(file, _fields(F.col("header")).alias("names"))
-    names = F.col("names")
-    required = F.lit(list(REQUIRED_COLUMNS))
-    wanted = F.lit([name.replace('"', '""') for name in csv_format.columns])
-    return headers.select(
-        file,
-        holds(F.forall(required, lambda name: F.size(F.filter(names, lambda other: other == name)) == 1)).alias("_usable"),
-        F.size(names).alias("_width"),
-        F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1).alias("_places"),
-    )
+    names = F.transform(_fields(F.col("header")), _unescaped)
+    required = F.sort_array(F.filter("names", lambda name: name.isin(*REQUIRED_COLUMNS)))
+    headers = keep_first(candidates, [file], order).select(file, names.alias("names"))
+    return headers.where(required == F.lit(sorted(REQUIRED_COLUMNS)))
+
+
+def _named_columns(headers: DataFrame) -> list[str]:
+    """Every name that some header gives to a column, leftmost first."""
+    places = headers.select(F.posexplode("names").alias("place", "name")).where(F.col("name") != "")
+    names = places.groupBy("name").agg(F.min("place").alias("place")).orderBy("place", "name").take(MAX_COLUMNS + 1)
+    if len(names) > MAX_COLUMNS:
+        raise ValueError(f"The files name more than {MAX_COLUMNS} columns; list the ones to carry")
+    return [row.name for row in names]
+
+
+def _column_types(headers: DataFrame, csv_format: CsvFormat) -> dict[str, str]:
+    """The names and types of the columns to load."""
+    wanted = _named_columns(headers) if csv_format.carried is None else csv_format.carried
+    types = REQUIRED_COLUMNS | {name: "string" for name in wanted if name not in REQUIRED_COLUMNS}
+    uses = Counter(name.lower() for name in (*types, *LINE_COLUMNS, ROW_SEQ))
+    if clashes := [name for name, count in uses.items() if count > 1]:
+        raise ValueError(f"These column names are taken, so list the columns to carry without them: {', '.join(clashes)}")
+    return types
 
 
 def parse_lines(
@@ -121,24 +139,23 @@ def parse_lines(
     ``blank``, ``header`` (the file's header is unusable), ``quoting``, ``field_count`` and ``value``.
     A file's own header is never accepted, as "date" is no date.
     """
-    placed = attach(lines, checkpointed(_layouts(lines, file, order, csv_format)), [file])
+    headers = checkpointed(_usable_headers(lines, file, order))
+    types = _column_types(headers, csv_format)
+    places = F.transform(F.lit(list(types)), lambda name: F.array_position("names", name).cast("int") - 1)
+    layouts = headers.select(file, F.size("names").alias("_width"), places.alias("_places"))
 
     def content(place: Column) -> Column:
         field = F.get("_fields", place)
-        return F.when(~field.isin(*csv_format.null_markers), F.replace(field, F.lit('""'), F.lit('"')))
+        return F.when(~field.isin(*csv_format.null_markers), _unescaped(field))
 
-    split = _computed_once(placed, {"_fields": _fields(F.col("line_text"))})
+    split = _computed_once(attach(lines, layouts, [file]), {"_fields": _fields(F.col("line_text"))})
     bound = _computed_once(split, {"_contents": F.transform("_places", content), "_size": F.array_size("_fields")})
-    texts = {name: F.col("_contents")[index] for index, name in enumerate(csv_format.columns)}
-    values = {
-        name: _typed(texts[name], data_type, csv_format)
-        for name, data_type in csv_format.columns.items()
-        if data_type != "string"
-    }
+    texts = {name: F.col("_contents")[index] for index, name in enumerate(types)}
+    values = {name: _typed(texts[name], kind, csv_format) for name, kind in types.items() if kind != "string"}
     unreadable = F.coalesce(*(F.when(F.col(name).isNull() & texts[name].isNotNull(), name) for name in values))
     reason = (
-        F.when(is_blank(F.col("line_text")), BLANK)
-        .when(~F.col("_usable"), "header")
+        F.when(is_blank(F.col("line_text")), _BLANK)
+        .when(F.col("_width").isNull(), "header")
         .when(F.col("_size").isNull(), "quoting")
         .when(F.col("_size") > F.col("_width"), "field_count")
         .when(unreadable.isNotNull(), "value")
@@ -157,7 +174,7 @@ def parse_lines(
 
 def failed_lines(parsed: DataFrame) -> DataFrame:
     """The parsed lines that are neither blank nor accepted. The first in each file is its header."""
-    return parsed.where(F.col("reason") != BLANK)
+    return parsed.where(F.col("reason") != _BLANK).select(*(name for name in LINE_COLUMNS if name in parsed.columns))
 
 
 def without_headers(failed: DataFrame, file: str = "file_name") -> DataFrame:
@@ -168,5 +185,4 @@ def without_headers(failed: DataFrame, file: str = "file_name") -> DataFrame:
 
 def rejected_lines(lines: DataFrame, csv_format: CsvFormat = DEFAULT_FORMAT) -> DataFrame:
     """The data lines of a ``(file_name, line_no, line_text)`` table that can't be loaded, and why."""
-    failed = failed_lines(parse_lines(lines, csv_format)).select(*lines.columns, "reason", "bad_column")
-    return without_headers(checkpointed(failed))
+    return without_headers(checkpointed(failed_lines(parse_lines(lines, replace(csv_format, carried=())))))

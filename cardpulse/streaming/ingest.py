@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cardpulse.functions.aggregates import total
 from cardpulse.incremental.batches import BatchTable
-from cardpulse.operators.reshape import stacked
+from cardpulse.operators.reshape import local_rows, stacked
 from cardpulse.schema import ROW_SEQ
 from cardpulse.session import run_concurrently
 from cardpulse.sources.csv_files import TEXT_OPTIONS, CsvExtract, located_lines, parsed_extract
@@ -46,6 +46,8 @@ class CsvIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, csv_format: CsvFormat = DEFAULT_FORMAT) -> None:
         super().__init__(spark, folder)
+        if csv_format.carried is None:
+            raise ValueError("A stream writes the same columns in every batch, so it needs a list of those to carry")
         self._format = csv_format
         self.payments = BatchTable(spark, child(folder, "payments"))
         self.quarantine = BatchTable(spark, child(folder, "quarantine"))
@@ -70,7 +72,7 @@ class CsvIngest(StreamJob):
     def read(self) -> DataFrame:
         """One receipt per file name. The volumes of a long file may have come in different batches."""
         if not self._receipts.next_batch():
-            return self.spark.createDataFrame([], _RECEIPT_SCHEMA)
+            return local_rows(self.spark, [], _RECEIPT_SCHEMA)
         sums = (F.sum(name).alias(name) for name in ("accepted_rows", "rejected_rows", "total_amount"))
         dates = (F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))
         return self._receipts.read().groupBy("file_name").agg(*sums, *dates)

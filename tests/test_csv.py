@@ -106,6 +106,25 @@ def test_other_columns_and_another_date_pattern(spark, tmp_path):
     assert [row.bad_column for row in rejects] == ["date"]
 
 
+def test_all_further_columns_can_be_taken_from_the_headers(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"zone,{HEADER},\nNorth,{record(1)},unnamed")
+    (tmp_path / "b.csv").write_text(f'{HEADER},"the ""other"" one"\n{record(2)},x')
+    (tmp_path / "c.csv").write_text("transaction_id,from_an_unusable_file")
+    payments, _ = load(spark, tmp_path, CsvFormat(carried=None))
+    assert payments[0].__fields__[16:] == ["zone", 'the "other" one']
+    assert [row[16:] for row in payments] == [("North", None), (None, "x")]
+
+
+@pytest.mark.parametrize(
+    ("further", "complaint"),
+    [("Amount,reason", "without them: amount, reason"), (",".join(map(str, range(500))), "more than 500")],
+    ids=["taken", "too many"],
+)
+def test_further_columns_that_cannot_be_carried_are_refused(spark, tmp_path, further, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        load_lines(spark, tmp_path, [f"{HEADER},{further}"], CsvFormat(carried=None))
+
+
 @pytest.mark.parametrize("broadcast_limit", [skew.MAX_BROADCAST_BYTES, 0])
 def test_file_order_and_line_numbers_survive_many_splits(spark, tmp_path, settings, monkeypatch, broadcast_limit):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_limit)
