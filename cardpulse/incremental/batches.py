@@ -7,18 +7,18 @@ that failed is simply written again, and no write touches the files that it read
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardpulse.operators.cleaning import keep_first
 from cardpulse.operators.reshape import stacked
-from cardpulse.operators.skew import broadcast_if_small
 from cardpulse.sources import filesystem
 
 BATCH = "batch"
+SNAPSHOT_EVERY = 16
 
 _MARKER = re.compile(rf"/{BATCH}=(\d+)/_COMMITTED_(SNAPSHOT|CHANGES)$")
 
@@ -81,7 +81,9 @@ class KeyedTable:
     stored instead, so a reader never meets more versions of a key than that.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 16) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY
+    ) -> None:
         self.keys = list(keys)
         self._versions = BatchTable(spark, path)
         self._snapshot_every = snapshot_every
@@ -94,7 +96,7 @@ class KeyedTable:
         return self._versions.next_batch()
 
     def upsert(self, batch_id: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
-        """Update or insert ``rows``. A key in ``cleared`` that has no row among them is removed."""
+        """Remove the keys in ``cleared``, then update or insert ``rows``, of which there is one per key."""
         changes = rows.withColumn("_removed", F.lit(False))
         if cleared is not None:
             changes = stacked([changes, cleared.withColumn("_removed", F.lit(True))])
@@ -104,9 +106,34 @@ class KeyedTable:
             changes = self._current(stacked([earlier, changes.withColumn(BATCH, F.lit(batch_id))]))
         self._versions.write(batch_id, changes, is_snapshot)
 
-    def read(self, through: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The table as of a batch or of now, optionally just for the keys in ``only``."""
-        versions = self._versions.history(through)
-        if only is not None:
-            versions = versions.join(broadcast_if_small(only), self.keys, "left_semi")
-        return self._current(versions).drop("_removed")
+    def read(self) -> DataFrame:
+        """The table as of its last batch."""
+        return self._current(self._versions.history()).drop("_removed")
+
+
+class AggregateTable(KeyedTable):
+    """A keyed table whose upserts are combined with the stored row instead of replacing it.
+
+    ``combine`` gives each column an aggregate that also combines its own results, as ``sum``, ``min`` and
+    ``max`` do. A batch therefore costs only as much as its own rows, however large the table is.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        combine: Mapping[str, Callable[[str], Column]],
+        snapshot_every: int = SNAPSHOT_EVERY,
+    ) -> None:
+        super().__init__(spark, path, keys, snapshot_every)
+        self._combine = combine
+
+    def combined(self, rows: DataFrame) -> DataFrame:
+        """Reduce rows with the table's columns to one per key, as ``upsert`` takes them."""
+        return rows.groupBy(self.keys).agg(*(combine(name).alias(name) for name, combine in self._combine.items()))
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        last_cleared = F.max(F.when(F.col("_removed"), F.col(BATCH)).otherwise(0)).over(Window.partitionBy(self.keys))
+        live = versions.withColumn("_is_live", ~F.col("_removed") & (F.col(BATCH) >= last_cleared)).where("_is_live")
+        return self.combined(live).withColumn("_removed", F.lit(False))

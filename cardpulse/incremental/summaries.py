@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardpulse.incremental.batches import KeyedTable
+from cardpulse.incremental.batches import AggregateTable
 from cardpulse.incremental.ledger import PaymentLedger
 from cardpulse.operators.cleaning import keep_positive
 from cardpulse.operators.skew import broadcast_if_small
@@ -17,8 +17,7 @@ from cardpulse.operators.skew import broadcast_if_small
 class Measure(NamedTuple):
     """A value per payment and the aggregate that combines values.
 
-    The aggregate must also combine its own results, as ``sum``, ``min`` and ``max`` do. For a first or
-    latest value, take the ``min`` or ``max`` of a struct that starts with the position.
+    For a first or latest value, take the ``min`` or ``max`` of a struct that starts with the position.
     """
 
     combine: Callable[[str], Column]
@@ -31,7 +30,8 @@ class ClientSummary:
     def __init__(
         self, spark: SparkSession, path: str, measures: Mapping[str, Measure], counted: Column | None = None
     ) -> None:
-        self._table = KeyedTable(spark, path, ["client_id"])
+        combine = {name: measure.combine for name, measure in measures.items()}
+        self._table = AggregateTable(spark, path, ["client_id"], combine)
         self._measures = measures
         self._counted = F.lit(True) if counted is None else counted
 
@@ -39,11 +39,6 @@ class ClientSummary:
         payments = keep_positive(rows).where(F.col("client_id").isNotNull() & self._counted)
         return payments.select("client_id", *(measure.value.alias(name) for name, measure in self._measures.items()))
 
-    def _combined(self, parts: DataFrame) -> DataFrame:
-        return parts.groupBy("client_id").agg(
-            *(measure.combine(name).alias(name) for name, measure in self._measures.items())
-        )
-
     def next_batch(self) -> int:
         """The first ledger batch that the table doesn't reflect yet."""
         return self._table.next_batch()
@@ -54,14 +49,12 @@ class ClientSummary:
         A minimum can't be taken back, so the few clients who lost a row are summed up afresh.
         """
         changes = ledger.changes(batch_id)
-        parts = self._measured(changes.added)
-        if batch_id:
-            parts = parts.unionByName(self._table.read(batch_id - 1, only=parts.select("client_id").distinct()))
-        entries, stale = self._combined(parts), None
+        entries, stale = self._table.combined(self._measured(changes.added)), None
         if changes.displaced is not None:
             stale = self._measured(changes.displaced).select("client_id").distinct()
             listed = broadcast_if_small(stale)
-            afresh = self._combined(self._measured(ledger.cleaned(batch_id))).join(listed, "client_id", "left_semi")
+            everyone = self._table.combined(self._measured(ledger.cleaned(batch_id)))
+            afresh = everyone.join(listed, "client_id", "left_semi")
             entries = entries.join(listed, "client_id", "left_anti").unionByName(afresh)
         self._table.upsert(batch_id, entries, cleared=stale)
 

@@ -122,12 +122,16 @@ class HealthScores:
     def update(self, ledger: PaymentLedger, batch_id: int) -> None:
         """Score the rows of one batch, and restate the stored ones if they are affected."""
         changes = ledger.changes(batch_id)
-        top_income = highest_income(ledger.cleaned(batch_id)).first()[0]
-        added = self._scored(keep_positive(changes.added).select(*self._INPUTS), top_income).withColumns(
-            {"first_score": F.col("financial_health_score"), "first_tier": F.col("health_tier")}
-        )
+        arrived = keep_positive(changes.added).select(*self._INPUTS)
         stored = self._table.read(batch_id - 1) if batch_id else None
         used = stored.select("highest_income").first() if batch_id else None
+        if used is not None and changes.displaced is None:
+            top_income = arrived.agg(F.greatest(F.max("yearly_income"), number(used.highest_income))).first()[0]
+        else:
+            top_income = highest_income(ledger.cleaned(batch_id)).first()[0]
+        added = self._scored(arrived, top_income).withColumns(
+            {"first_score": F.col("financial_health_score"), "first_tier": F.col("health_tier")}
+        )
         if used is None or (used.highest_income == top_income and changes.displaced is None):
             self._table.write(batch_id, added)
             return

@@ -43,7 +43,7 @@ def with_clusters(points: DataFrame, settings: ModelSettings, clusters: int = CL
     if not size:
         return points.withColumn("cluster", F.lit(0))
     coordinates = F.array(*(_standardised(name, *scale) for name, scale in zip(settings.features, scales)))
-    placed = points.withColumn("_point", array_to_vector(coordinates))
+    point = {"_point": array_to_vector(coordinates)}
     k_means = KMeans(
         featuresCol="_point",
         predictionCol="cluster",
@@ -55,7 +55,8 @@ def with_clusters(points: DataFrame, settings: ModelSettings, clusters: int = CL
         maxIter=_MAX_ITERATIONS,
         seed=settings.seed,
     )
-    return k_means.fit(in_fixed_layout(placed, ["client_id"], size)).transform(placed).drop("_point")
+    fitted = k_means.fit(in_fixed_layout(points, ["client_id"]).withColumns(point))
+    return fitted.transform(points.withColumns(point)).drop("_point")
 
 
 def cluster_centres(clustered: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from cardpulse.config import ModelSettings
 from cardpulse.functions.numeric import is_finite, uniform_draw
 from cardpulse.schema import ROW_SEQ
+from cardpulse.session import cached
+from cardpulse.sources.workspace import checkpointed
 
 TRAIN = "train"
 TEST = "test"
@@ -47,11 +49,12 @@ def with_split(examples: DataFrame, settings: ModelSettings) -> DataFrame:
     return examples.withColumn("split", F.when(held_out, TEST).otherwise(TRAIN))
 
 
-def in_fixed_layout(rows: DataFrame, row_key: Sequence[str], size: int) -> DataFrame:
-    """Spread ``size`` rows evenly over partitions, in an order that depends only on their unique key.
+def in_fixed_layout(rows: DataFrame, row_key: Sequence[str]) -> DataFrame:
+    """Checkpoint rows, spread evenly over partitions in an order that depends only on their unique key.
 
     MLlib seeds its sampling per partition. With a fixed layout the same rows give the same model on
     any cluster, and a task that runs again after an executor is lost draws the same sample.
     """
-    partitions = max(_MIN_PARTITIONS, math.ceil(size / _ROWS_PER_PARTITION))
-    return rows.repartition(partitions, *row_key).sortWithinPartitions(*row_key)
+    with cached(rows):
+        partitions = max(_MIN_PARTITIONS, math.ceil(rows.count() / _ROWS_PER_PARTITION))
+        return checkpointed(rows.repartition(partitions, *row_key).sortWithinPartitions(*row_key))

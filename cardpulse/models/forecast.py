@@ -38,7 +38,7 @@ def forecast_stress(months: DataFrame, test_from: datetime, settings: ModelSetti
     """Forecast ``stressed_next`` from the month of ``test_from`` on, learning only from the months before it."""
     is_earlier = F.col("month_index") < month_index(wall_clock(test_from))
     examples = months.where(is_earlier).withColumn("label", F.col("stressed_next").cast("int")).dropna(subset="label")
-    return fit_and_score(examples, months.where(~is_earlier), settings, ("client_id", "month_index")).select(
+    return fit_and_score(examples, months.where(~is_earlier), settings).select(
         "client_id",
         month_label(F.col("month_index")).alias("month_label"),
         "stressed_now",

@@ -17,7 +17,7 @@ from cardpulse.config import DEFAULT_POLICY, RISK_LABELS, Policy
 from cardpulse.functions.aggregates import first_known, row_count, two_place_mean
 from cardpulse.functions.numeric import band, number, rounded
 from cardpulse.models.examples import TEST, TRAIN, model_inputs, training_set, with_split
-from cardpulse.models.forest import Forest, accuracy_measures
+from cardpulse.models.forest import FeatureBins, Forest, accuracy_measures
 from cardpulse.operators.features import highest_income, with_indicators
 from cardpulse.session import cached
 from cardpulse.sources import filesystem
@@ -52,12 +52,16 @@ class RiskModel:
         rules = json.loads(filesystem.read_text(spark, rules_path))
         policy = DEFAULT_POLICY.overridden(rules["policy"])
         model = RandomForestClassificationModel.read().session(spark).load(filesystem.child(folder, _FOREST))
-        return cls(Forest(model, policy.model.features), rules["highest_income"], policy)
+        return cls(Forest(model, FeatureBins(rules["bin_edges"])), rules["highest_income"], policy)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save the model into a folder, replacing the one saved there before."""
         self.forest.model.write().session(spark).overwrite().save(filesystem.child(folder, _FOREST))
-        rules = {"highest_income": self.highest_income, "policy": asdict(self.policy)}
+        rules = {
+            "highest_income": self.highest_income,
+            "policy": asdict(self.policy),
+            "bin_edges": self.forest.bins.edges,
+        }
         filesystem.write_text(spark, filesystem.child(folder, _FOREST, _RULES), json.dumps(rules, indent=2))
 
     def with_indicators(self, payments: DataFrame) -> DataFrame:

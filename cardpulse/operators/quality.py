@@ -14,7 +14,7 @@ from cardpulse.functions.dates import wall_clock
 from cardpulse.functions.numeric import holds
 from cardpulse.operators.cleaning import PAYMENT_KEY, keep_first, keep_positive
 from cardpulse.operators.reshape import as_rows
-from cardpulse.schema import ROW_SEQ, column, payment_columns, quoted
+from cardpulse.schema import ROW_SEQ, column, payment_columns
 
 # The action reported for each check that found something.
 _ACTIONS = {
@@ -46,9 +46,20 @@ def findings(rows: DataFrame, as_of: Column, policy: Policy = DEFAULT_POLICY) ->
     }
 
 
+def content_digest(rows: DataFrame) -> Column:
+    """128 bits that stand for all payment columns of a row, so that whole rows are compared without being shuffled.
+
+    Among a trillion rows, the chance that two different ones share a digest is about 1 in 10 ** 15.
+    Spark's hash skips nulls, so each value is followed by whether it is one.
+    """
+    cells = [part for value in map(column, payment_columns(rows)) for part in (value, value.isNull())]
+    return F.struct(*(F.xxhash64(F.lit(half), *cells).alias(half) for half in ("high", "low"))).alias("_digest")
+
+
 def count_duplicates(rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """One row: how many rows repeat an earlier one in the keys, by default in every payment column."""
-    copies = rows.groupBy(*map(quoted, keys or payment_columns(rows))).agg(row_count().alias("_copies"))
+    identity = map(column, keys) if keys else [content_digest(rows)]
+    copies = rows.groupBy(*identity).agg(row_count().alias("_copies"))
     return copies.agg(total(F.col("_copies") - 1).alias("duplicates"))
 
 
@@ -116,7 +127,7 @@ def duplicate_id_conflicts(raw: DataFrame) -> DataFrame:
     amount = F.greatest("amount", F.lit(0.0))
     versions = (
         raw.where(F.col("transaction_id").isNotNull())
-        .groupBy(*map(quoted, payment_columns(raw)))
+        .groupBy("transaction_id", "client_id", "amount", content_digest(raw))
         .agg(row_count().alias("row_count"), F.min(ROW_SEQ).alias("first_row_seq"))
         .withColumns({"first_amount": amount, "discarded_amount": amount * (F.col("row_count") - 1)})
     )

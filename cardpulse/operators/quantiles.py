@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardpulse.functions.aggregates import row_count
+from cardpulse.operators.reshape import melted
 from cardpulse.operators.skew import join_on
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -31,12 +32,16 @@ _GRIDS = {"coarse_cell": 2.0**8, "fine_cell": 2.0**30}
 _EXPONENT_SHIFT = 1075
 
 
+def _cell(grid: str) -> Column:
+    """The cell of ``value`` in one of the grids. Cells sort like their values."""
+    scale = F.signum("value") * F.coalesce(F.log2(F.abs("value")) + _EXPONENT_SHIFT, F.lit(0.0))
+    return F.floor(scale * _GRIDS[grid]).alias(grid)
+
+
 def _value_counts(rows: DataFrame, name: str, by: Sequence[str]) -> DataFrame:
-    """``(*by, value, copies)`` with the value's cell in each grid. Cells sort like their values."""
+    """``(*by, value, copies)`` with the value's cell in each grid."""
     values = rows.select(*by, F.col(name).cast("double").alias("value")).where(F.col("value").isNotNull())
-    scale = F.signum("value") * F.coalesce(F.log2(F.abs("value")) + _EXPONENT_SHIFT, F.lit(0.0))
-    counts = values.groupBy(*by, "value").agg(row_count().alias("copies"))
-    return counts.withColumns({cell: F.floor(scale * density) for cell, density in _GRIDS.items()})
+    return values.groupBy(*by, "value").agg(row_count().alias("copies")).select("*", *map(_cell, _GRIDS))
 
 
 def _subdivide(values: DataFrame, by: Sequence[str], cell: str) -> DataFrame:
@@ -140,3 +145,21 @@ def with_small_group_quantiles(
         return _interpolated(F.min(neighbour).over(whole), F.max(neighbour).over(whole), position)
 
     return ranked.withColumns({label: quantile(p) for label, p in probabilities.items()}).drop("_rank")
+
+
+def equal_count_edges(rows: DataFrame, values: Mapping[str, Column], bins: int) -> dict[str, list[float]]:
+    """For each named double, the rising lower edges of at most ``bins`` bins with about equally many rows.
+
+    The edges come from one pass of counts per coarse cell. Unlike those of a sketch, they don't depend
+    on how the rows are partitioned. A value that is frequent enough gets a bin of its own.
+    """
+    cells = (
+        melted(rows, values)
+        .groupBy("column_name", _cell("coarse_cell"))
+        .agg(row_count().alias("copies"), F.min("value").alias("edge"))
+    )
+    in_order = Window.partitionBy("column_name").orderBy("coarse_cell")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    middle = (F.sum("copies").over(in_order) - F.col("copies") / 2) / F.sum("copies").over(whole)
+    lowest = cells.withColumn("bin", F.floor(middle * bins)).groupBy("column_name", "bin").min("edge").collect()
+    return {name: sorted(edge for column_name, _, edge in lowest if column_name == name) for name in values}

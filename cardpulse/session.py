@@ -17,6 +17,8 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One report compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The JVM only interprets a longer method, so Spark should rather compile such a stage piece by piece.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression slows down building a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

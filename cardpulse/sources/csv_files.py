@@ -14,6 +14,7 @@ from cardpulse.operators.cleaning import keep_first
 from cardpulse.operators.skew import attach
 from cardpulse.schema import ROW_SEQ, column
 from cardpulse.sources import filesystem
+from cardpulse.sources.csv_multiline import whole_records
 from cardpulse.sources.csv_records import (
     DEFAULT_FORMAT,
     LINE_COLUMNS,
@@ -50,15 +51,18 @@ class CsvExtract:
 
 def located_lines(text: DataFrame) -> DataFrame:
     """The rows of a text source, batch or streaming, with the file and the split they came from."""
-    line = F.col("value")
-    without_return = F.substring(line.cast("binary"), 1, F.octet_length(line) - 1).cast("string")
     return text.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("_split_start"),
-        F.when(line.endswith("\r"), without_return).otherwise(line).alias("line_text"),
+        F.col("value").alias("line_text"),
     )
 
 
+def _without_final_return(text: Column) -> Column:
+    shortened = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
+    return F.when(text.endswith("\r"), shortened).otherwise(text)
+
+
 def _unescaped(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
@@ -108,7 +112,9 @@ def _numbered(parsed: DataFrame) -> DataFrame:
 def parsed_extract(lines: DataFrame, csv_format: CsvFormat = DEFAULT_FORMAT) -> Iterator[CsvExtract]:
     """Parse the ``located_lines`` of whole files once. The result is readable until the block ends."""
     in_order = lines.withColumn("_line_id", F.monotonically_increasing_id())
-    parsed = parse_lines(in_order, csv_format, "file_path", ("_split_start", "_line_id"))
+    records = whole_records(in_order) if csv_format.multi_line else in_order
+    records = records.withColumn("line_text", _without_final_return(F.col("line_text")))
+    parsed = parse_lines(records, csv_format, "file_path", ("_split_start", "_line_id"))
     accepted = F.col("reason").isNull()
     with staged(parsed.withColumn("line_text", F.when(~accepted, F.col("line_text"))), "parsed-lines") as stored:
         numbered = _numbered(stored)

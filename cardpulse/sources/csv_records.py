@@ -2,7 +2,7 @@
 
 Spark's CSV reader binds a schema by position, applies one header to all files and repairs broken
 quoting silently. Extracts differ in their columns from file to file, so lines are split and checked
-with column expressions instead. A record is one line, which lets a large file be read in parallel.
+with column expressions instead.
 """
 
 from __future__ import annotations
@@ -14,10 +14,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardpulse.functions.numeric import defined
 from cardpulse.operators.cleaning import keep_first
-from cardpulse.operators.reshape import as_rows
 from cardpulse.operators.skew import attach
-from cardpulse.schema import CARRIED_COLUMNS, REQUIRED_COLUMNS, ROW_SEQ
+from cardpulse.schema import CARRIED_COLUMNS, REQUIRED_COLUMNS, ROW_SEQ, named
 from cardpulse.sources.workspace import checkpointed
 
 # The field contents that stand for a missing value, quoted or not.
@@ -35,6 +35,7 @@ _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _PLAIN_TEXT = r'[^",]*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT})'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_OPEN_RECORD = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
 _FIELD_CONTENT = rf',"?((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?'
 
 # What a readable value looks like. A cast alone would also accept "1e3", "Infinity" or "2024".
@@ -51,11 +52,15 @@ class CsvFormat:
 
     ``carried`` names the further columns to keep, as text; ``None`` keeps all that the headers name.
     ``date_pattern`` is a Spark datetime pattern; without one, dates are yyyy-MM-dd with an optional HH:mm:ss.
+    ``lenient`` also accepts what other tools write: ``1.5E7``, ``30.0`` as a whole number, any ISO timestamp.
+    ``multi_line`` lets quoted fields hold line breaks. An unclosed quote then spoils the next lines too.
     """
 
     carried: tuple[str, ...] | None = tuple(CARRIED_COLUMNS)
     null_markers: tuple[str, ...] = NULL_MARKERS
     date_pattern: str | None = None
+    lenient: bool = False
+    multi_line: bool = False
 
 
 DEFAULT_FORMAT = CsvFormat()
@@ -66,6 +71,11 @@ def is_blank(line: Column) -> Column:
     return F.ltrim(line) == ""
 
 
+def ends_in_open_quote(text: Column) -> Column:
+    """Whether a text is the start of a record that breaks off inside a quoted field."""
+    return text.rlike(_OPEN_RECORD)
+
+
 def _fields(line: Column) -> Column:
     """The contents of a record's fields, inner quotes still doubled; null if the quoting is broken."""
     return F.when(line.rlike(_RECORD), F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_CONTENT), 1))
@@ -81,12 +91,22 @@ def _typed(text: Column, data_type: str, csv_format: CsvFormat) -> Column:
         # Of Spark's functions only this one reads a pattern without a time zone and gives null on failure.
         options = {"timestampNTZFormat": csv_format.date_pattern, "sep": "\t"}
         return F.from_csv(text, "moment timestamp_ntz", options)["moment"]
-    return F.when(text.rlike(_SPELLINGS[data_type]), text.try_cast(data_type))
+    if not csv_format.lenient:
+        return F.when(text.rlike(_SPELLINGS[data_type]), text.try_cast(data_type))
+    if data_type == "int":
+        return F.regexp_replace(text, r"\.0*\z", "").try_cast(data_type)
+    return defined(text.try_cast(data_type)) if data_type == "double" else text.try_cast(data_type)
 
 
 def _computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns as a generator's output, which Spark doesn't copy into later filters and projections."""
-    return as_rows(rows, [columns], keep=rows.columns)
+    """Add costly columns in a step of their own.
+
+    Spark doesn't copy a generator's output into later filters. The lambda keeps the step out of whole-stage
+    code generation, which would put all its formulas into one method, too long for the JIT compiler.
+    """
+    always = F.exists(F.array(F.lit(True)), lambda flag: flag)
+    packed = rows.withColumn("_packed", F.when(always, F.array(F.struct(*named(columns)))))
+    return packed.select(*rows.columns, F.inline_outer("_packed"))
 
 
 def _usable_headers(lines: DataFrame, file: str, order: Sequence[str]) -> DataFrame:
@@ -144,13 +164,14 @@ def parse_lines(
     places = F.transform(F.lit(list(types)), lambda name: F.array_position("names", name).cast("int") - 1)
     layouts = headers.select(file, F.size("names").alias("_width"), places.alias("_places"))
 
-    def content(place: Column) -> Column:
-        field = F.get("_fields", place)
+    def content(index: int) -> Column:
+        field = F.get("_fields", F.get("_places", index))
         return F.when(~field.isin(*csv_format.null_markers), _unescaped(field))
 
-    split = _computed_once(attach(lines, layouts, [file]), {"_fields": _fields(F.col("line_text"))})
-    bound = _computed_once(split, {"_contents": F.transform("_places", content), "_size": F.array_size("_fields")})
-    texts = {name: F.col("_contents")[index] for index, name in enumerate(types)}
+    split = attach(lines, layouts, [file]).withColumn("_fields", _fields(F.col("line_text")))
+    contents = {f"_text_{index}": content(index) for index in range(len(types))}
+    bound = _computed_once(split, {**contents, "_size": F.array_size("_fields")})
+    texts = dict(zip(types, map(F.col, contents)))
     values = {name: _typed(texts[name], kind, csv_format) for name, kind in types.items() if kind != "string"}
     unreadable = F.coalesce(*(F.when(F.col(name).isNull() & texts[name].isNotNull(), name) for name in values))
     reason = (

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from cardpulse.config import DEFAULT_POLICY, Policy
 from cardpulse.functions.numeric import hundredths, number
+from cardpulse.incremental.batches import BatchTable
 from cardpulse.incremental.summaries import ClientSummary, Measure
 from cardpulse.models.risk import RiskModel, with_risk_label
 from cardpulse.operators.features import with_stress_flag
-from cardpulse.schema import FEED_COLUMNS, FEED_SEQ, ddl
+from cardpulse.schema import FEED_SEQ
 from cardpulse.sources.filesystem import child
-from cardpulse.sources.tables import read_table
 from cardpulse.streaming.cleaning import CleanFeed
 from cardpulse.streaming.jobs import StreamJob
+from cardpulse.streaming.replays import first_arrivals
 
 _CLIENT_PAYMENT = (FEED_SEQ, "transaction_id", "client_id", "amount", "financial_stress_flag")
 
@@ -23,20 +23,20 @@ _CLIENT_PAYMENT = (FEED_SEQ, "transaction_id", "client_id", "amount", "financial
 class LargePayments(StreamJob):
     """Appends one alert per payment above a fixed fence. Only the alerts themselves are kept as state."""
 
-    _COLUMNS = (FEED_SEQ, "transaction_id", "client_id", "date", "amount")
-
     def __init__(self, spark: SparkSession, folder: str, fence: float | None) -> None:
         super().__init__(spark, folder)
-        self._fence = fence
+        self._fence = number(fence).alias("upper_fence")
+        self._alerts = BatchTable(spark, child(folder, "alerts"))
+
+    def batch_rows(self, stream: DataFrame) -> DataFrame:
+        judged = stream.select(FEED_SEQ, "transaction_id", "client_id", "date", "amount")
+        return first_arrivals(judged.where(F.col("amount") > self._fence)).select("*", self._fence)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        judged = stream.select(*self._COLUMNS, number(self._fence).alias("upper_fence"))
-        alerts = judged.where(F.col("amount") > F.col("upper_fence")).dropDuplicates([FEED_SEQ])
-        return alerts.writeStream.format("parquet").option("path", child(self.folder, "alerts"))
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self._alerts.write(batch_id, batch)
 
     def read(self) -> DataFrame:
-        columns = {name: FEED_COLUMNS[name] for name in self._COLUMNS} | {"upper_fence": "double"}
-        return read_table(self.spark, self.folder, "alerts", ddl(columns))
+        return self._alerts.read()
 
 
 class StressAlerts(CleanFeed):

@@ -9,12 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from cardpulse.config import DEFAULT_POLICY, Policy
 from cardpulse.functions.aggregates import total
 from cardpulse.functions.numeric import holds
-from cardpulse.incremental.batches import BatchTable
+from cardpulse.incremental.batches import AggregateTable
 from cardpulse.incremental.ledger import PaymentLedger
 from cardpulse.operators.cleaning import PAYMENT_KEY, keep_first
 from cardpulse.operators.quality import findings
@@ -23,6 +22,7 @@ from cardpulse.schema import FEED_SEQ
 from cardpulse.session import cached
 from cardpulse.sources.filesystem import child
 from cardpulse.streaming.jobs import StreamJob
+from cardpulse.streaming.replays import first_arrivals
 
 # The hour of the delivery day after which a payment's date lies in the future.
 DELIVERY_HOUR = 8
@@ -47,19 +47,16 @@ class CleanFeed(StreamJob):
         """The columns to store. Jobs that build on the cleaned feed keep only what they need."""
         return feed
 
-    def batch_rows(self, feed: DataFrame) -> DataFrame:
+    def batch_rows(self, stream: DataFrame) -> DataFrame:
         """The arriving payments, and for each of their ids the lowest ``feed_seq`` of the whole stream so far."""
-        lowest = feed.groupBy(*PAYMENT_KEY).agg(F.min(FEED_SEQ).alias(FEED_SEQ))
-        return stacked([_as_kind(self.payments(feed), _PAYMENT), _as_kind(lowest, _LOWEST_SEQ)])
+        lowest = stream.groupBy(*PAYMENT_KEY).agg(F.min(FEED_SEQ).alias(FEED_SEQ))
+        return stacked([_as_kind(self.payments(stream), _PAYMENT), _as_kind(lowest, _LOWEST_SEQ)])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store the payments that have their id's lowest ``feed_seq``. A repeated batch writes the same again."""
         firsts = keep_first(batch, PAYMENT_KEY, [FEED_SEQ, _KIND])
         self.ledger.merge_leaders(batch_id, firsts.where(F.col(_KIND) == _PAYMENT).drop(_KIND))
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.batch_rows(stream).writeStream.outputMode("update").foreachBatch(self.write_batch)
-
     def read(self) -> DataFrame:
         return self.ledger.cleaned()
 
@@ -72,22 +69,27 @@ class QualityCounts(CleanFeed):
     is displaced later moves its count back. The four classes therefore always add up to ``received``.
     """
 
-    _FLAGS = {"invalid_credit_scores": "invalid_credit_score", "future_dates": "future_date", "null_cells": "null_cells"}
+    _FLAGS = {
+        "invalid_credit_scores": "invalid_credit_score",
+        "future_dates": "future_date",
+        "null_cells": "null_cells",
+    }
     _COUNTS = ("received", "replayed", "duplicate_ids", "bad_amounts", "kept", *_FLAGS)
 
     def __init__(self, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> None:
         super().__init__(spark, folder)
         self._policy = policy
-        self._table = BatchTable(spark, child(folder, "quality_counts"))
+        sums = dict.fromkeys(self._COUNTS, total)
+        self._table = AggregateTable(spark, child(folder, "quality_counts"), ["delivery_date"], sums)
 
     def payments(self, feed: DataFrame) -> DataFrame:
         delivered_at = F.col("delivery_date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.lit(DELIVERY_HOUR))
         checks = findings(feed, delivered_at, self._policy)
         return feed.withColumns(checks).select(FEED_SEQ, "delivery_date", *PAYMENT_KEY, "amount", *checks)
 
-    def batch_rows(self, feed: DataFrame) -> DataFrame:
-        first_copies = feed.select(FEED_SEQ, "delivery_date").dropDuplicates([FEED_SEQ])
-        return stacked([super().batch_rows(feed), _as_kind(first_copies, _FIRST_COPY)])
+    def batch_rows(self, stream: DataFrame) -> DataFrame:
+        first_copies = first_arrivals(stream.select(FEED_SEQ, "delivery_date"))
+        return stacked([super().batch_rows(stream), _as_kind(first_copies, _FIRST_COPY)])
 
     def _moved_to_their_class(self, firsts: DataFrame, step: int) -> DataFrame:
         kept = holds(F.col("amount") > 0)
@@ -116,10 +118,7 @@ class QualityCounts(CleanFeed):
             moves = [self._moved_to_their_class(changes.added, 1), arrivals]
             if changes.displaced is not None:
                 moves.append(self._moved_to_their_class(changes.displaced, -1))
-            if batch_id:
-                moves.append(self._table.read(batch_id - 1))
-            counts = stacked(moves).groupBy("delivery_date").agg(*(total(name).alias(name) for name in self._COUNTS))
-            self._table.write(batch_id, counts, snapshot=True)
+            self._table.upsert(batch_id, self._table.combined(stacked(moves)))
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -7,7 +7,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from cardpulse.functions.aggregates import total
 from cardpulse.incremental.batches import BatchTable
@@ -56,9 +55,9 @@ class CsvIngest(StreamJob):
     def source(self, inbox: str, options: Mapping[str, int]) -> DataFrame:
         return located_lines(self.spark.readStream.options(**TEXT_OPTIONS, **options).text(inbox))
 
-    def write_batch(self, lines: DataFrame, batch_id: int) -> None:
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Parse the files of one batch once and write its part of the three tables."""
-        with parsed_extract(lines, self._format) as extract:
+        with parsed_extract(batch, self._format) as extract:
             run_concurrently(
                 self.spark,
                 partial(self.payments.write, batch_id, extract.payments.drop(ROW_SEQ)),
@@ -66,9 +65,6 @@ class CsvIngest(StreamJob):
                 partial(self._receipts.write, batch_id, file_receipts(extract)),
             )
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.write_batch)
-
     def read(self) -> DataFrame:
         """One receipt per file name. The volumes of a long file may have come in different batches."""
         if not self._receipts.next_batch():

@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from cardpulse.schema import FEED_COLUMNS, conform, ddl
 from cardpulse.session import session_settings
@@ -33,9 +33,13 @@ class StreamJob(ABC):
         reader = self.spark.readStream.schema(ddl(FEED_COLUMNS)).options(recursiveFileLookup=True, **options)
         return conform(reader.parquet(inbox))
 
+    def batch_rows(self, stream: DataFrame) -> DataFrame:
+        """The streaming part of the job, with any state that it needs."""
+        return stream
+
     @abstractmethod
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The job's transformation and sink."""
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Store one batch of ``batch_rows``. After a stop the last batch may come again."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -57,7 +61,8 @@ class StreamJob(ABC):
         settings = {} if self.spark.conf.get(_STATE_PROVIDER, None) else dict(_STATE_ON_DISK)
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-        writer = self.writer(self.source(inbox, {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}))
+        stream = self.source(inbox, {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
+        writer = self.batch_rows(stream).writeStream.outputMode("update").foreachBatch(self.write_batch)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         # A stream takes its own copy of the settings when it starts.
         with session_settings(self.spark, settings):

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from cardpulse.functions.aggregates import total
-from cardpulse.incremental.batches import KeyedTable
+from cardpulse.incremental.batches import AggregateTable
 from cardpulse.operators.reshape import stacked
 from cardpulse.schema import FEED_SEQ
 from cardpulse.sources.filesystem import child
 from cardpulse.streaming.jobs import StreamJob
+from cardpulse.streaming.replays import first_arrivals
 
 _KEYS = ("merchant_city", "payment_day")
 
@@ -19,30 +19,27 @@ _KEYS = ("merchant_city", "payment_day")
 class CityDailyVolume(StreamJob):
     """Keeps payments, value and exact active clients per city and payment day. Late payments count on their own day.
 
-    A stream can't count distinct values. Each client's first visit to a city on a day is therefore let
-    through as a row of its own, and those rows are counted.
+    Distinct counts can't be added up over batches. Each client's first visit to a city on a day is
+    therefore let through as a row of its own, and those rows can.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._table = KeyedTable(spark, child(folder, "city_daily_volume"), _KEYS)
+        sums = dict.fromkeys(("txn_count", "total_value", "unique_clients"), F.sum)
+        self._table = AggregateTable(spark, child(folder, "city_daily_volume"), _KEYS, sums)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
+    def batch_rows(self, stream: DataFrame) -> DataFrame:
         placed = stream.withColumn("payment_day", F.col("date").cast("date")).dropna(subset=_KEYS)
-        payments = placed.select(*_KEYS, FEED_SEQ, "transaction_id", "amount").dropDuplicates([FEED_SEQ])
-        first_visits = placed.select(*_KEYS, "client_id").dropDuplicates()
-        totals = (
-            stacked([payments, first_visits])
-            .groupBy(*_KEYS)
-            .agg(
-                F.count("transaction_id").alias("txn_count"),
-                total("amount").alias("total_value"),
-                F.count("client_id").alias("unique_clients"),
-            )
-        )
-        return totals.writeStream.outputMode("update").foreachBatch(
-            lambda changed, batch_id: self._table.upsert(batch_id, changed)
+        payments = placed.select(*_KEYS, FEED_SEQ, "transaction_id", "amount")
+        return first_arrivals(stacked([payments, placed.select(*_KEYS, "client_id")]))
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        growth = batch.groupBy(*_KEYS).agg(
+            F.count("transaction_id").alias("txn_count"),
+            total("amount").alias("total_value"),
+            F.count("client_id").alias("unique_clients"),
         )
+        self._table.upsert(batch_id, growth)
 
     def read(self) -> DataFrame:
         return self._table.read()
