@@ -7,6 +7,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -24,10 +25,12 @@ from cardpulse.plans.dashboard import run_dashboard
 from cardpulse.plans.deliveries import PaymentStore
 from cardpulse.plans.exploration import run_exploration
 from cardpulse.plans.ingest import run_ingest
+from cardpulse.plans.monitoring import run_monitoring
 from cardpulse.schema import FEED_SEQ
-from cardpulse.session import build_session
-from cardpulse.sources.csv_records import DEFAULT_FORMAT, CsvFormat
+from cardpulse.session import build_session, session_settings, shuffle_sizing
+from cardpulse.sources.csv_records import DEFAULT_FORMAT, NULL_MARKERS, CsvFormat
 from cardpulse.sources.extracts import INPUT_FORMATS, open_extract
+from cardpulse.sources.filesystem import total_bytes
 from cardpulse.sources.tables import read_payments, write_table, write_tables
 from cardpulse.streaming.alerts import ChurnScores, LargePayments, StressAlerts
 from cardpulse.streaming.cleaning import CleanFeed, QualityCounts
@@ -43,6 +46,9 @@ _OPTIONS = {
     "--input-format": {"choices": INPUT_FORMATS, "default": "csv", "help": "a Parquet extract needs a row_seq column"},
     "--carry": {"nargs": "*", "metavar": "COLUMN", "help": "further CSV columns to keep (default: all)"},
     "--date-pattern": {"help": "Spark pattern of the CSV dates, such as dd/MM/yyyy (default: ISO)"},
+    "--null-markers": {"nargs": "+", "default": NULL_MARKERS, "metavar": "TEXT", "help": "CSV fields that mean null"},
+    "--lenient": {"action": "store_true", "help": "also accept 1.5E7, 30.0 as a whole number and any ISO timestamp"},
+    "--multi-line": {"action": "store_true", "help": "let quoted CSV fields hold line breaks"},
     "--run-time": {"type": datetime.fromisoformat, "help": "wall-clock time of the run, ISO (default: now)"},
     "--policy": {"type": Path, "help": "JSON file that overrides bands, weights, thresholds or model settings"},
     "--csv-copy": {"metavar": "FOLDER", "help": "also write the twelve tables there as CSV"},
@@ -55,7 +61,7 @@ _OPTIONS = {
     "--files-per-batch": {"type": int, "help": "most files to take into one batch"},
     "--state-partitions": {"type": int, "help": "partitions of the stream's state, fixed at its first start"},
 }
-_CSV = ("--carry", "--date-pattern")
+_CSV = ("--carry", "--date-pattern", "--null-markers", "--lenient", "--multi-line")
 _EXTRACT = ("--input", "--output", "--input-format", *_CSV)
 _STREAM = ("--inbox", "--output", "--interval", "--files-per-batch", "--state-partitions", "--copy")
 
@@ -65,7 +71,13 @@ def _policy(args: Namespace) -> Policy:
 
 
 def _csv_format(args: Namespace) -> CsvFormat:
-    return CsvFormat(carried=None if args.carry is None else tuple(args.carry), date_pattern=args.date_pattern)
+    return CsvFormat(
+        carried=None if args.carry is None else tuple(args.carry),
+        null_markers=tuple(args.null_markers),
+        date_pattern=args.date_pattern,
+        lenient=args.lenient,
+        multi_line=args.multi_line,
+    )
 
 
 def _run_time(args: Namespace) -> datetime:
@@ -91,6 +103,10 @@ def _store(spark: SparkSession, args: Namespace) -> Iterator[PaymentStore]:
         write_tables({"payments": store.payments()} | {name: view.read() for name, view in views.items()}, args.copy)
 
 
+def _input_bytes(spark: SparkSession, args: Namespace) -> int:
+    return sum(total_bytes(spark, getattr(args, option)) for option in ("input", "report") if option in args)
+
+
 def _run_stream(job: StreamJob, args: Namespace) -> None:
     job.start(args.inbox, args.interval, args.files_per_batch, args.state_partitions).awaitTermination()
     if args.copy:
@@ -122,7 +138,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 
 
 def audit(spark: SparkSession, args: Namespace) -> None:
-    """List the rows that cleaning removes or flags, and the repeated and dominant ids."""
+    """List the rows that cleaning removes or flags, the repeated and dominant ids, and stray spellings."""
     with _raw_payments(spark, args) as raw:
         run_audit(raw, args.output, _run_time(args), _policy(args))
 
@@ -139,6 +155,11 @@ def score(spark: SparkSession, args: Namespace) -> None:
     write_table(model.score(clean(read_payments(spark, args.input), [FEED_SEQ])), args.output, "scored_payments")
 
 
+def monitor(spark: SparkSession, args: Namespace) -> None:
+    """Hold a daily report's risk model against the Parquet deliveries that came after it."""
+    run_monitoring(args.report, read_payments(spark, args.input), args.output)
+
+
 def cross_validate(spark: SparkSession, args: Namespace) -> None:
     """Test the risk model on clients that it never saw."""
     with _raw_payments(spark, args) as raw:
@@ -172,7 +193,7 @@ def store_delivery(spark: SparkSession, args: Namespace) -> None:
 def stream_ingest(spark: SparkSession, args: Namespace) -> None:
     """Load CSV files as they land, each exactly once. Without --carry, the eight usual further columns are kept."""
     carried = DEFAULT_FORMAT.carried if args.carry is None else tuple(args.carry)
-    _run_stream(CsvIngest(spark, args.output, CsvFormat(carried, date_pattern=args.date_pattern)), args)
+    _run_stream(CsvIngest(spark, args.output, replace(_csv_format(args), carried=carried)), args)
 
 
 def stream_clean(spark: SparkSession, args: Namespace) -> None:
@@ -213,6 +234,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], Sequence[str]] = {
     audit: (*_EXTRACT, "--run-time", "--policy"),
     churn: (*_EXTRACT, "--policy"),
     score: ("--model", "--input", "--output"),
+    monitor: ("--report", "--input", "--output"),
     cross_validate: (*_EXTRACT, "--policy"),
     forecast: (*_EXTRACT, "--test-from", "--run-time", "--policy"),
     cluster: (*_EXTRACT, "--policy"),
@@ -245,8 +267,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
+    spark = build_session()
     try:
-        args.run(build_session(), args)
+        with session_settings(spark, shuffle_sizing(spark, _input_bytes(spark, args))):
+            args.run(spark, args)
     except (FileNotFoundError, IncompleteReportError, ValueError) as error:
         log.error("%s", error)
         return 1

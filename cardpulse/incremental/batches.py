@@ -51,7 +51,7 @@ class BatchTable:
         """Write the next batch, or the last one again."""
         expected = self.next_batch()
         if batch_id not in (expected - 1, expected):
-            raise ValueError(f"{self._path} expects batch {expected}, not {batch_id}; does the checkpoint belong to it?")
+            raise ValueError(f"{self._path} expects batch {expected}, not {batch_id}; is the checkpoint its own?")
         rows.write.parquet(self._folder(batch_id), mode="overwrite")
         marker = "_COMMITTED_SNAPSHOT" if snapshot else "_COMMITTED_CHANGES"
         filesystem.write_text(self._spark, filesystem.child(self._folder(batch_id), marker), "")

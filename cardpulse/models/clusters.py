@@ -61,4 +61,5 @@ def with_clusters(points: DataFrame, settings: ModelSettings, clusters: int = CL
 
 def cluster_centres(clustered: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each cluster's number of clients and its centre in the features' own units."""
-    return clustered.groupBy("cluster").agg(row_count().alias("clients"), *(F.avg(name).alias(name) for name in features))
+    means = (F.avg(name).alias(name) for name in features)
+    return clustered.groupBy("cluster").agg(row_count().alias("clients"), *means)

@@ -11,6 +11,7 @@ from cardpulse.config import ModelSettings
 from cardpulse.functions.aggregates import latest, percent_of_rows, row_count
 from cardpulse.functions.dates import month_index, month_label, wall_clock
 from cardpulse.models.forest import accuracy_measures, fit_and_score
+from cardpulse.operators.cleaning import dated_up_to
 from cardpulse.operators.clients import client_months
 from cardpulse.operators.reshape import side_by_side
 
@@ -23,8 +24,7 @@ def client_month_outcomes(scored: DataFrame, as_of: datetime, settings: ModelSet
 
     ``stressed_next`` is null if the client made no payment in the following month.
     """
-    known = scored.where(F.col("date") <= wall_clock(as_of))
-    months = client_months(known).agg(
+    months = client_months(dated_up_to(scored, as_of)).agg(
         F.bool_or("financial_stress_flag").alias("stressed_now"),
         latest(F.struct(*settings.features)).alias("latest"),
     )

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardpulse.config import ModelSettings
@@ -141,3 +141,26 @@ def accuracy_measures() -> list[Column]:
         share(counts["true_pos"] + counts["true_neg"]).alias("accuracy_pct"),
         share(F.greatest(positives, scored - positives)).alias("majority_pct"),
     ]
+
+
+def calibration_table(scored: DataFrame) -> DataFrame:
+    """Per ten points of ``probability``: the predicted and the observed share of label 1.
+
+    Precision and recall are those of acting on this band and all above it, which is how a cut-off is chosen.
+    """
+    bands = scored.groupBy((F.least(F.floor(F.col("probability") * 10), F.lit(9)) * 10).cast("int").alias("from_pct"))
+    outcomes = bands.agg(
+        row_count().alias("row_count"),
+        F.count_if(F.col("label") == 1).alias("positives"),
+        (F.avg("probability") * 100).alias("predicted_pct"),
+    )
+    from_the_top = Window.orderBy(F.desc("from_pct"))
+    all_ten = from_the_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    caught = F.sum("positives").over(from_the_top)
+    return outcomes.withColumns(
+        {
+            "observed_pct": percent(F.col("positives"), F.col("row_count")),
+            "precision_pct": percent(caught, F.sum("row_count").over(from_the_top)),
+            "recall_pct": percent(caught, F.sum("positives").over(all_ten)),
+        }
+    )

@@ -17,7 +17,7 @@ from cardpulse.config import DEFAULT_POLICY, RISK_LABELS, Policy
 from cardpulse.functions.aggregates import first_known, row_count, two_place_mean
 from cardpulse.functions.numeric import band, number, rounded
 from cardpulse.models.examples import TEST, TRAIN, model_inputs, training_set, with_split
-from cardpulse.models.forest import FeatureBins, Forest, accuracy_measures
+from cardpulse.models.forest import FeatureBins, Forest, accuracy_measures, calibration_table
 from cardpulse.operators.features import highest_income, with_indicators
 from cardpulse.session import cached
 from cardpulse.sources import filesystem
@@ -89,6 +89,11 @@ class RiskModel:
             *accuracy_measures(),
         )
 
+    def calibration(self, cleaned: DataFrame) -> DataFrame:
+        """How well the probabilities of the training table's held-out rows came true, per ten points."""
+        held_out = _split_examples(cleaned, self.policy, self.highest_income).where(F.col("split") == TEST)
+        return calibration_table(self.forest.with_probability(held_out))
+
 
 def _split_examples(cleaned: DataFrame, policy: Policy, top_income: float | None) -> DataFrame:
     return with_split(training_set(with_indicators(cleaned, policy, number(top_income)), policy.model), policy.model)

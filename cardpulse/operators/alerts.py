@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardpulse.functions.aggregates import first_known, row_count, two_place_mean
+from cardpulse.config import DEFAULT_POLICY, Policy
+from cardpulse.functions import finance
+from cardpulse.functions.aggregates import first_known, latest_known, row_count, two_place_mean
 from cardpulse.functions.dates import month_index, month_label
-from cardpulse.functions.numeric import rounded
+from cardpulse.functions.numeric import hundredths, rounded
 from cardpulse.operators.cleaning import FEED
 
+SPENDING_DAYS = 30
+
 
 def stressed_rows(flagged: DataFrame) -> DataFrame:
     """The stressed payments of known clients."""
@@ -61,6 +65,40 @@ def stress_spells(flagged: DataFrame) -> DataFrame:
     )
 
 
+def overspending_alerts(cleaned: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The clients who spent more within 30 days than a month's income leaves after the debt instalment.
+
+    Savings capacity sets one payment against the income, so many small ones never show in it. Here every
+    day with a payment is judged, on the income and debt last known by then. Rows are totalled per day
+    first, so the window over a client is bounded by the calendar.
+    """
+    days = (
+        cleaned.dropna(subset=["client_id", "date"])
+        .groupBy("client_id", F.col("date").cast("date").alias("day"))
+        .agg(
+            F.sum(hundredths(F.col("amount"))).alias("hundredths"),
+            latest_known("yearly_income").alias("yearly_income"),
+            latest_known("total_debt").alias("total_debt"),
+        )
+        .withColumn("day_number", F.unix_date("day"))
+    )
+    history = Window.partitionBy("client_id").orderBy("day_number")
+    spent = F.sum("hundredths").over(history.rangeBetween(1 - SPENDING_DAYS, Window.currentRow)) / 100
+    income, debt = (F.last(name, ignorenulls=True).over(history) for name in ("yearly_income", "total_debt"))
+    budget = finance.monthly_income(income) - finance.monthly_repayment(debt, policy)
+    return (
+        days.withColumn("excess", rounded(spent - budget, 2))
+        .where(F.col("excess") > 0)
+        .groupBy("client_id")
+        .agg(
+            row_count().alias("days_over"),
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.max("excess").alias("worst_excess"),
+        )
+    )
+
+
 def alert_changes(flagged: DataFrame) -> DataFrame:
     """How deliveries changed the warning list. Takes the rows of ``clean_merged`` with their stress flag.
 

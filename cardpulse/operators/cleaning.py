@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardpulse.functions.dates import wall_clock
 from cardpulse.operators.skew import hot_keys, join_on, split_by_keys, with_bounded_fan_in
 from cardpulse.schema import FEED_SEQ, ROW_SEQ, conform, payment_columns, quoted, require_columns
 
@@ -35,6 +37,11 @@ def keep_positive(rows: DataFrame, name: str = "amount") -> DataFrame:
     return rows.where(F.col(name) > 0)
 
 
+def dated_up_to(rows: DataFrame, as_of: datetime) -> DataFrame:
+    """Drop the rows without a date and those dated after the run time, which would pass for a client's latest."""
+    return rows.where(F.col("date") <= wall_clock(as_of))
+
+
 def clean(raw: DataFrame, order: Sequence[str] = (ROW_SEQ,), keys: Sequence[str] = PAYMENT_KEY) -> DataFrame:
     """Keep the first row of each id, then drop bad amounts. All columns are carried through.
 

@@ -35,11 +35,7 @@ def client_profiles(enriched: DataFrame) -> DataFrame:
         "first_date": F.min("date"),
         "last_date": F.max("date"),
     }
-    per_city = (
-        enriched.dropna(subset="client_id")
-        .groupBy("client_id", "merchant_city")
-        .agg(*named(counts))
-    )
+    per_city = enriched.dropna(subset="client_id").groupBy("client_id", "merchant_city").agg(*named(counts))
     busiest_first = F.when(F.col("merchant_city").isNotNull(), F.struct(-F.col("row_count"), "merchant_city"))
     return per_city.groupBy("client_id").agg(
         F.sum("row_count").alias("row_count"),
@@ -128,3 +124,22 @@ def client_monthly_savings(cleaned: DataFrame, policy: Policy = DEFAULT_POLICY)
         "total_debt",
         clipped(defined(rounded_sum(left, 2)), 0.0).alias("savings_capacity"),
     )
+
+
+def retention_cohorts(cleaned: DataFrame) -> DataFrame:
+    """Of the clients who first paid in a month, how many paid again in each later month, and how much."""
+    months = client_months(cleaned).agg(F.sum("amount").alias("spent"))
+    cells = (
+        months.withColumn("cohort", F.min("month_index").over(Window.partitionBy("client_id")))
+        .groupBy("cohort", "month_index")
+        .agg(row_count().alias("active_clients"), F.sum("spent").alias("total_value"))
+        .withColumn("cohort_clients", F.max("active_clients").over(Window.partitionBy("cohort")))
+    )
+    return cells.select(
+        month_label(F.col("cohort")).alias("cohort_month"),
+        (F.col("month_index") - F.col("cohort")).alias("months_later"),
+        "cohort_clients",
+        "active_clients",
+        percent(F.col("active_clients"), F.col("cohort_clients")).alias("retained_pct"),
+        "total_value",
+    )

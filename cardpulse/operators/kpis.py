@@ -113,8 +113,8 @@ def kpi_summary(values: DataFrame, as_of: datetime) -> DataFrame:
 
 def kpi_digest(values: DataFrame, as_of: datetime) -> DataFrame:
     """The row of ``kpi_values`` as one nine-line text, the briefing for whoever writes the executive summary."""
-    shown = _display_lines(as_of)
-    lines = (F.concat(F.lit(f"- {label}: "), F.ifnull(shown[kpi], F.lit("N/A"))) for label, kpi in _DIGEST_LINES.items())
+    shown = {kpi: F.ifnull(value, F.lit("N/A")) for kpi, value in _display_lines(as_of).items()}
+    lines = (F.concat(F.lit(f"- {label}: "), shown[kpi]) for label, kpi in _DIGEST_LINES.items())
     return values.select(F.concat_ws("\n", *lines).alias("digest"))
 
 

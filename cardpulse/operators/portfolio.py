@@ -26,17 +26,18 @@ class Portfolio:
         self.cleaned = clean(raw)
 
     @cached_property
-    def _top_income(self) -> Column:
+    def top_income(self) -> Column:
+        """The income that earns full marks in the health score."""
         return number(highest_after_cleaning(self.raw, "yearly_income"))
 
     def scored(self) -> DataFrame:
         """The cleaned payments with health score, savings capacity and stress flag, and the parts of each."""
-        return with_indicators(self.cleaned, self.policy, self._top_income)
+        return with_indicators(self.cleaned, self.policy, self.top_income)
 
     def featured(self) -> DataFrame:
         """The cleaned payments with all seventeen features and the stress flag."""
-        return with_features(self.cleaned, self.policy, self._top_income)
+        return with_features(self.cleaned, self.policy, self.top_income)
 
     def enriched(self) -> DataFrame:
         """The detail table: the features, the anomaly label and the stress flag."""
-        return enrich(self.cleaned, self.policy, self._top_income)
+        return enrich(self.cleaned, self.policy, self.top_income)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampNTZType
 
@@ -260,3 +260,13 @@ def extract_summary(raw: DataFrame) -> DataFrame:
             "Top State": F.col("top_merchant_state"),
         },
     )
+
+
+def spelling_variants(rows: DataFrame, names: Sequence[str] = (*LOCATION_COLUMNS, *CATEGORY_COLUMNS)) -> DataFrame:
+    """The values that differ from a more frequent one only in case, outer spaces or Unicode form.
+
+    Reports compare text exactly, so each of these splits a city in two or hides a payment method.
+    """
+    alike = Window.partitionBy("column_name", F.collate(F.trim("value"), "UNICODE_CI")).orderBy(F.desc("n"), "value")
+    usual = {"usual_value": F.first("value").over(alike), "usual_n": F.first("n").over(alike)}
+    return _value_counts(rows, names).withColumns(usual).where(F.col("value") != F.col("usual_value"))

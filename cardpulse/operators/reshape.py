@@ -36,9 +36,9 @@ def as_numbered_lines(figures: DataFrame, label: str, lines: Mapping[str, Column
     )
 
 
-def melted(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-    """The non-null values of several columns as ``(column_name, value)`` rows, so one pass serves them all."""
-    return rows.unpivot([], named(values), "column_name", "value").where(F.col("value").isNotNull())
+def melted(rows: DataFrame, values: Mapping[str, Column], keep: Sequence[str] = ()) -> DataFrame:
+    """The non-null values of several columns as ``(*keep, column_name, value)`` rows, so one pass serves them all."""
+    return rows.unpivot(list(keep), named(values), "column_name", "value").where(F.col("value").isNotNull())
 
 
 def side_by_side(first: DataFrame, *others: DataFrame) -> DataFrame:

@@ -31,9 +31,7 @@ def _volume() -> dict[str, Column]:
 def _report(rows: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
     # The null group is dropped afterwards. Ahead of the grouping, Spark would copy the whole formula behind
     # a band into the filter once per edge, and the generated code would be too long for the JIT compiler.
-    groups = rows.groupBy(*keys).agg(
-        F.count(keys[0]).alias("_keyed_rows"), *named(measures)
-    )
+    groups = rows.groupBy(*keys).agg(F.count(keys[0]).alias("_keyed_rows"), *named(measures))
     return groups.where(F.col("_keyed_rows") > 0).drop("_keyed_rows")
 
 

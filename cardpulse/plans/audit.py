@@ -7,17 +7,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from cardpulse.config import DEFAULT_POLICY, Policy
-from cardpulse.operators import cleaning, quality, sketches
+from cardpulse.operators import cleaning, profiling, quality, sketches
 from cardpulse.sources.tables import write_tables
 
 
 def run_audit(raw: DataFrame, folder: str, as_of: datetime, policy: Policy = DEFAULT_POLICY) -> dict[str, DataFrame]:
-    """Write the quality report, the removed and the flagged rows, the repeated ids and the dominant ids."""
+    """Write the quality report, the removed and flagged rows, the repeated and dominant ids, and stray spellings."""
     tables = {
         "quality_report": quality.quality_report(raw, as_of, policy),
         "removed_rows": cleaning.removed_rows(raw),
         "flagged_rows": quality.flagged_rows(raw, as_of, policy),
         "duplicate_id_conflicts": quality.duplicate_id_conflicts(raw),
         "frequent_ids": sketches.frequent_values(raw),
+        "spelling_variants": profiling.spelling_variants(raw),
     }
     return write_tables(tables, folder)

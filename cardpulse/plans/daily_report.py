@@ -1,9 +1,11 @@
 """The daily report: from a raw extract to twelve published tables, the risk model and an audit trail.
 
-The output folder holds one Parquet table per name in ``REPORT_TABLES``, ``model/``, ``audit/`` and
-``status.json``. The run has two halves. The first cleans, trains and scores, and ends with the detail
-table. The second derives the other eleven tables from that stored table alone, so a run that stops
-there is resumed without loading or training again, and all probabilities come from the saved model.
+The output folder holds one Parquet table per name in ``REPORT_TABLES``, ``model/``, ``audit/``,
+``status.json`` and the ``history/`` of earlier runs.
+
+The run has two halves. The first cleans, trains and scores, and ends with the detail table. The second
+derives the other eleven tables from that stored table alone, so a run that stops there is resumed
+without loading or training again, and all probabilities come from the saved model.
 """
 
 from __future__ import annotations
@@ -14,19 +16,19 @@ from datetime import datetime
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardpulse.config import DEFAULT_POLICY, Policy
 from cardpulse.functions.aggregates import row_count, total
-from cardpulse.functions.numeric import number
+from cardpulse.functions.numeric import number, percent
 from cardpulse.models.examples import model_inputs
 from cardpulse.models.risk import RiskModel, client_risk, risk_overview
 from cardpulse.operators import alerts, anomalies, kpis, quality, segments
 from cardpulse.operators.cleaning import clean
 from cardpulse.operators.features import with_indicators
 from cardpulse.operators.reshape import stacked
-from cardpulse.plans.journal import COMPLETE, RunJournal, read_status
+from cardpulse.plans.journal import COMPLETE, HISTORY, RunJournal, read_status
 from cardpulse.session import cached, run_concurrently
 from cardpulse.sources.csv_records import DEFAULT_FORMAT, CsvFormat
 from cardpulse.sources.extracts import Extract, extract_version, open_extract
@@ -38,6 +40,7 @@ log = logging.getLogger(__name__)
 DETAIL = "Transaction_Data"
 ALERTS = "At_Risk_Alerts"
 CLIENT_RISK = "Churn_Prediction"
+MODEL = "model"
 
 # The published tables, each with its columns of clients and of money, where it has them.
 REPORT_TABLES = {
@@ -55,6 +58,16 @@ REPORT_TABLES = {
     DETAIL: ("client_id", "amount"),
 }
 
+# The part of a run's record that its history shows.
+_RECORD_SCHEMA = """
+run struct<run_time timestamp_ntz>,
+figures struct<
+    rows struct<loaded_rows long, clean_rows long, healthy_rows long, at_risk_rows long, large_rows long,
+                stressed_rows long>,
+    upper_fence double,
+    model struct<accuracy_pct double>,
+    client_risk struct<clients long, high_risk long, critical_risk long>>"""
+
 
 class IncompleteReportError(RuntimeError):
     """The folder holds no report, or one whose run is still going or has stopped."""
@@ -118,12 +131,14 @@ def run_daily_report(
     with cached(kpis.kpi_values(detail, policy)) as figures:
         tables = summary_tables(detail, figures, as_of, policy)
         published = run_concurrently(spark, *(partial(publish, *table) for table in tables.items()))
-    journal.complete()
+    journal.complete(f"{as_of:%Y-%m-%dT%H-%M-%S}")
     log.info("The report in %s is complete", output_folder)
     return {**dict(zip(tables, published)), DETAIL: detail}
 
 
-def _write_detail(extract: Extract, folder: str, as_of: datetime, policy: Policy, journal: RunJournal) -> dict[str, Any]:
+def _write_detail(
+    extract: Extract, folder: str, as_of: datetime, policy: Policy, journal: RunJournal
+) -> dict[str, Any]:
     """Write the model, the audit tables and the scored detail table; return the run's figures.
 
     The model and the fence come from a cached copy of a few numeric columns, so the full rows are
@@ -140,7 +155,10 @@ def _write_detail(extract: Extract, folder: str, as_of: datetime, policy: Policy
         )
         top_income = number(model.highest_income if model else None)
         enriched = anomalies.enrich(cleaned, policy, top_income, number(fence))
-        detail = model.with_churn_probability(enriched) if model else enriched.withColumn("churn_probability", number(None))
+        if model:
+            detail = model.with_churn_probability(enriched)
+        else:
+            detail = enriched.withColumn("churn_probability", number(None))
         labelled = anomalies.with_anomaly_label(with_indicators(numbers, policy, top_income), policy, number(fence))
 
         journal.begin()
@@ -149,7 +167,7 @@ def _write_detail(extract: Extract, folder: str, as_of: datetime, policy: Policy
             lambda: _write_audit(extract, child(folder, "audit"), as_of, policy),
             lambda: kpis.run_metrics(raw, labelled).first().asDict(),
             lambda: model and model.accuracy(numbers).first().asDict(),
-            lambda: model and model.save(spark, child(folder, "model")),
+            lambda: model and model.save(spark, child(folder, MODEL)),
             lambda: write_table(detail, folder, DETAIL),
         )
     return {"quality": checks, "rows": counts, "upper_fence": fence, "model": accuracy}
@@ -163,20 +181,37 @@ def _write_audit(extract: Extract, folder: str, as_of: datetime, policy: Policy)
     return {check.check_name: check.n for check in write_tables(tables, folder)["quality_report"].collect()}
 
 
-def report_figures(spark: SparkSession, folder: str) -> dict[str, Any]:
-    """The counts, fence and model accuracy of a finished run. Raises ``IncompleteReportError`` for any other folder."""
+def _finished_status(spark: SparkSession, folder: str) -> dict[str, Any]:
     status = read_status(spark, folder)
     if status.get("status") != COMPLETE:
         raise IncompleteReportError(f"{folder} holds no complete report")
-    return status["figures"]
+    return status
+
+
+def report_figures(spark: SparkSession, folder: str) -> dict[str, Any]:
+    """The counts, fence and model accuracy of a finished run. Raises ``IncompleteReportError`` for any other folder."""
+    return _finished_status(spark, folder)["figures"]
+
+
+def report_time(spark: SparkSession, folder: str) -> datetime:
+    """The run time of a finished run. Raises ``IncompleteReportError`` for any other folder."""
+    return datetime.fromisoformat(_finished_status(spark, folder)["run"]["run_time"])
 
 
 def read_report(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The twelve tables of a finished run. Raises ``IncompleteReportError`` for any other folder."""
-    report_figures(spark, folder)
+    _finished_status(spark, folder)
     return {name: spark.read.parquet(child(folder, name)) for name in REPORT_TABLES}
 
 
+def run_history(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per run that was completed in a folder, oldest first: its counts, and how its input grew or shrank."""
+    records = spark.read.json(child(folder, HISTORY), _RECORD_SCHEMA, multiLine=True)
+    runs = records.select("run.*", "figures.rows.*", "figures.upper_fence", "figures.model.*", "figures.client_risk.*")
+    before = F.lag("loaded_rows").over(Window.orderBy("run_time"))
+    return runs.withColumn("loaded_change_pct", percent(F.col("loaded_rows") - before, before)).orderBy("run_time")
+
+
 def control_totals(report: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, clients and money per report table, for reconciling a report with its source or with a copy."""
 

@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardpulse.config import DEFAULT_POLICY, Policy
 from cardpulse.models.risk import risk_overview
-from cardpulse.operators import alerts, anomalies, clients, dashboard, rankings
-from cardpulse.plans.daily_report import CLIENT_RISK, DETAIL, read_report
+from cardpulse.operators import alerts, anomalies, clients, dashboard, rankings, scenarios
+from cardpulse.operators.cleaning import dated_up_to
+from cardpulse.plans.daily_report import CLIENT_RISK, DETAIL, read_report, report_time, run_history
 from cardpulse.sources.tables import write_tables
 
 
 def run_dashboard(
     spark: SparkSession, report_folder: str, output_folder: str, policy: Policy = DEFAULT_POLICY
 ) -> dict[str, DataFrame]:
-    """Write the dashboard's tables. They read the report's stored detail table, so nothing is cleaned or scored again."""
+    """Write the dashboard's tables from the report's stored ones, so that nothing is cleaned or scored again."""
     report = read_report(spark, report_folder)
     detail = report[DETAIL]
+    past = dated_up_to(detail, report_time(spark, report_folder))
     tables = {
         "cube": dashboard.dashboard_cube(detail),
         "city_monthly_trend": dashboard.city_monthly_trend(detail),
@@ -30,5 +32,9 @@ def run_dashboard(
         "client_amount_outliers": anomalies.client_amount_outliers(detail, policy),
         "health_tier_migration": clients.health_tier_migration(detail),
         "stress_spells": alerts.stress_spells(detail),
+        "overspending_alerts": alerts.overspending_alerts(past, policy),
+        "stress_scenarios": scenarios.stress_scenarios(past, policy=policy),
+        "retention_cohorts": clients.retention_cohorts(past),
+        "run_history": run_history(spark, report_folder),
     }
     return write_tables(tables, output_folder)

@@ -12,12 +12,13 @@ from pyspark.sql import SparkSession
 from cardpulse.sources import filesystem
 
 STATUS_FILE = "status.json"
+HISTORY = "history"
 RUNNING = "running"
 COMPLETE = "complete"
 
 
 def read_status(spark: SparkSession, folder: str) -> dict[str, Any]:
-    """The folder's ``status``, ``run``, finished ``steps`` and ``figures``; empty if the file is absent or cut short."""
+    """The folder's ``status``, ``run``, ``steps`` and ``figures``; empty if the file is absent or cut short."""
     path = filesystem.child(folder, STATUS_FILE)
     try:
         return json.loads(filesystem.read_text(spark, path)) if filesystem.exists(spark, path) else {}
@@ -40,8 +41,8 @@ class RunJournal:
         resumes = earlier.get("status") == RUNNING and earlier.get("run") == dict(run)
         self._state = earlier if resumes else {"status": RUNNING, "run": dict(run), "steps": [], "figures": {}}
 
-    def _save(self) -> None:
-        filesystem.write_text(self._spark, filesystem.child(self._folder, STATUS_FILE), json.dumps(self._state, indent=2))
+    def _save(self, name: str = STATUS_FILE) -> None:
+        filesystem.write_text(self._spark, filesystem.child(self._folder, name), json.dumps(self._state, indent=2))
 
     def is_done(self, step: str) -> bool:
         """Whether this or an earlier attempt finished the step."""
@@ -58,7 +59,8 @@ class RunJournal:
             self._state["figures"].update(figures or {})
             self._save()
 
-    def complete(self) -> None:
-        """Mark the folder as whole."""
+    def complete(self, label: str) -> None:
+        """Mark the folder as whole, and keep this run's record in its history under a label."""
         self._state["status"] = COMPLETE
+        self._save(filesystem.child(HISTORY, f"{label}.json"))
         self._save()

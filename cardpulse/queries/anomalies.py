@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardpulse.operators import alerts, anomalies
+from cardpulse.operators import alerts, anomalies, scenarios
+from cardpulse.operators.cleaning import dated_up_to
 from cardpulse.operators.features import with_stress_flag
-from cardpulse.queries.inputs import cleaned_payments, portfolio
+from cardpulse.queries.inputs import REPORT_TIME, cleaned_payments, portfolio
 from cardpulse.queries.shared_sql import CLEANED_SQL, ENRICHED_SQL, FEATURED_SQL, FENCE_SQL, sql_rounded
 from cardpulse.schema import ROW_SEQ
 
@@ -56,8 +57,8 @@ passes AS (
     UNION ALL
     SELECT round_no + 1, len(kept), low, high, fence, list_filter(kept, lambda amount: amount <= fence + 1e-6)
     FROM (
-        SELECT *, list_aggregate(kept, 'quantile_cont', 0.25) AS low, list_aggregate(kept, 'quantile_cont', 0.75) AS high,
-               high + 1.5 * (high - low) AS fence
+        SELECT *, list_aggregate(kept, 'quantile_cont', 0.25) AS low,
+               list_aggregate(kept, 'quantile_cont', 0.75) AS high, high + 1.5 * (high - low) AS fence
         FROM passes WHERE rows_in <> len(kept)))
 SELECT round_no, rows_in, q1, q3, upper_fence, rows_in - len(kept) AS rows_removed FROM passes WHERE round_no > 0"""
 
@@ -93,3 +94,52 @@ stressed AS (
 SELECT client_id, strftime(min(date), '%Y-%m') AS start_month, strftime(max(date), '%Y-%m') AS end_month,
     count(DISTINCT (year, month))::INT AS months, count(*) AS stressed_rows, min(credit_score) AS lowest_credit_score
 FROM stressed GROUP BY client_id, spell"""
+
+
+def overspending_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clients whose spending over 30 days outran their monthly budget: how often, when and by how much."""
+    return alerts.overspending_alerts(dated_up_to(cleaned_payments(spark, data_dir), REPORT_TIME))
+
+
+_DATED_SQL = f"cleaned WHERE client_id IS NOT NULL AND date <= TIMESTAMP '{REPORT_TIME}'"
+
+OVERSPENDING_ALERTS_SQL = f"""
+WITH {CLEANED_SQL},
+dated AS (SELECT *, date::DATE AS day FROM {_DATED_SQL}),
+days AS (
+    SELECT DISTINCT client_id, day,
+        sum(round(amount * 100)) OVER (history RANGE INTERVAL 29 DAYS PRECEDING) / 100 AS spent,
+        arg_max(yearly_income, (date, row_seq)) OVER history / 12
+            - arg_max(total_debt, (date, row_seq)) OVER history * 2e-2 AS budget
+    FROM dated WINDOW history AS (PARTITION BY client_id ORDER BY day))
+SELECT client_id, count(*) AS days_over, min(day) AS first_day, max(day) AS last_day, max(excess) AS worst_excess
+FROM (SELECT *, {sql_rounded("spent - budget", 2)} AS excess FROM days) WHERE excess > 0 GROUP BY client_id"""
+
+
+def stress_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many clients would be stressed, and with how much debt, if incomes fell, debts rose or scores slipped."""
+    return scenarios.stress_scenarios(dated_up_to(cleaned_payments(spark, data_dir), REPORT_TIME))
+
+
+STRESS_SCENARIOS_SQL = f"""
+WITH {CLEANED_SQL},
+profiles AS (
+    SELECT client_id, arg_max(yearly_income, (date, row_seq)) AS income, arg_max(total_debt, (date, row_seq)) AS debt,
+        arg_max(credit_score, (date, row_seq)) AS score,
+        unnest([('Today', 1e0, 1e0, 0), ('Income down 10%', 9e-1, 1e0, 0), ('Debt up 25%', 1e0, 125e-2, 0),
+                ('Credit down 50 points', 1e0, 1e0, -50), ('Downturn', 8e-1, 125e-2, -50)]) AS change
+    FROM {_DATED_SQL} GROUP BY client_id),
+changed AS (
+    SELECT client_id, change[1] AS scenario, income * change[2] AS income, debt * change[3] AS debt,
+        score::DOUBLE + change[4] AS score
+    FROM profiles WHERE income + debt + score IS NOT NULL),
+judged AS (
+    SELECT *, score < 670 AND income < 400000
+        AND if(income = 0, debt > 0, {sql_rounded("debt / income", 4)} > 4e-1) AS stressed
+    FROM changed)
+SELECT scenario, count(*) AS clients, count(*) FILTER (stressed) AS stressed_clients,
+    100 * stressed_clients / clients AS stressed_pct,
+    count(*) FILTER (stressed AND client_id NOT IN (SELECT client_id FROM judged WHERE scenario = 'Today' AND stressed))
+        AS newly_stressed,
+    coalesce(sum(debt) FILTER (stressed), 0) AS debt_at_risk
+FROM judged GROUP BY scenario"""

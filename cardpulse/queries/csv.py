@@ -7,16 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from cardpulse.operators.profiling import monthly_volume
 from cardpulse.plans.ingest import run_ingest
 from cardpulse.queries.inputs import archived_lines, cleaned_payments, raw_payments, restored_csv_folder
-from cardpulse.queries.shared_sql import PAYMENT_COLUMNS_SQL
+from cardpulse.queries.shared_sql import CLEANED_SQL, PAYMENT_COLUMNS_SQL
 from cardpulse.schema import CARRIED_COLUMNS, REQUIRED_COLUMNS, ROW_SEQ
-from cardpulse.sources.csv_records import rejected_lines
+from cardpulse.sources.csv_records import EXPORT_FORMAT, rejected_lines
+from cardpulse.sources.filesystem import child
 from cardpulse.sources.tables import write_table
 from cardpulse.sources.workspace import new_folder
 from cardpulse.streaming.backfill import backfill_csv
 from cardpulse.streaming.ingest import CsvIngest
 
+_PAYMENT_COLUMNS = REQUIRED_COLUMNS | CARRIED_COLUMNS
+
 _FIELD_SQL = '(?:"(?:[^"]|"")*"|[^",]*)'
-_TEXTS_SQL = ", ".join(f"contents[list_position(names, '{name}')] AS {name}" for name in REQUIRED_COLUMNS | CARRIED_COLUMNS)
+_TEXTS_SQL = ", ".join(f"contents[list_position(names, '{name}')] AS {name}" for name in _PAYMENT_COLUMNS)
 _READINGS_SQL = {
     "timestamp_ntz": r"if(regexp_full_match({0}, '\d{{4}}-\d\d-\d\d( ([01]\d|2[0-3]):\d\d:\d\d)?')"
     r" AND {0} NOT LIKE '0000%', try_cast({0} AS TIMESTAMP), NULL)",
@@ -28,6 +31,9 @@ _VALUES_SQL = {
     for name, data_type in REQUIRED_COLUMNS.items()
     if data_type != "string"
 }
+_UNREADABLE_SQL = " ".join(
+    f"WHEN {name} IS NOT NULL AND {value} IS NULL THEN '{name}'" for name, value in _VALUES_SQL.items()
+)
 
 JUDGED_LINES_SQL = f"""
 records AS (
@@ -45,14 +51,15 @@ data_lines AS (
 texts AS (SELECT *, {_TEXTS_SQL} FROM data_lines),
 judged AS (
     SELECT * REPLACE ({", ".join(f"{value} AS {name}" for name, value in _VALUES_SQL.items())}),
-        CASE {" ".join(f"WHEN {name} IS NOT NULL AND {value} IS NULL THEN '{name}'" for name, value in _VALUES_SQL.items())}
-        END AS unreadable,
-        CASE WHEN list_sort([name FOR name IN names IF name IN required]) IS DISTINCT FROM list_sort(required) THEN 'header'
+        CASE {_UNREADABLE_SQL} END AS unreadable,
+        CASE WHEN list_sort([name FOR name IN names IF name IN required]) IS DISTINCT FROM list_sort(required)
+                 THEN 'header'
              WHEN fields IS NULL THEN 'quoting' WHEN len(fields) > len(names) THEN 'field_count'
              WHEN unreadable IS NOT NULL THEN 'value' END AS reason
     FROM (
         SELECT *, ['transaction_id', 'client_id', 'date', 'amount', 'use_chip', 'merchant_city', 'merchant_state',
-                   'current_age', 'gender', 'yearly_income', 'total_debt', 'credit_score', 'num_credit_cards'] AS required
+                   'current_age', 'gender', 'yearly_income', 'total_debt', 'credit_score', 'num_credit_cards'
+                  ] AS required
         FROM texts))"""
 
 
@@ -105,6 +112,20 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(cleaned_payments(spark, data_dir), new_folder(spark, "export"), "payments", "csv")
 
 
+def csv_reimport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prove an export fit to be the next run's extract: load it again, line breaks inside fields included."""
+    folder = new_folder(spark, "export")
+    write_table(cleaned_payments(spark, data_dir), folder, "payments", "csv")
+    loaded = run_ingest(spark, child(folder, "payments"), new_folder(spark, "ingest"), EXPORT_FORMAT)
+    return loaded.payments.drop(ROW_SEQ, "file_name", "line_no")
+
+
+_AS_LOADED_SQL = ", ".join(
+    name if name in _VALUES_SQL else f"nullif({name}::VARCHAR, '') AS {name}" for name in _PAYMENT_COLUMNS
+)
+CSV_REIMPORT_SQL = f"WITH {CLEANED_SQL} SELECT {_AS_LOADED_SQL} FROM cleaned"
+
+
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a result table, the monthly volume, as CSV for a spreadsheet, and return it as read back."""
     return write_table(monthly_volume(raw_payments(spark, data_dir)), new_folder(spark, "export"), "volume", "csv")

@@ -41,7 +41,8 @@ UNION ALL SELECT 'At_Risk_Alerts', count(DISTINCT client_id), count(DISTINCT cli
 
 def daily_report_job(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """From raw CSV files through cleaning, scoring, alerts and the risk model to twelve published tables."""
-    return control_totals(run_daily_report(spark, restored_csv_folder(spark, data_dir), new_folder(spark, "report"), as_of))
+    report = run_daily_report(spark, restored_csv_folder(spark, data_dir), new_folder(spark, "report"), as_of)
+    return control_totals(report)
 
 
 CSV_REPORT_TOTALS_SQL = f"""

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardpulse.operators import clients, dashboard, rankings
+from cardpulse.operators.cleaning import dated_up_to
 from cardpulse.operators.features import with_savings_capacity, with_stress_flag
 from cardpulse.queries.anomalies import ALERTS_SQL
-from cardpulse.queries.inputs import cleaned_payments, portfolio
+from cardpulse.queries.inputs import REPORT_TIME, cleaned_payments, portfolio
 from cardpulse.queries.shared_sql import CLEANED_SQL, ENRICHED_SQL, FEATURED_SQL, sql_rounded
 
 _MEAN_CAPACITY_SQL = "sum(round(savings_capacity * 100)) / (count(savings_capacity) * 100)"
@@ -164,3 +165,21 @@ SELECT client_id, month_label, row_count, {sql_rounded("(spent * 100)::DOUBLE",
     income AS yearly_income, debt AS total_debt,
     if(hundredths_left <= 0, 0, {sql_rounded("hundredths_left", 0)} / 100) AS savings_capacity
 FROM exact"""
+
+
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn as it happened: of the clients who first paid in a month, the share who paid in each later one."""
+    return clients.retention_cohorts(dated_up_to(cleaned_payments(spark, data_dir), REPORT_TIME))
+
+
+RETENTION_COHORTS_SQL = f"""
+WITH {CLEANED_SQL},
+dated AS (SELECT * FROM cleaned WHERE client_id IS NOT NULL AND date <= TIMESTAMP '{REPORT_TIME}'),
+starts AS (
+    SELECT client_id, min(date) AS first_date, strftime(min(date), '%Y-%m') AS cohort_month,
+        count(*) OVER (PARTITION BY cohort_month) AS cohort_clients
+    FROM dated GROUP BY client_id)
+SELECT cohort_month, date_diff('month', first_date, date)::INT AS months_later, cohort_clients,
+    count(DISTINCT client_id) AS active_clients, 100 * active_clients / cohort_clients AS retained_pct,
+    sum(amount) AS total_value
+FROM dated JOIN starts USING (client_id) GROUP BY cohort_month, months_later, cohort_clients"""

@@ -57,7 +57,8 @@ def client_profile_upsert(spark: SparkSession, data_dir: str, as_of: datetime =
 LATEST_PROFILES_SQL = f"""
 WITH {MERGED_SQL}
 SELECT client_id,
-    arg_max(yearly_income, (date, origin, seq)) AS yearly_income, arg_max(total_debt, (date, origin, seq)) AS total_debt,
+    arg_max(yearly_income, (date, origin, seq)) AS yearly_income,
+    arg_max(total_debt, (date, origin, seq)) AS total_debt,
     arg_max(credit_score, (date, origin, seq)) AS credit_score,
     arg_max(num_credit_cards, (date, origin, seq)) AS num_credit_cards,
     max(date) AS last_date, count(*) AS row_count, sum(amount) AS total_value

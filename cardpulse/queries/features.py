@@ -83,7 +83,8 @@ def _scored(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 def financial_health_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health score from credit, debt and income, with its components and its tier."""
-    return _scored(spark, data_dir, "debt_to_income", *features.SCORE_COMPONENTS, "financial_health_score", "health_tier")
+    shown = ("debt_to_income", *features.SCORE_COMPONENTS, "financial_health_score", "health_tier")
+    return _scored(spark, data_dir, *shown)
 
 
 FINANCIAL_HEALTH_SCORE_SQL = _per_payment_sql(

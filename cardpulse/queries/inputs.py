@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardpulse.operators.cleaning import clean
 from cardpulse.operators.portfolio import Portfolio
+from cardpulse.schema import FEED_SEQ
 from cardpulse.sources.csv_files import restore_csv_files
 from cardpulse.sources.filesystem import child, require_path
 from cardpulse.sources.tables import read_payments
@@ -43,6 +44,11 @@ def stored_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_payments(spark, child(data_dir, "transaction_feed.parquet"))
 
 
+def cleaned_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed cleaned on its own; ids of the extract remove nothing from it."""
+    return clean(stored_feed(spark, data_dir), [FEED_SEQ])
+
+
 def archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV extracts kept as ``(file_name, line_no, line_text)`` rows."""
     path = child(data_dir, "transaction_csv_lines.parquet")

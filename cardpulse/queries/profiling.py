@@ -92,7 +92,8 @@ def age_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 AGE_RANGE_SQL = f"""
-SELECT min(current_age) AS min_age, max(current_age) AS max_age, {sql_rounded("avg(current_age * 1e1)", 0)} / 10 AS avg_age
+SELECT min(current_age) AS min_age, max(current_age) AS max_age,
+    {sql_rounded("avg(current_age * 1e1)", 0)} / 10 AS avg_age
 FROM card_transactions"""
 
 
@@ -256,3 +257,18 @@ SELECT unnest(range(1, 19))::INT AS position,
             'Top City', 'Top State']) AS metric,
     unnest(shown) AS value
 FROM figures ORDER BY position"""
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray spellings of cities, states, genders and chip use, each beside the usual one."""
+    return profiling.spelling_variants(raw_payments(spark, data_dir))
+
+
+SPELLING_VARIANTS_SQL = """
+SELECT column_name, value, count(*) AS n, first(value) OVER alike AS usual_value, first(count(*)) OVER alike AS usual_n
+FROM (
+    UNPIVOT (SELECT merchant_city, merchant_state, gender, use_chip FROM card_transactions)
+    ON COLUMNS(*) INTO NAME column_name VALUE value)
+GROUP BY column_name, value
+WINDOW alike AS (PARTITION BY column_name, lower(nfc_normalize(trim(value, ' '))) ORDER BY count(*) DESC, value)
+QUALIFY value <> usual_value"""

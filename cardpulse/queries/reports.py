@@ -103,7 +103,8 @@ def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 RUN_METRICS_SQL = f"""
 WITH {ENRICHED_SQL}
 SELECT (SELECT count(*) FROM raw) AS loaded_rows, count(*) AS clean_rows,
-    count(*) FILTER (health_tier = 'Healthy') AS healthy_rows, count(*) FILTER (health_tier = 'At Risk') AS at_risk_rows,
+    count(*) FILTER (health_tier = 'Healthy') AS healthy_rows,
+    count(*) FILTER (health_tier = 'At Risk') AS at_risk_rows,
     count(*) FILTER (txn_anomaly <> 'Normal') AS large_rows, count(*) FILTER (financial_stress_flag) AS stressed_rows
 FROM enriched"""
 

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cardpulse.config import DEFAULT_POLICY
 from cardpulse.models.examples import training_set, with_split
 from cardpulse.models.risk import RiskModel, client_risk, client_rollup, risk_overview, riskiest_first, with_risk_label
-from cardpulse.operators.cleaning import clean
 from cardpulse.plans import modelling
-from cardpulse.queries.inputs import REPORT_TIME, cleaned_payments, portfolio, stored_feed
+from cardpulse.queries.inputs import REPORT_TIME, cleaned_feed, cleaned_payments, portfolio
 from cardpulse.queries.shared_sql import FEATURED_SQL
 from cardpulse.schema import FEED_SEQ, ROW_SEQ
 from cardpulse.sources.workspace import new_folder
@@ -71,7 +70,8 @@ def _with_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn probability of every cleaned payment, incomplete ones included."""
-    return _with_probabilities(spark, data_dir).select(ROW_SEQ, "client_id", "financial_stress_flag", "churn_probability")
+    scored = _with_probabilities(spark, data_dir)
+    return scored.select(ROW_SEQ, "client_id", "financial_stress_flag", "churn_probability")
 
 
 def churn_model_persist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def churn_model_persist(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned feed, scored only with what is loaded from the folder of a model trained on the extract."""
     model = RiskModel.load(spark, saved_model_folder(spark, data_dir))
-    scored = model.score(clean(stored_feed(spark, data_dir), [FEED_SEQ]))
+    scored = model.score(cleaned_feed(spark, data_dir))
     return scored.select(FEED_SEQ, "client_id", "financial_health_score", "financial_stress_flag", "churn_probability")
 
 
@@ -100,7 +100,8 @@ def churn_client_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_risk_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The call list: each client with their probability and risk label, highest first."""
-    return client_risk(_with_probabilities(spark, data_dir)).select("client_id", "churn_probability", "churn_risk_label")
+    clients = client_risk(_with_probabilities(spark, data_dir))
+    return clients.select("client_id", "churn_probability", "churn_risk_label")
 
 
 def churn_overview(spark: SparkSession, data_dir: str) -> DataFrame:

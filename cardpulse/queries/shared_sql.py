@@ -38,7 +38,8 @@ def sql_with_features(rows: str, top_income: str | None = None) -> str:
              WHEN savings_capacity > 15000 THEN 'High (15-30K)' WHEN savings_capacity > 5000 THEN 'Medium (5-15K)'
              WHEN savings_capacity > 0 THEN 'Low (<5K/mo)' END AS savings_segment,
         CASE use_chip WHEN 'Yes' THEN 'Chip/Digital' WHEN 'No' THEN 'Swipe/Manual' END AS payment_method,
-        coalesce(debt_to_income > 4e-1 AND credit_score < 670 AND yearly_income < 400000, false) AS financial_stress_flag
+        coalesce(debt_to_income > 4e-1 AND credit_score < 670 AND yearly_income < 400000, false)
+            AS financial_stress_flag
     FROM (
         SELECT * EXCLUDE (left_over),
             {sql_rounded("credit_norm * 50 + dti_norm * 30 + income_norm * 20", 2)} AS financial_health_score,
@@ -49,7 +50,8 @@ def sql_with_features(rows: str, top_income: str | None = None) -> str:
                      WHEN yearly_income = 0 AND total_debt <> 0 THEN sign(total_debt) * 'inf'::DOUBLE
                 END AS debt_to_income,
                 (credit_score::DOUBLE - 300) / 600 AS credit_norm,
-                1 - CASE WHEN debt_to_income < 0 THEN 0 WHEN debt_to_income > 1 THEN 1 ELSE debt_to_income END AS dti_norm,
+                1 - CASE WHEN debt_to_income < 0 THEN 0 WHEN debt_to_income > 1 THEN 1 ELSE debt_to_income END
+                    AS dti_norm,
                 CASE WHEN yearly_income > -1 AND {top_income} > -1 AND {top_income} <> 0
                      THEN ln(1 + yearly_income) / ln(1 + {top_income}) END AS income_norm,
                 yearly_income / 12 AS monthly_income,
@@ -69,7 +71,8 @@ PAYMENT_COLUMNS_SQL = """transaction_id, client_id, date, amount, use_chip, merc
     merchant_category, merchant_postcode, birth_year, occupation, home_address, narration"""
 _PAYMENT_COLUMNS = [name.strip() for name in PAYMENT_COLUMNS_SQL.split(",")]
 NULL_CELLS_SQL = " + ".join(f"({name} IS NULL)::INT" for name in _PAYMENT_COLUMNS)
-NULL_COLUMNS_SQL = "concat_ws(',', " + ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in _PAYMENT_COLUMNS) + ")"
+_NAMES_IF_NULL = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in _PAYMENT_COLUMNS)
+NULL_COLUMNS_SQL = f"concat_ws(',', {_NAMES_IF_NULL})"
 
 # Each of these is a list of common table expressions, to follow WITH.
 RAW_SQL = f"raw AS (SELECT {_NAN_AS_NULL} FROM card_transactions)"

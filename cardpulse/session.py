@@ -23,6 +23,11 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_INPUT_BYTES_PER_PARTITION = 64 * 2**20
+# Beyond this, keeping track of a shuffle's blocks costs more than letting its tasks spill.
+_MAX_PARTITIONS = 200_000
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The session of the command line. Master and sizing come from ``spark-submit`` or from ``settings``."""
@@ -45,6 +50,17 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def shuffle_sizing(spark: SparkSession, input_bytes: int) -> dict[str, str]:
+    """The settings that start each shuffle with enough partitions for an input; Spark merges the small ones.
+
+    There are none if the session already has enough, or if its user chose a number to start with.
+    """
+    wanted = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MAX_PARTITIONS)
+    if spark.conf.get(_INITIAL_PARTITIONS, None) or wanted <= int(spark.conf.get("spark.sql.shuffle.partitions")):
+        return {}
+    return {_INITIAL_PARTITIONS: str(wanted)}
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the actions of one block. The lineage stays, so lost partitions are recomputed."""

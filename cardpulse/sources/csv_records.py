@@ -65,6 +65,9 @@ class CsvFormat:
 
 DEFAULT_FORMAT = CsvFormat()
 
+# How this library's own CSV exports are spelt.
+EXPORT_FORMAT = CsvFormat(null_markers=("",), lenient=True, multi_line=True)
+
 
 def is_blank(line: Column) -> Column:
     """Whether a line is empty or all spaces."""
@@ -143,7 +146,7 @@ def _column_types(headers: DataFrame, csv_format: CsvFormat) -> dict[str, str]:
     types = REQUIRED_COLUMNS | {name: "string" for name in wanted if name not in REQUIRED_COLUMNS}
     uses = Counter(name.lower() for name in (*types, *LINE_COLUMNS, ROW_SEQ))
     if clashes := [name for name, count in uses.items() if count > 1]:
-        raise ValueError(f"These column names are taken, so list the columns to carry without them: {', '.join(clashes)}")
+        raise ValueError(f"These names are taken, so list the columns to carry without them: {', '.join(clashes)}")
     return types
 
 

@@ -38,6 +38,12 @@ def require_path(spark: SparkSession, pattern: str) -> None:
         raise FileNotFoundError(f"Input not found: {pattern}")
 
 
+def total_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files at or below the paths that match a pattern."""
+    storage, location = _resolve(spark, pattern)
+    return sum(storage.getContentSummary(status.getPath()).getLength() for status in storage.globStatus(location) or ())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     storage, location = _resolve(spark, path)

@@ -96,5 +96,5 @@ class ChurnScores(CleanFeed):
 
     def read(self) -> DataFrame:
         mean = F.rint(F.col("probability_hundredths") / F.col("row_count")) / 100
-        clients = self._clients.entries().select("client_id", "row_count", "stressed_rows", mean.alias("churn_probability"))
+        clients = self._clients.entries().withColumn("churn_probability", mean).drop("probability_hundredths")
         return with_risk_label(clients, self._model.policy)

@@ -26,7 +26,8 @@ _RECEIPT_SCHEMA = (
 
 def file_receipts(extract: CsvExtract) -> DataFrame:
     """Per file: its accepted and rejected lines, and the value and dates of the accepted ones."""
-    lines = stacked([extract.payments.select("file_name", "amount", "date"), extract.rejects.select("file_name", "reason")])
+    accepted = extract.payments.select("file_name", "amount", "date")
+    lines = stacked([accepted, extract.rejects.select("file_name", "reason")])
     return lines.groupBy("file_name").agg(
         F.count_if(F.col("reason").isNull()).alias("accepted_rows"),
         F.count("reason").alias("rejected_rows"),

@@ -11,7 +11,7 @@ from datetime import date, datetime, timedelta
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from cardpulse.schema import CARRIED_COLUMNS, FEED_COLUMNS, REQUIRED_COLUMNS
+from cardpulse.schema import CARRIED_COLUMNS, FEED_COLUMNS, REQUIRED_COLUMNS, ddl
 
 EXTRACT_COLUMNS = {"row_seq": "bigint", **REQUIRED_COLUMNS, **CARRIED_COLUMNS}
 LINE_COLUMNS = {"file_name": "string", "line_no": "bigint", "line_text": "string"}
@@ -86,7 +86,8 @@ def payment(row_seq, **changes):
 
 def delivered(feed_seq, **changes):
     """An unremarkable row of the feed with its own id, but for the given changes."""
-    return {"feed_seq": feed_seq, "delivery_date": date(2026, 1, 2), "transaction_id": f"F{feed_seq}", **_ORDINARY, **changes}
+    delivery = {"feed_seq": feed_seq, "delivery_date": date(2026, 1, 2)}
+    return {**delivery, "transaction_id": f"F{feed_seq}", **_ORDINARY, **changes}
 
 
 def arrow_table(rows, columns):
@@ -95,7 +96,7 @@ def arrow_table(rows, columns):
 
 def frame(spark, rows, columns=EXTRACT_COLUMNS):
     """Rows as a DataFrame with the given column types."""
-    return spark.createDataFrame(arrow_table(rows, columns), ", ".join(f"`{name}` {kind}" for name, kind in columns.items()))
+    return spark.createDataFrame(arrow_table(rows, columns), ddl(columns))
 
 
 def write_data_folder(folder, extract, feed, lines):
@@ -155,7 +156,8 @@ def _awkward_values(rng, first_day, days):
         "current_age": mostly(rng.randrange(19, 71), 0, 18, 25, 65, 100, 101),
         "gender": mostly(rng.choice(("Male", "Female", "Other")), "male", "Female "),
         "yearly_income": mostly(
-            rng.randrange(150, 900) * 1000.0, math.nan, 0.0, -1.0, -0.5, -9999.0, 300_000.0, 400_000.0, 9_999_999.0, 1.05e7
+            rng.randrange(150, 900) * 1000.0,
+            math.nan, 0.0, -1.0, -0.5, -9999.0, 300_000.0, 400_000.0, 9_999_999.0, 1.05e7
         ),
         "total_debt": mostly(rng.randrange(1_200_000) / 4, math.nan, 0.0, -1500.0, 120_000.0, 120_015.0, 4.2e6),
         "credit_score": mostly(rng.randrange(420, 901), -1, 0, 299, 300, 580, 670, 740, 901, 999),
@@ -209,7 +211,7 @@ def record(row_seq=1, **fields):
 
 
 def numbered(file_name, lines):
-    return [{"file_name": file_name, "line_no": number, "line_text": line} for number, line in enumerate(lines, start=1)]
+    return [{"file_name": file_name, "line_no": number, "line_text": line} for number, line in enumerate(lines, 1)]
 
 
 def awkward_lines():

@@ -37,7 +37,11 @@ def test_the_flagged_rows_add_up_to_the_quality_counts(raw):
 
 def test_a_spotless_extract_reports_only_the_null_check_and_the_totals(spark):
     report = quality.quality_report(frame(spark, [payment(1)]), REPORT_TIME)
-    assert report.collect() == [("null_cells", "CLEAN", 0), ("rows_removed", "TOTAL", 0), ("rows_remaining", "TOTAL", 1)]
+    assert report.collect() == [
+        ("null_cells", "CLEAN", 0),
+        ("rows_removed", "TOTAL", 0),
+        ("rows_remaining", "TOTAL", 1),
+    ]
 
 
 @pytest.mark.parametrize("candidates", [1, 3, 4, 100])
@@ -65,6 +69,13 @@ def test_unknown_columns_are_carried_and_checked(spark):
     assert quality.count_duplicates(cleaned).first().duplicates == 0
 
 
+def test_rows_are_copies_only_if_every_value_is_in_the_same_column(spark):
+    texts = [("ab", None), (None, "ab"), ("a", "b"), ("ab", ""), ("", "ab"), (None, None)]
+    different = [payment(seq, transaction_id="T", home_address=a, narration=b) for seq, (a, b) in enumerate(texts)]
+    copies = [payment(seq, transaction_id=None, amount=zero) for seq, zero in ((10, 0.0), (11, -0.0), (12, 0.0))]
+    assert quality.count_duplicates(frame(spark, different + copies)).first().duplicates == 2
+
+
 def test_another_key_keeps_different_clients_who_share_an_id(spark):
     rows = frame(spark, [payment(seq, transaction_id="T", client_id=client) for seq, client in enumerate("ABA")])
     assert sorted(row.row_seq for row in clean(rows, keys=("transaction_id", "client_id")).collect()) == [0, 1]

@@ -7,11 +7,12 @@ import shutil
 import pytest
 
 from cardpulse.cli import main
-from cardpulse.plans.daily_report import REPORT_TABLES, read_report
-from cardpulse.queries import anomalies, cleaning, dashboard, deliveries, live, profiling
+from cardpulse.plans.daily_report import REPORT_TABLES, read_report, report_figures
+from cardpulse.queries import anomalies, cleaning, dashboard, deliveries, live, monitoring, profiling
 from cardpulse.queries.csv import FILE_RECEIPTS_SQL
 from cardpulse.queries.inputs import FEED_END, REPORT_TIME, extract_path, restored_csv_folder
 from tests.compare import assert_matches_sql, assert_same_frames
+from tests.samples import HEADER, record
 
 
 def run(job, **options):
@@ -58,7 +59,8 @@ def test_a_report_from_csv_equals_one_from_the_ingested_table(spark, small_dir,
     files, common = restored_csv_folder(spark, small_dir), {"run_time": REPORT_TIME, "policy": policy}
     assert run("daily-report", input=files, output=tmp_path / "a", csv_copy=tmp_path / "copy", **common) == 0
     assert run("ingest", input=files, output=tmp_path) == 0
-    assert run("daily-report", input=tmp_path / "payments", input_format="parquet", output=tmp_path / "b", **common) == 0
+    ingested = {"input": tmp_path / "payments", "input_format": "parquet"}
+    assert run("daily-report", **ingested, output=tmp_path / "b", **common) == 0
     direct, via_table = (read_report(spark, str(tmp_path / name)) for name in "ab")
     for name in REPORT_TABLES:
         assert_same_frames(direct[name], via_table[name])
@@ -80,6 +82,9 @@ def test_dashboard(report, tmp_path, assert_written):
         client_amount_outliers=anomalies.CLIENT_AMOUNT_OUTLIERS_SQL,
         health_tier_migration=dashboard.HEALTH_TIER_MIGRATION_SQL,
         stress_spells=anomalies.STRESS_SPELLS_SQL,
+        overspending_alerts=anomalies.OVERSPENDING_ALERTS_SQL,
+        stress_scenarios=anomalies.STRESS_SCENARIOS_SQL,
+        retention_cohorts=dashboard.RETENTION_COHORTS_SQL,
     )
 
 
@@ -110,6 +115,7 @@ def test_audit(extract, tmp_path, assert_written):
         removed_rows=cleaning.REMOVED_ROWS_SQL,
         flagged_rows=cleaning.FLAGGED_ROWS_SQL,
         duplicate_id_conflicts=cleaning.DUPLICATE_ID_CONFLICTS_SQL,
+        spelling_variants=profiling.SPELLING_VARIANTS_SQL,
     )
 
 
@@ -135,6 +141,23 @@ def test_the_model_of_a_report_scores_deliveries_and_the_stream(spark, report, i
     assert_same_frames(clients, payments.groupBy("client_id").count().toDF(*clients.columns))
 
 
+def test_monitor(spark, report, inbox, tmp_path, assert_written):
+    assert run("monitor", report=report, input=inbox, output=tmp_path) == 0
+    assert_written(tmp_path, feature_drift=monitoring.FEATURE_DRIFT_SQL)
+    figures = report_figures(spark, str(report))
+    bands, labels = (spark.read.parquet(str(tmp_path / name)).collect() for name in ("calibration", "backtest"))
+    assert sum(band.row_count for band in bands) == figures["model"]["test_rows"]
+    assert sum(label.clients for label in labels) == figures["client_risk"]["clients"]
+
+
+def test_ingest_takes_the_spelling_of_the_files(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("\n".join([HEADER, record(amount="1e2", use_chip="-", gender='"N\nA"')]))
+    options = ["--lenient", "--multi-line", "--null-markers", "", "-"]
+    assert main(["ingest", "--input", str(tmp_path / "in.csv"), "--output", str(tmp_path), *options]) == 0
+    payments = spark.read.parquet(str(tmp_path / "payments"))
+    assert payments.select("amount", "use_chip", "gender").collect() == [(100, None, "N\nA")]
+
+
 def test_store(small_dir, inbox, tmp_path, assert_written):
     assert run("store-extract", input=extract_path(small_dir), output=tmp_path / "store", run_time=FEED_END) == 0
     assert run("store-delivery", input=inbox, output=tmp_path / "store", run_time=FEED_END, copy=tmp_path) == 0
@@ -167,7 +190,8 @@ def test_large_payments_use_the_fence_of_a_report(report, inbox, tmp_path, asser
 
 
 def test_csv_stream(spark, small_dir, tmp_path, assert_written):
-    assert run("stream-ingest", inbox=restored_csv_folder(spark, small_dir), output=tmp_path / "job", copy=tmp_path) == 0
+    files = restored_csv_folder(spark, small_dir)
+    assert run("stream-ingest", inbox=files, output=tmp_path / "job", copy=tmp_path) == 0
     assert_written(tmp_path, current=FILE_RECEIPTS_SQL)
 
 

@@ -11,7 +11,9 @@ from tests.samples import frame, payment
 
 
 def test_a_policy_survives_json():
-    changed = DEFAULT_POLICY.overridden({"debt_weight": 40, "model": {"trees": 7}, "health_tiers": {"edges": [0, 1, 2, 3, 4]}})
+    changed = DEFAULT_POLICY.overridden(
+        {"debt_weight": 40, "model": {"trees": 7}, "health_tiers": {"edges": [0, 1, 2, 3, 4]}}
+    )
     assert (changed.debt_weight, changed.model.trees, changed.model.max_depth) == (40, 7, 5)
     assert DEFAULT_POLICY.overridden(json.loads(json.dumps(asdict(changed)))) == changed
 

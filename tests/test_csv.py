@@ -36,7 +36,10 @@ def test_each_bad_line_gets_the_first_reason_that_applies(spark, tmp_path):
         record(amount="x") + ",": ("field_count", None),
         HEADER: ("value", "date"),
         record(credit_score="x", amount="Rs 480"): ("value", "amount"),
-        **{record(amount=text): ("value", "amount") for text in ("1e3", "+1", "1.", ".5", " 1", "1 ", "Infinity", "१२")},
+        **{
+            record(amount=text): ("value", "amount")
+            for text in ("1e3", "+1", "1.", ".5", " 1", "1 ", "Infinity", "१२")
+        },
         **{record(current_age=text): ("value", "current_age") for text in ("30.0", "2147483648", "-", "3_0")},
         **{
             record(date=text): ("value", "date")
@@ -73,6 +76,20 @@ def test_readable_values(spark, tmp_path):
     ]
 
 
+def test_a_lenient_format_reads_the_spellings_of_other_tools(spark, tmp_path):
+    lines = [
+        record(date="2024-03-10T02:30:00.5", amount="1.5E7", current_age="30.0"),
+        record(current_age="30.5"),
+        record(amount="NAN"),
+        record(date="2023-02-29"),
+    ]
+    payments, rejects = load_lines(spark, tmp_path, [HEADER, *lines], CsvFormat(lenient=True))
+    assert [(row.date, row.amount, row.current_age) for row in payments] == [
+        (datetime(2024, 3, 10, 2, 30, 0, 500_000), 15_000_000, 30)
+    ]
+    assert [row.bad_column for row in rejects] == ["current_age", "amount", "date"]
+
+
 def test_null_markers_count_quoted_or_not_but_only_when_exact(spark, tmp_path):
     markers = [*NULL_MARKERS, *(f'"{marker}"' for marker in NULL_MARKERS)]
     lines = [record(gender=marker, amount=marker) for marker in markers] + [record(gender=" NA"), record(gender="Na")]
@@ -101,7 +118,8 @@ def test_windows_line_ends_a_byte_order_mark_and_compression(spark, tmp_path):
 
 def test_other_columns_and_another_date_pattern(spark, tmp_path):
     lines = [f"{HEADER},branch.code", record(date="31/01/2024") + ",007", record(date="31/02/2024") + ",008"]
-    payments, rejects = load_lines(spark, tmp_path, lines, CsvFormat(carried=("branch.code",), date_pattern="dd/MM/yyyy"))
+    csv_format = CsvFormat(carried=("branch.code",), date_pattern="dd/MM/yyyy")
+    payments, rejects = load_lines(spark, tmp_path, lines, csv_format)
     assert [(row.date, row["branch.code"]) for row in payments] == [(datetime(2024, 1, 31), "007")]
     assert [row.bad_column for row in rejects] == ["date"]
 
@@ -155,8 +173,8 @@ def test_a_missing_path_fails_clearly(spark, tmp_path):
 
 def test_an_export_is_the_same_to_spark_and_to_other_tools(spark, tmp_path):
     texts = [*AWKWARD_TEXTS, "", None]
-    moment = datetime(2024, 3, 10, 2, 30, 0, 123_456)
-    rows = frame(spark, [payment(seq, narration=text, gender=text, amount=0.1 + 0.2, date=moment) for seq, text in enumerate(texts)])
+    precise = {"amount": 0.1 + 0.2, "date": datetime(2024, 3, 10, 2, 30, 0, 123_456)}
+    rows = frame(spark, [payment(seq, narration=text, gender=text, **precise) for seq, text in enumerate(texts)])
     (tmp_path / "unrelated.txt").write_text("kept")
     write_table(rows.repartition(5), str(tmp_path), "payments", "csv")
     assert_same_frames(write_table(rows.repartition(3), str(tmp_path), "payments", "csv"), rows)

@@ -1,6 +1,7 @@
 """The daily report: its tables, its records, and what happens when it stops or runs again."""
 
 from contextlib import suppress
+from datetime import timedelta
 from functools import partial
 
 import pytest
@@ -17,6 +18,7 @@ from cardpulse.plans.daily_report import (
     read_report,
     report_figures,
     run_daily_report,
+    run_history,
 )
 from cardpulse.queries import anomalies, cleaning, features, reports
 from cardpulse.queries.inputs import REPORT_TIME, cleaned_payments, extract_path
@@ -59,10 +61,10 @@ def published(spark, awkward_dir, tmp_path_factory):
 def run_on_csv(spark, tmp_path):
     """Run the report on a CSV file with the given records, always into the same folder."""
 
-    def run(records, **options):
+    def run(records, as_of=REPORT_TIME, **options):
         (tmp_path / "extract.csv").write_text("\n".join([HEADER, *records]))
         source, folder = str(tmp_path / "extract.csv"), str(tmp_path / "report")
-        return run_daily_report(spark, source, folder, REPORT_TIME, policy=SMALL_FOREST, **options)
+        return run_daily_report(spark, source, folder, as_of, policy=SMALL_FOREST, **options)
 
     return run
 
@@ -75,14 +77,15 @@ def test_each_published_table_matches_its_definition(spark, published, awkward_d
 def test_all_probabilities_come_from_the_saved_model(spark, published, awkward_dir):
     report = read_report(spark, published)
     scored = RiskModel.load(spark, f"{published}/model").score(cleaned_payments(spark, awkward_dir))
-    assert_same_frames(report[DETAIL].select("row_seq", "churn_probability"), scored.select("row_seq", "churn_probability"))
+    columns = ("row_seq", "churn_probability")
+    assert_same_frames(report[DETAIL].select(*columns), scored.select(*columns))
     assert_same_frames(report[CLIENT_RISK], client_risk(scored))
 
 
 def test_the_run_records_its_checks_counts_and_accuracy(spark, published, awkward_dir):
     figures = report_figures(spark, published)
     assert figures["rows"] == reports.run_metrics(spark, awkward_dir).first().asDict()
-    assert figures["quality"] == {row.check_name: row.n for row in cleaning.quality_report(spark, awkward_dir).collect()}
+    assert figures["quality"] == dict(cleaning.quality_report(spark, awkward_dir).select("check_name", "n").collect())
     assert figures["upper_fence"] == anomalies.iqr_fence(spark, awkward_dir).first().upper_fence
     assert figures["model"]["accuracy_pct"] >= 97
     assert figures["client_risk"]["clients"] == read_report(spark, published)[CLIENT_RISK].count()
@@ -134,4 +137,18 @@ def test_a_new_run_replaces_the_report_and_a_failed_one_leaves_it_alone(spark, r
     report = read_report(spark, folder)
     assert [row[:2] for row in report["City_Performance"].collect()] == [("Alpha", 10)]
     assert report["At_Risk_Alerts"].isEmpty()
-    assert spark.read.parquet(f"{folder}/audit/rejected_lines").select("line_no", "bad_column").collect() == [(12, "amount")]
+    rejected = spark.read.parquet(f"{folder}/audit/rejected_lines")
+    assert rejected.select("line_no", "bad_column").collect() == [(12, "amount")]
+
+
+def test_the_history_lists_the_completed_runs_only(spark, run_on_csv, tmp_path):
+    days = [REPORT_TIME + timedelta(days=number) for number in range(3)]
+    run_on_csv(map(record, range(20)), days[0])
+    with suppress(Outage):
+        run_on_csv(map(record, range(99)), days[1], on_table=fail)
+    run_on_csv([], days[2])
+    history = run_history(spark, str(tmp_path / "report"))
+    assert history.select("run_time", "loaded_rows", "clients", "accuracy_pct", "loaded_change_pct").collect() == [
+        (days[0], 20, 1, 100, None),
+        (days[2], 0, 0, None, -100),
+    ]

@@ -3,8 +3,9 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from cardpulse.incremental.batches import BatchTable, KeyedTable
+from cardpulse.incremental.batches import AggregateTable, BatchTable, KeyedTable
 from cardpulse.incremental.views import HealthScores, LatestProfiles, MonthlyTrend
 from cardpulse.operators import skew
 from cardpulse.operators.features import with_health_score
@@ -59,9 +60,11 @@ def test_a_late_first_row_takes_a_client_a_month_and_the_top_income_away(spark,
 
 
 def test_a_delivery_writes_only_what_it_changes(spark, store, tmp_path):
-    store.apply_extract(frame(spark, [payment(seq, client_id=f"C{seq}", date=datetime(2024, seq, 1)) for seq in range(1, 13)]))
+    one_per_month = [payment(seq, client_id=f"C{seq}", date=datetime(2024, seq, 1)) for seq in range(1, 13)]
+    store.apply_extract(frame(spark, one_per_month))
     before = files_in(tmp_path)
-    delivery = frame(spark, [delivered(1, client_id="C3", date=datetime(2024, 3, 9)), delivered(2, transaction_id="T5")], FEED_COLUMNS)
+    late, resent = delivered(1, client_id="C3", date=datetime(2024, 3, 9)), delivered(2, transaction_id="T5")
+    delivery = frame(spark, [late, resent], FEED_COLUMNS)
     store.apply_delivery(delivery)
     store.apply_delivery(delivery)
     assert before.items() <= files_in(tmp_path).items()
@@ -93,13 +96,25 @@ def test_a_batch_out_of_turn_is_refused(spark, tmp_path):
 def test_a_keyed_table_follows_a_dictionary_across_snapshots(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path), ["id"], snapshot_every=3), {}
     for batch in range(8):
-        table.upsert(batch, spark.range(batch, batch + 2).selectExpr("id", f"{batch} AS v"), cleared=spark.range(batch - 1, batch + 1))
+        rows = spark.range(batch, batch + 2).selectExpr("id", f"{batch} AS v")
+        table.upsert(batch, rows, cleared=spark.range(batch - 1, batch + 1))
         expected.pop(batch - 1, None)
         expected |= {batch: batch, batch + 1: batch}
         assert dict(table.read().collect()) == expected
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch=6", "batch=7"}
 
 
+def test_an_aggregate_table_adds_up_since_a_key_was_last_cleared(spark, tmp_path):
+    table, expected = AggregateTable(spark, str(tmp_path), ["id"], {"v": F.sum}, snapshot_every=3), {}
+    for batch in range(8):
+        cleared = batch * 3 % 5
+        rows = spark.range(batch % 3, 4).selectExpr("id", f"{batch + 1} AS v")
+        table.upsert(batch, table.combined(rows), cleared=spark.range(cleared, cleared + 1))
+        expected.pop(cleared, None)
+        expected |= {key: expected.get(key, 0) + batch + 1 for key in range(batch % 3, 4)}
+        assert dict(table.read().collect()) == expected
+
+
 @pytest.mark.parametrize("periods", [1, 3, 25])
 def test_delivery_periods_hold_every_row_once(spark, awkward_dir, periods):
     feed = stored_feed(spark, awkward_dir)

@@ -30,7 +30,8 @@ def test_rounding_agrees_with_numpy_on_every_three_place_value(evaluate):
 
 
 def test_a_rounded_sum_sees_an_exact_half_through_the_error_of_addition(evaluate):
-    assert evaluate(lambda x: numeric.rounded_sum(x, 2), "double", [0.1 + 0.2 + 0.005, 1.015, 0.125]) == [0.3, 1.02, 0.12]
+    halves = [0.1 + 0.2 + 0.005, 1.015, 0.125]
+    assert evaluate(lambda x: numeric.rounded_sum(x, 2), "double", halves) == [0.3, 1.02, 0.12]
 
 
 @pytest.mark.parametrize(
@@ -58,7 +59,8 @@ def test_clipping_keeps_null_and_drops_the_sign_of_zero(evaluate):
 
 def test_debt_ratio_without_income(evaluate):
     rows = [(5.0, 0.0), (-5.0, 0.0), (0.0, 0.0), (None, 0.0), (5.0, None), (1.0, 3.0), (math.inf, math.inf)]
-    assert evaluate(finance.debt_to_income, "double double", rows) == [math.inf, -math.inf, None, None, None, 0.3333, None]
+    ratios = evaluate(finance.debt_to_income, "double double", rows)
+    assert ratios == [math.inf, -math.inf, None, None, None, 0.3333, None]
 
 
 def test_income_component_is_null_where_the_logarithm_is_undefined(evaluate):
@@ -84,7 +86,8 @@ def test_calendar_names_are_english_and_null_without_a_date(evaluate):
     moments = [datetime(2024, 3, 10, 2, 30), datetime(2024, 12, 31, 23, 59, 59), None]
     assert evaluate(dates.month_name, "timestamp_ntz", moments) == ["March", "December", None]
     assert evaluate(dates.weekday_name, "timestamp_ntz", moments) == ["Sunday", "Tuesday", None]
-    assert evaluate(lambda x: dates.month_label(dates.month_index(x)), "timestamp_ntz", moments) == ["2024-03", "2024-12", None]
+    labels = evaluate(lambda x: dates.month_label(dates.month_index(x)), "timestamp_ntz", moments)
+    assert labels == ["2024-03", "2024-12", None]
 
 
 def test_epoch_seconds_ignore_the_hour_that_summer_time_skips(evaluate):
@@ -93,7 +96,8 @@ def test_epoch_seconds_ignore_the_hour_that_summer_time_skips(evaluate):
 
 
 def test_display_text_rounds_halves_to_even_in_any_language(evaluate):
-    assert evaluate(display.rupees, "double", [1_234_566.5, 1_234_567.5, None]) == ["Rs 1,234,566", "Rs 1,234,568", None]
+    amounts = [1_234_566.5, 1_234_567.5, None]
+    assert evaluate(display.rupees, "double", amounts) == ["Rs 1,234,566", "Rs 1,234,568", None]
     assert evaluate(display.percentage, "double", [12.25, 12.35, 100.0]) == ["12.2%", "12.4%", "100.0%"]
     assert evaluate(lambda x: display.fixed(x, 2), "double", [12_345_678.9, -0.001]) == ["12345678.90", "0.00"]
 

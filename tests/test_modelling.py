@@ -33,7 +33,8 @@ WHERE this.first_day >= DATE '2025-07-01'"""
 
 
 def pairwise_roc_area(rows):
-    positives, negatives = (np.array([row.probability for row in rows if row.stressed_next is x]) for x in (True, False))
+    positives = np.array([row.probability for row in rows if row.stressed_next])
+    negatives = np.array([row.probability for row in rows if row.stressed_next is False])
     return (np.sign(positives[:, None] - negatives).mean() + 1) / 2
 
 
@@ -83,8 +84,10 @@ def test_the_forecast_ranks_unseen_months_well_and_records_that(spark, medium_di
 
 @pytest.mark.parametrize(("first_month", "probability"), [(1, 0), (7, None)])
 def test_the_forecast_learns_nothing_from_the_months_it_is_tested_on(spark, tmp_path, first_month, probability):
-    rows = [payment(month, date=datetime(2025, month, 1), **(STRESSED if month > 7 else {})) for month in range(first_month, 13)]
-    tables = modelling.run_stress_forecast(Portfolio(frame(spark, rows)), str(tmp_path), REPORT_TIME, datetime(2025, 7, 1))
+    months = range(first_month, 13)
+    rows = [payment(month, date=datetime(2025, month, 1), **(STRESSED if month > 7 else {})) for month in months]
+    portfolio = Portfolio(frame(spark, rows))
+    tables = modelling.run_stress_forecast(portfolio, str(tmp_path), REPORT_TIME, datetime(2025, 7, 1))
     assert [row.probability for row in tables["forecasts"].collect()] == [probability] * 6
 
 
@@ -111,7 +114,8 @@ def test_clusters_are_settled_and_explain_much_of_the_spread(spark, request, fol
 def test_centres_are_in_the_original_units_even_with_fewer_clients_than_clusters(spark, tmp_path):
     rows = [payment(1, client_id="A"), payment(2, client_id="B"), payment(3, client_id="C", yearly_income=900_000.0)]
     centres = modelling.run_clustering(Portfolio(frame(spark, rows)), str(tmp_path))["centres"].collect()
-    assert sorted((row.clients, row.yearly_income, row.credit_score) for row in centres) == [(1, 900_000, 700), (2, 600_000, 700)]
+    found = sorted((row.clients, row.yearly_income, row.credit_score) for row in centres)
+    assert found == [(1, 900_000, 700), (2, 600_000, 700)]
 
 
 def test_no_clients_give_no_rows(spark, empty_dir):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardpulse.operators.profiling import histograms
-from cardpulse.operators.quantiles import exact_quantiles, ranked_values, with_small_group_quantiles
+from cardpulse.operators.quantiles import equal_count_edges, exact_quantiles, ranked_values, with_small_group_quantiles
 
 PROBABILITIES = {"lowest": 0, "p01": 0.01, "q1": 0.25, "median": 0.5, "q3": 0.75, "highest": 1}
 
@@ -49,7 +49,19 @@ def test_the_window_equals_numpy_to_the_last_bit(values):
 
 def test_ranks_count_the_smaller_values(values):
     distinct, copies = np.unique(np.concatenate(list(SAMPLES.values())), return_counts=True)
-    assert sorted(map(tuple, ranked_values(values, "x").collect())) == list(zip(distinct, copies.cumsum() - copies, copies.cumsum()))
+    ranks = sorted(map(tuple, ranked_values(values, "x").collect()))
+    assert ranks == list(zip(distinct, copies.cumsum() - copies, copies.cumsum()))
+
+
+def test_bins_hold_about_equally_many_rows_and_a_frequent_value_starts_its_own(values):
+    def sample(name):
+        return F.when(F.col("sample") == name, F.col("x"))
+
+    edges = equal_count_edges(values, {name: sample(name) for name in (*SAMPLES, "absent")}, 10)
+    counts, _ = np.histogram(SAMPLES["money"], [*edges["money"], np.inf])
+    assert counts == pytest.approx([300] * 10, abs=10)
+    assert min(abs(edge - 499) for edge in edges["one value on a third"]) < 1.5
+    assert (edges["four"], edges["constant"], edges["absent"]) == ([1, 2, 4, 10], [2.5], [])
 
 
 def test_infinities_rank_last_and_first(spark):

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from cardpulse.config import DEFAULT_POLICY, INDICATORS, RISK_LABELS
+from cardpulse.config import DEFAULT_POLICY, INDICATORS, RISK_LABELS, ModelSettings
 from cardpulse.models.examples import EmptyTrainingSetError, training_set, with_split
+from cardpulse.models.forest import Forest
 from cardpulse.models.risk import RiskModel
 from cardpulse.operators.cleaning import clean
 from cardpulse.operators.features import with_indicators
@@ -61,7 +62,8 @@ def test_a_fifth_is_held_out_overall_per_label_and_among_early_rows(spark, mediu
 
 def test_a_split_by_client_keeps_each_client_on_one_side(cleaned):
     settings = DEFAULT_POLICY.overridden({"model": {"split_key": "client_id"}}).model
-    sides = with_split(training_set(with_indicators(cleaned), settings), settings).select("client_id", "split").distinct()
+    examples = training_set(with_indicators(cleaned), settings)
+    sides = with_split(examples, settings).select("client_id", "split").distinct()
     assert sides.count() == sides.select("client_id").distinct().count()
 
 
@@ -120,7 +122,8 @@ def test_a_loaded_model_scores_the_feed_as_before_and_on_the_saved_income_scale(
 
 
 def test_saving_replaces_the_earlier_model_with_its_policy(spark, model, cleaned, tmp_path):
-    policy = DEFAULT_POLICY.overridden({"debt_weight": 10, "model": {"trees": 3, "features": ["credit_score", "amount"]}})
+    small_forest = {"trees": 3, "features": ["credit_score", "amount"]}
+    policy = DEFAULT_POLICY.overridden({"debt_weight": 10, "model": small_forest})
     model.save(spark, str(tmp_path))
     RiskModel.train(cleaned, policy).save(spark, str(tmp_path))
     loaded = RiskModel.load(spark, str(tmp_path))
@@ -145,6 +148,13 @@ def test_one_label_still_gives_a_model(spark, changes, probability):
     assert {row[1:] for row in model.forest.importances(spark).collect()} == {(0, 100, 0)}
 
 
+def test_equal_examples_are_weighed_by_their_number(spark):
+    examples = spark.range(200_000).select(F.lit(1).alias("x"), (F.col("id") < 2).cast("int").alias("label"))
+    forest = Forest.fit(examples.withColumn("y", F.monotonically_increasing_id() % 50), ModelSettings(("x", "y")))
+    scored = forest.with_probability(spark.range(50).select(F.lit(1).alias("x"), F.col("id").alias("y")))
+    assert 0 < max(row.probability for row in scored.collect()) < 0.1
+
+
 def test_scoring_works_in_a_session_that_has_observed_metrics(spark):
     session = spark.newSession()
     session.range(1).observe(Observation(), F.count("id")).collect()
@@ -159,7 +169,8 @@ def test_the_client_table_equals_a_rollup_by_hand(clients, scored):
     for row in rows:
         payments = expected[row.client_id]
         known = {name: [p[name] for p in payments if p[name] is not None] for name in payments[0].asDict()}
-        firsts = [next(iter(known[name]), None) for name in ("merchant_city", "current_age", "yearly_income", "credit_score")]
+        attributes = ("merchant_city", "current_age", "yearly_income", "credit_score")
+        firsts = [next(iter(known[name]), None) for name in attributes]
         scores = known["financial_health_score"]
         assert list(row[1:5]) == firsts
         assert row.health_score == (pytest.approx(mean(scores), abs=0.005001) if scores else None)

@@ -9,7 +9,18 @@ from pyspark.sql import functions as F
 from cardpulse.operators import skew
 from cardpulse.operators.anomalies import client_amount_outliers
 from cardpulse.operators.cleaning import removed_rows
-from cardpulse.queries import anomalies, cleaning, dashboard, deliveries, estimates, profiling, reports, risk
+from cardpulse.queries import (
+    anomalies,
+    cleaning,
+    dashboard,
+    deliveries,
+    estimates,
+    monitoring,
+    profiling,
+    reports,
+    risk,
+)
+from cardpulse.session import shuffle_sizing
 from cardpulse.sources import workspace
 from tests.samples import STRESSED, frame, payment
 
@@ -75,6 +86,8 @@ def plan_text(result):
         anomalies.client_amount_outliers,
         anomalies.at_risk_alerts,
         anomalies.stress_spells,
+        anomalies.overspending_alerts,
+        anomalies.stress_scenarios,
         estimates.approx_unique_clients,
         estimates.approx_frequent_values,
         reports.kpi_values,
@@ -87,7 +100,9 @@ def plan_text(result):
         dashboard.top_savers_per_city,
         dashboard.client_profiles,
         dashboard.health_tier_migration,
+        dashboard.retention_cohorts,
         deliveries.alert_changes,
+        monitoring.feature_drift,
         risk.churn_client_rollup,
     ],
     ids=lambda query: query.__name__,
@@ -139,6 +154,14 @@ def test_a_broadcast_is_judged_by_its_bytes_and_not_its_rows(spark, monkeypatch)
     assert not skew.fits_broadcast(spark.range(1).select(F.repeat(F.lit("x"), 20_000)))
 
 
+def test_shuffles_grow_with_the_input_unless_the_user_has_sized_them(spark, settings):
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    sizes = [shuffle_sizing(spark, input_bytes) for input_bytes in (2**20, 2**40, 100 * 2**40)]
+    assert sizes == [{}, {initial: "16384"}, {initial: "200000"}]
+    settings({initial: "50"})
+    assert shuffle_sizing(spark, 2**40) == {}
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

@@ -19,7 +19,8 @@ def data_dir(request):
 
 def assert_within_rank_error(estimate, values, probability):
     values, last = np.sort(values), len(values) - 1
-    assert values[math.floor((probability - 0.001) * last)] <= estimate <= values[math.ceil((probability + 0.001) * last)]
+    lowest, highest = math.floor((probability - 0.001) * last), math.ceil((probability + 0.001) * last)
+    assert values[lowest] <= estimate <= values[highest]
 
 
 def assert_is_fence_of(fence, amounts):
@@ -56,7 +57,8 @@ def test_estimated_clients(spark, data_dir):
     groups = defaultdict(list)
     for row in cleaned_payments(spark, data_dir).dropna(subset=["merchant_city", "date"]).collect():
         city, month = row.merchant_city, f"{row.date:%Y-%m}"
-        for key in (("city_month", city, month), ("city", city, "ALL"), ("month", "ALL", month), ("total", "ALL", "ALL")):
+        keys = (("city_month", city, month), ("city", city, "ALL"), ("month", "ALL", month), ("total", "ALL", "ALL"))
+        for key in keys:
             groups[key].append(row.client_id)
     found = estimates.approx_unique_clients(spark, data_dir).collect()
     assert sorted(row[:4] for row in found) == sorted((*key, len(clients)) for key, clients in groups.items())
@@ -67,7 +69,8 @@ def test_estimated_clients(spark, data_dir):
 
 def test_a_value_exactly_at_the_share_is_found_among_many_rare_ones(spark):
     position = F.col("id") % 1000
-    value = F.when(position < 2, "at the share").when(position == 2, "half the share").otherwise(F.col("id").cast("string"))
+    rare = F.col("id").cast("string")
+    value = F.when(position < 2, "at the share").when(position == 2, "half the share").otherwise(rare)
     rows = spark.range(0, 200_000, numPartitions=16).select(value.alias("key"))
     assert sketches.frequent_values(rows, ["key"]).collect() == [("key", "at the share", 400)]
 

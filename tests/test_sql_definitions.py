@@ -12,6 +12,7 @@ from cardpulse.queries import (
     estimates,
     features,
     live,
+    monitoring,
     profiling,
     reports,
     risk,
@@ -27,6 +28,7 @@ DEFINITIONS = {
     csv.csv_rejects: csv.CSV_REJECTS_SQL,
     csv.stream_csv_ingest: csv.FILE_RECEIPTS_SQL,
     csv.csv_export: cleaning.CLEAN_TRANSACTIONS_SQL,
+    csv.csv_reimport: csv.CSV_REIMPORT_SQL,
     csv.csv_sink: profiling.MONTHLY_VOLUME_SQL,
     cleaning.clean_transactions: cleaning.CLEAN_TRANSACTIONS_SQL,
     cleaning.dedup_keep_first: cleaning.DEDUP_KEEP_FIRST_SQL,
@@ -60,6 +62,8 @@ DEFINITIONS = {
     anomalies.iterated_iqr_fence: anomalies.ITERATED_IQR_FENCE_SQL,
     anomalies.at_risk_alerts: anomalies.AT_RISK_ALERTS_SQL,
     anomalies.stress_spells: anomalies.STRESS_SPELLS_SQL,
+    anomalies.overspending_alerts: anomalies.OVERSPENDING_ALERTS_SQL,
+    anomalies.stress_scenarios: anomalies.STRESS_SCENARIOS_SQL,
     estimates.approx_frequent_values: estimates.FREQUENT_VALUES_SQL,
     reports.kpi_values: reports.KPI_VALUES_SQL,
     reports.avg_client_income: reports.AVG_CLIENT_INCOME_SQL,
@@ -90,6 +94,7 @@ DEFINITIONS = {
     profiling.city_income_ranking: profiling.CITY_INCOME_RANKING_SQL,
     profiling.card_count_distribution: profiling.CARD_COUNT_DISTRIBUTION_SQL,
     profiling.payment_avg_amount: profiling.PAYMENT_AVG_AMOUNT_SQL,
+    profiling.spelling_variants: profiling.SPELLING_VARIANTS_SQL,
     profiling.eda_summary: profiling.EXTRACT_SUMMARY_SQL,
     profiling.exploration_job: profiling.EXTRACT_SUMMARY_SQL,
     dashboard.city_savings_ranking: dashboard.CITY_SAVINGS_RANKING_SQL,
@@ -101,8 +106,10 @@ DEFINITIONS = {
     dashboard.client_tier_shares: dashboard.CLIENT_TIER_SHARES_SQL,
     dashboard.health_tier_migration: dashboard.HEALTH_TIER_MIGRATION_SQL,
     dashboard.client_monthly_savings: dashboard.CLIENT_MONTHLY_SAVINGS_SQL,
+    dashboard.retention_cohorts: dashboard.RETENTION_COHORTS_SQL,
     risk.churn_training_set: risk.CHURN_TRAINING_SET_SQL,
     risk.train_test_split: risk.TRAIN_TEST_SPLIT_SQL,
+    monitoring.feature_drift: monitoring.FEATURE_DRIFT_SQL,
     deliveries.feed_merge: deliveries.FEED_MERGE_SQL,
     deliveries.client_profile_upsert: deliveries.LATEST_PROFILES_SQL,
     deliveries.monthly_trend_refresh: deliveries.REFRESHED_MONTHLY_TREND_SQL,

@@ -2,6 +2,7 @@
 
 import os
 import time
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -115,3 +116,15 @@ def test_a_running_job_raises_updates_and_withdraws_a_warning(spark, inbox, tmp_
     finally:
         query.stop()
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+@pytest.mark.parametrize("job_type", [CleanFeed, QualityCounts, CityDailyVolume, partial(LargePayments, fence=1.0)])
+def test_the_copies_of_a_stuck_row_reach_the_state_as_one(spark, inbox, tmp_path, job_type):
+    land(inbox, [delivered(1)] * 20_000)
+    job = job_type(spark, str(tmp_path / "job"))
+    query = job.start(str(inbox), state_partitions=2)
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert "StreamingDeduplicate" not in plan and "partial_min" in plan
+    assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) <= 2
+    assert job.read().count() == 1

@@ -36,7 +36,9 @@ def test_quality_report(spark, worked_dir):
 
 def test_features(spark, worked_dir):
     detail = features.enriched_transactions(spark, worked_dir).orderBy("row_seq")
-    names = "age_group credit_category debt_to_income financial_health_score health_tier savings_capacity savings_segment"
+    names = (
+        "age_group credit_category debt_to_income financial_health_score health_tier savings_capacity savings_segment"
+    )
     assert rows(detail, "row_seq", *names.split(), "financial_stress_flag") == [
         (1, "18-25", "Poor", 0.5, 56.35, "Needs Attention", 21_000, "High (15-30K)", True),
         (3, "18-25", "Poor", 0.5, 56.35, "Needs Attention", 20_000, "High (15-30K)", True),
