@@ -33,7 +33,7 @@ from cardpulse.session import cached, run_concurrently
 from cardpulse.sources.csv_records import DEFAULT_FORMAT, CsvFormat
 from cardpulse.sources.extracts import Extract, extract_version, open_extract
 from cardpulse.sources.filesystem import child
-from cardpulse.sources.tables import read_table, write_table, write_tables
+from cardpulse.sources.tables import write_table, write_tables
 
 log = logging.getLogger(__name__)
 
@@ -73,20 +73,22 @@ class IncompleteReportError(RuntimeError):
     """The folder holds no report, or one whose run is still going or has stopped."""
 
 
-def summary_tables(detail: DataFrame, figures: DataFrame, as_of: datetime, policy: Policy) -> dict[str, DataFrame]:
-    """The eleven tables that derive from the scored detail table and its ``kpi_values``."""
+def _summaries(
+    detail: DataFrame, figures: DataFrame, as_of: datetime, policy: Policy
+) -> dict[str, Callable[[], DataFrame]]:
+    """How each of the other eleven tables derives from the scored detail table and its ``kpi_values``."""
     return {
-        "KPI_Summary": kpis.kpi_summary(figures, as_of),
-        "City_Performance": segments.city_performance(detail),
-        "Income_Segments": segments.income_segments(detail, policy),
-        "Credit_Analysis": segments.credit_analysis(detail, policy),
-        "Monthly_Trend": segments.monthly_trend(detail),
-        "Age_Group_Analysis": segments.age_group_analysis(detail, policy),
-        "Financial_Health": segments.health_distribution(detail, policy),
-        "Savings_Segments": segments.savings_segments(detail, policy),
-        ALERTS: alerts.at_risk_alerts(detail),
-        CLIENT_RISK: client_risk(detail, policy),
-        "KPI_Digest": kpis.kpi_digest(figures, as_of),
+        "KPI_Summary": partial(kpis.kpi_summary, figures, as_of),
+        "City_Performance": partial(segments.city_performance, detail),
+        "Income_Segments": partial(segments.income_segments, detail, policy),
+        "Credit_Analysis": partial(segments.credit_analysis, detail, policy),
+        "Monthly_Trend": partial(segments.monthly_trend, detail),
+        "Age_Group_Analysis": partial(segments.age_group_analysis, detail, policy),
+        "Financial_Health": partial(segments.health_distribution, detail, policy),
+        "Savings_Segments": partial(segments.savings_segments, detail, policy),
+        ALERTS: partial(alerts.at_risk_alerts, detail),
+        CLIENT_RISK: partial(client_risk, detail, policy),
+        "KPI_Digest": partial(kpis.kpi_digest, figures, as_of),
     }
 
 
@@ -117,11 +119,12 @@ def run_daily_report(
         log.info("Wrote %s %s", name, figures or "")
         on_table(name)
 
-    def publish(name: str, table: DataFrame) -> DataFrame:
-        if not journal.is_done(name):
-            written = write_table(table, output_folder, name)
-            finish(name, {"client_risk": risk_overview(written).first().asDict()} if name == CLIENT_RISK else {})
-        return read_table(spark, output_folder, name, table.schema)
+    def publish(name: str, derive: Callable[[], DataFrame]) -> DataFrame:
+        if journal.is_done(name):
+            return spark.read.parquet(child(output_folder, name))
+        written = write_table(derive(), output_folder, name)
+        finish(name, {"client_risk": risk_overview(written).first().asDict()} if name == CLIENT_RISK else {})
+        return written
 
     if not journal.is_done(DETAIL):
         with open_extract(spark, input_path, input_format, csv_format) as extract:
@@ -129,7 +132,7 @@ def run_daily_report(
 
     detail = spark.read.parquet(child(output_folder, DETAIL))
     with cached(kpis.kpi_values(detail, policy)) as figures:
-        tables = summary_tables(detail, figures, as_of, policy)
+        tables = _summaries(detail, figures, as_of, policy)
         published = run_concurrently(spark, *(partial(publish, *table) for table in tables.items()))
     journal.complete(f"{as_of:%Y-%m-%dT%H-%M-%S}")
     log.info("The report in %s is complete", output_folder)
@@ -147,30 +150,32 @@ def _write_detail(
     raw, spark = extract.payments, extract.payments.sparkSession
     cleaned = clean(raw)
     with cached(model_inputs(cleaned, policy.model)) as numbers:
-        has_payments = numbers.count() > 0
-        model, fence = run_concurrently(
-            spark,
-            lambda: RiskModel.train(numbers, policy) if has_payments else None,
-            lambda: anomalies.iqr_fence(numbers, policy).first().upper_fence,
-        )
-        top_income = number(model.highest_income if model else None)
-        enriched = anomalies.enrich(cleaned, policy, top_income, number(fence))
-        if model:
-            detail = model.with_churn_probability(enriched)
-        else:
-            detail = enriched.withColumn("churn_probability", number(None))
-        labelled = anomalies.with_anomaly_label(with_indicators(numbers, policy, top_income), policy, number(fence))
+        has_payments, highest = numbers.agg(row_count() > 0, F.max("yearly_income")).first()
+
+        def derive() -> tuple[DataFrame, dict[str, Any]]:
+            fence = anomalies.iqr_fence(numbers, policy).first().upper_fence
+            scored = with_indicators(numbers, policy, number(highest))
+            counts = kpis.run_metrics(raw, anomalies.with_anomaly_label(scored, policy, number(fence))).first()
+            figures = {"rows": counts.asDict(), "upper_fence": fence}
+            return anomalies.enrich(cleaned, policy, number(highest), number(fence)), figures
 
+        model, (enriched, figures) = run_concurrently(
+            spark, lambda: RiskModel.train(numbers, policy) if has_payments else None, derive
+        )
         journal.begin()
-        checks, counts, accuracy, *_ = run_concurrently(
+        checks, accuracy, *_ = run_concurrently(
             spark,
             lambda: _write_audit(extract, child(folder, "audit"), as_of, policy),
-            lambda: kpis.run_metrics(raw, labelled).first().asDict(),
             lambda: model and model.accuracy(numbers).first().asDict(),
             lambda: model and model.save(spark, child(folder, MODEL)),
-            lambda: write_table(detail, folder, DETAIL),
+            lambda: write_table(_scored(enriched, model), folder, DETAIL),
         )
-    return {"quality": checks, "rows": counts, "upper_fence": fence, "model": accuracy}
+    return {"quality": checks, **figures, "model": accuracy}
+
+
+def _scored(enriched: DataFrame, model: RiskModel | None) -> DataFrame:
+    """An extract without payments has no model, but its detail table has the usual columns."""
+    return model.with_churn_probability(enriched) if model else enriched.withColumn("churn_probability", number(None))
 
 
 def _write_audit(extract: Extract, folder: str, as_of: datetime, policy: Policy) -> dict[str, int]:

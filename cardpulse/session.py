@@ -23,6 +23,8 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+MAX_CONCURRENT_ACTIONS = 12
+
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _INPUT_BYTES_PER_PARTITION = 64 * 2**20
 # Beyond this, keeping track of a shuffle's blocks costs more than letting its tasks spill.
@@ -81,6 +83,6 @@ def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[A
     The last stages of a report are tiny, so one action at a time leaves most of a cluster idle.
     If an action fails, its error is raised once the others have ended.
     """
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -108,19 +108,25 @@ def _numbered(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _parsed(records: DataFrame, csv_format: CsvFormat) -> DataFrame:
+    """Parse the records of files. Only those that fail keep their text."""
+    trimmed = records.withColumn("line_text", _without_final_return(F.col("line_text")))
+    parsed = parse_lines(trimmed, csv_format, "file_path", ("_split_start", "_line_id"))
+    return parsed.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
+
+
 @contextmanager
 def parsed_extract(lines: DataFrame, csv_format: CsvFormat = DEFAULT_FORMAT) -> Iterator[CsvExtract]:
     """Parse the ``located_lines`` of whole files once. The result is readable until the block ends."""
     in_order = lines.withColumn("_line_id", F.monotonically_increasing_id())
-    records = whole_records(in_order) if csv_format.multi_line else in_order
-    records = records.withColumn("line_text", _without_final_return(F.col("line_text")))
-    parsed = parse_lines(records, csv_format, "file_path", ("_split_start", "_line_id"))
-    accepted = F.col("reason").isNull()
-    with staged(parsed.withColumn("line_text", F.when(~accepted, F.col("line_text"))), "parsed-lines") as stored:
+    with (
+        whole_records(in_order) if csv_format.multi_line else nullcontext(in_order) as records,
+        staged(_parsed(records, csv_format), "parsed-lines") as stored,
+    ):
         numbered = _numbered(stored)
         values = (column(name) for name in stored.columns if name not in (*in_order.columns, *LINE_COLUMNS))
         yield CsvExtract(
-            numbered.where(accepted).select(ROW_SEQ, "file_name", "line_no", *values),
+            numbered.where(F.col("reason").isNull()).select(ROW_SEQ, "file_name", "line_no", *values),
             without_headers(failed_lines(numbered), "file_path"),
         )
 

@@ -8,7 +8,8 @@ since the last line that settled it, which running aggregates give.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,26 +57,31 @@ def _with_record_starts(lines: DataFrame) -> DataFrame:
     return _over_earlier_lines(judged, F.max, F.greatest, _record_start=F.when(~F.col("_ends_open"), index + 1))
 
 
-def whole_records(lines: DataFrame) -> DataFrame:
-    """Move the text of each record onto its first line. Its other lines stay, blank, so that line numbers hold.
+def _joined(placed: DataFrame) -> DataFrame:
+    """Give the first line of each record the whole text, and leave its other lines blank."""
+    piece = F.floor((F.col("_index") - F.col("_record_start")) / MAX_RECORD_LINES)
+    records = placed.groupBy("file_path", "_record_start", piece).agg(
+        F.sort_array(F.collect_list(F.struct("_split_start", "_line_id", "line_text"))).alias("lines")
+    )
+
+    def rewritten(line: Column, place: Column) -> Column:
+        return line.withField("line_text", F.when(place == 0, F.array_join("lines.line_text", "\n")).otherwise(""))
+
+    return records.select("file_path", F.inline(F.transform("lines", rewritten)))
+
+
+@contextmanager
+def whole_records(lines: DataFrame) -> Iterator[DataFrame]:
+    """The same lines, for the length of one block, with each record on its first line so that line numbers hold.
 
-    Takes and returns ``(file_path, _split_start, _line_id, line_text)``.
+    The columns are ``file_path``, ``_split_start``, ``_line_id`` and ``line_text``.
     """
     text = F.col("line_text")
     from_outside, from_inside = ends_in_open_quote(text), ends_in_open_quote(F.concat(F.lit('"'), text))
     marked = lines.withColumn("_flips", from_outside).withColumn("_settles", F.col("_flips") == from_inside)
     with staged(marked, "raw-lines") as stored:
         placed = _with_record_starts(stored)
-        place = F.col("_index") - F.col("_record_start")
-        is_whole = (place == 0) & ~F.col("_ends_open")
-        joined = (
-            placed.where(~is_whole)
-            .groupBy("file_path", "_record_start", F.floor(place / MAX_RECORD_LINES))
-            .agg(F.sort_array(F.collect_list(F.struct("_split_start", "_line_id", text))).alias("parts"))
-            .withColumn("record", F.array_join("parts.line_text", "\n"))
-        )
-        parts = F.transform(
-            "parts", lambda part, index: part.withField("line_text", F.when(index == 0, F.col("record")).otherwise(""))
-        )
-        rejoined = joined.select("file_path", F.inline(parts))
-        return checkpointed(placed.where(is_whole).select(*lines.columns).unionByName(rejoined))
+        is_whole = (F.col("_index") == F.col("_record_start")) & ~F.col("_ends_open")
+        records = placed.where(is_whole).select(*lines.columns).unionByName(_joined(placed.where(~is_whole)))
+        with staged(records, "records") as stored_records:
+            yield stored_records

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
@@ -20,6 +21,17 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A stream takes its own copy of the session's settings when it starts, so streams start one at a time.
+_starting = threading.Lock()
+
+
+def _state_settings(spark: SparkSession, partitions: int | None) -> dict[str, str]:
+    """Where state is kept, unless the session has chosen, and in how many partitions."""
+    settings = {} if spark.conf.get(_STATE_PROVIDER, None) else dict(_STATE_ON_DISK)
+    if partitions:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    return settings
+
 
 class StreamJob(ABC):
     """A streaming query that keeps its tables and its checkpoint in one folder on shared storage."""
@@ -58,12 +70,8 @@ class StreamJob(ABC):
         caught up. ``state_partitions`` defaults to the session's shuffle partitions and is fixed at the first start.
         """
         filesystem.require_path(self.spark, inbox)
-        settings = {} if self.spark.conf.get(_STATE_PROVIDER, None) else dict(_STATE_ON_DISK)
-        if state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         stream = self.source(inbox, {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
         writer = self.batch_rows(stream).writeStream.outputMode("update").foreachBatch(self.write_batch)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        # A stream takes its own copy of the settings when it starts.
-        with session_settings(self.spark, settings):
+        with _starting, session_settings(self.spark, _state_settings(self.spark, state_partitions)):
             return writer.option("checkpointLocation", filesystem.child(self.folder, "checkpoint")).start()

@@ -6,8 +6,9 @@ import random
 import pytest
 
 from cardpulse.sources import csv_multiline
-from cardpulse.sources.csv_records import CsvFormat
-from tests.samples import HEADER, csv_line, record
+from cardpulse.sources.csv_records import EXPORT_FORMAT, CsvFormat
+from cardpulse.sources.tables import write_table
+from tests.samples import AWKWARD_TEXTS, HEADER, csv_line, frame, payment, record
 from tests.test_csv import load, load_lines
 
 MULTI_LINE = CsvFormat(null_markers=("",), multi_line=True)
@@ -60,3 +61,11 @@ def test_a_quote_that_never_closes_is_quarantined_in_pieces_and_ends_with_its_fi
     assert [row.transaction_id for row in payments] == ["T7"]
     assert [row.line_no for row in rejects] == [2, 102, 202]
     assert "\n".join(row.line_text for row in rejects) == "\n".join(runaway)
+
+
+def test_an_export_loads_again_as_an_extract(spark, tmp_path):
+    rows = frame(spark, [payment(seq, narration=text, amount=1.5e7 + seq) for seq, text in enumerate(AWKWARD_TEXTS)])
+    write_table(rows, str(tmp_path), "export", "csv")
+    payments, rejects = load(spark, tmp_path / "export", EXPORT_FORMAT)
+    expected = [(row.amount, row.date, row.narration) for row in rows.collect()]
+    assert (sorted((row.amount, row.date, row.narration) for row in payments), rejects) == (expected, [])

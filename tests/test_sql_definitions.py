@@ -1,5 +1,7 @@
 """Every query that has a SQL definition returns its columns, types and rows, on ordinary, awkward and empty tables."""
 
+from functools import partial
+
 import pytest
 
 from cardpulse.queries import (
@@ -17,6 +19,7 @@ from cardpulse.queries import (
     reports,
     risk,
 )
+from cardpulse.session import run_concurrently
 from tests.compare import assert_matches_sql
 
 DEFINITIONS = {
@@ -28,7 +31,6 @@ DEFINITIONS = {
     csv.csv_rejects: csv.CSV_REJECTS_SQL,
     csv.stream_csv_ingest: csv.FILE_RECEIPTS_SQL,
     csv.csv_export: cleaning.CLEAN_TRANSACTIONS_SQL,
-    csv.csv_reimport: csv.CSV_REIMPORT_SQL,
     csv.csv_sink: profiling.MONTHLY_VOLUME_SQL,
     cleaning.clean_transactions: cleaning.CLEAN_TRANSACTIONS_SQL,
     cleaning.dedup_keep_first: cleaning.DEDUP_KEEP_FIRST_SQL,
@@ -123,8 +125,12 @@ DEFINITIONS = {
 }
 
 
-@pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("query", DEFINITIONS, ids=lambda query: query.__name__)
-def test_query_matches_its_definition(spark, request, query, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(query(spark, data_dir), DEFINITIONS[query], data_dir)
+def test_query_matches_its_definition(spark, query, medium_dir, awkward_dir, empty_dir):
+    def check(data_dir):
+        try:
+            assert_matches_sql(query(spark, data_dir), DEFINITIONS[query], data_dir)
+        except AssertionError as error:
+            raise AssertionError(f"In {data_dir}: {error}") from error
+
+    run_concurrently(spark, *(partial(check, data_dir) for data_dir in (medium_dir, awkward_dir, empty_dir)))
