@@ -16,14 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from cardpulse.config import DEFAULT_POLICY, Policy
 from cardpulse.incremental.views import HealthScores, LatestProfiles, MonthlyTrend
 from cardpulse.models.risk import RiskModel
+from cardpulse.operators.alerts import alert_changes
 from cardpulse.operators.cleaning import clean
+from cardpulse.operators.features import with_stress_flag
 from cardpulse.operators.portfolio import Portfolio
 from cardpulse.plans import modelling
 from cardpulse.plans.audit import run_audit
 from cardpulse.plans.daily_report import IncompleteReportError, report_figures, run_daily_report
 from cardpulse.plans.dashboard import run_dashboard
 from cardpulse.plans.deliveries import PaymentStore
-from cardpulse.plans.exploration import run_exploration
+from cardpulse.plans.exploration import run_estimates, run_exploration
 from cardpulse.plans.ingest import run_ingest
 from cardpulse.plans.monitoring import run_monitoring
 from cardpulse.schema import FEED_SEQ
@@ -31,7 +33,7 @@ from cardpulse.session import build_session, session_settings, shuffle_sizing
 from cardpulse.sources.csv_records import DEFAULT_FORMAT, NULL_MARKERS, CsvFormat
 from cardpulse.sources.extracts import INPUT_FORMATS, open_extract
 from cardpulse.sources.filesystem import total_bytes
-from cardpulse.sources.tables import read_payments, write_table, write_tables
+from cardpulse.sources.tables import TABLE_FORMATS, read_payments, write_table, write_tables
 from cardpulse.streaming.alerts import ChurnScores, LargePayments, StressAlerts
 from cardpulse.streaming.cleaning import CleanFeed, QualityCounts
 from cardpulse.streaming.ingest import CsvIngest
@@ -44,7 +46,9 @@ _OPTIONS = {
     "--input": {"required": True, "help": "file, folder or glob to read"},
     "--output": {"required": True, "help": "folder to write the job's tables into"},
     "--input-format": {"choices": INPUT_FORMATS, "default": "csv", "help": "a Parquet extract needs a row_seq column"},
+    "--output-format": {"choices": TABLE_FORMATS, "default": "csv", "help": "format of the table (default: csv)"},
     "--carry": {"nargs": "*", "metavar": "COLUMN", "help": "further CSV columns to keep (default: all)"},
+    "--types": {"type": json.loads, "default": {}, "help": 'types of further CSV columns: {"birth_year": "int"}'},
     "--date-pattern": {"help": "Spark pattern of the CSV dates, such as dd/MM/yyyy (default: ISO)"},
     "--null-markers": {"nargs": "+", "default": NULL_MARKERS, "metavar": "TEXT", "help": "CSV fields that mean null"},
     "--lenient": {"action": "store_true", "help": "also accept 1.5E7, 30.0 as a whole number and any ISO timestamp"},
@@ -61,7 +65,7 @@ _OPTIONS = {
     "--files-per-batch": {"type": int, "help": "most files to take into one batch"},
     "--state-partitions": {"type": int, "help": "partitions of the stream's state, fixed at its first start"},
 }
-_CSV = ("--carry", "--date-pattern", "--null-markers", "--lenient", "--multi-line")
+_CSV = ("--carry", "--types", "--date-pattern", "--null-markers", "--lenient", "--multi-line")
 _EXTRACT = ("--input", "--output", "--input-format", *_CSV)
 _STREAM = ("--inbox", "--output", "--interval", "--files-per-batch", "--state-partitions", "--copy")
 
@@ -77,6 +81,7 @@ def _csv_format(args: Namespace) -> CsvFormat:
         date_pattern=args.date_pattern,
         lenient=args.lenient,
         multi_line=args.multi_line,
+        types=args.types,
     )
 
 
@@ -100,7 +105,9 @@ def _store(spark: SparkSession, args: Namespace) -> Iterator[PaymentStore]:
     store = PaymentStore(spark, args.output, list(views.values()))
     yield store
     if args.copy:
-        write_tables({"payments": store.payments()} | {name: view.read() for name, view in views.items()}, args.copy)
+        payments = store.payments()
+        tables = {"payments": payments, "alert_changes": alert_changes(with_stress_flag(payments, _policy(args)))}
+        write_tables(tables | {name: view.read() for name, view in views.items()}, args.copy)
 
 
 def _input_bytes(spark: SparkSession, args: Namespace) -> int:
@@ -132,11 +139,23 @@ def explore(spark: SparkSession, args: Namespace) -> None:
     run_exploration(spark, args.input, args.output, args.input_format, _csv_format(args))
 
 
+def estimate(spark: SparkSession, args: Namespace) -> None:
+    """Estimate an extract's fence, city quartiles and client counts with sketches."""
+    with _raw_payments(spark, args) as raw:
+        run_estimates(raw, args.output)
+
+
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Load CSV extracts into a typed table and a quarantine."""
     run_ingest(spark, args.input, args.output, _csv_format(args))
 
 
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Hand the cleaned payments of an extract to other tools."""
+    with _raw_payments(spark, args) as raw:
+        write_table(clean(raw), args.output, "cleaned_payments", args.output_format)
+
+
 def audit(spark: SparkSession, args: Namespace) -> None:
     """List the rows that cleaning removes or flags, the repeated and dominant ids, and stray spellings."""
     with _raw_payments(spark, args) as raw:
@@ -230,7 +249,9 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], Sequence[str]] = {
     daily_report: (*_EXTRACT, "--run-time", "--policy", "--csv-copy"),
     dashboard: ("--report", "--output", "--policy"),
     explore: _EXTRACT,
+    estimate: _EXTRACT,
     ingest: ("--input", "--output", *_CSV),
+    export: (*_EXTRACT, "--output-format"),
     audit: (*_EXTRACT, "--run-time", "--policy"),
     churn: (*_EXTRACT, "--policy"),
     score: ("--model", "--input", "--output"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cardpulse.incremental.batches import BatchTable
 from cardpulse.operators.cleaning import PAYMENT_KEY, keep_first, keep_positive
-from cardpulse.operators.skew import broadcast_if_small, join_on
+from cardpulse.operators.skew import broadcast_if_small, join_on, possibly_among
 from cardpulse.session import cached
 
 _DISPLACES = "_displaces"
@@ -41,30 +41,35 @@ class PaymentLedger:
         return self._rows.next_batch()
 
     def merge(self, batch_id: int, rows: DataFrame) -> None:
-        """Add the rows that come before every stored row of their id. Merging rows again adds nothing."""
-        self._append(batch_id, keep_first(rows, PAYMENT_KEY, self._order), search_all=True)
+        """Add the rows that come before every stored row of their id. Merging rows again adds nothing.
+
+        The stored ids are scanned, but only those that the new rows may share are shuffled.
+        """
+        rivals = possibly_among(self._rows.read(batch_id - 1), rows, PAYMENT_KEY) if batch_id else None
+        self._append(batch_id, keep_first(rows, PAYMENT_KEY, self._order), rivals)
 
     def merge_leaders(self, batch_id: int, leaders: DataFrame) -> None:
         """Like ``merge``, for rows already known to be the first of their id so far.
 
         These can only repeat or displace stored rows that are not before them, so older files are skipped.
         """
-        self._append(batch_id, leaders, search_all=False)
+        if batch_id == 0:
+            self._append(batch_id, leaders, None)
+            return
+        with cached(leaders):
+            leading = F.col(self._order[0])
+            recent = self._rows.read(batch_id - 1).where(leading >= leaders.agg(F.min(leading)).first()[0])
+            self._append(batch_id, leaders, possibly_among(recent, leaders, PAYMENT_KEY))
 
-    def _append(self, batch_id: int, firsts: DataFrame, search_all: bool) -> None:
+    def _append(self, batch_id: int, firsts: DataFrame, rivals: DataFrame | None) -> None:
+        """Store those of ``firsts`` that come before all stored ``rivals`` with their id."""
         position = F.struct(*self._order)
-        if batch_id == 0:
+        if rivals is None:
             self._rows.write(batch_id, firsts.withColumn(_DISPLACES, F.when(F.lit(False), position)))
             return
-        with cached(firsts):
-            stored = self._rows.read(batch_id - 1)
-            if not search_all:
-                leading = F.col(self._order[0])
-                stored = stored.where(leading >= firsts.agg(F.min(leading)).first()[0])
-            rivals = join_on(stored, broadcast_if_small(firsts.select(*PAYMENT_KEY)), PAYMENT_KEY, "left_semi")
-            held = rivals.groupBy(*PAYMENT_KEY).agg(F.min(position).alias(_DISPLACES))
-            is_first = F.col(_DISPLACES).isNull() | (position < F.col(_DISPLACES))
-            self._rows.write(batch_id, join_on(firsts, held, PAYMENT_KEY, "left").where(is_first))
+        held = rivals.groupBy(*PAYMENT_KEY).agg(F.min(position).alias(_DISPLACES))
+        is_first = F.col(_DISPLACES).isNull() | (position < F.col(_DISPLACES))
+        self._rows.write(batch_id, join_on(firsts, held, PAYMENT_KEY, "left").where(is_first))
 
     @staticmethod
     def _displaced_positions(rows: DataFrame) -> DataFrame | None:

@@ -1,9 +1,9 @@
 """A random forest over named numeric columns, and the measures of its quality.
 
 A tree only ever asks on which side of a bin edge a value lies, so examples with the same bins and label
-are interchangeable. They are counted into one weighted example before MLlib sees them. MLlib keeps a
-number per example and tree and rereads them at every level; that work is then bounded by the occupied
-combinations of bins instead of growing with the table. Each tree resamples those combinations.
+are interchangeable. They are counted into a few weighted examples before MLlib sees them. MLlib keeps a
+number per example and tree and rereads them at every level; that work then follows the occupied
+combinations of bins instead of the size of the table.
 """
 
 from __future__ import annotations
@@ -67,6 +67,17 @@ class FeatureBins:
         return array_to_vector(F.array(*self.columns))
 
 
+def _condensed(examples: DataFrame, alike: Sequence[str]) -> DataFrame:
+    """Replace each group of n equal examples by 1 + log2(n) of them, whose ``weight`` adds up to n.
+
+    A tree leaves out each example with a chance of 37%. With a single one for a large group, that many
+    trees would miss the whole group and let a rare label beside it decide.
+    """
+    groups = examples.groupBy(*alike).agg(row_count().alias("copies"))
+    parts = F.floor(F.log2("copies")).cast("int") + 1
+    return groups.select(*alike, F.explode(F.array_repeat(F.col("copies") / parts, parts)).alias("weight"))
+
+
 @dataclass(frozen=True)
 class Forest:
     """A fitted binary classifier and the bins of the columns it reads."""
@@ -79,10 +90,10 @@ class Forest:
         """Learn ``label`` from every example. They are read twice, so they should be cached or stored."""
         bins = FeatureBins.fit(examples, settings)
         alike = [*bins.columns, "label"]
-        weighted = in_fixed_layout(bins.with_bins(examples).groupBy(alike).agg(row_count().alias("copies")), alike)
+        weighted = in_fixed_layout(_condensed(bins.with_bins(examples), alike), alike)
         classifier = RandomForestClassifier(
             featuresCol=_VECTOR,
-            weightCol="copies",
+            weightCol="weight",
             probabilityCol=_CLASS_PROBABILITIES,
             numTrees=settings.trees,
             maxDepth=settings.max_depth,
@@ -91,7 +102,7 @@ class Forest:
             seed=settings.seed,
         )
         label = F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES)
-        fitted = classifier.fit(weighted.select(bins.vector().alias(_VECTOR), label, "copies"))
+        fitted = classifier.fit(weighted.select(bins.vector().alias(_VECTOR), label, "weight"))
         # The copy has no training summary, which would drag the whole session into every scoring task.
         return cls(fitted.copy().setRawPredictionCol("").setPredictionCol(""), bins)
 

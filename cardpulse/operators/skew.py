@@ -6,7 +6,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardpulse.functions.aggregates import row_count, total
@@ -19,6 +19,9 @@ HOT_SHARE = 0.000_01
 MAX_BROADCAST_BYTES = 64 * 2**20
 MAX_FAN_IN = 10_000
 
+# A Bloom filter of this many 64-bit words holds 40 million keys at about 6% false matches.
+FILTER_WORDS = 2**22
+
 
 def with_bounded_fan_in(rows: DataFrame) -> DataFrame:
     """Let each task read several splits of a huge table, ahead of a sketch or a top-k.
@@ -57,6 +60,24 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def possibly_among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Thin out a large table ahead of a join: keep every row whose key is in ``others``, and few of the rest.
+
+    Each key of ``others`` sets three bits in one word of a Bloom filter. That is broadcast with at most
+    ``FILTER_WORDS`` rows however many keys there are; more keys only let more rows through.
+    """
+    digest = F.xxhash64(*keys)
+
+    def bit(offset: int) -> Column:
+        place = F.shiftright(digest, offset).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+    word, bits = F.pmod(digest, FILTER_WORDS), bit(40).bitwiseOR(bit(46)).bitwiseOR(bit(52))
+    words = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    matches = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), matches, "left_semi")
+
+
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a stored lookup table that has one row per key.
 

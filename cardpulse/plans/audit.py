@@ -18,7 +18,7 @@ def run_audit(raw: DataFrame, folder: str, as_of: datetime, policy: Policy = DEF
         "removed_rows": cleaning.removed_rows(raw),
         "flagged_rows": quality.flagged_rows(raw, as_of, policy),
         "duplicate_id_conflicts": quality.duplicate_id_conflicts(raw),
-        "frequent_ids": sketches.frequent_values(raw),
+        "frequent_ids": sketches.frequent_values(raw, [name for name in sketches.ID_COLUMNS if name in raw.columns]),
         "spelling_variants": profiling.spelling_variants(raw),
     }
     return write_tables(tables, folder)

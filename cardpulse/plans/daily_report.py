@@ -29,7 +29,7 @@ from cardpulse.operators.cleaning import clean
 from cardpulse.operators.features import with_indicators
 from cardpulse.operators.reshape import stacked
 from cardpulse.plans.journal import COMPLETE, HISTORY, RunJournal, read_status
-from cardpulse.session import cached, run_concurrently
+from cardpulse.session import SPLIT_LONG_METHODS, cached, run_concurrently, session_settings
 from cardpulse.sources.csv_records import DEFAULT_FORMAT, CsvFormat
 from cardpulse.sources.extracts import Extract, extract_version, open_extract
 from cardpulse.sources.filesystem import child
@@ -127,7 +127,10 @@ def run_daily_report(
         return written
 
     if not journal.is_done(DETAIL):
-        with open_extract(spark, input_path, input_format, csv_format) as extract:
+        with (
+            session_settings(spark, SPLIT_LONG_METHODS),
+            open_extract(spark, input_path, input_format, csv_format) as extract,
+        ):
             finish(DETAIL, _write_detail(extract, output_folder, as_of, policy, journal))
 
     detail = spark.read.parquet(child(output_folder, DETAIL))

@@ -30,6 +30,7 @@ def run_dashboard(
         "client_tier_shares": clients.client_tier_shares(detail, policy),
         "client_monthly_savings": clients.client_monthly_savings(detail, policy),
         "client_amount_outliers": anomalies.client_amount_outliers(detail, policy),
+        "fence_passes": anomalies.iterated_iqr_fence(detail, policy),
         "health_tier_migration": clients.health_tier_migration(detail),
         "stress_spells": alerts.stress_spells(detail),
         "overspending_alerts": alerts.overspending_alerts(past, policy),

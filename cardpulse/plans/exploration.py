@@ -1,10 +1,11 @@
-"""The exploration job: a first look at a raw extract, before anything is cleaned."""
+"""The exploration jobs: a first look at a raw extract, in full or as quick estimates."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardpulse.operators import profiling, rankings
+from cardpulse.operators import profiling, rankings, sketches
+from cardpulse.operators.cleaning import clean
 from cardpulse.session import run_concurrently
 from cardpulse.sources.csv_records import DEFAULT_FORMAT, CsvFormat
 from cardpulse.sources.extracts import open_extract
@@ -44,3 +45,14 @@ def run_exploration(
             lambda: write_tables(profile_tables(raw), output_folder),
         )
     return {**tables, SUMMARY: summary}
+
+
+def run_estimates(raw: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """Write sketched figures, for when the exact ones cost too much: the fence, city quartiles and client counts."""
+    cleaned = clean(raw)
+    tables = {
+        "fence": sketches.approx_iqr_fence(cleaned),
+        "city_quartiles": sketches.approx_city_quartiles(raw),
+        "unique_clients": sketches.approx_unique_clients(cleaned),
+    }
+    return write_tables(tables, folder)

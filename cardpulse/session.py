@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -10,15 +11,17 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# The JVM only interprets a longer method, so Spark should rather compile such a stage piece by piece.
+SPLIT_LONG_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 # No result depends on these; the library works in any session.
 _SETTINGS = {
+    **SPLIT_LONG_METHODS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One report compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # The JVM only interprets a longer method, so Spark should rather compile such a stage piece by piece.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression slows down building a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -30,6 +33,11 @@ _INPUT_BYTES_PER_PARTITION = 64 * 2**20
 # Beyond this, keeping track of a shuffle's blocks costs more than letting its tasks spill.
 _MAX_PARTITIONS = 200_000
 
+# By default a cached result keeps every shuffle partition, however small, and each later pass runs as many tasks.
+_MERGE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
+_one_thread = threading.RLock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The session of the command line. Master and sizing come from ``spark-submit`` or from ``settings``."""
@@ -52,6 +60,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def brief_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for one quick call that takes a copy of them. Threads take turns, so none restores another's."""
+    with _one_thread, session_settings(spark, settings):
+        yield
+
+
 def shuffle_sizing(spark: SparkSession, input_bytes: int) -> dict[str, str]:
     """The settings that start each shuffle with enough partitions for an input; Spark merges the small ones.
 
@@ -70,7 +85,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if level.useMemory or level.useDisk:
         yield rows
         return
-    rows.persist()
+    with brief_settings(rows.sparkSession, _MERGE_CACHED_PARTITIONS):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cardpulse.functions.numeric import defined
 from cardpulse.operators.cleaning import keep_first
 from cardpulse.operators.skew import attach
-from cardpulse.schema import CARRIED_COLUMNS, REQUIRED_COLUMNS, ROW_SEQ, named
+from cardpulse.schema import CARRIED_COLUMNS, REQUIRED_COLUMNS, ROW_SEQ, column, named
 from cardpulse.sources.workspace import checkpointed
 
 # The field contents that stand for a missing value, quoted or not.
@@ -41,6 +41,7 @@ _FIELD_CONTENT = rf',"?((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?'
 # What a readable value looks like. A cast alone would also accept "1e3", "Infinity" or "2024".
 _SPELLINGS = {
     "int": r"\A-?\d++\z",
+    "bigint": r"\A-?\d++\z",
     "double": r"\A-?\d++(?:\.\d++)?\z",
     "timestamp_ntz": r"\A(?!0000)\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d)?\z",
 }
@@ -51,6 +52,7 @@ class CsvFormat:
     """How an extract is spelt.
 
     ``carried`` names the further columns to keep, as text; ``None`` keeps all that the headers name.
+    ``types`` names further columns to keep with a type instead, such as ``{"birth_year": "int"}``.
     ``date_pattern`` is a Spark datetime pattern; without one, dates are yyyy-MM-dd with an optional HH:mm:ss.
     ``lenient`` also accepts what other tools write: ``1.5E7``, ``30.0`` as a whole number, any ISO timestamp.
     ``multi_line`` lets quoted fields hold line breaks. An unclosed quote then spoils the next lines too.
@@ -61,6 +63,12 @@ class CsvFormat:
     date_pattern: str | None = None
     lenient: bool = False
     multi_line: bool = False
+    types: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        for name, data_type in self.types.items():
+            if name in REQUIRED_COLUMNS or data_type not in _SPELLINGS:
+                raise ValueError(f"{name} can't be {data_type}; further columns can be {', '.join(_SPELLINGS)}")
 
 
 DEFAULT_FORMAT = CsvFormat()
@@ -84,8 +92,8 @@ def _fields(line: Column) -> Column:
     return F.when(line.rlike(_RECORD), F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_CONTENT), 1))
 
 
-def _unescaped(field: Column) -> Column:
-    return F.replace(field, F.lit('""'), F.lit('"'))
+def _unescaped(text: Column) -> Column:
+    return F.replace(text, F.lit('""'), F.lit('"'))
 
 
 def _typed(text: Column, data_type: str, csv_format: CsvFormat) -> Column:
@@ -96,7 +104,7 @@ def _typed(text: Column, data_type: str, csv_format: CsvFormat) -> Column:
         return F.from_csv(text, "moment timestamp_ntz", options)["moment"]
     if not csv_format.lenient:
         return F.when(text.rlike(_SPELLINGS[data_type]), text.try_cast(data_type))
-    if data_type == "int":
+    if data_type in ("int", "bigint"):
         return F.regexp_replace(text, r"\.0*\z", "").try_cast(data_type)
     return defined(text.try_cast(data_type)) if data_type == "double" else text.try_cast(data_type)
 
@@ -143,7 +151,8 @@ def _named_columns(headers: DataFrame) -> list[str]:
 def _column_types(headers: DataFrame, csv_format: CsvFormat) -> dict[str, str]:
     """The names and types of the columns to load."""
     wanted = _named_columns(headers) if csv_format.carried is None else csv_format.carried
-    types = REQUIRED_COLUMNS | {name: "string" for name in wanted if name not in REQUIRED_COLUMNS}
+    texts = {name: "string" for name in wanted if name not in REQUIRED_COLUMNS}
+    types = {**REQUIRED_COLUMNS, **texts, **csv_format.types}
     uses = Counter(name.lower() for name in (*types, *LINE_COLUMNS, ROW_SEQ))
     if clashes := [name for name, count in uses.items() if count > 1]:
         raise ValueError(f"These names are taken, so list the columns to carry without them: {', '.join(clashes)}")
@@ -168,15 +177,15 @@ def parse_lines(
     layouts = headers.select(file, F.size("names").alias("_width"), places.alias("_places"))
 
     def content(index: int) -> Column:
-        field = F.get("_fields", F.get("_places", index))
-        return F.when(~field.isin(*csv_format.null_markers), _unescaped(field))
+        text = F.get("_fields", F.get("_places", index))
+        return F.when(~text.isin(*csv_format.null_markers), _unescaped(text))
 
     split = attach(lines, layouts, [file]).withColumn("_fields", _fields(F.col("line_text")))
     contents = {f"_text_{index}": content(index) for index in range(len(types))}
     bound = _computed_once(split, {**contents, "_size": F.array_size("_fields")})
     texts = dict(zip(types, map(F.col, contents)))
     values = {name: _typed(texts[name], kind, csv_format) for name, kind in types.items() if kind != "string"}
-    unreadable = F.coalesce(*(F.when(F.col(name).isNull() & texts[name].isNotNull(), name) for name in values))
+    unreadable = F.coalesce(*(F.when(column(name).isNull() & texts[name].isNotNull(), name) for name in values))
     reason = (
         F.when(is_blank(F.col("line_text")), _BLANK)
         .when(F.col("_width").isNull(), "header")
@@ -191,7 +200,7 @@ def parse_lines(
             *lines.columns,
             "reason",
             F.when(F.col("reason") == "value", unreadable).alias("bad_column"),
-            *(F.col(name) if name in values else text.alias(name) for name, text in texts.items()),
+            *(column(name) if name in values else text.alias(name) for name, text in texts.items()),
         )
     )
 

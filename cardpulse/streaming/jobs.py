@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import threading
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cardpulse.schema import FEED_COLUMNS, conform, ddl
-from cardpulse.session import session_settings
+from cardpulse.session import brief_settings
 from cardpulse.sources import filesystem
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -21,13 +20,11 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# A stream takes its own copy of the session's settings when it starts, so streams start one at a time.
-_starting = threading.Lock()
-
 
 def _state_settings(spark: SparkSession, partitions: int | None) -> dict[str, str]:
-    """Where state is kept, unless the session has chosen, and in how many partitions."""
-    settings = {} if spark.conf.get(_STATE_PROVIDER, None) else dict(_STATE_ON_DISK)
+    """Where state is kept, unless the session has chosen another store, and in how many partitions."""
+    chosen = spark.conf.get(_STATE_PROVIDER, None)
+    settings = dict(_STATE_ON_DISK) if chosen in (None, _STATE_ON_DISK[_STATE_PROVIDER]) else {}
     if partitions:
         settings["spark.sql.shuffle.partitions"] = str(partitions)
     return settings
@@ -73,5 +70,5 @@ class StreamJob(ABC):
         stream = self.source(inbox, {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
         writer = self.batch_rows(stream).writeStream.outputMode("update").foreachBatch(self.write_batch)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        with _starting, session_settings(self.spark, _state_settings(self.spark, state_partitions)):
+        with brief_settings(self.spark, _state_settings(self.spark, state_partitions)):
             return writer.option("checkpointLocation", filesystem.child(self.folder, "checkpoint")).start()

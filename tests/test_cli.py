@@ -80,6 +80,7 @@ def test_dashboard(report, tmp_path, assert_written):
         client_tier_shares=dashboard.CLIENT_TIER_SHARES_SQL,
         client_monthly_savings=dashboard.CLIENT_MONTHLY_SAVINGS_SQL,
         client_amount_outliers=anomalies.CLIENT_AMOUNT_OUTLIERS_SQL,
+        fence_passes=anomalies.ITERATED_IQR_FENCE_SQL,
         health_tier_migration=dashboard.HEALTH_TIER_MIGRATION_SQL,
         stress_spells=anomalies.STRESS_SPELLS_SQL,
         overspending_alerts=anomalies.OVERSPENDING_ALERTS_SQL,
@@ -107,6 +108,20 @@ def test_explore(extract, tmp_path, assert_written):
     assert (header, [int(line[0]) for line in lines]) == (["position", "metric", "value"], list(range(1, 19)))
 
 
+def test_export(extract, tmp_path, assert_written):
+    assert run("export", **extract, output=tmp_path, output_format="parquet") == 0
+    assert_written(tmp_path, cleaned_payments=cleaning.CLEAN_TRANSACTIONS_SQL)
+
+
+@pytest.mark.parametrize(
+    ("job", "table"), [("estimate", "fence"), ("audit", "removed_rows"), ("explore", "card_counts")]
+)
+def test_an_extract_with_only_the_required_columns_is_enough(spark, tmp_path, job, table):
+    (tmp_path / "in.csv").write_text("\n".join([HEADER, record(1), record(1), record(2)]))
+    assert run(job, input=tmp_path / "in.csv", output=tmp_path) == 0
+    assert spark.read.parquet(str(tmp_path / table)).count() == 1
+
+
 def test_audit(extract, tmp_path, assert_written):
     assert run("audit", **extract, output=tmp_path, run_time=REPORT_TIME) == 0
     assert_written(
@@ -164,6 +179,7 @@ def test_store(small_dir, inbox, tmp_path, assert_written):
     assert_written(
         tmp_path,
         payments=deliveries.FEED_MERGE_SQL,
+        alert_changes=deliveries.ALERT_CHANGES_SQL,
         client_profiles=deliveries.LATEST_PROFILES_SQL,
         monthly_trend=deliveries.REFRESHED_MONTHLY_TREND_SQL,
     )

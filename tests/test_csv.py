@@ -124,6 +124,19 @@ def test_other_columns_and_another_date_pattern(spark, tmp_path):
     assert [row.bad_column for row in rejects] == ["date"]
 
 
+def test_further_columns_can_be_typed(spark, tmp_path):
+    lines = [f"{HEADER},card.no", f"{record()},5000000000", f"{record()},NA", f"{record()},lost"]
+    payments, rejects = load_lines(spark, tmp_path, lines, CsvFormat(carried=None, types={"card.no": "bigint"}))
+    assert [row["card.no"] for row in payments] == [5_000_000_000, None]
+    assert [row.bad_column for row in rejects] == ["card.no"]
+
+
+@pytest.mark.parametrize("types", [{"amount": "int"}, {"birth_year": "year"}])
+def test_unusable_types_are_refused(types):
+    with pytest.raises(ValueError, match="further columns can be int, bigint"):
+        CsvFormat(types=types)
+
+
 def test_all_further_columns_can_be_taken_from_the_headers(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f"zone,{HEADER},\nNorth,{record(1)},unnamed")
     (tmp_path / "b.csv").write_text(f'{HEADER},"the ""other"" one"\n{record(2)},x')

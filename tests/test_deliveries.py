@@ -33,9 +33,10 @@ def store(spark, tmp_path, views):
     return PaymentStore(spark, str(tmp_path), views)
 
 
-@pytest.mark.parametrize("broadcast_limit", [skew.MAX_BROADCAST_BYTES, 0])
-def test_overlapping_deliveries_in_reverse_order(spark, awkward_dir, store, views, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_limit)
+@pytest.mark.parametrize("limits", [{}, {"MAX_BROADCAST_BYTES": 0, "FILTER_WORDS": 1}], ids=["small", "as if huge"])
+def test_overlapping_deliveries_in_reverse_order(spark, awkward_dir, store, views, monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(skew, name, limit)
     feed = stored_feed(spark, awkward_dir)
     store.apply_delivery(feed.where("feed_seq > 7000"))
     store.apply_extract(raw_payments(spark, awkward_dir))

@@ -20,7 +20,7 @@ from cardpulse.queries import (
     reports,
     risk,
 )
-from cardpulse.session import shuffle_sizing
+from cardpulse.session import cached, shuffle_sizing
 from cardpulse.sources import workspace
 from tests.samples import STRESSED, frame, payment
 
@@ -154,6 +154,20 @@ def test_a_broadcast_is_judged_by_its_bytes_and_not_its_rows(spark, monkeypatch)
     assert not skew.fits_broadcast(spark.range(1).select(F.repeat(F.lit("x"), 20_000)))
 
 
+@pytest.mark.parametrize(("words", "most_strangers"), [(skew.FILTER_WORDS, 0), (128, 1_000), (1, 19_000)])
+def test_a_bloom_filter_of_any_size_keeps_every_match(spark, monkeypatch, words, most_strangers):
+    monkeypatch.setattr(skew, "FILTER_WORDS", words)
+    rows = spark.range(20_000).select("id", F.nullif("id", F.lit(0)).cast("string").alias("key"))
+    kept = {row.id for row in skew.possibly_among(rows, rows.where("id < 1000"), ["key"]).collect()}
+    assert kept >= set(range(1_000)) and len(kept) <= 1_000 + most_strangers
+
+
+def test_a_small_cached_result_has_few_partitions(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "200"})
+    with cached(spark.range(100).groupBy(F.col("id") % 50).count()) as counts:
+        assert counts.count() == 50 and counts.select("count").rdd.getNumPartitions() == 1
+
+
 def test_shuffles_grow_with_the_input_unless_the_user_has_sized_them(spark, settings):
     initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
     sizes = [shuffle_sizing(spark, input_bytes) for input_bytes in (2**20, 2**40, 100 * 2**40)]
