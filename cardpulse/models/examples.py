@@ -50,7 +50,7 @@ def with_split(examples: DataFrame, settings: ModelSettings) -> DataFrame:
 
 
 def in_fixed_layout(rows: DataFrame, row_key: Sequence[str]) -> DataFrame:
-    """Checkpoint rows, spread evenly over partitions in an order that depends only on their unique key.
+    """Checkpoint rows, spread evenly over partitions in an order that depends only on a key that tells them apart.
 
     MLlib seeds its sampling per partition. With a fixed layout the same rows give the same model on
     any cluster, and a task that runs again after an executor is lost draws the same sample.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardpulse.operators import alerts, anomalies, scenarios
@@ -96,9 +98,9 @@ SELECT client_id, strftime(min(date), '%Y-%m') AS start_month, strftime(max(date
 FROM stressed GROUP BY client_id, spell"""
 
 
-def overspending_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def overspending_alerts(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """The clients whose spending over 30 days outran their monthly budget: how often, when and by how much."""
-    return alerts.overspending_alerts(dated_up_to(cleaned_payments(spark, data_dir), REPORT_TIME))
+    return alerts.overspending_alerts(dated_up_to(cleaned_payments(spark, data_dir), as_of))
 
 
 _DATED_SQL = f"cleaned WHERE client_id IS NOT NULL AND date <= TIMESTAMP '{REPORT_TIME}'"
@@ -116,9 +118,9 @@ SELECT client_id, count(*) AS days_over, min(day) AS first_day, max(day) AS last
 FROM (SELECT *, {sql_rounded("spent - budget", 2)} AS excess FROM days) WHERE excess > 0 GROUP BY client_id"""
 
 
-def stress_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+def stress_scenarios(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """How many clients would be stressed, and with how much debt, if incomes fell, debts rose or scores slipped."""
-    return scenarios.stress_scenarios(dated_up_to(cleaned_payments(spark, data_dir), REPORT_TIME))
+    return scenarios.stress_scenarios(dated_up_to(cleaned_payments(spark, data_dir), as_of))
 
 
 STRESS_SCENARIOS_SQL = f"""

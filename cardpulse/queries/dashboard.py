@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardpulse.operators import clients, dashboard, rankings
@@ -167,9 +169,9 @@ SELECT client_id, month_label, row_count, {sql_rounded("(spent * 100)::DOUBLE",
 FROM exact"""
 
 
-def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+def retention_cohorts(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """Churn as it happened: of the clients who first paid in a month, the share who paid in each later one."""
-    return clients.retention_cohorts(dated_up_to(cleaned_payments(spark, data_dir), REPORT_TIME))
+    return clients.retention_cohorts(dated_up_to(cleaned_payments(spark, data_dir), as_of))
 
 
 RETENTION_COHORTS_SQL = f"""
