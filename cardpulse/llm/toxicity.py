@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cardpulse.llm.frames import spare_name, whole_text, with_fields
 from cardpulse.llm.labels import MAX_EXAMPLES, training_examples
-from cardpulse.llm.toxicity_features import FEATURES, Lexicon, dense_features, distinct_terms
+from cardpulse.llm.toxicity_features import FEATURES, Lexicon, dense_features, lexicon_terms
 from cardpulse.llm.words import text_udf
 from cardpulse.session import cached
 from cardpulse.sources.filesystem import child
@@ -72,7 +72,7 @@ def _evidence(toxic: Column, clean: Column, base_rate: Column) -> Column:
 
 def _lexicons(examples: DataFrame, base_rate: float, settings: ToxicitySettings) -> list[Lexicon]:
     """For each fold the lexicon of all other folds, and last that of all examples."""
-    terms_of = text_udf(distinct_terms, pa.list_(pa.string()))
+    terms_of = text_udf(lexicon_terms, pa.list_(pa.string()))
     terms = examples.select("fold", "label", F.explode(terms_of("text")).alias("term"))
 
     def outside(fold: int, label: int) -> Column:

@@ -13,11 +13,11 @@ import pyarrow.compute as pc
 from cardpulse.llm.words import Words, bounds_of, byte_classes, places_in, split_words
 
 FEATURES = (
+    "sure_term_density",
+    "sure_term_peak",
+    "term_density",
     "sure_word_density",
-    "sure_word_peak",
     "word_density",
-    "sure_stem_density",
-    "stem_density",
     "second_person_density",
     "second_person_proximity",
     "capitals_rate",
@@ -69,16 +69,15 @@ def _stems(plain: pa.Array) -> pa.Array:
     return pc.utf8_rpad(pc.utf8_slice_codeunits(plain, 0, STEM_LETTERS), STEM_LETTERS + 1, _STEM_MARK)
 
 
-def distinct_terms(texts: pa.Array) -> pa.Array:
-    """The distinct words and stems of each text, from which a lexicon is learned."""
+def lexicon_terms(texts: pa.Array) -> pa.Array:
+    """The distinct words of each text, each followed by its stem. A stem thus counts once for every form of it."""
     words = split_words(texts, _WORD_BYTES)
-    plain, _ = _plain_forms(words.distinct.cast(pa.string()))
-    coded = pa.concat_arrays([plain, _stems(plain)]).dictionary_encode()
-    terms = coded.indices.to_numpy().reshape(2, -1)[:, words.codes]
-    cells = np.sort((words.owners << 32 | terms)[:, _flags(pc.not_equal(plain, ""))[words.codes]], axis=None)
-    cells = cells[np.diff(cells, prepend=-1) != 0]
-    offsets = np.searchsorted(cells >> 32, np.arange(len(texts) + 1))
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), coded.dictionary.take(cells & 0xFFFFFFFF))
+    coded = _plain_forms(words.distinct.cast(pa.string()))[0].dictionary_encode()
+    forms, codes = coded.dictionary, coded.indices.to_numpy()[words.codes]
+    cells = np.sort((words.owners << 32 | codes)[_flags(pc.not_equal(forms, ""))[codes]])
+    owners, own_forms = np.divmod(cells[np.diff(cells, prepend=-1) != 0], 2**32)
+    terms = pa.concat_arrays([forms, _stems(forms)]).take((own_forms[:, None] + [0, len(forms)]).ravel())
+    return pa.ListArray.from_arrays(pa.array(2 * np.searchsorted(owners, np.arange(len(texts) + 1)), pa.int32()), terms)
 
 
 def _count_around(words: Words, marked: np.ndarray, centres: np.ndarray, reach: int) -> np.ndarray:
@@ -91,8 +90,9 @@ def _count_around(words: Words, marked: np.ndarray, centres: np.ndarray, reach:
 def dense_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     """One row of ``FEATURES`` per text; all 0 for a text without words.
 
-    All are rates per word, except the peak: the most sure words in any stretch of about ``PEAK_WORDS``, which a
-    long clean text around them can't dilute. Proximity counts lexicon words near a second-person pronoun.
+    A word hits a term by itself or by its stem. All features are rates per word, except the peak: the most sure hits
+    in any stretch of about ``PEAK_WORDS``, which a long clean text around them can't dilute. Proximity counts the
+    hits near a second-person pronoun.
     """
     words = split_words(texts, _WORD_BYTES)
     spelt = words.distinct.cast(pa.string())
@@ -103,21 +103,22 @@ def dense_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     is_shouted = _flags(pc.and_(pc.utf8_is_upper(spelt), pc.greater(pc.utf8_length(plain), 1)))
     loud_marks = pc.add(pc.count_substring(spelt, "!"), pc.count_substring(spelt, "?")).to_numpy()
 
-    hits, sure_hits = np.flatnonzero(word_weights), np.flatnonzero(word_weights == 1)
-    aimed, peak = np.zeros(len(word_weights)), np.zeros(len(texts))
+    term_weights = np.maximum(word_weights, stem_weights)
+    hits, sure_hits = np.flatnonzero(term_weights), np.flatnonzero(term_weights == 1)
+    aimed, peak = np.zeros(len(term_weights)), np.zeros(len(texts))
     pronouns_near = _count_around(words, is_second_person, hits, NEAR_WORDS) - is_second_person[hits]
-    aimed[hits] = word_weights[hits] * (pronouns_near > 0)
-    np.maximum.at(peak, words.owners[sure_hits], _count_around(words, word_weights == 1, sure_hits, PEAK_WORDS // 2))
+    aimed[hits] = term_weights[hits] * (pronouns_near > 0)
+    np.maximum.at(peak, words.owners[sure_hits], _count_around(words, term_weights == 1, sure_hits, PEAK_WORDS // 2))
 
     def rate(per_word: np.ndarray) -> np.ndarray:
         return np.bincount(words.owners, per_word, len(texts)) / np.maximum(words.counts, 1)
 
     features = {
+        "sure_term_density": rate(term_weights == 1),
+        "sure_term_peak": peak,
+        "term_density": rate(term_weights),
         "sure_word_density": rate(word_weights == 1),
-        "sure_word_peak": peak,
         "word_density": rate(word_weights),
-        "sure_stem_density": rate(stem_weights == 1),
-        "stem_density": rate(stem_weights),
         "second_person_density": rate(is_second_person),
         "second_person_proximity": rate(aimed),
         "capitals_rate": rate(is_shouted[words.codes]),

@@ -56,10 +56,13 @@ def test_toxicity_sees_through_disguises_and_survives_saving(spark, tmp_path):
 
 def test_toxicity_features_by_hand():
     texts = pa.array(["YOU utter f0pdoodle!! a b c d e f fopdoodle", "you", "fopdoodles, a", ""])
-    rows = [dict(zip(FEATURES, row)) for row in dense_features(texts, Lexicon(["fopdoodle", "utter", "fopdo "], [1, 0.5, 1]))]
-    nothing = dict.fromkeys(FEATURES, 0)
-    assert rows[0] == pytest.approx(dict(zip(FEATURES, (0.2, 2, 0.25, 0.2, 0.2, 0.1, 0.15, 0.1, 0.2, 0.1))))
-    assert rows[1:] == [nothing | {"second_person_density": 1}, nothing | {"sure_stem_density": 0.5, "stem_density": 0.5}, nothing]
+    lexicon, nothing = Lexicon(["fopdoodle", "utter", "fopdo "], [1, 0.5, 1]), dict.fromkeys(FEATURES, 0)
+    assert [dict(zip(FEATURES, row)) for row in dense_features(texts, lexicon)] == [
+        pytest.approx(dict(zip(FEATURES, (0.2, 2, 0.25, 0.2, 0.25, 0.1, 0.15, 0.1, 0.2, 0.1)))),
+        nothing | {"second_person_density": 1},
+        nothing | {"sure_term_density": 0.5, "sure_term_peak": 1, "term_density": 0.5},
+        nothing,
+    ]
 
 
 def test_the_quality_model_is_sparse_reads_whole_texts_and_survives_saving(spark, tmp_path):
