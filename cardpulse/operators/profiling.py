@@ -69,24 +69,24 @@ def preview(raw: DataFrame, n: int = 5) -> DataFrame:
     return raw.where(F.col(ROW_SEQ) <= last).orderBy(ROW_SEQ).limit(n)
 
 
-def _measurements(raw: DataFrame) -> dict[str, Column]:
-    """The numbers and timestamps of a table as doubles. Ids are labels, even when they are numeric."""
+def _measurements(raw: DataFrame, with_ids: bool) -> dict[str, Column]:
+    """The numbers and timestamps of a table as doubles."""
     measured = {}
     for name in payment_columns(raw):
         data_type = raw.schema[name].dataType
         if isinstance(data_type, TimestampNTZType):
             measured[name] = epoch_seconds(column(name))
-        elif isinstance(data_type, NumericType) and not name.endswith("_id"):
+        elif isinstance(data_type, NumericType) and (with_ids or not name.endswith("_id")):
             measured[name] = column(name).cast("double")
     return measured
 
 
-def describe(raw: DataFrame) -> DataFrame:
+def describe(raw: DataFrame, with_ids: bool = False) -> DataFrame:
     """Count, mean, sample deviation, range and exact quartiles per numeric column.
 
-    Timestamps are described in seconds since 1970, without a deviation.
+    Timestamps are described in seconds since 1970, without a deviation. Ids count as labels unless ``with_ids``.
     """
-    measured, types = _measurements(raw), dict(raw.dtypes)
+    measured, types = _measurements(raw, with_ids), dict(raw.dtypes)
 
     def moments(name: str, value: Column) -> Column:
         spread = F.lit(None) if types[name] == "timestamp_ntz" else F.stddev_samp(value)
@@ -106,6 +106,13 @@ def describe(raw: DataFrame) -> DataFrame:
     )
 
 
+def full_profile(raw: DataFrame) -> DataFrame:
+    """Every payment column's type, values and nulls, with the statistics of ``describe`` for all numbers, ids too."""
+    n = (raw.agg(row_count()).scalar() - F.col("null_count")).alias("n")
+    columns = column_profile(raw).select("column_name", "data_type", n, "null_count")
+    return columns.join(F.broadcast(describe(raw, with_ids=True).drop("n")), "column_name", "left")
+
+
 def value_range(rows: DataFrame, name: str) -> DataFrame:
     """One row: the lowest and highest value of a column, and its mean to 1 place."""
     return rows.agg(

@@ -8,8 +8,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from cardpulse.functions.aggregates import row_count, total
+from cardpulse.schema import column
 
 # A key is hot when it has more rows than both limits allow. Fewer than 1 / HOT_SHARE keys can pass
 # the second one, which bounds the list of hot keys whatever the size of the table.
@@ -22,6 +24,8 @@ MAX_FAN_IN = 10_000
 # A Bloom filter of this many 64-bit words holds 40 million keys at about 6% false matches.
 FILTER_WORDS = 2**22
 
+_WORD_BYTES = 8
+
 
 def with_bounded_fan_in(rows: DataFrame) -> DataFrame:
     """Let each task read several splits of a huge table, ahead of a sketch or a top-k.
@@ -50,9 +54,19 @@ def split_by_keys(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFr
     return join_on(rows, listed, listed.columns, "left_semi"), join_on(rows, listed, listed.columns, "left_anti")
 
 
+def _field_bytes(field: StructField) -> Column:
+    """About what a value takes in a row: one word, and its content if that has no fixed size."""
+    value = column(field.name)
+    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+        value = F.to_json(value)
+    elif not isinstance(field.dataType, (BinaryType, StringType)):
+        return F.lit(_WORD_BYTES)
+    return F.coalesce(F.octet_length(value), F.lit(0)) + _WORD_BYTES
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether rows are small enough to send to every executor. This runs their plan."""
-    return rows.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0] <= MAX_BROADCAST_BYTES
+    return rows.agg(total(sum(map(_field_bytes, rows.schema), _WORD_BYTES))).first()[0] <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

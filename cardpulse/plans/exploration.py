@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardpulse.operators import profiling, rankings, sketches
@@ -14,9 +16,14 @@ from cardpulse.sources.tables import write_table, write_tables
 SUMMARY = "summary"
 
 
+def _first_look(raw: DataFrame) -> dict[str, DataFrame]:
+    return {"overview": profiling.overview(raw), "first_rows": profiling.preview(raw)}
+
+
 def profile_tables(raw: DataFrame) -> dict[str, DataFrame]:
-    """The column statistics and the table behind each chart of an extract's profile."""
+    """An extract's overview, first rows and column statistics, and the table behind each chart of its profile."""
     return {
+        **_first_look(raw),
         "column_profile": profiling.column_profile(raw),
         "column_statistics": profiling.describe(raw),
         "histograms": profiling.histograms(raw),
@@ -47,6 +54,15 @@ def run_exploration(
     return {**tables, SUMMARY: summary}
 
 
+def run_column_profile(
+    spark: SparkSession, input_path: str, output_folder: str, csv_format: CsvFormat = DEFAULT_FORMAT
+) -> dict[str, DataFrame]:
+    """Infer the types of a CSV extract's further columns; write its ``overview``, ``first_rows`` and ``profile``."""
+    with open_extract(spark, input_path, "csv", replace(csv_format, infer_types=True)) as extract:
+        raw = extract.payments
+        return write_tables({**_first_look(raw), "profile": profiling.full_profile(raw)}, output_folder)
+
+
 def run_estimates(raw: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Write sketched figures, for when the exact ones cost too much: the fence, city quartiles and client counts."""
     cleaned = clean(raw)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardpulse.operators.profiling import monthly_volume
+from cardpulse.plans.exploration import run_column_profile
 from cardpulse.plans.ingest import run_ingest
 from cardpulse.queries.inputs import archived_lines, cleaned_payments, raw_payments, restored_csv_folder
 from cardpulse.queries.shared_sql import PAYMENT_COLUMNS_SQL
@@ -64,7 +65,8 @@ judged AS (
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted rows of the CSV files, each with its line number and its place in the whole extract."""
-    return run_ingest(spark, restored_csv_folder(spark, data_dir), new_folder(spark, "ingest")).payments
+    with restored_csv_folder(spark, data_dir) as files:
+        return run_ingest(spark, files, new_folder(spark, "ingest")).payments
 
 
 CSV_SCAN_SQL = f"""
@@ -93,6 +95,31 @@ SELECT file_name, line_no, line_text, reason, if(reason = 'value', unreadable, N
 FROM judged WHERE reason IS NOT NULL"""
 
 
+def csv_inferred_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile every column of the CSV files, after inferring the types of the further ones from all their values."""
+    with restored_csv_folder(spark, data_dir) as files:
+        return run_column_profile(spark, files, new_folder(spark, "profile"))["profile"]
+
+
+def _column_profile_sql(name: str) -> str:
+    inferred = rf"""(SELECT CASE
+        WHEN bool_or(NOT regexp_full_match({name}, '-?(0|[1-9]\d*)(\.\d+)?')) THEN 'string'
+        WHEN bool_and({name} NOT LIKE '%.%' AND try_cast({name} AS BIGINT) IS NOT NULL) FILTER ({name} IS NOT NULL)
+        THEN 'bigint' ELSE 'double' END FROM accepted)"""
+    data_type = f"'{REQUIRED_COLUMNS[name]}'" if name in REQUIRED_COLUMNS else inferred
+    number = "epoch(date)" if name == "date" else f"if({data_type} = 'string', NULL, try_cast({name} AS DOUBLE))"
+    return f"""
+    SELECT '{name}' AS column_name, {data_type} AS data_type, count(value) AS n, count(*) - n AS null_count,
+        avg(x) AS mean, if('{name}' = 'date', NULL, stddev_samp(x)) AS std, min(x) AS min_value,
+        quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3, max(x) AS max_value
+    FROM (SELECT {name} AS value, {number} AS x FROM accepted)"""
+
+
+INFERRED_PROFILE_SQL = f"""
+WITH {JUDGED_LINES_SQL}, accepted AS MATERIALIZED (SELECT * FROM judged WHERE reason IS NULL)
+{" UNION ALL ".join(map(_column_profile_sql, _PAYMENT_COLUMNS))}"""
+
+
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV files as a stream, each exactly once, and return the receipt of every file."""
     return backfill_csv(CsvIngest(spark, new_folder(spark, "csv-stream")), archived_lines(spark, data_dir))

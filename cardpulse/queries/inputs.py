@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +12,9 @@ from cardpulse.operators.cleaning import clean
 from cardpulse.operators.portfolio import Portfolio
 from cardpulse.schema import FEED_SEQ
 from cardpulse.sources.csv_files import restore_csv_files
-from cardpulse.sources.filesystem import child, require_path
+from cardpulse.sources.filesystem import child, require_path, temporary_folder
 from cardpulse.sources.tables import read_payments
-from cardpulse.sources.workspace import new_folder
+from cardpulse.sources.workspace import shared_folder
 
 # When the report on the extract runs, and when the last delivery of the feed is in.
 REPORT_TIME = datetime(2026, 1, 1, 8)
@@ -56,8 +58,9 @@ def archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select("file_name", "line_no", "line_text")
 
 
-def restored_csv_folder(spark: SparkSession, data_dir: str) -> str:
-    """A new folder with the archived lines as CSV files."""
-    folder = new_folder(spark, "csv-files")
-    restore_csv_files(archived_lines(spark, data_dir), folder)
-    return folder
+@contextmanager
+def restored_csv_folder(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """A new folder with the archived lines as CSV files, for the length of one block."""
+    with temporary_folder(spark, shared_folder(spark), "restored") as folder:
+        restore_csv_files(archived_lines(spark, data_dir), child(folder, "csv-files"))
+        yield child(folder, "csv-files")

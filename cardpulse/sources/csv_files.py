@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager, nullcontext
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from cardpulse.functions.aggregates import row_count
 from cardpulse.operators.cleaning import keep_first
-from cardpulse.operators.skew import attach
+from cardpulse.operators.skew import fits_broadcast
 from cardpulse.schema import ROW_SEQ, column
 from cardpulse.sources import filesystem
-from cardpulse.sources.csv_multiline import whole_records
+from cardpulse.sources.csv_multiline import IS_FRAGMENT, whole_records
 from cardpulse.sources.csv_records import (
     DEFAULT_FORMAT,
     LINE_COLUMNS,
@@ -24,6 +24,7 @@ from cardpulse.sources.csv_records import (
     parse_lines,
     without_headers,
 )
+from cardpulse.sources.csv_types import with_inferred_types
 from cardpulse.sources.workspace import checkpointed, staged
 
 # Lines end at a line feed only, so a carriage return inside a quoted field doesn't cut a record.
@@ -33,8 +34,9 @@ TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _MIN_VOLUME_LINES = 10_000
 _MAX_VOLUME_LINES = 500_000
 
-_VOLUME_PATH = r"\A(.*/file_name=([^/]*))/volume=(-?\d+)/continued=(true|false)/[^/]*\z"
-_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+# A restored file's name ends with this in its folder, because Spark hides or renames folders with certain endings.
+_NAME_END = "~"
+_VOLUME_PATH = rf"\A(.*/file_name=([^/]*){_NAME_END})/volume=(-?\d+)/continued=(true|false)/[^/]*\z"
 
 
 @dataclass(frozen=True)
@@ -67,66 +69,79 @@ def _unescaped(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _whole_file() -> dict[str, Column]:
-    """The file that a split belongs to: the one it lies in, or the one that its volume was cut from."""
-    path = _unescaped(F.col("file_path"))
-    folder, name, volume, continued = (F.regexp_extract(path, _VOLUME_PATH, group) for group in (1, 2, 3, 4))
-    is_volume = folder != ""
-    restored_name = F.when(name == _EMPTY_NAME, "").otherwise(_unescaped(name))
-    return {
-        "file": F.when(is_volume, folder).otherwise(path),
-        "file_name": F.when(is_volume, restored_name).otherwise(F.substring_index(path, "/", -1)),
-        "volume": volume.try_cast("bigint"),
-        "repeated_headers": ((continued == "true") & (F.col("_split_start") == 0)).cast("int"),
-    }
+def _file_name() -> Column:
+    """The name of the file that a line belongs to: the one it lies in, or the one that its volume was cut from."""
+    path = F.col("file_path")
+    restored_name = _unescaped(F.regexp_extract(path, _VOLUME_PATH, 2))
+    is_volume = path.contains("/continued=") & path.rlike(_VOLUME_PATH)
+    return _unescaped(F.when(is_volume, restored_name).otherwise(F.substring_index(path, "/", -1))).alias("file_name")
 
 
-def _numbered(parsed: DataFrame) -> DataFrame:
-    """Add ``file_name``, ``line_no`` and ``row_seq`` without sorting or shuffling the lines.
+def _split_key() -> Column:
+    return F.xxhash64("file_path", "_split_start").alias("_split")
 
-    Lines are numbered consecutively within their split, so a running count over the splits gives
-    the offsets. That window has one row per input split, as many as the scan has tasks.
+
+def split_offsets(splits: DataFrame) -> DataFrame:
+    """From ``(file_path, _split_start, lines, last_line_id)``, what turns a split's line ids into line numbers.
+
+    The window has one row per input split, as many as the scan has tasks. The result is three numbers per split.
     """
 
     def offset(splits_so_far: WindowSpec) -> Column:
         return F.sum(F.col("lines") - F.col("repeated_headers")).over(splits_so_far) - F.col("last_line_id")
 
-    splits = (
-        parsed.groupBy("file_path", "_split_start")
-        .agg(row_count().alias("lines"), F.max("_line_id").alias("last_line_id"))
-        .withColumns(_whole_file())
-        .select(
-            "file_path",
-            "_split_start",
-            "file_name",
-            offset(Window.orderBy("file_name", "file", "volume", "_split_start")).alias("_extract_offset"),
-            offset(Window.partitionBy("file").orderBy("volume", "_split_start")).alias("_file_offset"),
-        )
+    folder, volume, continued = (F.regexp_extract("file_path", _VOLUME_PATH, group) for group in (1, 3, 4))
+    placed = splits.select(
+        "*",
+        _file_name(),
+        F.when(folder != "", folder).otherwise(F.col("file_path")).alias("file"),
+        volume.try_cast("bigint").alias("volume"),
+        ((continued == "true") & (F.col("_split_start") == 0)).cast("int").alias("repeated_headers"),
     )
-    return attach(parsed, checkpointed(splits), ["file_path", "_split_start"]).withColumns(
-        {"line_no": F.col("_line_id") + F.col("_file_offset"), ROW_SEQ: F.col("_line_id") + F.col("_extract_offset")}
+    return placed.select(
+        _split_key(),
+        offset(Window.orderBy("file_name", "file", "volume", "_split_start")).alias("_extract_offset"),
+        offset(Window.partitionBy("file").orderBy("volume", "_split_start")).alias("_file_offset"),
     )
 
 
+def _with_offsets(stored: DataFrame) -> AbstractContextManager[DataFrame]:
+    """The parsed lines with the offsets of their split, for the length of one block.
+
+    Up to two million splits, the offsets are broadcast and no line moves. Beyond that the lines are shuffled to them,
+    once: the result is stored for all readers.
+    """
+    sizes = (row_count().alias("lines"), F.max("_line_id").alias("last_line_id"))
+    offsets = checkpointed(split_offsets(stored.groupBy("file_path", "_split_start").agg(*sizes)))
+    keyed = stored.select("*", _split_key())
+    if fits_broadcast(offsets):
+        return nullcontext(keyed.join(F.broadcast(offsets), "_split"))
+    return staged(keyed.join(offsets, "_split"), "numbered-lines")
+
+
 def _parsed(records: DataFrame, csv_format: CsvFormat) -> DataFrame:
     """Parse the records of files. Only those that fail keep their text."""
     trimmed = records.withColumn("line_text", _without_final_return(F.col("line_text")))
-    parsed = parse_lines(trimmed, csv_format, "file_path", ("_split_start", "_line_id"))
-    return parsed.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
+    is_fragment = F.col(IS_FRAGMENT) if csv_format.multi_line else F.lit(False)
+    parsed = parse_lines(trimmed, csv_format, "file_path", ("_split_start", "_line_id"), is_fragment)
+    return parsed.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text"))).drop(IS_FRAGMENT)
 
 
 @contextmanager
 def parsed_extract(lines: DataFrame, csv_format: CsvFormat = DEFAULT_FORMAT) -> Iterator[CsvExtract]:
     """Parse the ``located_lines`` of whole files once. The result is readable until the block ends."""
-    in_order = lines.withColumn("_line_id", F.monotonically_increasing_id())
+    in_order, line_id = lines.withColumn("_line_id", F.monotonically_increasing_id()), F.col("_line_id")
     with (
         whole_records(in_order) if csv_format.multi_line else nullcontext(in_order) as records,
         staged(_parsed(records, csv_format), "parsed-lines") as stored,
+        _with_offsets(stored) as placed,
     ):
-        numbered = _numbered(stored)
+        numbers = {ROW_SEQ: line_id + F.col("_extract_offset"), "line_no": line_id + F.col("_file_offset")}
+        numbered = placed.withColumns(numbers | {"file_name": _file_name()})
         values = (column(name) for name in stored.columns if name not in (*in_order.columns, *LINE_COLUMNS))
+        payments = numbered.where(F.col("reason").isNull()).select(ROW_SEQ, "file_name", "line_no", *values)
         yield CsvExtract(
-            numbered.where(F.col("reason").isNull()).select(ROW_SEQ, "file_name", "line_no", *values),
+            with_inferred_types(payments) if csv_format.infer_types else payments,
             without_headers(failed_lines(numbered), "file_path"),
         )
 
@@ -145,11 +160,14 @@ def _volume_size(lines: DataFrame) -> int:
     return min(max(even_share, _MIN_VOLUME_LINES), _MAX_VOLUME_LINES)
 
 
-def restore_csv_files(lines: DataFrame, path: str, lines_per_volume: int | None = None) -> None:
+def restore_csv_files(
+    lines: DataFrame, path: str, lines_per_volume: int | None = None, lot: Column | None = None
+) -> None:
     """Write a table of ``(file_name, line_no, line_text)`` as CSV files into a new folder.
 
     One task has to write a file, so a long one is cut into volumes that each repeat its header. They lie
-    below ``file_name=<name>/``, and the reader gives them their file's name, order and line numbers back.
+    below ``file_name=<name>~/``, and the reader gives them their file's name, order and line numbers back.
+    With ``lot``, a value that follows from ``file_name``, the files are sorted into the folders ``lot=<value>/``.
     """
     volume = F.floor(F.col("line_no") / (lines_per_volume or _volume_size(lines)))
     volumes = lines.select("file_name", volume.alias("volume"), "line_no", "line_text")
@@ -161,13 +179,15 @@ def restore_csv_files(lines: DataFrame, path: str, lines_per_volume: int | None
         .select("file_name", "volume", "header.line_no", "header.line_text")
     )
     in_volume = Window.partitionBy("file_name", "volume").orderBy("line_no")
+    folders = ({} if lot is None else {"lot": lot}) | {"file_name": F.concat("file_name", F.lit(_NAME_END))}
     (
         volumes.withColumn("is_repeat", F.lit(False))
         .unionByName(repeated_headers.withColumn("is_repeat", F.lit(True)))
         .withColumn("continued", F.first("is_repeat").over(in_volume))
-        .sortWithinPartitions("file_name", "volume", "continued", "line_no")
+        .withColumns(folders)
+        .sortWithinPartitions(*folders, "volume", "continued", "line_no")
         .drop("line_no", "is_repeat")
-        .write.partitionBy("file_name", "volume", "continued")
+        .write.partitionBy(*folders, "volume", "continued")
         .option("maxRecordsPerFile", 0)
         .text(path, lineSep="\r\n")
     )

@@ -15,27 +15,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardpulse.operators.skew import attach
-from cardpulse.sources.csv_records import ends_in_open_quote
+from cardpulse.sources.csv_records import ends_in_open_quote, is_record
 from cardpulse.sources.workspace import checkpointed, staged
 
-# A quote that is never closed would draw the rest of its file into one record. Its lines go to the
-# quarantine in pieces of this many instead.
-MAX_RECORD_LINES = 10_000
+# Whether a line belongs to a record whose quote never closes, or closes in the wrong place.
+IS_FRAGMENT = "_is_fragment"
 
 _SPLIT = ["file_path", "_split_start"]
+_NO_SUCH_LINE = 2**62
 
 
-def _over_earlier_lines(
-    lines: DataFrame, aggregate: Callable[[Column], Column], merge: Callable[[Column, Column], Column], **values: Column
+def _over_lines(
+    lines: DataFrame,
+    aggregate: Callable[[Column], Column],
+    merge: Callable[[Column, Column], Column],
+    direction: Callable[[str], Column] = F.asc,
+    empty: int = 0,
+    **values: Column,
 ) -> DataFrame:
-    """Add an aggregate of each value over the earlier lines of the file, or 0 without any.
+    """Add an aggregate of each value over the file's lines that come earlier in a direction, or ``empty`` without any.
 
     One window runs over the lines of a split and another over the splits of a file; ``merge`` joins their results.
     """
 
     def so_far(value: Column, group: list[str], order: str) -> Column:
-        earlier = Window.partitionBy(group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(aggregate(value).over(earlier), F.lit(0))
+        earlier = Window.partitionBy(group).orderBy(direction(order)).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(aggregate(value).over(earlier), F.lit(empty))
 
     carried = {name: f"{name}_at_split" for name in values}
     splits = (
@@ -50,38 +55,49 @@ def _over_earlier_lines(
 def _with_record_starts(lines: DataFrame) -> DataFrame:
     """Add each line's ``_index`` in its file, whether it ``_ends_open``, and the index of its ``_record_start``."""
     flips, settles, index = F.col("_flips"), F.col("_settles"), F.col("_index")
-    counted = _over_earlier_lines(lines, F.sum, F.try_add, _index=F.lit(1), _flipped=flips.cast("int"))
-    settled = _over_earlier_lines(counted, F.max, F.greatest, _forgotten=F.when(settles, F.col("_flipped")))
+    counted = _over_lines(lines, F.sum, F.try_add, _index=F.lit(1), _flipped=flips.cast("int"))
+    settled = _over_lines(counted, F.max, F.greatest, _forgotten=F.when(settles, F.col("_flipped")))
     starts_open = (F.col("_flipped") - F.col("_forgotten")) % 2 == 1
     judged = settled.withColumn("_ends_open", (starts_open & ~settles) != flips)
-    return _over_earlier_lines(judged, F.max, F.greatest, _record_start=F.when(~F.col("_ends_open"), index + 1))
+    return _over_lines(judged, F.max, F.greatest, _record_start=F.when(~F.col("_ends_open"), index + 1))
 
 
-def _joined(placed: DataFrame) -> DataFrame:
-    """Give the first line of each record the whole text, and leave its other lines blank."""
-    piece = F.floor((F.col("_index") - F.col("_record_start")) / MAX_RECORD_LINES)
-    records = placed.groupBy("file_path", "_record_start", piece).agg(
+def _with_fragments_marked(parts: DataFrame) -> DataFrame:
+    """Tell each line of a record of several lines whether the record's last line fails to close its quote properly.
+
+    A last line says so in the lowest bit of its doubled index, so the minimum over later lines is the nearest verdict.
+    """
+    closes = is_record(F.concat(F.lit('"'), F.rtrim("line_text", F.lit("\r"))))
+    verdict = F.when(~F.col("_ends_open"), 2 * F.col("_index") + closes.cast("int"))
+    informed = _over_lines(parts, F.min, F.least, F.desc, _NO_SUCH_LINE, _later_verdict=verdict)
+    return informed.withColumn(IS_FRAGMENT, F.coalesce(verdict, F.col("_later_verdict")) % 2 == 0)
+
+
+def _joined(parts: DataFrame) -> DataFrame:
+    """Give the first line of each sound record the whole text and leave its others blank. Fragments stay apart."""
+    first_line = F.when(F.col(IS_FRAGMENT), F.col("_index")).otherwise(F.col("_record_start"))
+    records = parts.groupBy("file_path", IS_FRAGMENT, first_line).agg(
         F.sort_array(F.collect_list(F.struct("_split_start", "_line_id", "line_text"))).alias("lines")
     )
 
     def rewritten(line: Column, place: Column) -> Column:
         return line.withField("line_text", F.when(place == 0, F.array_join("lines.line_text", "\n")).otherwise(""))
 
-    return records.select("file_path", F.inline(F.transform("lines", rewritten)))
+    return records.select("file_path", IS_FRAGMENT, F.inline(F.transform("lines", rewritten)))
 
 
 @contextmanager
 def whole_records(lines: DataFrame) -> Iterator[DataFrame]:
     """The same lines, for the length of one block, with each record on its first line so that line numbers hold.
 
-    The columns are ``file_path``, ``_split_start``, ``_line_id`` and ``line_text``.
+    The columns are ``file_path``, ``_split_start``, ``_line_id`` and ``line_text``, and the result adds
+    ``IS_FRAGMENT``. A record may have any number of lines; those of a broken one are never gathered.
     """
     text = F.col("line_text")
     from_outside, from_inside = ends_in_open_quote(text), ends_in_open_quote(F.concat(F.lit('"'), text))
     marked = lines.withColumn("_flips", from_outside).withColumn("_settles", F.col("_flips") == from_inside)
-    with staged(marked, "raw-lines") as stored:
-        placed = _with_record_starts(stored)
+    with staged(marked, "raw-lines") as stored, staged(_with_record_starts(stored), "placed-lines") as placed:
         is_whole = (F.col("_index") == F.col("_record_start")) & ~F.col("_ends_open")
-        records = placed.where(is_whole).select(*lines.columns).unionByName(_joined(placed.where(~is_whole)))
-        with staged(records, "records") as stored_records:
-            yield stored_records
+        single_lines = placed.where(is_whole).select(*lines.columns, F.lit(False).alias(IS_FRAGMENT))
+        with staged(_joined(_with_fragments_marked(placed.where(~is_whole))), "records") as records:
+            yield single_lines.unionByName(records)

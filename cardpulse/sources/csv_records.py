@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cardpulse.functions.numeric import defined
 from cardpulse.operators.cleaning import keep_first
-from cardpulse.operators.skew import attach
+from cardpulse.operators.skew import attach, fits_broadcast
 from cardpulse.schema import CARRIED_COLUMNS, REQUIRED_COLUMNS, ROW_SEQ, column, named
 from cardpulse.sources.workspace import checkpointed
 
@@ -26,10 +26,20 @@ NULL_MARKERS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NaN", "nan", "NULL", "n
 MAX_COLUMNS = 500
 
 # The columns that say where a line lies and what became of it.
-LINE_COLUMNS = ("file_name", "file_path", "line_no", "line_text", "reason", "bad_column")
+LINE_COLUMNS = {
+    "file_name": "string",
+    "file_path": "string",
+    "line_no": "bigint",
+    "line_text": "string",
+    "reason": "string",
+    "bad_column": "string",
+}
 
 _BLANK = "blank"
 
+# Spreadsheets put this ahead of a file's first line. It is no part of the header, whichever way the lines are read.
+_BYTE_ORDER_MARK = "\ufeff"
+
 # RFC 4180. All repetition is possessive, so a long field costs neither backtracking nor stack.
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _PLAIN_TEXT = r'[^",]*+'
@@ -53,6 +63,7 @@ class CsvFormat:
 
     ``carried`` names the further columns to keep, as text; ``None`` keeps all that the headers name.
     ``types`` names further columns to keep with a type instead, such as ``{"birth_year": "int"}``.
+    ``infer_types`` gives the other further columns the narrowest type that fits all their accepted values.
     ``date_pattern`` is a Spark datetime pattern; without one, dates are yyyy-MM-dd with an optional HH:mm:ss.
     ``lenient`` also accepts what other tools write: ``1.5E7``, ``30.0`` as a whole number, any ISO timestamp.
     ``multi_line`` lets quoted fields hold line breaks. An unclosed quote then spoils the next lines too.
@@ -64,6 +75,7 @@ class CsvFormat:
     lenient: bool = False
     multi_line: bool = False
     types: Mapping[str, str] = field(default_factory=dict)
+    infer_types: bool = False
 
     def __post_init__(self) -> None:
         for name, data_type in self.types.items():
@@ -78,8 +90,13 @@ EXPORT_FORMAT = CsvFormat(null_markers=("",), lenient=True, multi_line=True)
 
 
 def is_blank(line: Column) -> Column:
-    """Whether a line is empty or all spaces."""
-    return F.ltrim(line) == ""
+    """Whether a line holds nothing but spaces and byte order marks."""
+    return line.rlike(rf"\A[ {_BYTE_ORDER_MARK}]*+\z")
+
+
+def is_record(text: Column) -> Column:
+    """Whether a text is one record with sound quoting."""
+    return text.rlike(_RECORD)
 
 
 def ends_in_open_quote(text: Column) -> Column:
@@ -89,7 +106,7 @@ def ends_in_open_quote(text: Column) -> Column:
 
 def _fields(line: Column) -> Column:
     """The contents of a record's fields, inner quotes still doubled; null if the quoting is broken."""
-    return F.when(line.rlike(_RECORD), F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_CONTENT), 1))
+    return F.when(is_record(line), F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_CONTENT), 1))
 
 
 def _unescaped(text: Column) -> Column:
@@ -133,7 +150,7 @@ def _usable_headers(lines: DataFrame, file: str, order: Sequence[str]) -> DataFr
         .groupBy(file, *section, F.when(line.contains("transaction_id"), line).alias("header"))
         .agg(F.min(place).alias(place))
     )
-    names = F.transform(_fields(F.col("header")), _unescaped)
+    names = F.transform(_fields(F.ltrim("header", F.lit(_BYTE_ORDER_MARK))), _unescaped)
     required = F.sort_array(F.filter("names", lambda name: name.isin(*REQUIRED_COLUMNS)))
     headers = keep_first(candidates, [file], order).select(file, names.alias("names"))
     return headers.where(required == F.lit(sorted(REQUIRED_COLUMNS)))
@@ -159,28 +176,41 @@ def _column_types(headers: DataFrame, csv_format: CsvFormat) -> dict[str, str]:
     return types
 
 
+def _with_layouts(lines: DataFrame, headers: DataFrame, file: str, wanted: Sequence[str]) -> DataFrame:
+    """Add the ``_width`` of each line's header and the ``_places`` of the wanted columns in it.
+
+    Very many files share few headers. They are then looked up in two steps, with only two numbers per file.
+    """
+    places = F.transform(F.lit(list(wanted)), lambda name: F.array_position("names", name).cast("int") - 1)
+    layout = [F.size("names").alias("_width"), places.alias("_places")]
+    if fits_broadcast(layouts := headers.select(file, *layout)):
+        return lines.join(F.broadcast(layouts), file, "left")
+    file_key, header_key = F.xxhash64(file).alias("_file"), F.xxhash64("names").alias("_header")
+    keyed = attach(lines.select("*", file_key), headers.select(file_key, header_key), ["_file"])
+    return attach(keyed, headers.select(header_key, *layout).distinct(), ["_header"])
+
+
 def parse_lines(
     lines: DataFrame,
     csv_format: CsvFormat = DEFAULT_FORMAT,
     file: str = "file_name",
     order: Sequence[str] = ("line_no",),
+    is_fragment: Column | bool = False,
 ) -> DataFrame:
     """Add ``reason``, ``bad_column`` and the typed columns to rows of ``line_text``.
 
     A line is accepted if its reason is null. Otherwise the reason is the first that applies of
     ``blank``, ``header`` (the file's header is unusable), ``quoting``, ``field_count`` and ``value``.
-    A file's own header is never accepted, as "date" is no date.
+    A file's own header is never accepted, as "date" is no date. A fragment of a broken record fails for ``quoting``.
     """
     headers = checkpointed(_usable_headers(lines, file, order))
     types = _column_types(headers, csv_format)
-    places = F.transform(F.lit(list(types)), lambda name: F.array_position("names", name).cast("int") - 1)
-    layouts = headers.select(file, F.size("names").alias("_width"), places.alias("_places"))
 
     def content(index: int) -> Column:
         text = F.get("_fields", F.get("_places", index))
         return F.when(~text.isin(*csv_format.null_markers), _unescaped(text))
 
-    split = attach(lines, layouts, [file]).withColumn("_fields", _fields(F.col("line_text")))
+    split = _with_layouts(lines, headers, file, types).withColumn("_fields", _fields(F.col("line_text")))
     contents = {f"_text_{index}": content(index) for index in range(len(types))}
     bound = _computed_once(split, {**contents, "_size": F.array_size("_fields")})
     texts = dict(zip(types, map(F.col, contents)))
@@ -189,7 +219,7 @@ def parse_lines(
     reason = (
         F.when(is_blank(F.col("line_text")), _BLANK)
         .when(F.col("_width").isNull(), "header")
-        .when(F.col("_size").isNull(), "quoting")
+        .when(F.col("_size").isNull() | is_fragment, "quoting")
         .when(F.col("_size") > F.col("_width"), "field_count")
         .when(unreadable.isNotNull(), "value")
     )

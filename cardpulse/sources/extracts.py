@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardpulse.functions.aggregates import row_count
-from cardpulse.schema import ROW_SEQ, require_columns
+from cardpulse.operators.reshape import local_rows
+from cardpulse.schema import ROW_SEQ, ddl, require_columns
 from cardpulse.sources import filesystem
 from cardpulse.sources.csv_files import read_csv_extract
-from cardpulse.sources.csv_records import DEFAULT_FORMAT, CsvFormat
+from cardpulse.sources.csv_records import DEFAULT_FORMAT, LINE_COLUMNS, CsvFormat
 from cardpulse.sources.tables import read_payments
 
 INPUT_FORMATS = ("csv", "parquet")
@@ -21,10 +22,10 @@ INPUT_FORMATS = ("csv", "parquet")
 
 @dataclass(frozen=True)
 class Extract:
-    """Raw payments with ``row_seq``, and the lines that couldn't be loaded if they came from text."""
+    """Raw payments with ``row_seq``, and the lines that couldn't be loaded; a Parquet table has none."""
 
     payments: DataFrame
-    rejects: DataFrame | None
+    rejects: DataFrame
 
 
 @contextmanager
@@ -38,7 +39,7 @@ def open_extract(
     elif input_format == "parquet":
         payments = read_payments(spark, path)
         require_columns(payments, [ROW_SEQ])
-        yield Extract(payments.drop("file_name", "line_no"), None)
+        yield Extract(payments.drop("file_name", "line_no"), local_rows(spark, [], ddl(LINE_COLUMNS)))
     else:
         raise ValueError(f"Unknown input format {input_format!r}; choose from {', '.join(INPUT_FORMATS)}")
 

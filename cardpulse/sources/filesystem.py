@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +21,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its scheme."""
+    storage, location = _resolve(spark, path)
+    return storage.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     storage, location = _resolve(spark, path)
@@ -54,6 +62,14 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
+    """The object in a small JSON file; empty if the file is absent or its writer stopped midway."""
+    try:
+        return json.loads(read_text(spark, path)) if exists(spark, path) else {}
+    except json.JSONDecodeError:
+        return {}
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file, creating its folder."""
     storage, location = _resolve(spark, path)

@@ -6,6 +6,7 @@ folder is ever touched.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from functools import partial
 from typing import Any
@@ -32,8 +33,8 @@ _CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
-# By default the reader takes "" for null. With a noncharacter as the marker, only an empty field is null.
-_CSV_READ_OPTIONS = {**_CSV_OPTIONS, "nullValue": "\uffff", "mode": "FAILFAST"}
+# By default the reader takes "" for null. With a random marker, which no text equals, only an empty field is null.
+_CSV_READ_OPTIONS = {**_CSV_OPTIONS, "nullValue": uuid.uuid4().hex, "mode": "FAILFAST"}
 
 
 def _options(table_format: str, csv_options: Mapping[str, Any]) -> Mapping[str, Any]:
@@ -49,9 +50,9 @@ def read_payments(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_table(
-    spark: SparkSession, folder: str, name: str, schema: StructType | str, table_format: str = "parquet"
+    spark: SparkSession, folder: str, name: str, schema: StructType | str | None, table_format: str = "parquet"
 ) -> DataFrame:
-    """Read a table that ``write_table`` wrote, with a declared schema."""
+    """Read a table that ``write_table`` wrote, with a declared schema. Without one, all of a CSV table is text."""
     return spark.read.load(child(folder, name), table_format, schema, **_options(table_format, _CSV_READ_OPTIONS))
 
 

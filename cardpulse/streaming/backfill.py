@@ -36,14 +36,15 @@ def backfill_feed(job: StreamJob, feed: DataFrame, waves: int = WAVES) -> DataFr
 
 
 def backfill_csv(job: CsvIngest, lines: DataFrame, waves: int = WAVES) -> DataFrame:
-    """Restore a table of lines to files, deliver those to a new ingest job, and return its receipts."""
+    """Restore a table of lines to files, deliver those to a new ingest job in lots, and return its receipts."""
     spark, inbox = job.spark, inbox_of(job)
     outbox = filesystem.unused_path(job.folder, "outbox")
-    restore_csv_files(lines, outbox)
+    draw = F.hash("file_name")
+    draws = lines.select(draw.alias("draw")).distinct()
+    cuts = draws.approxQuantile("draw", [wave / waves for wave in range(1, waves)], 0.01)
+    restore_csv_files(lines, outbox, lot=sum(((draw > cut).cast("int") for cut in cuts), F.lit(0)))
     filesystem.make_folder(spark, inbox)
-    files = filesystem.glob(spark, filesystem.child(outbox, "file_name=*"))
-    for wave in range(waves):
-        for file in files[len(files) * wave // waves : len(files) * (wave + 1) // waves]:
-            filesystem.move_into(spark, file, inbox)
+    for lot in filesystem.glob(spark, filesystem.child(outbox, "lot=*")):
+        filesystem.move_into(spark, lot, inbox)
         job.start(inbox).awaitTermination()
     return job.read()

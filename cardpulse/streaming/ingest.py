@@ -46,8 +46,8 @@ class CsvIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, csv_format: CsvFormat = DEFAULT_FORMAT) -> None:
         super().__init__(spark, folder)
-        if csv_format.carried is None:
-            raise ValueError("A stream writes the same columns in every batch, so it needs a list of those to carry")
+        if csv_format.carried is None or csv_format.infer_types:
+            raise ValueError("A stream writes the same columns in every batch: list those to carry and infer no types")
         self._format = csv_format
         self.payments = BatchTable(spark, child(folder, "payments"))
         self.quarantine = BatchTable(spark, child(folder, "quarantine"))

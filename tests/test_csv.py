@@ -7,12 +7,13 @@ from datetime import datetime
 import pytest
 
 from cardpulse.operators import skew
+from cardpulse.queries.csv import csv_rejects, csv_scan
 from cardpulse.queries.inputs import archived_lines
-from cardpulse.sources.csv_files import read_csv_extract, restore_csv_files
+from cardpulse.sources.csv_files import read_csv_extract, restore_csv_files, split_offsets
 from cardpulse.sources.csv_records import DEFAULT_FORMAT, NULL_MARKERS, CsvFormat
 from cardpulse.sources.tables import write_table
 from tests.compare import assert_same_frames
-from tests.samples import AWKWARD_TEXTS, HEADER, csv_line, frame, payment, record
+from tests.samples import AWKWARD_TEXTS, HEADER, csv_line, frame, numbered, payment, record, write_data_folder
 
 
 def load(spark, path, csv_format=DEFAULT_FORMAT):
@@ -131,6 +132,23 @@ def test_further_columns_can_be_typed(spark, tmp_path):
     assert [row.bad_column for row in rejects] == ["card.no"]
 
 
+def test_further_types_are_inferred_from_all_accepted_values(spark, tmp_path):
+    columns = {
+        ("0", "-9223372036854775808"): "bigint",
+        ("NA", "7"): "bigint",
+        ("1", "9223372036854775808"): "double",
+        ("1", "-0.50"): "double",
+        ("", "null"): "double",
+        **{("1", text): "string" for text in ("00410", "-01", " 1", "1e3", "1.")},
+    }
+    names = ",".join(f"extra_{number}" for number in range(len(columns)))
+    lines = [f"{record()},{','.join(values)}" for values in zip(*columns)] + [record(amount="x") + ",text"]
+    (tmp_path / "a.csv").write_text("\n".join([f"{HEADER},{names}", *lines]))
+    with read_csv_extract(spark, str(tmp_path), CsvFormat(carried=None, infer_types=True)) as extract:
+        assert [data_type for _, data_type in extract.payments.dtypes[16:]] == list(columns.values())
+        assert extract.payments.orderBy("row_seq").collect()[1][16:22] == (-(2**63), 7, 2.0**63, -0.5, None, "00410")
+
+
 @pytest.mark.parametrize("types", [{"amount": "int"}, {"birth_year": "year"}])
 def test_unusable_types_are_refused(types):
     with pytest.raises(ValueError, match="further columns can be int, bigint"):
@@ -169,6 +187,36 @@ def test_file_order_and_line_numbers_survive_many_splits(spark, tmp_path, settin
     assert rejects == []
 
 
+def test_the_offsets_of_a_million_splits_are_still_broadcast(spark):
+    path = f"concat('s3a://bucket/{'folder/' * 10}extract-', id div 3, '.csv') AS file_path"
+    splits = spark.range(1_000_000).selectExpr(path, "id % 3 AS _split_start", "9L AS lines", "id AS last_line_id")
+    assert skew.fits_broadcast(split_offsets(splits))
+
+
+@pytest.mark.parametrize(("broadcast_limit", "joins"), [(skew.MAX_BROADCAST_BYTES, 1), (0, 0)])
+def test_no_reader_of_an_extract_shuffles_its_rows(spark, tmp_path, monkeypatch, broadcast_limit, joins):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_limit)
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n{record()}")
+    with read_csv_extract(spark, str(tmp_path)) as extract:
+        plan = extract.payments._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("FileScan"), plan.count("Join"), plan.count("hashpartitioning")) == (1, joins, 0)
+
+
+def test_every_line_is_skipped_a_header_accepted_or_rejected_whatever_its_file_is_called(spark, tmp_path):
+    openings = {
+        "marked.csv": ["\ufeff" + HEADER],
+        "x._COPYING_": ["\ufeff", HEADER],
+        ".hidden": ["", "\ufeff\ufeff" + csv_line(HEADER.split(","), quote_all=True)],
+        **{name: [HEADER] for name in ("", "__HIVE_DEFAULT_PARTITION__", "_SUCCESS", "a.gz", "two\nlines~", "[a]{b}")},
+    }
+    body = [record(1), record(amount="Rs 480"), " ", record(2)]
+    lines = [line for name, opening in openings.items() for line in numbered(name, opening + body)]
+    data_dir = write_data_folder(tmp_path, [], [], lines)
+    for query, places in ((csv_scan, (1, 4)), (csv_rejects, (2,))):
+        expected = [(name, len(opening) + place) for name, opening in openings.items() for place in places]
+        assert sorted(query(spark, data_dir).select("file_name", "line_no").collect()) == sorted(expected)
+
+
 def test_a_file_cut_into_volumes_reads_like_the_whole_file(spark, awkward_dir, tmp_path):
     def read_back(name, lines_per_volume):
         restore_csv_files(archived_lines(spark, awkward_dir), str(tmp_path / name), lines_per_volume)
@@ -185,7 +233,7 @@ def test_a_missing_path_fails_clearly(spark, tmp_path):
 
 
 def test_an_export_is_the_same_to_spark_and_to_other_tools(spark, tmp_path):
-    texts = [*AWKWARD_TEXTS, "", None]
+    texts = [*AWKWARD_TEXTS, "\uffff", "", None]
     precise = {"amount": 0.1 + 0.2, "date": datetime(2024, 3, 10, 2, 30, 0, 123_456)}
     rows = frame(spark, [payment(seq, narration=text, gender=text, **precise) for seq, text in enumerate(texts)])
     (tmp_path / "unrelated.txt").write_text("kept")

@@ -5,7 +5,6 @@ import random
 
 import pytest
 
-from cardpulse.sources import csv_multiline
 from cardpulse.sources.csv_records import EXPORT_FORMAT, CsvFormat
 from cardpulse.sources.tables import write_table
 from tests.samples import AWKWARD_TEXTS, HEADER, csv_line, frame, payment, record
@@ -49,22 +48,23 @@ def test_a_stray_quote_spoils_its_line_and_an_unclosed_one_the_lines_up_to_the_n
     assert [(row.line_no, row.transaction_id) for row in payments] == [(3, "T2"), (7, "T6")]
     assert [(row.line_no, row.line_text, row.reason) for row in rejects] == [
         (2, lines[1], "quoting"),
-        (4, "\n".join(spoilt), "quoting"),
+        *((number, line, "quoting") for number, line in enumerate(spoilt, 4)),
     ]
 
 
-def test_a_quote_that_never_closes_is_quarantined_in_pieces_and_ends_with_its_file(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_multiline, "MAX_RECORD_LINES", 100)
-    runaway = [record(gender='"unclosed'), *map(record, range(249))]
+def test_a_quote_that_never_closes_is_quarantined_line_by_line_and_ends_with_its_file(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "100000"})
+    runaway = [record(gender='"unclosed'), *map(record, range(10_000))]
     (tmp_path / "following.csv").write_text(f"{HEADER}\n{record(7)}")
     payments, rejects = load_lines(spark, tmp_path, [HEADER, *runaway], MULTI_LINE)
     assert [row.transaction_id for row in payments] == ["T7"]
-    assert [row.line_no for row in rejects] == [2, 102, 202]
-    assert "\n".join(row.line_text for row in rejects) == "\n".join(runaway)
+    assert [(row.line_no, row.line_text) for row in rejects] == list(enumerate(runaway, 2))
+    assert {row.reason for row in rejects} == {"quoting"}
 
 
-def test_an_export_loads_again_as_an_extract(spark, tmp_path):
-    rows = frame(spark, [payment(seq, narration=text, amount=1.5e7 + seq) for seq, text in enumerate(AWKWARD_TEXTS)])
+def test_an_export_loads_again_as_an_extract_however_many_lines_a_record_has(spark, tmp_path):
+    texts = [*AWKWARD_TEXTS, "x\n" * 15_000]
+    rows = frame(spark, [payment(seq, narration=text, amount=1.5e7 + seq) for seq, text in enumerate(texts)])
     write_table(rows, str(tmp_path), "export", "csv")
     payments, rejects = load(spark, tmp_path / "export", EXPORT_FORMAT)
     expected = [(row.amount, row.date, row.narration) for row in rows.collect()]

@@ -44,11 +44,12 @@ def start_losing_data(spark, monkeypatch):
 
 
 def test_the_daily_report_from_csv_files(spark, awkward_dir, tmp_path, start_losing_data, monkeypatch):
-    files, calm, troubled = restored_csv_folder(spark, awkward_dir), str(tmp_path / "calm"), str(tmp_path / "troubled")
-    expected = run_daily_report(spark, files, calm, REPORT_TIME, policy=SMALL_FOREST)
-    monkeypatch.setattr("cardpulse.session.MAX_CONCURRENT_ACTIONS", 1)
-    lost_partitions = start_losing_data()
-    report = run_daily_report(spark, files, troubled, REPORT_TIME, policy=SMALL_FOREST)
+    calm, troubled = str(tmp_path / "calm"), str(tmp_path / "troubled")
+    with restored_csv_folder(spark, awkward_dir) as files:
+        expected = run_daily_report(spark, files, calm, REPORT_TIME, policy=SMALL_FOREST)
+        monkeypatch.setattr("cardpulse.session.MAX_CONCURRENT_ACTIONS", 1)
+        lost_partitions = start_losing_data()
+        report = run_daily_report(spark, files, troubled, REPORT_TIME, policy=SMALL_FOREST)
 
     assert lost_partitions
     assert report_figures(spark, troubled) == report_figures(spark, calm)
