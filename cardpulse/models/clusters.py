@@ -55,7 +55,7 @@ def with_clusters(points: DataFrame, settings: ModelSettings, clusters: int = CL
         maxIter=_MAX_ITERATIONS,
         seed=settings.seed,
     )
-    fitted = k_means.fit(in_fixed_layout(points, ["client_id"]).withColumns(point))
+    fitted = k_means.fit(in_fixed_layout(points, ["client_id"], size).withColumns(point))
     return fitted.transform(points.withColumns(point)).drop("_point")
 
 

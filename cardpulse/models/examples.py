@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from cardpulse.config import ModelSettings
 from cardpulse.functions.numeric import is_finite, uniform_draw
+from cardpulse.operators.features import INDICATOR_INPUTS
 from cardpulse.schema import ROW_SEQ
-from cardpulse.session import cached
 from cardpulse.sources.workspace import checkpointed
 
 TRAIN = "train"
@@ -30,7 +30,7 @@ class EmptyTrainingSetError(ValueError):
 
 def model_inputs(cleaned: DataFrame, settings: ModelSettings, keep: Sequence[str] = ()) -> DataFrame:
     """Only the input columns that the features and the label derive from, to keep a cached copy small."""
-    needed = {ROW_SEQ, "amount", "credit_score", "yearly_income", "total_debt"}
+    needed = {ROW_SEQ, *INDICATOR_INPUTS}
     needed.update(keep, settings.features, (settings.target, settings.split_key))
     return cleaned.select(*(name for name in cleaned.columns if name in needed))
 
@@ -49,12 +49,11 @@ def with_split(examples: DataFrame, settings: ModelSettings) -> DataFrame:
     return examples.withColumn("split", F.when(held_out, TEST).otherwise(TRAIN))
 
 
-def in_fixed_layout(rows: DataFrame, row_key: Sequence[str]) -> DataFrame:
-    """Checkpoint rows, spread evenly over partitions in an order that depends only on a key that tells them apart.
+def in_fixed_layout(rows: DataFrame, row_key: Sequence[str], size: int) -> DataFrame:
+    """Checkpoint ``size`` rows, spread evenly in an order that depends only on a key that tells them apart.
 
     MLlib seeds its sampling per partition. With a fixed layout the same rows give the same model on
     any cluster, and a task that runs again after an executor is lost draws the same sample.
     """
-    with cached(rows):
-        partitions = max(_MIN_PARTITIONS, math.ceil(rows.count() / _ROWS_PER_PARTITION))
-        return checkpointed(rows.repartition(partitions, *row_key).sortWithinPartitions(*row_key))
+    partitions = max(_MIN_PARTITIONS, math.ceil(size / _ROWS_PER_PARTITION))
+    return checkpointed(rows.repartition(partitions, *row_key).sortWithinPartitions(*row_key))

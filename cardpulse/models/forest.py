@@ -1,19 +1,11 @@
-"""A random forest over named numeric columns, and the measures of its quality.
-
-A tree only ever asks on which side of a bin edge a value lies, so examples with the same bins and label
-are interchangeable. They are counted into a few weighted examples before MLlib sees them. MLlib keeps a
-number per example and tree and rereads them at every level; that work then follows the occupied
-combinations of bins instead of the size of the table.
-"""
+"""A random forest over named numeric columns, and the measures of its quality."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +14,6 @@ from cardpulse.config import ModelSettings
 from cardpulse.functions.aggregates import row_count
 from cardpulse.functions.numeric import finite_or_zero, number, percent
 from cardpulse.models.examples import EmptyTrainingSetError, in_fixed_layout
-from cardpulse.operators.quantiles import equal_count_edges
 from cardpulse.operators.reshape import local_rows
 from cardpulse.schema import named
 
@@ -33,67 +24,27 @@ _CLASS_PROBABILITIES = "_class_probabilities"
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-@dataclass(frozen=True)
-class FeatureBins:
-    """The rising lower edges of each feature's bins. Null and infinite values count as 0."""
-
-    edges: Mapping[str, Sequence[float]]
-
-    @classmethod
-    def fit(cls, examples: DataFrame, settings: ModelSettings) -> FeatureBins:
-        """Cut each feature into bins of about equally many examples."""
-        values = {name: finite_or_zero(F.col(name)) for name in settings.features}
-        edges = equal_count_edges(examples, values, settings.max_bins)
-        if not all(edges.values()):
-            raise EmptyTrainingSetError(
-                f"The training set is empty: no training row has all of {', '.join(settings.features)}"
-            )
-        return cls(edges)
-
-    @property
-    def columns(self) -> list[str]:
-        """The columns that ``with_bins`` adds, one per feature."""
-        return [f"_bin_of_{name}" for name in self.edges]
-
-    def with_bins(self, rows: DataFrame) -> DataFrame:
-        """Add each feature's bin number: from 1, or 0 below all that was seen in training."""
-        values = {f"_value_of_{name}": finite_or_zero(F.col(name)) for name in self.edges}
-        splits = [[-math.inf, *edges, math.inf] for edges in self.edges.values()]
-        bucketizer = Bucketizer(splitsArray=splits, inputCols=list(values), outputCols=self.columns)
-        return bucketizer.transform(rows.withColumns(values)).drop(*values)
-
-    def vector(self) -> Column:
-        """The bin numbers as the vector that MLlib reads."""
-        return array_to_vector(F.array(*self.columns))
-
-
-def _condensed(examples: DataFrame, alike: Sequence[str]) -> DataFrame:
-    """Replace each group of n equal examples by 1 + log2(n) of them, whose ``weight`` adds up to n.
-
-    A tree leaves out each example with a chance of 37%. With a single one for a large group, that many
-    trees would miss the whole group and let a rare label beside it decide.
-    """
-    groups = examples.groupBy(*alike).agg(row_count().alias("copies"))
-    parts = F.floor(F.log2("copies")).cast("int") + 1
-    return groups.select(*alike, F.explode(F.array_repeat(F.col("copies") / parts, parts)).alias("weight"))
+def _vector(features: Sequence[str]) -> Column:
+    return array_to_vector(F.array(*(finite_or_zero(F.col(name)) for name in features))).alias(_VECTOR)
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted binary classifier and the bins of the columns it reads."""
+    """A fitted binary classifier and the columns it reads."""
 
     model: RandomForestClassificationModel
-    bins: FeatureBins
+    features: Sequence[str]
 
     @classmethod
     def fit(cls, examples: DataFrame, settings: ModelSettings) -> Forest:
         """Learn ``label`` from every example. They are read twice, so they should be cached or stored."""
-        bins = FeatureBins.fit(examples, settings)
-        alike = [*bins.columns, "label"]
-        weighted = in_fixed_layout(_condensed(bins.with_bins(examples), alike), alike)
+        size = examples.count()
+        if not size:
+            raise EmptyTrainingSetError(
+                f"The training set is empty: no training row has all of {', '.join(settings.features)}"
+            )
         classifier = RandomForestClassifier(
             featuresCol=_VECTOR,
-            weightCol="weight",
             probabilityCol=_CLASS_PROBABILITIES,
             numTrees=settings.trees,
             maxDepth=settings.max_depth,
@@ -102,22 +53,23 @@ class Forest:
             seed=settings.seed,
         )
         label = F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES)
-        fitted = classifier.fit(weighted.select(bins.vector().alias(_VECTOR), label, "weight"))
+        laid_out = in_fixed_layout(examples, examples.columns, size)
+        fitted = classifier.fit(laid_out.select(_vector(settings.features), label))
         # The copy has no training summary, which would drag the whole session into every scoring task.
-        return cls(fitted.copy().setRawPredictionCol("").setPredictionCol(""), bins)
+        return cls(fitted.copy().setRawPredictionCol("").setPredictionCol(""), settings.features)
 
     def with_probability(self, rows: DataFrame, name: str = "probability") -> DataFrame:
         """Add the probability of label 1, from 0 to 1. Null and infinite features count as 0."""
-        scored = self.model.transform(self.bins.with_bins(rows).withColumn(_VECTOR, self.bins.vector()))
+        scored = self.model.transform(rows.select("*", _vector(self.features)))
         probability = vector_to_array(F.col(_CLASS_PROBABILITIES))[1]
-        return scored.withColumn(name, probability).drop(*self.bins.columns, _VECTOR, _CLASS_PROBABILITIES)
+        return scored.withColumn(name, probability).drop(_VECTOR, _CLASS_PROBABILITIES)
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the decrease in impurity, with the number of trees and the greatest depth."""
         trees = self.model.trees
         shape = {"trees": len(trees), "max_depth": max(tree.depth for tree in trees)}
         shares = self.model.featureImportances.toArray().tolist()
-        lines = [{"feature": name, "importance": share, **shape} for name, share in zip(self.bins.edges, shares)]
+        lines = [{"feature": name, "importance": share, **shape} for name, share in zip(self.features, shares)]
         return local_rows(spark, lines, "feature string, importance double, trees int, max_depth int")
 
 

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardpulse.config import DEFAULT_POLICY, INDICATORS, Policy
 from cardpulse.functions.aggregates import percent_of_rows, row_count
-from cardpulse.functions.dates import month_index, month_label
+from cardpulse.functions.dates import month_index, month_label, wall_clock
 from cardpulse.functions.numeric import band_position, is_finite, percent, rounded
+from cardpulse.operators.cleaning import PAYMENT_KEY, dated_up_to
 from cardpulse.operators.quantiles import exact_quantiles
 from cardpulse.operators.reshape import melted, stacked
+from cardpulse.operators.skew import join_on
 
 # The customary limits of the population stability index.
 DRIFT_TO_WATCH = 0.1
@@ -73,10 +76,19 @@ def feature_drift(trained_on: DataFrame, delivered: DataFrame, features: Sequenc
     )
 
 
+def payments_since(delivered: DataFrame, known: DataFrame, since: datetime, until: datetime) -> DataFrame:
+    """The cleaned deliveries that show a client to be active after a report: new ids, dated in ``(since, until]``.
+
+    A resend of a ``known`` payment, a late one from before the report and a misdated one show nothing of the kind.
+    """
+    in_period = dated_up_to(delivered, until).where(F.col("date") > wall_clock(since))
+    return join_on(in_period, known.select(*PAYMENT_KEY).distinct(), PAYMENT_KEY, "left_anti")
+
+
 def risk_backtest(clients: DataFrame, later: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per risk label: how many clients then made no payment, and how many of the others paid under stress.
 
-    ``clients`` is a table of ``client_risk``, and ``later`` holds the cleaned payments since, with their stress flag.
+    ``clients`` is a table of ``client_risk``, and ``later`` holds the ``payments_since``, with their stress flag.
     """
     activity = later.groupBy("client_id").agg(F.bool_or("financial_stress_flag").alias("stressed"))
     silent = F.col("stressed").isNull()

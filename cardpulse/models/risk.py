@@ -17,7 +17,7 @@ from cardpulse.config import DEFAULT_POLICY, RISK_LABELS, Policy
 from cardpulse.functions.aggregates import first_known, row_count, two_place_mean
 from cardpulse.functions.numeric import band, number, rounded
 from cardpulse.models.examples import TEST, TRAIN, model_inputs, training_set, with_split
-from cardpulse.models.forest import FeatureBins, Forest, accuracy_measures, calibration_table
+from cardpulse.models.forest import Forest, accuracy_measures, calibration_table
 from cardpulse.operators.features import highest_income, with_indicators
 from cardpulse.session import cached
 from cardpulse.sources import filesystem
@@ -39,31 +39,36 @@ class RiskModel:
     def train(cls, cleaned: DataFrame, policy: Policy = DEFAULT_POLICY) -> RiskModel:
         """Fit on the training part of the complete rows. Raises ``EmptyTrainingSetError`` without any."""
         with cached(model_inputs(cleaned, policy.model)) as inputs:
-            top_income = highest_income(inputs).first()[0]
-            examples = _split_examples(inputs, policy, top_income)
-            return cls(Forest.fit(examples.where(F.col("split") == TRAIN), policy.model), top_income, policy)
+            return cls.fit(inputs, highest_income(inputs).first()[0], policy)
+
+    @classmethod
+    def fit(cls, inputs: DataFrame, top_income: float | None, policy: Policy = DEFAULT_POLICY) -> RiskModel:
+        """Like ``train``, for ``model_inputs`` that are already cached and whose highest income is known."""
+        examples = _split_examples(inputs, policy, top_income).where(F.col("split") == TRAIN).drop("split")
+        return cls(Forest.fit(examples, policy.model), top_income, policy)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> RiskModel:
-        """Load what ``save`` wrote. Raises ``FileNotFoundError`` if no complete model is there."""
+        """Load what ``save`` wrote. Raises ``FileNotFoundError`` if no complete, current model is there."""
         rules_path = filesystem.child(folder, _FOREST, _RULES)
-        if not filesystem.exists(spark, rules_path):
+        rules = json.loads(filesystem.read_text(spark, rules_path)) if filesystem.exists(spark, rules_path) else {}
+        if "policy" not in rules:
             raise FileNotFoundError(f"No saved risk model in {folder}")
-        rules = json.loads(filesystem.read_text(spark, rules_path))
         policy = DEFAULT_POLICY.overridden(rules["policy"])
         model = RandomForestClassificationModel.read().session(spark).load(filesystem.child(folder, _FOREST))
-        return cls(Forest(model, FeatureBins(rules["bin_edges"])), rules["highest_income"], policy)
+        return cls(Forest(model, policy.model.features), rules["highest_income"], policy)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save the model into a folder, replacing the one saved there before."""
         self.forest.model.write().session(spark).overwrite().save(filesystem.child(folder, _FOREST))
-        rules = {
-            "highest_income": self.highest_income,
-            "policy": asdict(self.policy),
-            "bin_edges": self.forest.bins.edges,
-        }
+        rules = {"highest_income": self.highest_income, "policy": asdict(self.policy)}
         filesystem.write_text(spark, filesystem.child(folder, _FOREST, _RULES), json.dumps(rules, indent=2))
 
+    @staticmethod
+    def withdraw(spark: SparkSession, folder: str) -> None:
+        """Record that a folder has no current model, so that one saved there earlier no longer loads."""
+        filesystem.write_text(spark, filesystem.child(folder, _FOREST, _RULES), json.dumps({"withdrawn": True}))
+
     def with_indicators(self, payments: DataFrame) -> DataFrame:
         """Derive the features as they were derived in training, even for incomes above the highest seen then."""
         return with_indicators(payments, self.policy, number(self.highest_income))

@@ -10,6 +10,7 @@ from cardpulse.functions import dates, finance
 from cardpulse.functions.numeric import band, holds
 from cardpulse.schema import quoted
 
+INDICATOR_INPUTS = ("amount", "credit_score", "yearly_income", "total_debt")
 SCORE_COMPONENTS = ("credit_norm", "dti_norm", "income_norm")
 CALENDAR_COLUMNS = ("year", "month", "month_name", "quarter", "day_of_week", "is_weekend")
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from cardpulse.models import clusters, forecast, validation
 from cardpulse.models.examples import model_inputs
-from cardpulse.models.risk import RiskModel, client_risk, risk_overview
+from cardpulse.models.risk import RiskModel, client_rollup, risk_overview, riskiest_first, with_risk_label
+from cardpulse.operators.features import highest_income
 from cardpulse.operators.portfolio import Portfolio
 from cardpulse.session import cached, run_concurrently
 from cardpulse.sources.filesystem import child
@@ -16,19 +17,22 @@ from cardpulse.sources.tables import write_table
 
 
 def run_churn_prediction(portfolio: Portfolio, folder: str) -> dict[str, DataFrame]:
-    """Train, test and save the risk model, and publish ``clients``, ``accuracy`` and ``risk_overview``."""
+    """Train, test and save the risk model, and publish ``clients``, ``accuracy`` and ``risk_overview``.
+
+    Files keep no order among themselves, so the clients are sorted when they are read back, highest probability first.
+    """
     spark, policy = portfolio.raw.sparkSession, portfolio.policy
     shown = ["client_id", "merchant_city", "current_age"]
     with cached(model_inputs(portfolio.cleaned, policy.model, shown)) as payments:
-        model = RiskModel.train(payments, policy)
+        model = RiskModel.fit(payments, highest_income(payments).first()[0], policy)
         clients, accuracy, _ = run_concurrently(
             spark,
-            lambda: write_table(client_risk(model.score(payments), policy), folder, "clients"),
+            lambda: write_table(with_risk_label(client_rollup(model.score(payments)), policy), folder, "clients"),
             lambda: write_table(model.accuracy(payments), folder, "accuracy"),
             lambda: model.save(spark, child(folder, "model")),
         )
     overview = write_table(risk_overview(clients), folder, "risk_overview")
-    return {"clients": clients, "accuracy": accuracy, "risk_overview": overview}
+    return {"clients": riskiest_first(clients), "accuracy": accuracy, "risk_overview": overview}
 
 
 def run_cross_validation(portfolio: Portfolio, folder: str) -> dict[str, DataFrame]:

@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
-from cardpulse.models.monitoring import feature_drift, risk_backtest
+from cardpulse.models.monitoring import feature_drift, payments_since, risk_backtest
 from cardpulse.models.risk import RiskModel
 from cardpulse.operators.cleaning import clean
-from cardpulse.plans.daily_report import CLIENT_RISK, DETAIL, MODEL, read_report
+from cardpulse.plans.daily_report import CLIENT_RISK, DETAIL, MODEL, read_report, report_time
 from cardpulse.schema import FEED_SEQ
 from cardpulse.sources.filesystem import child
 from cardpulse.sources.tables import write_tables
 
 
-def run_monitoring(report_folder: str, feed: DataFrame, output_folder: str) -> dict[str, DataFrame]:
-    """Write the model's ``calibration``, the ``feature_drift`` of the feed and the ``backtest`` of the risk labels."""
-    report = read_report(feed.sparkSession, report_folder)
-    model = RiskModel.load(feed.sparkSession, child(report_folder, MODEL))
-    later = model.with_indicators(clean(feed, [FEED_SEQ]))
+def run_monitoring(report_folder: str, feed: DataFrame, output_folder: str, as_of: datetime) -> dict[str, DataFrame]:
+    """Write the model's ``calibration``, the ``feature_drift`` of the feed and the ``backtest`` of the risk labels.
+
+    The backtest counts the payments that the report doesn't hold and that are dated between its run and ``as_of``.
+    """
+    spark = feed.sparkSession
+    report, model = read_report(spark, report_folder), RiskModel.load(spark, child(report_folder, MODEL))
+    delivered = model.with_indicators(clean(feed, [FEED_SEQ]))
+    later = payments_since(delivered, report[DETAIL], report_time(spark, report_folder), as_of)
     tables = {
         "calibration": model.calibration(report[DETAIL]),
-        "feature_drift": feature_drift(report[DETAIL], later, model.policy.model.features),
+        "feature_drift": feature_drift(report[DETAIL], delivered, model.policy.model.features),
         "backtest": risk_backtest(report[CLIENT_RISK], later, model.policy),
     }
     return write_tables(tables, output_folder)

@@ -8,7 +8,7 @@ from cardpulse.config import INDICATORS
 from cardpulse.models import monitoring
 from cardpulse.models.risk import RiskModel, with_risk_label
 from cardpulse.operators.features import with_indicators, with_stress_flag
-from cardpulse.queries.inputs import cleaned_feed, cleaned_payments, portfolio
+from cardpulse.queries.inputs import FEED_END, REPORT_TIME, cleaned_feed, cleaned_payments, portfolio, raw_payments
 from cardpulse.queries.risk import churn_client_rollup
 from cardpulse.queries.shared_sql import CLEANED_FEED_SQL, FEATURED_SQL, sql_rounded, sql_with_features
 
@@ -20,9 +20,11 @@ def churn_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per risk label of the extract: how many clients fell silent in the feed, and how many were stressed in it."""
+    """Per risk label of the extract: how many clients made no new payment after its report, or paid under stress."""
     clients = with_risk_label(churn_client_rollup(spark, data_dir))
-    return monitoring.risk_backtest(clients, with_stress_flag(cleaned_feed(spark, data_dir)))
+    delivered, known = cleaned_feed(spark, data_dir), raw_payments(spark, data_dir)
+    later = monitoring.payments_since(delivered, known, REPORT_TIME, FEED_END)
+    return monitoring.risk_backtest(clients, with_stress_flag(later))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardpulse.config import DEFAULT_POLICY
 from cardpulse.models.examples import training_set, with_split
-from cardpulse.models.risk import RiskModel, client_risk, client_rollup, risk_overview, riskiest_first, with_risk_label
+from cardpulse.models.risk import RiskModel, client_risk, client_rollup, risk_overview, with_risk_label
 from cardpulse.plans import modelling
 from cardpulse.queries.inputs import REPORT_TIME, cleaned_feed, cleaned_payments, portfolio
 from cardpulse.queries.shared_sql import FEATURED_SQL
@@ -89,8 +89,7 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, test and save the model, and publish each client's probability and label, highest first."""
-    tables = modelling.run_churn_prediction(portfolio(spark, data_dir), new_folder(spark, "churn"))
-    return riskiest_first(tables["clients"])
+    return modelling.run_churn_prediction(portfolio(spark, data_dir), new_folder(spark, "churn"))["clients"]
 
 
 def churn_client_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from datetime import date
+from datetime import date, datetime
 from statistics import mean
 
 import pytest
@@ -14,10 +14,10 @@ from cardpulse.models.monitoring import feature_drift
 from cardpulse.models.risk import RiskModel
 from cardpulse.operators.features import with_stress_flag
 from cardpulse.queries import monitoring, risk
-from cardpulse.queries.inputs import cleaned_feed, cleaned_payments
+from cardpulse.queries.inputs import FEED_END, REPORT_TIME, cleaned_feed, cleaned_payments, raw_payments
 from cardpulse.schema import FEED_COLUMNS
 from tests.compare import assert_same_rows
-from tests.samples import delivered, frame, payment
+from tests.samples import STRESSED, delivered, frame, payment, write_data_folder
 
 
 def test_calibration_counts_only_the_held_out_rows(spark, awkward_dir):
@@ -48,8 +48,10 @@ def test_certainty_falls_in_the_top_band_and_recall_needs_a_positive(spark):
 def test_the_backtest_follows_every_rated_client_into_the_feed(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     stressed, rated = defaultdict(bool), defaultdict(list)
+    known_ids = {row.transaction_id for row in raw_payments(spark, data_dir).collect()}
     for row in with_stress_flag(cleaned_feed(spark, data_dir)).collect():
-        stressed[row.client_id] |= row.financial_stress_flag
+        if row.transaction_id not in known_ids and row.date and REPORT_TIME < row.date <= FEED_END:
+            stressed[row.client_id] |= row.financial_stress_flag
     for row in risk.churn_risk_label(spark, data_dir).collect():
         rated[row.churn_risk_label].append(stressed.get(row.client_id))
 
@@ -62,6 +64,22 @@ def test_the_backtest_follows_every_rated_client_into_the_feed(spark, request, f
     assert_same_rows(table.columns, table.collect(), expected, ordered=True)
 
 
+def test_a_resend_a_late_payment_and_a_misdated_one_leave_their_clients_silent(spark, tmp_path):
+    february = datetime(2026, 2, 1)
+    deliveries = {
+        "Resent": {"transaction_id": "T0", "date": february},
+        "Late": {"date": REPORT_TIME},
+        "Misdated": {"date": datetime(2036, 2, 1)},
+        "Undated": {"date": None},
+        "Active": {"date": FEED_END},
+        "Stressed": {"date": february, **STRESSED},
+    }
+    extract = [payment(seq, client_id=client) for seq, client in enumerate([*deliveries, "Absent", "Gone"])]
+    feed = [delivered(seq, client_id=client, **changes) for seq, (client, changes) in enumerate(deliveries.items())]
+    backtest = monitoring.churn_backtest(spark, write_data_folder(tmp_path, extract, feed, []))
+    assert backtest.collect() == [("Low Risk", 8, 6, 75, 1, 50)]
+
+
 def test_an_unchanged_month_has_no_drift_and_a_shifted_one_calls_for_training(spark):
     scores = [*range(500, 700), None]
     extract = [payment(seq, credit_score=score) for seq, score in enumerate(scores)]
