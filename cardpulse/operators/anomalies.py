@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardpulse.config import DEFAULT_POLICY, LARGE_PAYMENT, NORMAL_PAYMENT, Policy
-from cardpulse.operators.features import with_features
+from cardpulse.functions.numeric import number
+from cardpulse.operators.features import highest_income, with_features
 from cardpulse.operators.quantiles import (
     OUTER_QUARTILES,
     exact_quantiles,
@@ -17,6 +18,7 @@ from cardpulse.operators.quantiles import (
 from cardpulse.operators.reshape import local_rows
 from cardpulse.operators.skew import hot_keys, split_by_keys
 from cardpulse.schema import ROW_SEQ, quoted
+from cardpulse.session import run_concurrently
 from cardpulse.sources.workspace import staged
 
 # With few values an amount often lies exactly on its fence. The margin keeps rounding error in the
@@ -42,6 +44,13 @@ def iqr_fence(cleaned: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     )
 
 
+def yardsticks(cleaned: DataFrame, policy: Policy = DEFAULT_POLICY) -> tuple[Column, Column]:
+    """The highest income and the fence as literals for ``enrich``. The rows should be cached or stored."""
+    fence = iqr_fence(cleaned, policy).select("upper_fence")
+    found = run_concurrently(cleaned.sparkSession, highest_income(cleaned).first, fence.first)
+    return number(found[0].highest_income), number(found[1].upper_fence)
+
+
 def with_anomaly_label(rows: DataFrame, policy: Policy = DEFAULT_POLICY, fence: Column | None = None) -> DataFrame:
     """Add ``txn_anomaly``, judged against ``fence`` or else against the fence of ``rows``."""
     if fence is None:

@@ -25,7 +25,7 @@ def client_profiles(enriched: DataFrame) -> DataFrame:
     counts = {
         "row_count": row_count(),
         "total_value": F.sum("amount"),
-        "digital_rows": F.count_if(F.col("payment_method") == DIGITAL_METHOD),
+        "digital_rows": F.count_if(finance.payment_method(F.col("use_chip")) == DIGITAL_METHOD),
         "score_sum": F.sum("financial_health_score"),
         "score_rows": F.count("financial_health_score"),
         "capacity_sum": F.sum("savings_capacity"),

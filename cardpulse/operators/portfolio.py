@@ -8,16 +8,18 @@ from pyspark.sql import Column, DataFrame
 
 from cardpulse.config import DEFAULT_POLICY, Policy
 from cardpulse.functions.numeric import number
-from cardpulse.operators.anomalies import enrich
+from cardpulse.operators.anomalies import enrich, with_anomaly_label, yardsticks
 from cardpulse.operators.cleaning import clean, highest_after_cleaning
-from cardpulse.operators.features import with_features, with_indicators
+from cardpulse.operators.features import INDICATOR_INPUTS, with_features, with_indicators
+from cardpulse.session import cached
+from cardpulse.sources.workspace import checkpointed
 
 
 class Portfolio:
     """Chains cleaning and feature derivation over raw payments with ``row_seq``.
 
-    The stages are lazy. Only the highest income, which every health score depends on, is computed ahead,
-    once, and from the raw rows, where it costs no shuffle.
+    The stages are lazy, but for the figures that every row is measured against. Where that is only the highest
+    income, it comes from the raw rows, where it costs no shuffle.
     """
 
     def __init__(self, raw: DataFrame, policy: Policy = DEFAULT_POLICY) -> None:
@@ -39,5 +41,15 @@ class Portfolio:
         return with_features(self.cleaned, self.policy, self.top_income)
 
     def enriched(self) -> DataFrame:
-        """The detail table: the features, the anomaly label and the stress flag."""
-        return enrich(self.cleaned, self.policy, self.top_income)
+        """The detail table: the features, the anomaly label and the stress flag.
+
+        One pass over two columns finds the highest income and the fence, so the full rows are shuffled only once.
+        """
+        with cached(self.cleaned.select("amount", "yearly_income")) as numbers:
+            return enrich(self.cleaned, self.policy, *yardsticks(numbers, self.policy))
+
+    def labelled(self, *columns: str) -> DataFrame:
+        """A narrow detail table, cleaned once and stored: these columns, the indicators and the anomaly label."""
+        stored = checkpointed(self.cleaned.select(*dict.fromkeys((*columns, *INDICATOR_INPUTS))))
+        top_income, fence = yardsticks(stored, self.policy)
+        return with_anomaly_label(with_indicators(stored, self.policy, top_income), self.policy, fence)

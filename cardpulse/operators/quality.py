@@ -12,7 +12,7 @@ from cardpulse.config import DEFAULT_POLICY, Policy
 from cardpulse.functions.aggregates import row_count, total
 from cardpulse.functions.dates import wall_clock
 from cardpulse.functions.numeric import holds
-from cardpulse.operators.cleaning import PAYMENT_KEY, keep_first, keep_positive
+from cardpulse.operators.cleaning import PAYMENT_KEY, keep_first, keep_positive, removed_rows
 from cardpulse.operators.reshape import as_rows
 from cardpulse.schema import ROW_SEQ, column, payment_columns
 
@@ -63,17 +63,25 @@ def count_duplicates(rows: DataFrame, keys: Sequence[str] | None = None) -> Data
     return copies.agg(total(F.col("_copies") - 1).alias("duplicates"))
 
 
-def quality_counts(raw: DataFrame, as_of: datetime, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """One row with the count of every check. Each check sees the rows that the earlier ones left.
+def checked_firsts(
+    raw: DataFrame, as_of: datetime, policy: Policy = DEFAULT_POLICY, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Per id: its number of ``copies``, and its first row's amount, findings and the columns to ``keep``.
 
-    Rows are reduced to their findings before the one shuffle, so no text but the id crosses the network.
+    Rows are reduced to these before the one shuffle, so no other text than the id has to cross the network.
     """
     checks = findings(raw, wall_clock(as_of), policy)
-    firsts = (
-        raw.withColumns(checks)
-        .groupBy(*PAYMENT_KEY)
-        .agg(row_count().alias("copies"), *(F.min_by(name, ROW_SEQ).alias(name) for name in ("amount", *checks)))
-    )
+    firsts = (F.min_by(name, ROW_SEQ).alias(name) for name in dict.fromkeys(("amount", *checks, *keep)))
+    ids = raw.withColumns(checks).groupBy(*(F.col(name).alias(f"_{name}") for name in PAYMENT_KEY))
+    return ids.agg(row_count().alias("copies"), *firsts).drop(*(f"_{name}" for name in PAYMENT_KEY))
+
+
+def quality_counts(raw: DataFrame, as_of: datetime, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """One row with the count of every check. Each check sees the rows that the earlier ones left."""
+    return _counts(checked_firsts(raw, as_of, policy))
+
+
+def _counts(firsts: DataFrame) -> DataFrame:
     kept = F.col("amount") > 0
     return firsts.agg(
         total(F.col("copies") - 1).alias("duplicate_ids"),
@@ -89,9 +97,14 @@ def quality_counts(raw: DataFrame, as_of: datetime, policy: Policy = DEFAULT_POL
 
 def quality_report(raw: DataFrame, as_of: datetime, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """``(check_name, action, n)``: the checks that found something, the null check and the totals."""
+    return report_lines(checked_firsts(raw, as_of, policy))
+
+
+def report_lines(firsts: DataFrame) -> DataFrame:
+    """The ``quality_report`` of a table of ``checked_firsts``."""
     always = {"null_cells": null_status(F.col("null_cells")), "rows_removed": "TOTAL", "rows_remaining": "TOTAL"}
     lines = as_rows(
-        quality_counts(raw, as_of, policy),
+        _counts(firsts),
         ({"check_name": name, "action": action, "n": F.col(name)} for name, action in (_ACTIONS | always).items()),
     )
     return lines.where((F.col("n") > 0) | F.col("check_name").isin(*always))
@@ -111,36 +124,27 @@ def flagged_rows(raw: DataFrame, as_of: datetime, policy: Policy = DEFAULT_POLIC
 def duplicate_id_conflicts(raw: DataFrame) -> DataFrame:
     """Per repeated id: whether its rows are resends or different payments, and the value that cleaning discards.
 
-    Rows fold into versions, versions into clients and clients into ids. Each fold keeps the amount of
-    its first row apart from the rest, so no row has to be joined back to its id.
+    Rows fold into versions, versions into clients and clients into ids, so a stand-in id burdens no single task.
     """
-
-    def folded() -> list[Column]:
-        first_amount = F.min_by("first_amount", "first_row_seq")
-        return [
+    identified = raw.where(F.col("transaction_id").isNotNull())
+    ids = (
+        identified.groupBy("transaction_id", "client_id", content_digest(raw))
+        .agg(row_count().alias("row_count"))
+        .groupBy("transaction_id")
+        .agg(
             F.sum("row_count").alias("row_count"),
-            F.min("first_row_seq").alias("first_row_seq"),
-            first_amount.alias("first_amount"),
-            (F.sum("discarded_amount") + (F.sum("first_amount") - first_amount)).alias("discarded_amount"),
-        ]
-
-    amount = F.greatest("amount", F.lit(0.0))
-    versions = (
-        raw.where(F.col("transaction_id").isNotNull())
-        .groupBy("transaction_id", "client_id", "amount", content_digest(raw))
-        .agg(row_count().alias("row_count"), F.min(ROW_SEQ).alias("first_row_seq"))
-        .withColumns({"first_amount": amount, "discarded_amount": amount * (F.col("row_count") - 1)})
-    )
-    clients = versions.groupBy("transaction_id", "client_id").agg(row_count().alias("versions"), *folded())
-    ids = clients.groupBy("transaction_id").agg(
-        F.sum("versions").alias("versions"), F.count("client_id").alias("unique_clients"), *folded()
+            row_count().alias("versions"),
+            F.count_distinct("client_id").alias("unique_clients"),
+        )
     )
-    return ids.where(F.col("row_count") > 1).select(
-        "transaction_id",
-        "row_count",
-        "versions",
-        "unique_clients",
-        "first_row_seq",
-        "discarded_amount",
-        F.when(F.col("versions") == 1, "resent").otherwise("conflicting").alias("kind"),
+    discarded = (
+        removed_rows(identified)
+        .where(F.col("reason") == "duplicate_id")
+        .groupBy("transaction_id")
+        .agg(
+            F.min("first_row_seq").alias("first_row_seq"),
+            F.sum(F.greatest("amount", F.lit(0.0))).alias("discarded_amount"),
+        )
     )
+    kind = F.when(F.col("versions") == 1, "resent").otherwise("conflicting")
+    return ids.join(discarded, "transaction_id").withColumn("kind", kind)

@@ -1,7 +1,8 @@
 """The daily report: from a raw extract to twelve published tables, the risk model and an audit trail.
 
 The output folder holds one Parquet table per name in ``REPORT_TABLES``, ``model/``, ``audit/``,
-``status.json`` and the ``history/`` of earlier runs.
+``status.json`` and the ``history/`` of earlier runs. A run replaces all of it but the history. The detail
+table is partitioned by year.
 
 The run has two halves. The first cleans, trains and scores, and ends with the detail table. The second
 derives the other eleven tables from that stored table alone, so a run that stops there is resumed
@@ -22,13 +23,14 @@ from pyspark.sql import functions as F
 from cardpulse.config import DEFAULT_POLICY, Policy
 from cardpulse.functions.aggregates import row_count, total
 from cardpulse.functions.numeric import number, percent
-from cardpulse.models.examples import model_inputs
+from cardpulse.models.examples import EmptyTrainingSetError, model_inputs
 from cardpulse.models.risk import RiskModel, client_risk, risk_overview
 from cardpulse.operators import alerts, anomalies, kpis, quality, segments
-from cardpulse.operators.cleaning import clean
+from cardpulse.operators.cleaning import clean, keep_positive
 from cardpulse.operators.features import with_indicators
 from cardpulse.operators.reshape import stacked
 from cardpulse.plans.journal import COMPLETE, HISTORY, RunJournal, read_status
+from cardpulse.schema import quoted
 from cardpulse.session import SPLIT_LONG_METHODS, cached, run_concurrently, session_settings
 from cardpulse.sources.csv_records import DEFAULT_FORMAT, CsvFormat
 from cardpulse.sources.extracts import Extract, extract_version, open_extract
@@ -42,6 +44,8 @@ ALERTS = "At_Risk_Alerts"
 CLIENT_RISK = "Churn_Prediction"
 MODEL = "model"
 
+_PROBABILITY = "churn_probability"
+
 # The published tables, each with its columns of clients and of money, where it has them.
 REPORT_TABLES = {
     "KPI_Summary": (None, None),
@@ -104,6 +108,9 @@ def run_daily_report(
 ) -> dict[str, DataFrame]:
     """Publish the report for the run time ``as_of``, replacing an earlier one, and return its tables as read back.
 
+    An extract without a complete training row, such as an empty one, is still published: every churn probability
+    is 0, the status says "no model", and an earlier run's model no longer loads.
+
     ``on_table`` hears the name of each table once it is written, for example to refresh a dashboard.
     """
     run = {
@@ -121,7 +128,7 @@ def run_daily_report(
 
     def publish(name: str, derive: Callable[[], DataFrame]) -> DataFrame:
         if journal.is_done(name):
-            return spark.read.parquet(child(output_folder, name))
+            return _read_published(spark, output_folder, name)
         written = write_table(derive(), output_folder, name)
         finish(name, {"client_risk": risk_overview(written).first().asDict()} if name == CLIENT_RISK else {})
         return written
@@ -133,7 +140,7 @@ def run_daily_report(
         ):
             finish(DETAIL, _write_detail(extract, output_folder, as_of, policy, journal))
 
-    detail = spark.read.parquet(child(output_folder, DETAIL))
+    detail = _read_published(spark, output_folder, DETAIL)
     with cached(kpis.kpi_values(detail, policy)) as figures:
         tables = _summaries(detail, figures, as_of, policy)
         published = run_concurrently(spark, *(partial(publish, *table) for table in tables.items()))
@@ -147,46 +154,57 @@ def _write_detail(
 ) -> dict[str, Any]:
     """Write the model, the audit tables and the scored detail table; return the run's figures.
 
-    The model and the fence come from a cached copy of a few numeric columns, so the full rows are
-    shuffled only once, on their way to the detail table. Nothing in the folder changes until both exist.
+    The model, the fence and the quality counts come from one cached copy of a few numbers per id, so the full rows
+    are shuffled only once, on their way to the detail table. Nothing in the folder changes until the model exists.
     """
     raw, spark = extract.payments, extract.payments.sparkSession
-    cleaned = clean(raw)
-    with cached(model_inputs(cleaned, policy.model)) as numbers:
+    inputs = model_inputs(raw, policy.model).columns
+    with cached(quality.checked_firsts(raw, as_of, policy, inputs)) as firsts:
+        numbers = keep_positive(firsts).select(*inputs)
         has_payments, highest = numbers.agg(row_count() > 0, F.max("yearly_income")).first()
 
+        def train() -> RiskModel | None:
+            try:
+                return RiskModel.fit(numbers, highest, policy)
+            except EmptyTrainingSetError as error:
+                log.warning("%s. The report has no model, and every churn probability is 0.", error)
+                return None
+
         def derive() -> tuple[DataFrame, dict[str, Any]]:
             fence = anomalies.iqr_fence(numbers, policy).first().upper_fence
             scored = with_indicators(numbers, policy, number(highest))
             counts = kpis.run_metrics(raw, anomalies.with_anomaly_label(scored, policy, number(fence))).first()
             figures = {"rows": counts.asDict(), "upper_fence": fence}
-            return anomalies.enrich(cleaned, policy, number(highest), number(fence)), figures
+            return anomalies.enrich(clean(raw), policy, number(highest), number(fence)), figures
 
-        model, (enriched, figures) = run_concurrently(
-            spark, lambda: RiskModel.train(numbers, policy) if has_payments else None, derive
-        )
+        model, (enriched, figures) = run_concurrently(spark, train, derive)
+        detail = model.with_churn_probability(enriched) if model else enriched.withColumn(_PROBABILITY, number(0))
         journal.begin()
         checks, accuracy, *_ = run_concurrently(
             spark,
-            lambda: _write_audit(extract, child(folder, "audit"), as_of, policy),
+            lambda: _write_audit(firsts, extract.rejects, child(folder, "audit")),
             lambda: model and model.accuracy(numbers).first().asDict(),
-            lambda: model and model.save(spark, child(folder, MODEL)),
-            lambda: write_table(_scored(enriched, model), folder, DETAIL),
+            lambda: (model.save if model else RiskModel.withdraw)(spark, child(folder, MODEL)),
+            # Without rows, a partitioned table would have no file to tell its columns.
+            lambda: detail.write.parquet(child(folder, DETAIL), "overwrite", "year" if has_payments else None),
         )
-    return {"quality": checks, **figures, "model": accuracy}
+    return {"quality": checks, **figures, "model": accuracy, "model_status": "trained" if model else "no model"}
 
 
-def _scored(enriched: DataFrame, model: RiskModel | None) -> DataFrame:
-    """An extract without payments has no model, but its detail table has the usual columns."""
-    return model.with_churn_probability(enriched) if model else enriched.withColumn("churn_probability", number(None))
+def _write_audit(firsts: DataFrame, rejects: DataFrame, folder: str) -> dict[str, int]:
+    """Write the quality report and the rejected lines; return the count of each of the at most eight checks."""
+    tables = write_tables({"quality_report": quality.report_lines(firsts), "rejected_lines": rejects}, folder)
+    return {check.check_name: check.n for check in tables["quality_report"].collect()}
 
 
-def _write_audit(extract: Extract, folder: str, as_of: datetime, policy: Policy) -> dict[str, int]:
-    """Write the quality report and the rejected lines; return the count of each of the at most eight checks."""
-    tables = {"quality_report": quality.quality_report(extract.payments, as_of, policy)}
-    if extract.rejects is not None:
-        tables["rejected_lines"] = extract.rejects
-    return {check.check_name: check.n for check in write_tables(tables, folder)["quality_report"].collect()}
+def _read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One table of a report. The detail's ``year`` comes from its folder names and is put back in its place."""
+    table = spark.read.parquet(child(folder, name))
+    if name != DETAIL:
+        return table
+    names = table.drop("year").columns
+    names.insert(names.index("month"), "year")
+    return table.withColumn("year", F.col("year").cast("int")).select(*map(quoted, names))
 
 
 def _finished_status(spark: SparkSession, folder: str) -> dict[str, Any]:
@@ -209,7 +227,7 @@ def report_time(spark: SparkSession, folder: str) -> datetime:
 def read_report(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The twelve tables of a finished run. Raises ``IncompleteReportError`` for any other folder."""
     _finished_status(spark, folder)
-    return {name: spark.read.parquet(child(folder, name)) for name in REPORT_TABLES}
+    return {name: _read_published(spark, folder, name) for name in REPORT_TABLES}
 
 
 def run_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,11 +19,7 @@ COMPLETE = "complete"
 
 def read_status(spark: SparkSession, folder: str) -> dict[str, Any]:
     """The folder's ``status``, ``run``, ``steps`` and ``figures``; empty if the file is absent or cut short."""
-    path = filesystem.child(folder, STATUS_FILE)
-    try:
-        return json.loads(filesystem.read_text(spark, path)) if filesystem.exists(spark, path) else {}
-    except json.JSONDecodeError:
-        return {}
+    return filesystem.read_json(spark, filesystem.child(folder, STATUS_FILE))
 
 
 class RunJournal:

@@ -12,6 +12,7 @@ from cardpulse.operators.features import with_stress_flag
 from cardpulse.queries.inputs import REPORT_TIME, cleaned_payments, portfolio
 from cardpulse.queries.shared_sql import CLEANED_SQL, ENRICHED_SQL, FEATURED_SQL, FENCE_SQL, sql_rounded
 from cardpulse.schema import ROW_SEQ
+from cardpulse.sources.workspace import checkpointed
 
 
 def iqr_fence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,8 +25,8 @@ IQR_FENCE_SQL = f"WITH {CLEANED_SQL}, {FENCE_SQL} SELECT * FROM fence"
 
 def txn_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned payment, labelled normal or unusually large."""
-    labelled = anomalies.with_anomaly_label(cleaned_payments(spark, data_dir))
-    return labelled.select(ROW_SEQ, "transaction_id", "client_id", "amount", "txn_anomaly")
+    payments = cleaned_payments(spark, data_dir).select(ROW_SEQ, "transaction_id", "client_id", "amount")
+    return anomalies.with_anomaly_label(checkpointed(payments))
 
 
 TXN_ANOMALY_SQL = f"WITH {ENRICHED_SQL} SELECT row_seq, transaction_id, client_id, amount, txn_anomaly FROM enriched"

@@ -1,4 +1,4 @@
-"""The daily report, run end to end. Each query returns the control totals of the tables it wrote."""
+"""The daily report, run end to end. Each query accounts for the tables it wrote."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cardpulse.plans.daily_report import control_totals, run_daily_report
+from cardpulse.plans.dashboard_export import run_dashboard_export
 from cardpulse.queries.csv import JUDGED_LINES_SQL
 from cardpulse.queries.inputs import REPORT_TIME, extract_path, restored_csv_folder
 from cardpulse.queries.shared_sql import FEATURED_SQL, PAYMENT_COLUMNS_SQL, sql_first_rows, sql_with_features
@@ -41,8 +42,8 @@ UNION ALL SELECT 'At_Risk_Alerts', count(DISTINCT client_id), count(DISTINCT cli
 
 def daily_report_job(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """From raw CSV files through cleaning, scoring, alerts and the risk model to twelve published tables."""
-    report = run_daily_report(spark, restored_csv_folder(spark, data_dir), new_folder(spark, "report"), as_of)
-    return control_totals(report)
+    with restored_csv_folder(spark, data_dir) as files:
+        return control_totals(run_daily_report(spark, files, new_folder(spark, "report"), as_of))
 
 
 CSV_REPORT_TOTALS_SQL = f"""
@@ -76,3 +77,8 @@ def report_sink(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIM
 
 
 EXTRACT_REPORT_TOTALS_SQL = f"WITH {FEATURED_SQL} {_CONTROL_TOTALS_SQL}"
+
+
+def dashboard_export(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
+    """Publish the report as CSV under a dashboard's headers, and account for every column of the written files."""
+    return run_dashboard_export(spark, extract_path(data_dir), new_folder(spark, "dashboard"), as_of)

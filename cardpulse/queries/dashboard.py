@@ -100,7 +100,8 @@ FROM months"""
 
 def client_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile per client: activity, spending, health, savings capacity and warnings."""
-    return clients.client_profiles(portfolio(spark, data_dir).enriched())
+    payments = portfolio(spark, data_dir).labelled("client_id", "date", "merchant_city", "use_chip")
+    return clients.client_profiles(payments)
 
 
 CLIENT_PROFILES_SQL = f"""

@@ -97,7 +97,7 @@ FROM (SELECT list(coalesce(value, 'N/A') ORDER BY position) AS shown FROM summar
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts that each daily run records, as one row for monitoring."""
     extract = portfolio(spark, data_dir)
-    return kpis.run_metrics(extract.raw, extract.enriched())
+    return kpis.run_metrics(extract.raw, extract.labelled())
 
 
 RUN_METRICS_SQL = f"""

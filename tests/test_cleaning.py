@@ -1,5 +1,7 @@
 """The laws of cleaning and of its audit."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,3 +81,10 @@ def test_rows_are_copies_only_if_every_value_is_in_the_same_column(spark):
 def test_another_key_keeps_different_clients_who_share_an_id(spark):
     rows = frame(spark, [payment(seq, transaction_id="T", client_id=client) for seq, client in enumerate("ABA")])
     assert sorted(row.row_seq for row in clean(rows, keys=("transaction_id", "client_id")).collect()) == [0, 1]
+
+
+def test_the_first_amount_of_an_id_has_no_part_in_what_is_discarded(spark):
+    amounts = [("A", math.inf), ("A", 5.0), ("B", 1e15), ("B", 0.05), ("B", -3.0), ("C", 1.0), ("C", None), ("D", 2.0)]
+    rows = frame(spark, [payment(seq, transaction_id=key, amount=amount) for seq, (key, amount) in enumerate(amounts)])
+    discarded = quality.duplicate_id_conflicts(rows).select("transaction_id", "discarded_amount")
+    assert dict(discarded.collect()) == {"A": 5, "B": 0.05, "C": 0}

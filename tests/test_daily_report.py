@@ -1,5 +1,6 @@
 """The daily report: its tables, its records, and what happens when it stops or runs again."""
 
+import re
 from contextlib import suppress
 from datetime import timedelta
 from functools import partial
@@ -7,7 +8,6 @@ from functools import partial
 import pytest
 
 from cardpulse.config import DEFAULT_POLICY
-from cardpulse.models.examples import EmptyTrainingSetError
 from cardpulse.models.risk import RiskModel, client_risk
 from cardpulse.plans import daily_report
 from cardpulse.plans.daily_report import (
@@ -23,7 +23,7 @@ from cardpulse.plans.daily_report import (
 from cardpulse.queries import anomalies, cleaning, features, reports
 from cardpulse.queries.inputs import REPORT_TIME, cleaned_payments, extract_path
 from tests.compare import assert_matches_sql, assert_same_frames
-from tests.samples import HEADER, record
+from tests.samples import HEADER, frame, payment, record
 
 SMALL_FOREST = DEFAULT_POLICY.overridden({"model": {"trees": 3}})
 
@@ -103,7 +103,7 @@ def test_a_run_that_stops_twice_ends_like_one_that_never_did(spark, published, a
 
     with pytest.raises(Outage):
         run(on_table=fail)
-    monkeypatch.setattr(RiskModel, "train", lambda *_: pytest.fail("The resumed run trained again"))
+    monkeypatch.setattr(RiskModel, "fit", lambda *_: pytest.fail("The resumed run trained again"))
     with monkeypatch.context() as patch, pytest.raises(Outage):
         patch.setattr(daily_report, "write_table", break_off_in_the_alerts)
         run()
@@ -125,12 +125,13 @@ def test_a_stopped_run_is_not_resumed_once_its_input_has_changed(run_on_csv):
     assert run_on_csv(map(record, range(20)))[DETAIL].count() == 20
 
 
-def test_a_new_run_replaces_the_report_and_a_failed_one_leaves_it_alone(spark, run_on_csv, tmp_path):
+def test_a_new_run_replaces_the_report_and_a_failed_one_leaves_it_alone(spark, run_on_csv, tmp_path, monkeypatch):
     folder = str(tmp_path / "report")
     run_on_csv([record(seq, merchant_city="Yesterday") for seq in range(20)])
     run_on_csv([*map(record, range(10)), record(amount="Rs 480")])
-    with pytest.raises(EmptyTrainingSetError):
-        run_on_csv([record(credit_score="NA")])
+    monkeypatch.setattr(RiskModel, "fit", fail)
+    with pytest.raises(Outage):
+        run_on_csv([record()])
     with pytest.raises(FileNotFoundError):
         run_daily_report(spark, str(tmp_path / "nowhere"), folder, REPORT_TIME)
 
@@ -141,6 +142,25 @@ def test_a_new_run_replaces_the_report_and_a_failed_one_leaves_it_alone(spark, r
     assert rejected.select("line_no", "bad_column").collect() == [(12, "amount")]
 
 
+@pytest.mark.parametrize("size", [0, 50], ids=["no payments", "no complete payments"])
+def test_a_run_without_a_model_publishes_and_passes_nothing_earlier_as_its_own(spark, run_on_csv, tmp_path, size):
+    folder, source = str(tmp_path / "report"), str(tmp_path / "incomplete")
+    run_on_csv([*map(record, range(10)), record(amount="Rs 480")])
+    frame(spark, [payment(seq, num_credit_cards=None, date=None) for seq in range(size)]).write.parquet(source)
+    report = run_daily_report(spark, source, folder, REPORT_TIME, "parquet")
+
+    assert report[DETAIL].select("year", "churn_probability").collect() == [(None, 0)] * size
+    assert report_figures(spark, folder)["model_status"] == "no model"
+    assert spark.read.parquet(f"{folder}/audit/rejected_lines").isEmpty()
+    with pytest.raises(FileNotFoundError, match="No saved risk model"):
+        RiskModel.load(spark, f"{folder}/model")
+
+
+def test_a_reader_of_one_year_skips_the_others(spark, published):
+    one_year = read_report(spark, published)[DETAIL].where("year = 2025")
+    assert re.search(r"PartitionFilters: \[.*\(year#\d+ = 2025\)", one_year._jdf.queryExecution().toString())
+
+
 def test_the_history_lists_the_completed_runs_only(spark, run_on_csv, tmp_path):
     days = [REPORT_TIME + timedelta(days=number) for number in range(3)]
     run_on_csv(map(record, range(20)), days[0])
