@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from cardpulse.config import DEFAULT_POLICY, Policy
-from cardpulse.incremental.views import HealthScores, LatestProfiles, MonthlyTrend
+from cardpulse.incremental.views import HealthScores, LatestProfiles, MonthlyTrend, ProfileHistory
 from cardpulse.models.risk import RiskModel
 from cardpulse.operators.alerts import alert_changes
 from cardpulse.operators.cleaning import clean
@@ -24,8 +24,9 @@ from cardpulse.plans import modelling
 from cardpulse.plans.audit import run_audit
 from cardpulse.plans.daily_report import IncompleteReportError, report_figures, run_daily_report
 from cardpulse.plans.dashboard import run_dashboard
-from cardpulse.plans.deliveries import PaymentStore
-from cardpulse.plans.exploration import run_estimates, run_exploration
+from cardpulse.plans.dashboard_export import export_for_dashboard
+from cardpulse.plans.deliveries import PaymentStore, run_backfill
+from cardpulse.plans.exploration import run_column_profile, run_estimates, run_exploration
 from cardpulse.plans.ingest import run_ingest
 from cardpulse.plans.monitoring import run_monitoring
 from cardpulse.schema import FEED_SEQ
@@ -49,6 +50,7 @@ _OPTIONS = {
     "--output-format": {"choices": TABLE_FORMATS, "default": "csv", "help": "format of the table (default: csv)"},
     "--carry": {"nargs": "*", "metavar": "COLUMN", "help": "further CSV columns to keep (default: all)"},
     "--types": {"type": json.loads, "default": {}, "help": 'types of further CSV columns: {"birth_year": "int"}'},
+    "--infer-types": {"action": "store_true", "help": "infer the types of further CSV columns from all their values"},
     "--date-pattern": {"help": "Spark pattern of the CSV dates, such as dd/MM/yyyy (default: ISO)"},
     "--null-markers": {"nargs": "+", "default": NULL_MARKERS, "metavar": "TEXT", "help": "CSV fields that mean null"},
     "--lenient": {"action": "store_true", "help": "also accept 1.5E7, 30.0 as a whole number and any ISO timestamp"},
@@ -56,6 +58,8 @@ _OPTIONS = {
     "--run-time": {"type": datetime.fromisoformat, "help": "wall-clock time of the run, ISO (default: now)"},
     "--policy": {"type": Path, "help": "JSON file that overrides bands, weights, thresholds or model settings"},
     "--csv-copy": {"metavar": "FOLDER", "help": "also write the twelve tables there as CSV"},
+    "--dashboard-copy": {"metavar": "FOLDER", "help": "the same, under headers such as Total_Value"},
+    "--feed": {"required": True, "help": "Parquet deliveries that followed the extract"},
     "--copy": {"metavar": "FOLDER", "help": "afterwards write the current tables there as plain Parquet"},
     "--report": {"required": True, "help": "output folder of a complete daily report"},
     "--model": {"required": True, "help": "folder of a saved risk model, such as <report>/model"},
@@ -65,7 +69,7 @@ _OPTIONS = {
     "--files-per-batch": {"type": int, "help": "most files to take into one batch"},
     "--state-partitions": {"type": int, "help": "partitions of the stream's state, fixed at its first start"},
 }
-_CSV = ("--carry", "--types", "--date-pattern", "--null-markers", "--lenient", "--multi-line")
+_CSV = ("--carry", "--types", "--infer-types", "--date-pattern", "--null-markers", "--lenient", "--multi-line")
 _EXTRACT = ("--input", "--output", "--input-format", *_CSV)
 _STREAM = ("--inbox", "--output", "--interval", "--files-per-batch", "--state-partitions", "--copy")
 
@@ -82,6 +86,7 @@ def _csv_format(args: Namespace) -> CsvFormat:
         lenient=args.lenient,
         multi_line=args.multi_line,
         types=args.types,
+        infer_types=args.infer_types,
     )
 
 
@@ -99,6 +104,7 @@ def _raw_payments(spark: SparkSession, args: Namespace) -> Iterator[DataFrame]:
 def _store(spark: SparkSession, args: Namespace) -> Iterator[PaymentStore]:
     views = {
         "client_profiles": LatestProfiles(spark, args.output, _run_time(args)),
+        "profile_history": ProfileHistory(spark, args.output, _run_time(args)),
         "monthly_trend": MonthlyTrend(spark, args.output),
         "health_scores": HealthScores(spark, args.output, _policy(args)),
     }
@@ -111,7 +117,9 @@ def _store(spark: SparkSession, args: Namespace) -> Iterator[PaymentStore]:
 
 
 def _input_bytes(spark: SparkSession, args: Namespace) -> int:
-    return sum(total_bytes(spark, getattr(args, option)) for option in ("input", "report") if option in args)
+    """The size of what a job reads. A store's views may be restated from all of it, so the store counts too."""
+    options = ["input", "feed", "report", *(["output"] if args.run in (store_delivery, store_compact) else [])]
+    return sum(total_bytes(spark, getattr(args, option)) for option in options if option in args)
 
 
 def _run_stream(job: StreamJob, args: Namespace) -> None:
@@ -127,6 +135,8 @@ def daily_report(spark: SparkSession, args: Namespace) -> None:
     )
     if args.csv_copy:
         write_tables(report, args.csv_copy, "csv")
+    if args.dashboard_copy:
+        write_table(export_for_dashboard(report, args.dashboard_copy), args.dashboard_copy, "Export_Account", "csv")
 
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
@@ -139,6 +149,11 @@ def explore(spark: SparkSession, args: Namespace) -> None:
     run_exploration(spark, args.input, args.output, args.input_format, _csv_format(args))
 
 
+def profile(spark: SparkSession, args: Namespace) -> None:
+    """Infer the types of a CSV extract's further columns, and profile every column."""
+    run_column_profile(spark, args.input, args.output, _csv_format(args))
+
+
 def estimate(spark: SparkSession, args: Namespace) -> None:
     """Estimate an extract's fence, city quartiles and client counts with sketches."""
     with _raw_payments(spark, args) as raw:
@@ -176,7 +191,7 @@ def score(spark: SparkSession, args: Namespace) -> None:
 
 def monitor(spark: SparkSession, args: Namespace) -> None:
     """Hold a daily report's risk model against the Parquet deliveries that came after it."""
-    run_monitoring(args.report, read_payments(spark, args.input), args.output)
+    run_monitoring(args.report, read_payments(spark, args.input), args.output, _run_time(args))
 
 
 def cross_validate(spark: SparkSession, args: Namespace) -> None:
@@ -209,6 +224,18 @@ def store_delivery(spark: SparkSession, args: Namespace) -> None:
         store.apply_delivery(read_payments(spark, args.input))
 
 
+def store_compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the folders of a store's deliveries into one. No result changes."""
+    with _store(spark, args) as store:
+        store.compact()
+
+
+def backfill(spark: SparkSession, args: Namespace) -> None:
+    """Reconstruct the figures that a daily run on each delivery day would have recorded."""
+    with _raw_payments(spark, args) as raw:
+        run_backfill(raw, read_payments(spark, args.feed), args.output, _policy(args))
+
+
 def stream_ingest(spark: SparkSession, args: Namespace) -> None:
     """Load CSV files as they land, each exactly once. Without --carry, the eight usual further columns are kept."""
     carried = DEFAULT_FORMAT.carried if args.carry is None else tuple(args.carry)
@@ -246,21 +273,24 @@ def stream_churn(spark: SparkSession, args: Namespace) -> None:
 
 
 _COMMANDS: dict[Callable[[SparkSession, Namespace], None], Sequence[str]] = {
-    daily_report: (*_EXTRACT, "--run-time", "--policy", "--csv-copy"),
+    daily_report: (*_EXTRACT, "--run-time", "--policy", "--csv-copy", "--dashboard-copy"),
     dashboard: ("--report", "--output", "--policy"),
     explore: _EXTRACT,
+    profile: ("--input", "--output", *_CSV),
     estimate: _EXTRACT,
     ingest: ("--input", "--output", *_CSV),
     export: (*_EXTRACT, "--output-format"),
     audit: (*_EXTRACT, "--run-time", "--policy"),
     churn: (*_EXTRACT, "--policy"),
     score: ("--model", "--input", "--output"),
-    monitor: ("--report", "--input", "--output"),
+    monitor: ("--report", "--input", "--output", "--run-time"),
     cross_validate: (*_EXTRACT, "--policy"),
     forecast: (*_EXTRACT, "--test-from", "--run-time", "--policy"),
     cluster: (*_EXTRACT, "--policy"),
     store_extract: ("--input", "--output", "--run-time", "--policy", "--copy"),
     store_delivery: ("--input", "--output", "--run-time", "--policy", "--copy"),
+    store_compact: ("--output", "--run-time", "--policy", "--copy"),
+    backfill: (*_EXTRACT, "--feed", "--policy"),
     stream_ingest: (*_STREAM, *_CSV),
     stream_clean: _STREAM,
     stream_quality: (*_STREAM, "--policy"),

@@ -10,12 +10,19 @@ from pyspark.sql import functions as F
 _MONTHS = "January February March April May June July August September October November December".split()
 _WEEKDAYS = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
 
+DELIVERY_HOUR = 8
+
 
 def wall_clock(moment: datetime) -> Column:
     """A timestamp literal without a zone. ``lit`` would read the moment in the machine's zone."""
     return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
 
 
+def delivery_time(day: Column) -> Column:
+    """When a day's delivery is in. A payment dated after that lies in the future."""
+    return day.cast("timestamp_ntz") + F.make_dt_interval(hours=F.lit(DELIVERY_HOUR))
+
+
 def epoch_seconds(moment: Column) -> Column:
     """Seconds on the wall clock since 1970-01-01 00:00:00."""
     return (moment - wall_clock(datetime(1970, 1, 1))).cast("decimal(18, 6)").cast("double")

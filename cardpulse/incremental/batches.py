@@ -1,13 +1,15 @@
 """Parquet tables that grow batch by batch.
 
 Every batch has its own folder, ``batch=<n>``, and counts only once its marker file is there. A batch
-that failed is simply written again, and no write touches the files that it reads.
+that failed is simply written again, and no write touches the files that it reads. The marker names the first batch
+that a reader still needs, so the table's folder is never listed.
 """
 
 from __future__ import annotations
 
-import re
+import json
 from collections.abc import Callable, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,59 +17,81 @@ from pyspark.sql.types import StructType
 
 from cardpulse.operators.cleaning import keep_first
 from cardpulse.operators.reshape import stacked
-from cardpulse.sources import filesystem
+from cardpulse.operators.skew import possibly_among
+from cardpulse.schema import quoted
+from cardpulse.sources.filesystem import child, read_json, write_text
 
 BATCH = "batch"
 SNAPSHOT_EVERY = 16
 
-_MARKER = re.compile(rf"/{BATCH}=(\d+)/_COMMITTED_(SNAPSHOT|CHANGES)$")
+_MARKER = "_COMMITTED"
+# Only a place to start looking; the markers decide.
+_LATEST = "_LATEST"
 
 
 class BatchTable:
     """Rows appended in numbered batches. A batch written as a snapshot supersedes all before it."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
         self._spark = spark
         self._path = path
-        self._schema: StructType | None = None
+        self._partition_by = list(partition_by)
 
-    def _folder(self, batch_id: int | str) -> str:
-        return filesystem.child(self._path, f"{BATCH}={batch_id}")
+    def _folder(self, batch_id: int, compacted: bool = False) -> str:
+        return child(self._path, f"{BATCH}={batch_id}{'-compacted' * compacted}")
 
-    def _commits(self) -> dict[int, bool]:
-        """The committed batches in order, each with whether it is a snapshot."""
-        markers = filesystem.glob(self._spark, filesystem.child(self._folder("*"), "_COMMITTED_*"))
-        return dict(sorted((int(match[1]), match[2] == "SNAPSHOT") for match in map(_MARKER.search, markers) if match))
+    def _marker(self, batch_id: int, compacted: bool = False) -> dict[str, Any]:
+        return read_json(self._spark, child(self._folder(batch_id, compacted), _MARKER))
 
-    def _load(self, batch_ids: Sequence[int]) -> DataFrame:
-        reader = self._spark.read.option("basePath", self._path)
-        return (reader.schema(self._schema) if self._schema else reader).parquet(*map(self._folder, batch_ids))
+    def _state(self, batch_id: int) -> dict[str, Any]:
+        """As of a batch: the ``schema``, the ``first`` batch to read, and whether that one is ``compacted``."""
+        state = self._marker(batch_id, compacted=True) or self._marker(batch_id)
+        if not state:
+            raise FileNotFoundError(f"No batch {max(batch_id, 0)} has been written to {self._path}")
+        return state
+
+    def _commit(self, rows: DataFrame, folder: str, start: Mapping[str, Any]) -> None:
+        rows.write.parquet(folder, "overwrite", self._partition_by or None)
+        write_text(self._spark, child(folder, _MARKER), json.dumps({**start, "schema": rows.schema.jsonValue()}))
+
+    def _load(self, folders: Sequence[str], marker: Mapping[str, Any]) -> DataFrame:
+        schema = StructType.fromJson(marker["schema"]).add(BATCH, "string")
+        rows = self._spark.read.option("basePath", self._path).schema(schema).parquet(*folders)
+        number = F.substring_index(BATCH, "-", 1).cast("int")
+        return rows.select(*map(quoted, schema.names)).withColumn(BATCH, number)
 
     def next_batch(self) -> int:
         """The number after the last committed batch."""
-        return max(self._commits(), default=-1) + 1
+        number = read_json(self._spark, child(self._path, _LATEST)).get(BATCH, 0)
+        while self._marker(number):
+            number += 1
+        return number
 
     def write(self, batch_id: int, rows: DataFrame, snapshot: bool = False) -> None:
         """Write the next batch, or the last one again."""
         expected = self.next_batch()
         if batch_id not in (expected - 1, expected):
             raise ValueError(f"{self._path} expects batch {expected}, not {batch_id}; is the checkpoint its own?")
-        rows.write.parquet(self._folder(batch_id), mode="overwrite")
-        marker = "_COMMITTED_SNAPSHOT" if snapshot else "_COMMITTED_CHANGES"
-        filesystem.write_text(self._spark, filesystem.child(self._folder(batch_id), marker), "")
-        self._schema = rows.schema
+        start = {"first": batch_id, "compacted": False} if snapshot or not batch_id else self._state(batch_id - 1)
+        self._commit(rows, self._folder(batch_id), start)
+        write_text(self._spark, child(self._path, _LATEST), json.dumps({BATCH: batch_id}))
+
+    def compact(self, rows: DataFrame) -> None:
+        """Store ``rows`` in one folder that stands in for all batches so far. Batch numbers don't change."""
+        last = self.next_batch() - 1
+        if not self._marker(last, compacted=True):
+            self._commit(rows, self._folder(last, compacted=True), {"first": last, "compacted": True})
 
     def batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch."""
-        return self._load([batch_id]).drop(BATCH)
+        return self._load([self._folder(batch_id)], self._state(batch_id)).drop(BATCH)
 
     def history(self, through: int | None = None) -> DataFrame:
-        """The rows from the last snapshot on, as of a batch or of now, each with its ``batch``."""
-        commits = {number: kind for number, kind in self._commits().items() if through is None or number <= through}
-        if not commits:
-            raise FileNotFoundError(f"No batch has been written to {self._path}")
-        start = max((number for number, is_snapshot in commits.items() if is_snapshot), default=0)
-        return self._load([number for number in commits if number >= start])
+        """The rows from the last snapshot or compaction on, as of a batch or of now, each with its ``batch``."""
+        through = self.next_batch() - 1 if through is None else through
+        state = self._state(through)
+        later = map(self._folder, range(state["first"] + 1, through + 1))
+        return self._load([self._folder(state["first"], state["compacted"]), *later], state)
 
     def read(self, through: int | None = None) -> DataFrame:
         """The table as of a batch or of now."""
@@ -106,9 +130,11 @@ class KeyedTable:
             changes = self._current(stacked([earlier, changes.withColumn(BATCH, F.lit(batch_id))]))
         self._versions.write(batch_id, changes, is_snapshot)
 
-    def read(self) -> DataFrame:
-        """The table as of its last batch."""
-        return self._current(self._versions.history()).drop("_removed")
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table as of its last batch. Given some of its key columns as ``near``, those rows and few others."""
+        versions = self._versions.history()
+        wanted = versions if near is None else possibly_among(versions, near, near.columns)
+        return self._current(wanted).drop("_removed")
 
 
 class AggregateTable(KeyedTable):

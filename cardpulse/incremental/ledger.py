@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardpulse.functions.dates import month_index
 from cardpulse.incremental.batches import BatchTable
+from cardpulse.incremental.id_index import ID_KEY, IdIndex, with_id_key
 from cardpulse.operators.cleaning import PAYMENT_KEY, keep_first, keep_positive
 from cardpulse.operators.skew import broadcast_if_small, join_on, possibly_among
 from cardpulse.session import cached
 
 _DISPLACES = "_displaces"
 
+# The folders within a batch.
+_IS_DISPLACING = "is_displacing"
+_MONTH = "payment_month"
+
 
 @dataclass(frozen=True)
 class Changes:
@@ -32,24 +38,18 @@ class PaymentLedger:
     of the row it displaces, and readers leave that one out.
     """
 
+    _FOLDERS = (_IS_DISPLACING,)
+
     def __init__(self, spark: SparkSession, path: str, order: Sequence[str]) -> None:
-        self._rows = BatchTable(spark, path)
+        self._rows = BatchTable(spark, path, self._FOLDERS)
         self._order = list(order)
 
     def next_batch(self) -> int:
         """The number after the last merged batch."""
         return self._rows.next_batch()
 
-    def merge(self, batch_id: int, rows: DataFrame) -> None:
-        """Add the rows that come before every stored row of their id. Merging rows again adds nothing.
-
-        The stored ids are scanned, but only those that the new rows may share are shuffled.
-        """
-        rivals = possibly_among(self._rows.read(batch_id - 1), rows, PAYMENT_KEY) if batch_id else None
-        self._append(batch_id, keep_first(rows, PAYMENT_KEY, self._order), rivals)
-
     def merge_leaders(self, batch_id: int, leaders: DataFrame) -> None:
-        """Like ``merge``, for rows already known to be the first of their id so far.
+        """Add rows that are already known to be the first of their id so far. Merging rows again adds nothing.
 
         These can only repeat or displace stored rows that are not before them, so older files are skipped.
         """
@@ -59,22 +59,36 @@ class PaymentLedger:
         with cached(leaders):
             leading = F.col(self._order[0])
             recent = self._rows.read(batch_id - 1).where(leading >= leaders.agg(F.min(leading)).first()[0])
-            self._append(batch_id, leaders, possibly_among(recent, leaders, PAYMENT_KEY))
+            self._append(batch_id, leaders, with_id_key(possibly_among(recent, leaders, PAYMENT_KEY)))
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Rows with the columns that they are stored with."""
+        if _DISPLACES not in rows.columns:
+            rows = rows.withColumn(_DISPLACES, F.when(F.lit(False), F.struct(*self._order)))
+        return rows.withColumn(_IS_DISPLACING, F.col(_DISPLACES).isNotNull())
 
     def _append(self, batch_id: int, firsts: DataFrame, rivals: DataFrame | None) -> None:
         """Store those of ``firsts`` that come before all stored ``rivals`` with their id."""
-        position = F.struct(*self._order)
-        if rivals is None:
-            self._rows.write(batch_id, firsts.withColumn(_DISPLACES, F.when(F.lit(False), position)))
-            return
-        held = rivals.groupBy(*PAYMENT_KEY).agg(F.min(position).alias(_DISPLACES))
-        is_first = F.col(_DISPLACES).isNull() | (position < F.col(_DISPLACES))
-        self._rows.write(batch_id, join_on(firsts, held, PAYMENT_KEY, "left").where(is_first))
+        if rivals is not None:
+            position = F.struct(*self._order)
+            held = rivals.groupBy(ID_KEY).agg(F.min(position).alias(_DISPLACES))
+            is_first = F.col(_DISPLACES).isNull() | (position < F.col(_DISPLACES))
+            firsts = with_id_key(firsts).join(held, ID_KEY, "left").where(is_first).drop(ID_KEY)
+        self._rows.write(batch_id, self._arranged(firsts))
 
     @staticmethod
     def _displaced_positions(rows: DataFrame) -> DataFrame | None:
-        positions = rows.where(F.col(_DISPLACES).isNotNull()).select(f"{_DISPLACES}.*")
-        return broadcast_if_small(positions) if positions.count() else None
+        positions = rows.where(_IS_DISPLACING).select(f"{_DISPLACES}.*")
+        return None if positions.isEmpty() else broadcast_if_small(positions)
+
+    def _payments(self, rows: DataFrame) -> DataFrame:
+        return rows.drop(_DISPLACES, *self._FOLDERS)
+
+    def _firsts(self, through: int | None = None) -> DataFrame:
+        """The stored rows that no later batch has displaced."""
+        rows = self._rows.read(through)
+        positions = self._displaced_positions(rows)
+        return rows if positions is None else join_on(rows, positions, self._order, "left_anti")
 
     def changes(self, batch_id: int) -> Changes:
         """What one batch changed. Rows with bad amounts are included."""
@@ -82,13 +96,49 @@ class PaymentLedger:
         positions = self._displaced_positions(added) if batch_id else None
         displaced = None
         if positions is not None:
-            displaced = self._rows.read(batch_id - 1).join(positions, self._order, "left_semi").drop(_DISPLACES)
-        return Changes(added.drop(_DISPLACES), displaced)
+            displaced = self._payments(self._rows.read(batch_id - 1).join(positions, self._order, "left_semi"))
+        return Changes(self._payments(added), displaced)
 
     def cleaned(self, through: int | None = None) -> DataFrame:
         """The cleaned payments as of a batch or of now."""
-        rows = self._rows.read(through)
-        positions = self._displaced_positions(rows)
-        if positions is not None:
-            rows = join_on(rows, positions, self._order, "left_anti")
-        return keep_positive(rows.drop(_DISPLACES))
+        return keep_positive(self._payments(self._firsts(through)))
+
+    def compact(self) -> None:
+        """Rewrite all batches as one, without the displaced rows. No reader's result changes."""
+        self._rows.compact(self._arranged(self._payments(self._firsts())))
+
+
+class IndexedLedger(PaymentLedger):
+    """A ledger for deliveries about which nothing is known beforehand.
+
+    Payments lie in folders by month, and their ids in a bucketed index. A merge scans that narrow index where it
+    lies and shuffles only the delivery.
+    """
+
+    _FOLDERS = (_IS_DISPLACING, _MONTH)
+
+    def __init__(self, spark: SparkSession, path: str, index_path: str, order: Sequence[str]) -> None:
+        super().__init__(spark, path, order)
+        self._index = IdIndex(spark, index_path)
+
+    def _entries(self, rows: DataFrame) -> DataFrame:
+        return with_id_key(rows).select(ID_KEY, *self._order)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return super()._arranged(rows).withColumn(_MONTH, month_index(F.col("date"))).hint("rebalance", _MONTH)
+
+    def merge(self, batch_id: int, rows: DataFrame) -> None:
+        """Add the rows that come before every stored row of their id. Merging rows again adds nothing."""
+        for earlier in range(self._index.next_batch(), batch_id):
+            self._index.add(earlier, self._entries(self._rows.batch(earlier)))
+        rivals = self._index.matching(rows, batch_id - 1) if batch_id else None
+        self._append(batch_id, keep_first(rows, PAYMENT_KEY, self._order), rivals)
+
+    def cleaned_in(self, months: Callable[[Column], Column], through: int) -> DataFrame:
+        """The cleaned payments whose ``month_index`` meets a condition. Other months aren't read."""
+        return keep_positive(self._payments(self._firsts(through).where(months(F.col(_MONTH)))))
+
+    def compact(self) -> None:
+        """Also rebuild the index, with as many buckets as the ledger needs by now."""
+        super().compact()
+        self._index.rebuild(self.next_batch() - 1, self._entries(self._rows.read()))

@@ -1,4 +1,4 @@
-"""The tables that the delivery job keeps current: client profiles, the monthly trend and health scores.
+"""The tables that the delivery job keeps current: client profiles and their history, the trend and the scores.
 
 Each follows a ledger whose rows are ordered by ``origin`` and ``seq``.
 """
@@ -12,15 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardpulse.config import DEFAULT_POLICY, Policy
-from cardpulse.functions.dates import wall_clock
+from cardpulse.functions.dates import month_index, wall_clock
 from cardpulse.functions.numeric import number
 from cardpulse.incremental.batches import BatchTable, KeyedTable
-from cardpulse.incremental.ledger import PaymentLedger
+from cardpulse.incremental.ledger import Changes, IndexedLedger
 from cardpulse.incremental.summaries import ClientSummary, Measure
-from cardpulse.operators.cleaning import FEED, MERGED_ORDER, keep_positive
+from cardpulse.operators.cleaning import FEED, MERGED_ORDER, dated_up_to, keep_positive
 from cardpulse.operators.features import highest_income, with_health_score
+from cardpulse.operators.profile_history import PROFILE, profile_versions
+from cardpulse.operators.reshape import stacked
 from cardpulse.operators.segments import month_totals
+from cardpulse.operators.skew import attach
 from cardpulse.sources.filesystem import child
+from cardpulse.sources.workspace import checkpointed
 
 
 class LedgerView(Protocol):
@@ -29,13 +33,17 @@ class LedgerView(Protocol):
     def next_batch(self) -> int:
         """The first ledger batch that the table doesn't reflect yet."""
 
-    def update(self, ledger: PaymentLedger, batch_id: int) -> None:
+    def update(self, ledger: IndexedLedger, batch_id: int) -> None:
         """Reflect one more batch."""
 
     def read(self) -> DataFrame:
         """The table as stored."""
 
 
+def _changed_payments(changes: Changes) -> DataFrame:
+    return keep_positive(stacked(part for part in (changes.added, changes.displaced) if part is not None))
+
+
 class LatestProfiles(ClientSummary):
     """Each client's latest known income, debt, credit score and cards, with their activity.
 
@@ -43,12 +51,10 @@ class LatestProfiles(ClientSummary):
     Rows dated after ``as_of`` are taken to be misdated and never count.
     """
 
-    ATTRIBUTES = ("yearly_income", "total_debt", "credit_score", "num_credit_cards")
-
     def __init__(self, spark: SparkSession, folder: str, as_of: datetime) -> None:
         dated = {
             name: Measure(F.max, F.when(F.col(name).isNotNull(), F.struct("date", *MERGED_ORDER, name)))
-            for name in self.ATTRIBUTES
+            for name in PROFILE
         }
         activity = {
             "last_date": Measure(F.max, F.col("date")),
@@ -59,7 +65,50 @@ class LatestProfiles(ClientSummary):
 
     def read(self) -> DataFrame:
         """One profile per client."""
-        return self.entries().withColumns({name: F.col(name)[name] for name in self.ATTRIBUTES})
+        return self.entries().withColumns({name: F.col(name)[name] for name in PROFILE})
+
+
+class ProfileHistory:
+    """Every version of each client's income, debt, credit score and cards, with the period in which it held.
+
+    Rows dated after ``as_of`` are taken to be misdated and never count.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, as_of: datetime) -> None:
+        self._table = KeyedTable(spark, child(folder, "profile_history"), ["client_id", "valid_from"])
+        self._as_of = as_of
+
+    def _counted(self, payments: DataFrame) -> DataFrame:
+        dated = dated_up_to(payments.dropna(subset="client_id"), self._as_of)
+        return dated.select("client_id", "date", *MERGED_ORDER, *PROFILE)
+
+    def next_batch(self) -> int:
+        """The first ledger batch that the table doesn't reflect yet."""
+        return self._table.next_batch()
+
+    def update(self, ledger: IndexedLedger, batch_id: int) -> None:
+        """Restate each touched client from their earliest changed date on.
+
+        The version that held just before that date stands in for all earlier payments, which aren't read again.
+        """
+        changed = self._counted(_changed_payments(ledger.changes(batch_id)))
+        if not batch_id:
+            self._table.upsert(batch_id, profile_versions(changed, MERGED_ORDER))
+            return
+        touched, since = checkpointed(changed.groupBy("client_id").agg(F.min("date").alias("since"))), F.col("since")
+        first_month = touched.agg(F.min(month_index(since))).first()[0]
+        recent = self._counted(ledger.cleaned_in(lambda month: month >= F.lit(first_month), batch_id))
+        payments = attach(recent, touched, ["client_id"]).where(F.col("date") >= since)
+
+        stored = attach(self._table.read(near=touched.select("client_id")), touched, ["client_id"])
+        stale = checkpointed(stored.where(F.coalesce("valid_to", since) >= since))
+        openings = stale.where(F.col("valid_from") < since).withColumnRenamed("valid_from", "date")
+        restated = profile_versions(stacked([payments, openings]), MERGED_ORDER)
+        self._table.upsert(batch_id, restated, cleared=stale.select(*self._table.keys))
+
+    def read(self) -> DataFrame:
+        """One row per client and version. The current one has no ``valid_to``."""
+        return self._table.read()
 
 
 class MonthlyTrend:
@@ -72,22 +121,20 @@ class MonthlyTrend:
         """The first ledger batch that the table doesn't reflect yet."""
         return self._table.next_batch()
 
-    def update(self, ledger: PaymentLedger, batch_id: int) -> None:
-        """Replace the touched months, add the new ones and leave the others as they are."""
-        calendar = {"year": F.year("date"), "month": F.month("date")}
-
-        def months_of(payments: DataFrame) -> DataFrame:
-            return keep_positive(payments).withColumns(calendar).select(*calendar).dropna().distinct()
-
-        rows, maybe_emptied = ledger.cleaned(batch_id), None
+    def update(self, ledger: IndexedLedger, batch_id: int) -> None:
+        """Replace the touched months and add the new ones. The others are neither read nor written."""
+        maybe_emptied = None
         if batch_id:
             changes = ledger.changes(batch_id)
-            touched = months_of(changes.added)
+            months = _changed_payments(changes).select(month_index(F.col("date"))).dropna().distinct()
+            # The calendar bounds this list.
+            touched = [index for (index,) in months.collect()]
+            rows = ledger.cleaned_in(lambda month: month.isin(touched), batch_id)
             if changes.displaced is not None:
-                maybe_emptied = months_of(changes.displaced)
-                touched = touched.union(maybe_emptied)
-            # The calendar bounds this broadcast.
-            rows = rows.withColumns(calendar).join(F.broadcast(touched), list(calendar), "left_semi")
+                dated = keep_positive(changes.displaced).dropna(subset="date")
+                maybe_emptied = dated.select(F.year("date").alias("year"), F.month("date").alias("month")).distinct()
+        else:
+            rows = ledger.cleaned(batch_id)
         delivered = F.col("origin") == FEED
         status = F.when(F.bool_and(delivered), "new").when(F.bool_or(delivered), "restated").otherwise("unchanged")
         self._table.upsert(batch_id, month_totals(rows, status=status), cleared=maybe_emptied)
@@ -119,7 +166,7 @@ class HealthScores:
         """The first ledger batch that the table doesn't reflect yet."""
         return self._table.next_batch()
 
-    def update(self, ledger: PaymentLedger, batch_id: int) -> None:
+    def update(self, ledger: IndexedLedger, batch_id: int) -> None:
         """Score the rows of one batch, and restate the stored ones if they are affected."""
         changes = ledger.changes(batch_id)
         arrived = keep_positive(changes.added).select(*self._INPUTS)

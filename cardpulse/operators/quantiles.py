@@ -13,14 +13,13 @@ steps read the same shuffle.
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardpulse.functions.aggregates import row_count
-from cardpulse.operators.reshape import melted
 from cardpulse.operators.skew import join_on
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -104,13 +103,42 @@ def exact_quantiles(
     are broadcast without ``by``, or if the caller has bounded the groups and says so in ``few_groups``.
     """
     counts = _value_counts(rows, name, by)
-    search = (*by, "probability")
-    wanted = _holds_position((F.col("n") - 1) * F.col("probability"))
 
-    def values_in(cells: DataFrame, cell: str) -> DataFrame:
-        chosen = cells.where(wanted).drop("up_to")
+    def values_in(chosen: DataFrame, cell: str) -> DataFrame:
         return join_on(counts, F.broadcast(chosen) if few_groups or not by else chosen, [*by, cell])
 
+    return _search(counts, values_in, probabilities, by)
+
+
+def quantiles_over_time(rows: DataFrame, name: str, probabilities: Mapping[str, float]) -> DataFrame:
+    """``(step, n, *probabilities)``, where a row counts at every step from its ``first_step`` to its ``last_step``.
+
+    The caller must have bounded the steps. No row is copied to its steps; only coarse cells are, and the few values
+    that lie in a chosen one.
+    """
+    span = ("first_step", "last_step")
+    counts = _value_counts(rows, name, span)
+    cells = counts.groupBy(*span, "coarse_cell").agg(F.sum("copies").alias("copies"))
+
+    def values_in(chosen: DataFrame, cell: str) -> DataFrame:
+        return join_on(counts, F.broadcast(chosen), [cell]).where(F.col("step").between(*map(F.col, span)))
+
+    return _search(cells.withColumn("step", F.explode(F.sequence(*span))), values_in, probabilities, ["step"])
+
+
+def _search(
+    counts: DataFrame,
+    values_in: Callable[[DataFrame, str], DataFrame],
+    probabilities: Mapping[str, float],
+    by: Sequence[str],
+) -> DataFrame:
+    """Narrow down from the ``copies`` per group and coarse cell. ``values_in`` joins chosen cells to their values."""
+    search = (*by, "probability")
+
+    def subdivided(cells: DataFrame, cell: str, finer: str) -> DataFrame:
+        chosen = cells.where(_holds_position((F.col("n") - 1) * F.col("probability"))).drop("up_to")
+        return _subdivide(values_in(chosen, cell), (*search, "n"), finer)
+
     in_order = Window.partitionBy(*search).orderBy("coarse_cell")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     coarse = (
@@ -120,8 +148,7 @@ def exact_quantiles(
         .withColumns({"n": F.sum("copies").over(whole), "up_to": F.sum("copies").over(in_order)})
         .transform(_with_below)
     )
-    fine = _subdivide(values_in(coarse, "coarse_cell"), (*search, "n"), "fine_cell")
-    ranked = _subdivide(values_in(fine, "fine_cell"), (*search, "n"), "value")
+    ranked = subdivided(subdivided(coarse, "coarse_cell", "fine_cell"), "fine_cell", "value")
     return ranked.groupBy(*by).agg(
         F.coalesce(F.max("n"), F.lit(0)).alias("n"),
         *(_ranked_quantile(probability, F.col("n")).alias(label) for label, probability in probabilities.items()),
@@ -145,21 +172,3 @@ def with_small_group_quantiles(
         return _interpolated(F.min(neighbour).over(whole), F.max(neighbour).over(whole), position)
 
     return ranked.withColumns({label: quantile(p) for label, p in probabilities.items()}).drop("_rank")
-
-
-def equal_count_edges(rows: DataFrame, values: Mapping[str, Column], bins: int) -> dict[str, list[float]]:
-    """For each named double, the rising lower edges of at most ``bins`` bins with about equally many rows.
-
-    The edges come from one pass of counts per coarse cell. Unlike those of a sketch, they don't depend
-    on how the rows are partitioned. A value that is frequent enough gets a bin of its own.
-    """
-    cells = (
-        melted(rows, values)
-        .groupBy("column_name", _cell("coarse_cell"))
-        .agg(row_count().alias("copies"), F.min("value").alias("edge"))
-    )
-    in_order = Window.partitionBy("column_name").orderBy("coarse_cell")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    middle = (F.sum("copies").over(in_order) - F.col("copies") / 2) / F.sum("copies").over(whole)
-    lowest = cells.withColumn("bin", F.floor(middle * bins)).groupBy("column_name", "bin").min("edge").collect()
-    return {name: sorted(edge for column_name, _, edge in lowest if column_name == name) for name in values}

@@ -7,11 +7,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardpulse.incremental.ledger import PaymentLedger
+from cardpulse.config import DEFAULT_POLICY, Policy
+from cardpulse.incremental.ledger import IndexedLedger
 from cardpulse.incremental.views import LedgerView
 from cardpulse.operators.cleaning import EXTRACT, FEED, MERGED_ORDER, with_origin
+from cardpulse.operators.mornings import morning_figures
 from cardpulse.session import run_concurrently
 from cardpulse.sources.filesystem import child
+from cardpulse.sources.tables import write_table
 
 
 class PaymentStore:
@@ -23,7 +26,7 @@ class PaymentStore:
 
     def __init__(self, spark: SparkSession, folder: str, views: Sequence[LedgerView] = ()) -> None:
         self._spark = spark
-        self._ledger = PaymentLedger(spark, child(folder, "payments"), MERGED_ORDER)
+        self._ledger = IndexedLedger(spark, child(folder, "payments"), child(folder, "payment_ids"), MERGED_ORDER)
         self._views = views
 
     def apply_extract(self, extract: DataFrame) -> None:
@@ -38,10 +41,24 @@ class PaymentStore:
         """The cleaned payments: ``origin``, ``seq`` and the payment columns."""
         return self._ledger.cleaned()
 
+    def compact(self) -> None:
+        """Merge the folders of all deliveries so far into one, so that later runs list and open fewer files."""
+        self._update_views()
+        self._ledger.compact()
+
     def _apply(self, rows: DataFrame) -> None:
         self._ledger.merge(self._ledger.next_batch(), rows)
+        self._update_views()
+
+    def _update_views(self) -> None:
         run_concurrently(self._spark, *(partial(self._catch_up, view) for view in self._views))
 
     def _catch_up(self, view: LedgerView) -> None:
         for batch_id in range(view.next_batch(), self._ledger.next_batch()):
             view.update(self._ledger, batch_id)
+
+
+def run_backfill(extract: DataFrame, feed: DataFrame, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Write the ``run_history`` that a daily run on each delivery day would have left, and return it as read back."""
+    with morning_figures(extract, feed, policy) as figures:
+        return write_table(figures, folder, "run_history")

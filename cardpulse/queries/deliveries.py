@@ -8,14 +8,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardpulse.incremental.views import HealthScores, LatestProfiles, LedgerView, MonthlyTrend
+from cardpulse.incremental.views import HealthScores, LatestProfiles, LedgerView, MonthlyTrend, ProfileHistory
 from cardpulse.operators import alerts
 from cardpulse.operators.cleaning import EXTRACT, clean_merged
 from cardpulse.operators.features import with_stress_flag
-from cardpulse.plans.deliveries import PaymentStore
+from cardpulse.operators.profile_history import PROFILE
+from cardpulse.plans.deliveries import PaymentStore, run_backfill
 from cardpulse.queries.inputs import FEED_END, raw_payments, stored_feed
 from cardpulse.queries.reports import MONTH_MEASURES_SQL
-from cardpulse.queries.shared_sql import MERGED_SQL, sql_with_features
+from cardpulse.queries.shared_sql import FEED_SQL, MERGED_SQL, RAW_SQL, sql_with_features
 from cardpulse.schema import CARRIED_COLUMNS, ROW_SEQ
 from cardpulse.sources.feed import delivery_periods
 from cardpulse.sources.workspace import new_folder
@@ -65,6 +66,61 @@ SELECT client_id,
 FROM merged WHERE client_id IS NOT NULL AND date <= TIMESTAMP '{FEED_END}' GROUP BY client_id"""
 
 
+def client_profile_history(spark: SparkSession, data_dir: str, as_of: datetime = FEED_END) -> DataFrame:
+    """The stored versions of each client's income, debt, credit score and cards, as restated by all deliveries."""
+    return _refreshed(ProfileHistory(spark, new_folder(spark, "history"), as_of), spark, data_dir, repeat_last=True)
+
+
+PROFILE_HISTORY_SQL = f"""
+WITH {MERGED_SQL},
+profiles AS (
+    SELECT client_id, date AS valid_from,
+        {", ".join(f"last({name} IGNORE NULLS) OVER so_far AS {name}" for name in PROFILE)}
+    FROM merged WHERE client_id IS NOT NULL AND date <= TIMESTAMP '{FEED_END}'
+    WINDOW so_far AS (PARTITION BY client_id ORDER BY date, origin, seq)
+    QUALIFY lead(date) OVER so_far IS DISTINCT FROM date),
+versions AS (
+    SELECT * FROM profiles WINDOW in_time AS (PARTITION BY client_id ORDER BY valid_from)
+    QUALIFY row_number() OVER in_time = 1
+        OR {" OR ".join(f"lag({name}) OVER in_time IS DISTINCT FROM {name}" for name in PROFILE)})
+SELECT client_id, valid_from, lead(valid_from) OVER (PARTITION BY client_id ORDER BY valid_from) AS valid_to,
+    {", ".join(PROFILE)}
+FROM versions"""
+
+
+def daily_run_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures that each morning's run would have recorded from the extract and the deliveries received by then."""
+    return run_backfill(raw_payments(spark, data_dir), stored_feed(spark, data_dir), new_folder(spark, "backfill"))
+
+
+MORNING_FIGURES_SQL = f"""
+WITH {RAW_SQL}, {FEED_SQL},
+arrivals AS (
+    SELECT DATE '0001-01-01' AS arrived, 0 AS origin, row_seq AS seq, * FROM raw
+    UNION ALL BY NAME SELECT delivery_date AS arrived, 1 AS origin, feed_seq AS seq, * FROM feed),
+firsts AS (
+    SELECT run_date, count(*) OVER (PARTITION BY run_date) AS loaded_rows,
+        client_id, date, amount, use_chip, current_age, yearly_income, total_debt, credit_score
+    FROM (SELECT DISTINCT delivery_date AS run_date FROM feed) JOIN arrivals ON arrived <= run_date
+    QUALIFY row_number() OVER (PARTITION BY run_date, transaction_id ORDER BY origin, seq) = 1),
+mornings AS (
+    SELECT run_date, max(loaded_rows) AS loaded_rows, max(yearly_income) FILTER (amount > 0) AS top_income,
+        quantile_cont(amount, 0.25) FILTER (amount > 0) AS q1, quantile_cont(amount, 0.75) FILTER (amount > 0) AS q3,
+        q3 + 1.5 * (q3 - q1) AS upper_fence
+    FROM firsts GROUP BY run_date),
+cleaned AS (SELECT firsts.*, top_income FROM firsts JOIN mornings USING (run_date) WHERE amount > 0),
+featured AS ({sql_with_features("cleaned", "top_income")})
+SELECT run_date, mornings.loaded_rows, count(amount) AS clean_rows,
+    count(*) FILTER (date > run_date + INTERVAL 8 HOUR) AS future_dates, coalesce(sum(amount), 0) AS total_value,
+    count(DISTINCT client_id) AS unique_clients, avg(financial_health_score) AS avg_health_score,
+    count(*) FILTER (health_tier = 'Healthy') AS healthy_rows,
+    count(*) FILTER (health_tier = 'At Risk') AS at_risk_rows,
+    upper_fence, count(*) FILTER (amount > upper_fence + 1e-6) AS large_rows,
+    count(*) FILTER (financial_stress_flag) AS stressed_rows,
+    count(DISTINCT client_id) FILTER (financial_stress_flag) AS early_warning_clients
+FROM mornings LEFT JOIN featured USING (run_date) GROUP BY run_date, mornings.loaded_rows, upper_fence"""
+
+
 def monthly_trend_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored monthly trend after all deliveries, with the months that late payments restated."""
     return _refreshed(MonthlyTrend(spark, new_folder(spark, "trend")), spark, data_dir)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cardpulse.config import DEFAULT_POLICY, Policy
 from cardpulse.functions.aggregates import total
+from cardpulse.functions.dates import delivery_time
 from cardpulse.functions.numeric import holds
 from cardpulse.incremental.batches import AggregateTable
 from cardpulse.incremental.ledger import PaymentLedger
@@ -24,9 +25,6 @@ from cardpulse.sources.filesystem import child
 from cardpulse.streaming.jobs import StreamJob
 from cardpulse.streaming.replays import first_arrivals
 
-# The hour of the delivery day after which a payment's date lies in the future.
-DELIVERY_HOUR = 8
-
 # A batch holds rows of several kinds. At equal feed_seq they sort in this order.
 _KIND = "_kind"
 _PAYMENT, _LOWEST_SEQ, _FIRST_COPY = range(3)
@@ -83,8 +81,7 @@ class QualityCounts(CleanFeed):
         self._table = AggregateTable(spark, child(folder, "quality_counts"), ["delivery_date"], sums)
 
     def payments(self, feed: DataFrame) -> DataFrame:
-        delivered_at = F.col("delivery_date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.lit(DELIVERY_HOUR))
-        checks = findings(feed, delivered_at, self._policy)
+        checks = findings(feed, delivery_time(F.col("delivery_date")), self._policy)
         return feed.withColumns(checks).select(FEED_SEQ, "delivery_date", *PAYMENT_KEY, "amount", *checks)
 
     def batch_rows(self, stream: DataFrame) -> DataFrame:

@@ -46,6 +46,12 @@ def inbox(small_dir, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def files(spark, small_dir):
+    with restored_csv_folder(spark, small_dir) as folder:
+        yield folder
+
+
 @pytest.fixture
 def assert_written(spark, small_dir):
     def check(folder, **definitions):
@@ -55,16 +61,17 @@ def assert_written(spark, small_dir):
     return check
 
 
-def test_a_report_from_csv_equals_one_from_the_ingested_table(spark, small_dir, policy, tmp_path):
-    files, common = restored_csv_folder(spark, small_dir), {"run_time": REPORT_TIME, "policy": policy}
+def test_a_report_from_csv_equals_one_from_the_ingested_table(spark, files, policy, tmp_path):
+    common = {"run_time": REPORT_TIME, "policy": policy}
     assert run("daily-report", input=files, output=tmp_path / "a", csv_copy=tmp_path / "copy", **common) == 0
     assert run("ingest", input=files, output=tmp_path) == 0
     ingested = {"input": tmp_path / "payments", "input_format": "parquet"}
-    assert run("daily-report", **ingested, output=tmp_path / "b", **common) == 0
+    assert run("daily-report", **ingested, output=tmp_path / "b", dashboard_copy=tmp_path / "board", **common) == 0
     direct, via_table = (read_report(spark, str(tmp_path / name)) for name in "ab")
     for name in REPORT_TABLES:
         assert_same_frames(direct[name], via_table[name])
     assert {path.parent.name for path in (tmp_path / "copy").glob("*/*.csv")} == set(REPORT_TABLES)
+    assert next((tmp_path / "board" / "KPI_Summary").glob("*.csv")).read_text().startswith("KPI,Value\n")
 
 
 def test_dashboard(report, tmp_path, assert_written):
@@ -93,6 +100,8 @@ def test_explore(extract, tmp_path, assert_written):
     assert run("explore", **extract, output=tmp_path) == 0
     assert_written(
         tmp_path,
+        overview=profiling.DATASET_OVERVIEW_SQL,
+        first_rows=profiling.PREVIEW_ROWS_SQL,
         column_profile=profiling.COLUMN_PROFILE_SQL,
         column_statistics=profiling.DESCRIBE_COLUMNS_SQL,
         histograms=profiling.HISTOGRAMS_SQL,
@@ -108,6 +117,19 @@ def test_explore(extract, tmp_path, assert_written):
     assert (header, [int(line[0]) for line in lines]) == (["position", "metric", "value"], list(range(1, 19)))
 
 
+def test_further_columns_are_described_once_their_types_are_inferred(spark, tmp_path):
+    (tmp_path / "in.csv").write_text(f"{HEADER},birth_year\n{record(1)},1990\n{record(2)},2000")
+    paths = ["--input", str(tmp_path / "in.csv"), "--output", str(tmp_path)]
+    assert main(["explore", *paths, "--infer-types"]) == main(["profile", *paths]) == 0
+    for table in ("column_statistics", "profile"):
+        assert spark.read.parquet(str(tmp_path / table)).where("column_name = 'birth_year'").first().median == 1995
+
+
+def test_backfill(extract, inbox, tmp_path, assert_written):
+    assert run("backfill", **extract, feed=inbox, output=tmp_path) == 0
+    assert_written(tmp_path, run_history=deliveries.MORNING_FIGURES_SQL)
+
+
 def test_export(extract, tmp_path, assert_written):
     assert run("export", **extract, output=tmp_path, output_format="parquet") == 0
     assert_written(tmp_path, cleaned_payments=cleaning.CLEAN_TRANSACTIONS_SQL)
@@ -175,9 +197,11 @@ def test_ingest_takes_the_spelling_of_the_files(spark, tmp_path):
 
 def test_store(small_dir, inbox, tmp_path, assert_written):
     assert run("store-extract", input=extract_path(small_dir), output=tmp_path / "store", run_time=FEED_END) == 0
-    assert run("store-delivery", input=inbox, output=tmp_path / "store", run_time=FEED_END, copy=tmp_path) == 0
+    assert run("store-delivery", input=inbox, output=tmp_path / "store", run_time=FEED_END) == 0
+    assert run("store-compact", output=tmp_path / "store", run_time=FEED_END, copy=tmp_path) == 0
     assert_written(
         tmp_path,
+        profile_history=deliveries.PROFILE_HISTORY_SQL,
         payments=deliveries.FEED_MERGE_SQL,
         alert_changes=deliveries.ALERT_CHANGES_SQL,
         client_profiles=deliveries.LATEST_PROFILES_SQL,
@@ -205,8 +229,7 @@ def test_large_payments_use_the_fence_of_a_report(report, inbox, tmp_path, asser
     assert_written(tmp_path, current=live.LARGE_FEED_PAYMENTS_SQL)
 
 
-def test_csv_stream(spark, small_dir, tmp_path, assert_written):
-    files = restored_csv_folder(spark, small_dir)
+def test_csv_stream(files, tmp_path, assert_written):
     assert run("stream-ingest", inbox=files, output=tmp_path / "job", copy=tmp_path) == 0
     assert_written(tmp_path, current=FILE_RECEIPTS_SQL)
 

@@ -1,13 +1,16 @@
 """Stored tables equal a rebuild from scratch, however deliveries are cut, ordered, repeated or interrupted."""
 
+import re
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from cardpulse.incremental.batches import AggregateTable, BatchTable, KeyedTable
-from cardpulse.incremental.views import HealthScores, LatestProfiles, MonthlyTrend
+from cardpulse.incremental.ledger import IndexedLedger
+from cardpulse.incremental.views import HealthScores, LatestProfiles, MonthlyTrend, ProfileHistory
 from cardpulse.operators import skew
+from cardpulse.operators.cleaning import EXTRACT, FEED, MERGED_ORDER, with_origin
 from cardpulse.operators.features import with_health_score
 from cardpulse.plans.deliveries import PaymentStore
 from cardpulse.queries import deliveries
@@ -16,6 +19,7 @@ from cardpulse.schema import FEED_COLUMNS
 from cardpulse.sources.feed import delivery_periods
 from tests.compare import assert_matches_sql, assert_same_frames
 from tests.samples import delivered, frame, payment
+from tests.test_scaling import executed_nodes, rows_per_partition
 
 
 def files_in(folder):
@@ -25,7 +29,8 @@ def files_in(folder):
 @pytest.fixture
 def views(spark, tmp_path):
     folder = str(tmp_path)
-    return LatestProfiles(spark, folder, FEED_END), MonthlyTrend(spark, folder), HealthScores(spark, folder)
+    profiles, history = LatestProfiles(spark, folder, FEED_END), ProfileHistory(spark, folder, FEED_END)
+    return profiles, MonthlyTrend(spark, folder), HealthScores(spark, folder), history
 
 
 @pytest.fixture
@@ -42,10 +47,11 @@ def test_overlapping_deliveries_in_reverse_order(spark, awkward_dir, store, view
     store.apply_extract(raw_payments(spark, awkward_dir))
     store.apply_delivery(feed.where("feed_seq < 9000"))
 
-    profiles, trend, scores = views
+    profiles, trend, scores, history = views
     assert_matches_sql(store.payments(), deliveries.FEED_MERGE_SQL, awkward_dir)
     assert_matches_sql(profiles.read(), deliveries.LATEST_PROFILES_SQL, awkward_dir)
     assert_matches_sql(trend.read(), deliveries.REFRESHED_MONTHLY_TREND_SQL, awkward_dir)
+    assert_matches_sql(history.read(), deliveries.PROFILE_HISTORY_SQL, awkward_dir)
     columns = ("origin", "seq", "financial_health_score", "health_tier")
     assert_same_frames(scores.read().select(*columns), with_health_score(store.payments()).select(*columns))
 
@@ -54,9 +60,9 @@ def test_a_late_first_row_takes_a_client_a_month_and_the_top_income_away(spark,
     store.apply_extract(frame(spark, [payment(1)]))
     second = delivered(20, transaction_id="X", client_id="Gone", date=datetime(2026, 2, 1), yearly_income=9e6)
     store.apply_delivery(frame(spark, [second], FEED_COLUMNS))
-    assert [view.read().count() for view in views] == [2, 2, 2]
+    assert [view.read().count() for view in views] == [2, 2, 2, 2]
     store.apply_delivery(frame(spark, [delivered(10, transaction_id="X", amount=0.0)], FEED_COLUMNS))
-    assert [view.read().count() for view in views] == [1, 1, 1]
+    assert [view.read().count() for view in views] == [1, 1, 1, 1]
     assert views[2].read().first().highest_income == 600_000
 
 
@@ -70,7 +76,69 @@ def test_a_delivery_writes_only_what_it_changes(spark, store, tmp_path):
     store.apply_delivery(delivery)
     assert before.items() <= files_in(tmp_path).items()
     for table in ("payments", "client_profiles", "monthly_trend", "health_scores"):
-        assert [spark.read.parquet(f"{tmp_path}/{table}/batch={batch}").count() for batch in range(3)] == [12, 1, 0]
+        assert [BatchTable(spark, f"{tmp_path}/{table}").batch(batch).count() for batch in range(3)] == [12, 1, 0]
+
+
+def test_a_merge_shuffles_no_stored_id(spark, tmp_path, settings, monkeypatch):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settings({"spark.sql.shuffle.partitions": "23"})
+    ledger = IndexedLedger(spark, str(tmp_path / "rows"), str(tmp_path / "the ids"), MERGED_ORDER)
+    for batch in range(2):
+        ledger.merge(batch, with_origin(frame(spark, [payment(2 * seq + batch) for seq in range(500)]), EXTRACT))
+    written = []
+    monkeypatch.setattr(BatchTable, "write", lambda table, batch_id, rows: written.append(rows))
+    delivery = [delivered(1), delivered(2, transaction_id="T6"), delivered(3, transaction_id="T7")]
+    ledger.merge(2, with_origin(frame(spark, delivery, FEED_COLUMNS), FEED))
+
+    exchanges = [node for node in executed_nodes(written[0]) if node.nodeName() == "Exchange"]
+    assert max(sum(rows_per_partition(node)) for node in exchanges) == len(delivery)
+    assert [row.transaction_id for row in written[0].collect()] == ["F1"]
+    assert spark.catalog.listTables() == []
+
+
+def test_the_trend_reads_only_the_months_that_a_delivery_touches(spark, tmp_path, settings, monkeypatch):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    store, written = PaymentStore(spark, str(tmp_path), [MonthlyTrend(spark, str(tmp_path))]), []
+    store.apply_extract(frame(spark, [payment(seq, date=datetime(2024, seq, 1)) for seq in range(1, 13)]))
+    monkeypatch.setattr(KeyedTable, "upsert", lambda table, batch_id, rows, cleared: written.append(rows))
+    store.apply_delivery(frame(spark, [delivered(1, date=datetime(2024, 3, 9))], FEED_COLUMNS))
+
+    (scan,) = (node for node in executed_nodes(written[0]) if re.match("Scan", node.nodeName()))
+    assert scan.metrics().apply("numFiles").value() == 2
+
+
+def test_compaction_changes_no_result_and_leaves_old_batches_unread(spark, awkward_dir, tmp_path):
+    feed, trend = stored_feed(spark, awkward_dir), MonthlyTrend(spark, str(tmp_path))
+    store = PaymentStore(spark, str(tmp_path), [trend])
+    store.apply_delivery(feed.where("feed_seq > 7000"))
+    store.apply_extract(raw_payments(spark, awkward_dir))
+    before = store.payments()
+    store.compact()
+    store.compact()
+    assert_same_frames(store.payments(), before)
+
+    store.apply_delivery(feed.where("feed_seq < 9000"))
+    assert_matches_sql(store.payments(), deliveries.FEED_MERGE_SQL, awkward_dir)
+    assert_matches_sql(trend.read(), deliveries.REFRESHED_MONTHLY_TREND_SQL, awkward_dir)
+    assert {re.search("batch=([^/]*)", path)[1] for path in store.payments().inputFiles()} == {"1-compacted", "2"}
+
+
+def test_late_payments_split_and_merge_versions_of_a_profile(spark, tmp_path):
+    def day(number):
+        return datetime(2025, 1, number)
+
+    def versions():
+        return history.read().orderBy("valid_from").select("valid_from", "valid_to", "credit_score").collect()
+
+    history = ProfileHistory(spark, str(tmp_path), FEED_END)
+    store = PaymentStore(spark, str(tmp_path), [history])
+    scores = {2: None, 4: 600, 8: 600, 9: None, 12: 700}
+    store.apply_extract(frame(spark, [payment(at, date=day(at), credit_score=score) for at, score in scores.items()]))
+    assert versions() == [(day(2), day(4), None), (day(4), day(12), 600), (day(12), None, 700)]
+
+    late = [delivered(1, date=day(6), credit_score=650), delivered(2, date=day(12), credit_score=600)]
+    store.apply_delivery(frame(spark, late, FEED_COLUMNS))
+    assert versions() == [(day(2), day(4), None), (day(4), day(6), 600), (day(6), day(8), 650), (day(8), None, 600)]
 
 
 def test_a_view_left_behind_by_a_stopped_run_catches_up(spark, store, views, tmp_path):

@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from cardpulse.operators import skew
+from cardpulse.operators import profile_history, skew
 from cardpulse.operators.anomalies import client_amount_outliers
 from cardpulse.operators.cleaning import removed_rows
 from cardpulse.queries import (
@@ -20,6 +20,7 @@ from cardpulse.queries import (
     reports,
     risk,
 )
+from cardpulse.queries.inputs import portfolio
 from cardpulse.session import cached, shuffle_sizing
 from cardpulse.sources import workspace
 from tests.samples import STRESSED, frame, payment
@@ -136,6 +137,21 @@ def test_a_report_scans_only_its_columns_and_only_once(spark, small_dir, setting
     ]
 
 
+def test_the_detail_table_is_one_scan_and_one_shuffle_once_its_two_figures_are_known(spark, small_dir):
+    plan = plan_text(portfolio(spark, small_dir).enriched())
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+
+
+def test_no_task_receives_all_moments_of_a_pooled_account(spark, skewed_dir, settings, monkeypatch):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(PARTITIONS)})
+    monkeypatch.setattr(profile_history, "checkpointed", lambda rows: rows)
+    drift = {"date": F.col("date") + F.make_dt_interval(mins="row_seq"), "credit_score": F.col("row_seq") % 7}
+    payments = spark.read.parquet(f"{skewed_dir}/card_transactions.parquet").withColumns(drift)
+    for node in executed_nodes(profile_history.profile_versions(payments, ["row_seq"])):
+        if node.nodeName() == "Exchange":
+            assert max(rows_per_partition(node)) < 2 * ROWS / PARTITIONS
+
+
 def test_the_quantile_search_reads_the_payments_once(spark, small_dir, settings):
     settings({"spark.sql.adaptive.enabled": "false"})
     plan = plan_text(anomalies.iqr_fence(spark, small_dir))

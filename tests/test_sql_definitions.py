@@ -29,6 +29,7 @@ DEFINITIONS = {
     csv.csv_scan: csv.CSV_SCAN_SQL,
     csv.csv_ingest: csv.CSV_INGEST_SQL,
     csv.csv_rejects: csv.CSV_REJECTS_SQL,
+    csv.csv_inferred_profile: csv.INFERRED_PROFILE_SQL,
     csv.stream_csv_ingest: csv.FILE_RECEIPTS_SQL,
     csv.csv_export: cleaning.CLEAN_TRANSACTIONS_SQL,
     csv.csv_sink: profiling.MONTHLY_VOLUME_SQL,
@@ -114,6 +115,8 @@ DEFINITIONS = {
     monitoring.feature_drift: monitoring.FEATURE_DRIFT_SQL,
     deliveries.feed_merge: deliveries.FEED_MERGE_SQL,
     deliveries.client_profile_upsert: deliveries.LATEST_PROFILES_SQL,
+    deliveries.client_profile_history: deliveries.PROFILE_HISTORY_SQL,
+    deliveries.daily_run_backfill: deliveries.MORNING_FIGURES_SQL,
     deliveries.monthly_trend_refresh: deliveries.REFRESHED_MONTHLY_TREND_SQL,
     deliveries.health_rescore: deliveries.HEALTH_RESCORE_SQL,
     deliveries.alert_changes: deliveries.ALERT_CHANGES_SQL,
