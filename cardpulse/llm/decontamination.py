@@ -118,8 +118,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, limits: MatchLimits =
     the maximal ``hit_spans`` in word positions, the ``item_ids`` found, as sorted strings, and ``kept_text``,
     which lacks the spans.
 
-    A null or empty text has no words, on either side. Items with the same id count once, and one without an id hits
-    but isn't listed. Every document row is judged by its own text, whatever its id. Without items nothing is hit.
+    On either side, a null or empty text has no words and a long one is read whole. Items with the same id count once,
+    and one without an id hits but isn't listed. Every row is judged by its own text, also if its id is null or
+    repeated. Results replace columns of the same name. Without items nothing is hit, and no rows give no rows.
     """
     context = docs.sparkSession.sparkContext
     *earlier, last = (context.broadcast(_index(block, limits)) for block in _item_blocks(items, limits.block_bytes))

@@ -74,7 +74,8 @@ def find_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     The category is that of the most restrictive licence found, and "none" without any. "All rights reserved" just
     before a grant belongs to that grant. A grant of a licence that no rule knows is "Unknown". Nothing is shuffled.
 
-    A null or empty text has no sentences and no licences. Every row is scanned by itself, whatever its id.
+    A null or empty text has no sentences and no licences; a long one is read whole. Every row is scanned by itself,
+    also if its id is null or repeated. Results replace columns of the same name. No rows give no rows.
     """
     ranks = {rule.license: CATEGORIES.index(rule.category) for rule in rules}
     rank_of = F.map_from_arrays(F.lit(list(ranks)), F.lit(list(ranks.values())))

@@ -112,8 +112,9 @@ def plan_mix(
     All draws are hashes of the row and ``seed``, so reruns and retried tasks agree. A node of the tree has about
     ``fan_in`` documents however large its source is.
 
-    Null is a source of its own, the last. A null or wordless text has size 0 and no copies. Rows that are equal in
-    id, text and source are decided together, and a null id is an id like any other. No rows give no rows.
+    Null is a source of its own, the last. A null or wordless text has size 0 and no copies, and a long one is never
+    cut. Rows that are equal in id, text and source are decided together, and a null id is an id like any other.
+    Results replace columns of the same name. No rows give no rows.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0 or share < 0 or max_copies < 1 or fan_in < 2:

@@ -150,7 +150,8 @@ class QualityClassifier:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability of label 1, from each whole text. Nothing is shuffled.
 
-        A null or empty text gets the score of the constant feature alone. Equal texts get equal scores.
+        A null or empty text gets the score of the constant feature alone. Equal texts get equal scores, whatever
+        their ids. The result replaces a column of the same name. No rows give no rows.
         """
         weights = docs.sparkSession.sparkContext.broadcast(self.weights)
         scores = text_udf(partial(_scores, weights=weights), pa.float64())

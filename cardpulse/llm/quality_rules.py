@@ -170,7 +170,9 @@ def calibrate_rules(
 def apply_rules(docs: DataFrame, calibration: DataFrame, stratum: str = "lang") -> DataFrame:
     """Add the columns of ``with_signals``, the calibrated ``failed_rules``, and ``kept``: whether no rule failed.
 
-    A share exactly on its cutoff passes. Every row is judged by its own text and stratum, whatever its id.
+    A null or empty text is rejected, a long one is read whole, and a share exactly on its cutoff passes. Every row is
+    judged by its own text and stratum, also if its id is null or repeated. Results replace columns of the same name.
+    No rows give no rows.
     """
     key, limits = spare_name(docs, "stratum"), spare_name(docs, "limits")
     lookup = calibration.select(F.col("stratum").alias(key), F.struct("proposed", "loosening").alias(limits))

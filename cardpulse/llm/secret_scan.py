@@ -131,7 +131,8 @@ def find_secrets(
     name of an assignment. Matches of one kind are leftmost and don't overlap, while different kinds may. They are
     ordered by start, then as the detectors are. Nothing is shuffled.
 
-    A null or empty text has no secrets and stays as it is. Every row is scanned by itself, whatever its id.
+    A null or empty text has no secrets and stays as it is; a long one is read whole. Every row is scanned by itself,
+    also if its id is null or repeated. Results replace columns of the same name. No rows give no rows.
     """
     if not detectors:
         raise ValueError("At least one detector is needed")

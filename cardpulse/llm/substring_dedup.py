@@ -73,8 +73,9 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13, shard_bytes: int
     Every window gets two Rabin-Karp hashes: one picks its bucket, and the other, of 64 bits, is its key there.
     Buckets multiply with the corpus, so fewer than one window in 10**10 is mistaken for another even at 100 TB.
 
-    A null, empty or short text has no windows and stays as it is. Rows with the same id don't remove from each
-    other, and a row without an id neither loses words nor causes a loss. No rows give no rows.
+    A null, empty or short text has no windows and stays as it is; a long one is read whole. Rows with the same id
+    don't remove from each other, and a row without an id neither loses words nor causes a loss. Results replace
+    columns of the same name. No rows give no rows.
     """
     if width < 1:
         raise ValueError("A window needs at least one word")

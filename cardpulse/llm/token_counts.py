@@ -145,7 +145,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, common_entries: int = COM
     calls this reads the tokenizer file.
 
     A null or empty text has 0 of both. Each row gets the count of its own text, also where ids repeat or are null.
-    No rows give no rows.
+    Results replace columns of the same name. No rows give no rows.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     pre_tokens = _pre_tokens(whole_text(), _added_tokens(definition))

@@ -158,7 +158,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the calibrated probability that a whole text is toxic. Nothing is shuffled.
 
-        A null or empty text scores as one in which every feature is 0. Equal texts get equal scores.
+        A null or empty text scores as one in which every feature is 0. Equal texts get equal scores, whatever their
+        ids. The result replaces a column of the same name. No rows give no rows.
         """
         if self.stages is None:
             return docs.withColumn("score", F.lit(self.base_rate))

@@ -4,6 +4,8 @@ import pytest
 
 import corpus_pipeline
 from cardpulse.llm import queries
+from cardpulse.llm.licenses import find_licenses
+from cardpulse.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpora import document, numbered, odd_items, prose, write_corpus
 
 REPORTS = [
@@ -55,6 +57,15 @@ def test_a_report_has_a_row_per_document_and_none_for_an_empty_table(spark, unru
     assert (empty.dtypes, empty.collect()) == (result.dtypes, [])
 
 
+@pytest.mark.parametrize(
+    ("operator", "replaced"),
+    [(remove_repeated_passages, {"n_words", "kept_text"}), (find_licenses, {"licenses", "sentence_ids"})],
+)
+def test_an_operator_replaces_only_the_columns_that_it_returns(spark, unruly_corpus, operator, replaced):
+    row = operator(queries.corpus_table(spark, unruly_corpus)).first()
+    assert {name for name in CLASHING_NAMES if row[name] != name} == replaced
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_hands_on_every_column_untouched(spark, unruly_corpus, empty_corpus, name, stage):
     docs = queries.corpus_table(spark, unruly_corpus)
