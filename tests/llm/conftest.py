@@ -2,10 +2,14 @@
 
 import os
 
+import hypothesis
 import pytest
 
 from tests.llm import corpora
 
+hypothesis.settings.register_profile("repeatable", deadline=None, derandomize=True, database=None, max_examples=300)
+hypothesis.settings.load_profile("repeatable")
+
 
 @pytest.fixture(scope="session")
 def odd_corpus(tmp_path_factory):
