@@ -3,7 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
 The data folder holds ``documents``, ``labels`` and ``benchmark`` in Parquet. Each stage's result is written as a table
-and read again by the next. All but the last have the columns of the documents.
+and read again by the next. Every stage reads whole texts, turns an empty table into an empty table, and hands on
+further columns as they are, whatever their names; only the last adds one.
 """
 
 from __future__ import annotations
@@ -42,29 +43,41 @@ def _rewritten(wrapped: DataFrame, text: Column) -> DataFrame:
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects, which includes null and empty texts."""
+    """Drop the documents that a quality rule rejects, with cutoffs calibrated per language on this input's labels.
+
+    Null and empty texts go. Repeated rows and rows without an id are judged like any other, and null is a language.
+    """
     calibration = calibrate_rules(docs, corpus_table(spark, sf_dir, "labels"))
     return apply_rules(_wrapped(docs, "lang"), calibration).where("kept").select("doc.*")
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of exact and near copies, once. Rows without an id or without words stay."""
+    """Keep one document of each group of exact and near copies: that with the smallest id.
+
+    Of rows with the same id, the one with the greatest text stays. Rows without an id or without words all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out benchmark passages, and drop the documents that are mostly such. Null and empty texts stay."""
+    """Cut out benchmark passages, and drop the documents that are mostly such; one exactly on the limit stays.
+
+    Null and empty texts stay. Repeated rows and rows without an id are judged like any other.
+    """
     scanned = find_contamination(_wrapped(docs), corpus_table(spark, sf_dir, "benchmark"))
     return _rewritten(scanned.where(F.col("n_hit") <= MAX_BENCHMARK_SHARE * F.col("n_words")), F.col("kept_text"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the value of every secret by a mask. All rows stay."""
+    """Replace the value of every secret by a mask. All rows stay, and null and empty texts stay as they are."""
     return _rewritten(find_secrets(_wrapped(docs)), F.col("masked_text"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source gives its share of words; ``copy`` numbers the repeats."""
+    """Repeat or leave out documents so that each source gives its share of words; ``copy`` numbers the repeats.
+
+    Null and empty texts go, null is a source, and repeated rows get the same number of copies each.
+    """
     copies = repeat_copies(plan_mix(_wrapped(docs, "source"), SOURCE_WEIGHTS))
     return copies.select(F.col("doc").withField("copy", F.col("copy")).alias("doc")).select("doc.*")
 
