@@ -24,7 +24,7 @@ class Rule(NamedTuple):
 
 
 # What must stand before a bare short name, which may be the second of a choice.
-_GRANTED = r"(?<=(?:under|license|license identifier|terms of) (?:[a-z0-9. ]{1,24} or )?(?:an? |the )?)"
+_GRANTED = r"(?:under|license|license identifier|terms of) (?:[a-z0-9. ]{1,24} or )?(?:an? |the )?"
 
 # The Creative Commons licences, from the most to the fewest conditions, and how their conditions are spelt.
 _CC_VARIANTS = {
@@ -47,6 +47,11 @@ _GNU_FAMILIES = {
 _GNU_PUBLISHER = "(?: as published by [a-z ]{0,60})?"
 
 
+def _granted(name: str) -> str:
+    """A short name where it is granted. Looking ahead first spares the costly look behind nearly everywhere."""
+    return f"(?={name})(?<={_GRANTED}){name}"
+
+
 def _version(number: str) -> str:
     return number.replace(".0", "(?:.0)?").replace(".", r"\.") + r"(?![.\d])"
 
@@ -54,25 +59,25 @@ def _version(number: str) -> str:
 def _one_sentence_grants() -> dict[str, tuple[str, str]]:
     """Each licence that a single sentence can name, with its category and that sentence. Versions come first."""
     grants = {
-        "Apache-2.0": ("permissive", rf"apache (?:software )?(?:license 2|2\.0 license)|{_GRANTED}apache 2"),
-        "MIT": ("permissive", rf"mit licensed?|{_GRANTED}mit"),
-        "ISC": ("permissive", rf"isc licensed?|{_GRANTED}isc"),
+        "Apache-2.0": ("permissive", rf"apache (?:software )?(?:license 2|2\.0 license)|{_granted('apache 2')}"),
+        "MIT": ("permissive", rf"mit licensed?|{_granted('mit')}"),
+        "ISC": ("permissive", rf"isc licensed?|{_granted('isc')}"),
         "BSD-3-Clause": ("permissive", r"bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd license"),
         "BSD-2-Clause": ("permissive", r"bsd 2 clause|2 clause bsd|simplified bsd license"),
-        "BSL-1.0": ("permissive", rf"boost software license|{_GRANTED}bsl 1\.0"),
-        "Zlib": ("permissive", rf"zlib license|{_GRANTED}zlib"),
+        "BSL-1.0": ("permissive", rf"boost software license|{_granted('bsl 1')}"),
+        "Zlib": ("permissive", rf"zlib license|{_granted('zlib')}"),
         "MPL-2.0": ("weak_copyleft", rf"(?:mozilla public license|mpl) ?{_version('2.0')}"),
-        "EPL-2.0": ("weak_copyleft", rf"(?:eclipse public license|{_GRANTED}epl) {_version('2.0')}"),
-        "EPL-1.0": ("weak_copyleft", rf"(?:eclipse public license|{_GRANTED}epl) {_version('1.0')}"),
-        "GFDL": ("copyleft", rf"gnu free documentation license|{_GRANTED}gfdl"),
-        "ODbL-1.0": ("copyleft", rf"open database license|{_GRANTED}odbl"),
-        "CC0-1.0": ("public_domain", rf"cc0 1\.0|creative commons zero|{_GRANTED}cc0"),
-        "Unlicense": ("public_domain", rf"free and unencumbered software|{_GRANTED}unlicense"),
+        "EPL-2.0": ("weak_copyleft", rf"(?:eclipse public license|{_granted('epl')}) {_version('2.0')}"),
+        "EPL-1.0": ("weak_copyleft", rf"(?:eclipse public license|{_granted('epl')}) {_version('1.0')}"),
+        "GFDL": ("copyleft", rf"gnu free documentation license|{_granted('gfdl')}"),
+        "ODbL-1.0": ("copyleft", rf"open database license|{_granted('odbl')}"),
+        "CC0-1.0": ("public_domain", rf"cc0 1\.0|creative commons zero|{_granted('cc0')}"),
+        "Unlicense": ("public_domain", rf"free and unencumbered software|{_granted('unlicense')}"),
     }
     for family, (name, category, versions) in _GNU_FAMILIES.items():
         for number in versions:
             grants[f"{family}-{number}"] = (category, rf"(?:{name}){_GNU_PUBLISHER} ?v?{_version(number)}")
-        grants[family] = (category, rf"{_GRANTED}(?:gnu )?(?:{name})(?!{_GNU_PUBLISHER} \d)")
+        grants[family] = (category, _granted(f"(?:gnu )?(?:{name})") + rf"(?!{_GNU_PUBLISHER} \d)")
     for variant, category in _CC_VARIANTS.items():
         conditions = " ".join(f"(?:{_CC_CONDITIONS[condition]})" for condition in variant.split("-"))
         name = f"(?:cc|creative ?commons(?: org licenses)?) {conditions}"
