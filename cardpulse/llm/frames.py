@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,10 +37,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def word_windows(words: Column, width: int) -> Column:
-    """Every run of ``width`` consecutive words, joined by spaces. ``words`` should be bound by ``let``."""
-    openers = F.slice(words, 1, F.greatest(F.size(words) - (width - 1), F.lit(0)))
-    return F.transform(openers, lambda word, at: F.concat_ws(" ", word, *(words[at + k] for k in range(1, width))))
+def window_hashes(words: Column, width: int) -> Column:
+    """A 64-bit hash of every run of ``width`` consecutive words. ``words`` should be bound by ``let``."""
+    count = F.greatest(F.size(words) - (width - 1), F.lit(0))
+    windows = F.arrays_zip(*(F.slice(words, offset + 1, count) for offset in range(width)))
+    return F.transform(windows, lambda window: F.xxhash64(window))
 
 
 def spare_name(rows: DataFrame, stem: str) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardpulse.llm.frames import let, whole_text, word_windows, words_of
+from cardpulse.llm.frames import let, whole_text, window_hashes, words_of
 from cardpulse.operators.skew import with_bounded_fan_in
 
 MAX_EXAMPLES = 20_000
@@ -33,6 +33,6 @@ def training_examples(docs: DataFrame, labels: DataFrame, column: str, max_examp
     present = known_labels(labels, column).join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = with_bounded_fan_in(present).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     examples = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    hashes = let(words_of(F.col("text")), lambda words: F.transform(word_windows(words, 5), lambda w: F.xxhash64(w)))
+    hashes = let(words_of(F.col("text")), lambda words: window_hashes(words, 5))
     family = F.coalesce(F.array_min(hashes), F.xxhash64("text")).alias("family")
     return examples.select(family, "label", "text").groupBy("family", "label").agg(F.max("text").alias("text"))

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardpulse.llm.frames import WORD, let, scratch_tables, spare_name, whole_text, with_fields, word_windows, words_of
+from cardpulse.llm.frames import WORD, let, scratch_tables, spare_name, whole_text, window_hashes, with_fields, words_of
 from cardpulse.llm.labels import known_labels
 from cardpulse.llm.risk_control import best_cutoffs, candidate_cutoffs, most_failures
 from cardpulse.operators.skew import attach, broadcast_if_small, join_on
@@ -55,7 +55,7 @@ class Guarantee:
 
 
 def _words_in_repeats(windows: Column) -> Column:
-    """How many words lie in windows that occur more than once. Sorting brings equal windows side by side."""
+    """How many words lie in windows that occur more than once. Sorting brings their equal hashes side by side."""
 
     def starts_of_repeats(ordered: Column) -> Column:
         def start(entry: Column, at: Column) -> Column:
@@ -81,7 +81,7 @@ def _signals(text: Column, words: Column, lines: Column) -> Column:
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": let(word_windows(words, REPEAT_WINDOW), _words_in_repeats),
+        "n_repeat_words": let(window_hashes(words, REPEAT_WINDOW), _words_in_repeats),
         "n_stutter_words": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
     }
     return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
@@ -91,8 +91,8 @@ def with_signals(docs: DataFrame) -> DataFrame:
     """Add the counts that the rules read, and ``base_failed``, the verdict of the fixed rules. Nothing is shuffled.
 
     Words are runs of anything but ASCII white space. Lines end at a line feed and count if they hold a word; a
-    duplicate equals an earlier one. A repeat word lies in a five-word window that occurs twice or more, and a stutter
-    word equals the word before it. A null or empty text has 0 of everything and fails for its length.
+    duplicate equals an earlier one. A repeat word lies in a five-word window whose 64-bit hash occurs twice or more,
+    and a stutter word equals the word before it. A null or empty text has 0 of everything and fails for its length.
     """
 
     def signals(text: Column) -> Column:

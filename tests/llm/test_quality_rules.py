@@ -18,7 +18,8 @@ SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 
 def test_the_report_equals_brute_force(spark, corpus_dir):
     found = by_id(queries.quality_rules(spark, corpus_dir), *SIGNALS, "kept")
-    assert {doc_id: values[:-1] for doc_id, values in found.items()} == brute_force.quality_signals(read_rows(corpus_dir))
+    signals = {doc_id: values[:-1] for doc_id, values in found.items()}
+    assert signals == brute_force.quality_signals(read_rows(corpus_dir))
     assert not any(base_failed and kept for *_, base_failed, kept in found.values())
 
 
