@@ -27,16 +27,14 @@ def substring_dedup(docs, width=13):
         own = words(doc["text"])
         gone = {at + k for at, window in enumerate(windows(own, width)) if window in seen for k in range(width)}
         seen.update(windows(own, width))
-        expected[doc["doc_id"]] = (len(own), len(gone), sha256(" ".join(w for at, w in enumerate(own) if at not in gone)))
+        kept = " ".join(word for at, word in enumerate(own) if at not in gone)
+        expected[doc["doc_id"]] = (len(own), len(gone), sha256(kept))
     return expected
 
 
 def secret_scan(docs):
-    kinds = (
-        ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
-        ("access", r"AKIA[A-Z0-9]+", 0, 20),
-        ("hex", r"[0-9a-f]+", 0, 24),
-    )
+    assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    kinds = (("assign", assignment, 2, 6), ("access", r"AKIA[A-Z0-9]+", 0, 20), ("hex", r"[0-9a-f]+", 0, 24))
     expected = {}
     for doc in docs:
         found = sorted(

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 DOCUMENTS = pa.schema(
-    [("doc_id", pa.int64()), ("text", pa.string()), ("lang", pa.string()), ("source", pa.string()), ("n_chars", pa.int64())]
+    {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
 )
 LABELS = pa.schema([("doc_id", pa.int64()), ("quality", pa.int32()), ("toxic", pa.int32())])
 BENCHMARK = pa.schema([("item_id", pa.int64()), ("text", pa.string())])
@@ -49,15 +49,16 @@ def odd_items():
 def odd_documents():
     """Nulls, empty and very long texts, odd white space and characters, copies and ties, under unique ids."""
     passage, long_text = prose("passage", 60), prose("very long", 60_000)
+    disguised_item = prose("long item", 30).title().replace(" ", ", ")
     texts = [
         *(None, None, "", "", " \t\n\x0b\x0c\r ", "solo", "SOLO", "one two three", "One  Two\nthree", "a b c d e"),
         *(passage, passage, passage.upper(), edited(passage, 1), f"{prose(1, 20)}\n{passage}\n\n{prose(2, 20)} "),
         *(f"{passage} {passage}", long_text, edited(long_text, 2, 50), "x" * 100_000, "ha " * 5_000, "ha " * 13),
-        "no break em\u0085next\x1cfile\x00nul \U0001f600 漢字 é İstanbul ÉTÉ Chaud été chaud",
+        "no\u00a0break\u2003em\u0085next\x1cfile\x00nul \U0001f600 漢字 e\u0301 İstanbul ÉTÉ Chaud été chaud",
         "same line\nsame line\r\nsame line\n \n \nother #*$%&|<> line\nsame line",
-        f"{prose(3, 15)} {prose('long item', 30).title().replace(' ', ', ')} {prose(4, 15)} short... ITEM nameless item",
+        f"{prose(3, 15)} {disguised_item} {prose(4, 15)} short... ITEM nameless item",
         '\U0001f511 PassWord = "hunter22" api_key:abc token=token=abcdefgh AKIA' + "A1" * 8 + " " + "0f" * 12,
-        "it's <|endoftext|>  they'll<|endoftext|><|endoftext|> 'S  12½ ͸ second text\n\n",
+        "it's <|endoftext|>  they'll<|endoftext|><|endoftext|> 'S  12½ \u0378 second text\n\n",
         *(prose(seed, 40) for seed in range(10, 30)),
     ]
     ids = [-(2**63), 2**63 - 1, *random.Random(0).sample(range(-50, 500), len(texts) - 2)]
@@ -67,8 +68,12 @@ def odd_documents():
 
 def odd_labels():
     values = (0, 1, 1, None)
-    labels = [{"doc_id": row["doc_id"], "quality": values[at % 4], "toxic": values[at // 2 % 4]} for at, row in enumerate(odd_documents())]
-    return [*labels, *labels[:5], {"doc_id": None, "quality": 1, "toxic": 1}, {"doc_id": 10**9, "quality": 7, "toxic": 0}]
+    labels = [
+        {"doc_id": row["doc_id"], "quality": values[at % 4], "toxic": values[at // 2 % 4]}
+        for at, row in enumerate(odd_documents())
+    ]
+    strays = [{"doc_id": None, "quality": 1, "toxic": 1}, {"doc_id": 10**9, "quality": 7, "toxic": 0}]
+    return [*labels, *labels[:5], *strays]
 
 
 def write_corpus(folder, documents, labels=(), items=(), extra_columns=()):

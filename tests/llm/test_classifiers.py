@@ -32,7 +32,8 @@ def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, medium_dir, tm
     assert np.mean([actual == predicted for actual, predicted in outcomes]) >= 0.95
 
     flipped = [row | {label: 1 - row[label]} if found[row["doc_id"]][0] else row for row in labels]
-    relabelled = write_corpus(tmp_path, [doc | {"lang": None, "source": None} for doc in read_rows(medium_dir)[::-1]], flipped)
+    anonymous = [doc | {"lang": None, "source": None} for doc in read_rows(medium_dir)]
+    relabelled = write_corpus(tmp_path, anonymous[::-1], flipped)
     assert by_id(report(spark, relabelled), "score") == pytest.approx({id_: row[2] for id_, row in found.items()})
 
 
@@ -47,7 +48,8 @@ def test_toxicity_sees_through_disguises_and_survives_saving(spark, tmp_path):
     docs = numbered(insulting(seed) if seed % 5 == 0 else prose(seed, 60) for seed in range(400))
     labels = [{"doc_id": seed, "toxic": int(seed % 5 == 0)} for seed in range(400)]
     model = ToxicityModel.fit(frame(spark, docs), frame(spark, labels, LABELS))
-    unseen = frame(spark, numbered([insulting(-1), f"{prose(-2, 50)} F0PD00DLE! n1nnyh@mmer snollygooooster", prose(-3, 60), None]))
+    disguised = f"{prose(-2, 50)} F0PD00DLE! n1nnyh@mmer snollygooooster"
+    unseen = frame(spark, numbered([insulting(-1), disguised, prose(-3, 60), None]))
     scores = by_id(model.score(unseen), "score")
     assert min(scores[0], scores[1]) > 0.9 and max(scores[2], scores[3]) < 0.1
     model.save(spark, str(tmp_path))
@@ -84,7 +86,8 @@ def test_scores_without_two_kinds_of_examples(spark):
     docs, none = frame(spark, numbered(["some text"])), frame(spark, [], LABELS)
     assert by_id(QualityClassifier.fit(docs, none).score(docs), "score") == {0: 0.5}
     assert by_id(ToxicityModel.fit(docs, none).score(docs), "score") == {0: 0.0}
-    assert by_id(ToxicityModel.fit(docs, frame(spark, [{"doc_id": 0, "toxic": 1}], LABELS)).score(docs), "score") == {0: 1.0}
+    only_toxic = frame(spark, [{"doc_id": 0, "toxic": 1}], LABELS)
+    assert by_id(ToxicityModel.fit(docs, only_toxic).score(docs), "score") == {0: 1.0}
 
 
 def test_unusable_labels_are_unknown(spark):

@@ -14,7 +14,8 @@ from tests.llm.corpora import BENCHMARK, by_id, document, frame, numbered, prose
 
 
 def test_the_report_equals_brute_force(spark, corpus_dir):
-    found = by_id(queries.decontamination(spark, corpus_dir), "n_words", "n_hit", "n_items", "items_sha256", "contaminated")
+    report = queries.decontamination(spark, corpus_dir)
+    found = by_id(report, "n_words", "n_hit", "n_items", "items_sha256", "contaminated")
     assert found == brute_force.decontamination(read_rows(corpus_dir), read_rows(corpus_dir, "benchmark"))
     assert any(contaminated for *_, contaminated in found.values())
 
@@ -25,7 +26,8 @@ def test_the_report_equals_brute_force(spark, corpus_dir):
 )
 def test_the_automaton_reports_every_window_of_every_sequence(items, stream):
     automaton = SuffixAutomaton.build([sequence for sequence, _ in items], [width for _, width in items])
-    found = {(end, item) for end, width, state in automaton.windows_in(stream) for item in automaton.marks[state][width]}
+    windows = automaton.windows_in(stream)
+    found = {(end, item) for end, width, state in windows for item in automaton.marks[state][width]}
     assert found == {
         (at + width, item)
         for item, (sequence, width) in enumerate(items)

@@ -12,8 +12,8 @@ BSD_GRANT = """/* Copyright (c) 2020 A. Nobody. All rights reserved.
 """
 BSD_SOURCE = " * 1. Redistributions of source code must\n *    retain the above copyright notice.\n"
 BSD_BINARY = " * 2. Redistributions in binary form must reproduce the above copyright notice.\n"
-BSD_ENDORSEMENT = " * 3. The name of the author may not be used to endorse or\n *    promote products derived from this software.\n"
-MIT_GRANT = "# Permission is hereby granted, free of charge, to any person\n# obtaining a copy of this software, to deal in it.\n"
+BSD_ENDORSEMENT = " * 3. The name of the author may not be used to endorse or\n *    promote products.\n"
+MIT_GRANT = "# Permission is hereby granted, free of charge, to any person\n# obtaining a copy of this software.\n"
 MIT_NOTICE = "#\n# The above copyright notice and this permission notice shall be\n# included in all copies.\n"
 
 CASES = {
@@ -27,7 +27,7 @@ CASES = {
     "SPDX-License-Identifier: LGPL-2.1-or-later": (["LGPL-2.1"], "weak_copyleft"),
     'Licensed under the Apache License, Version 2.0 (the "License");': (["Apache-2.0"], "permissive"),
     "subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy": (["MPL-2.0"], "weak_copyleft"),
-    "under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3": (
+    "the GNU General Public License as published by\nthe Free Software Foundation, either version 3": (
         ["GPL-3.0"],
         "copyleft",
     ),

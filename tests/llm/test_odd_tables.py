@@ -22,9 +22,9 @@ REPORTS = [
 ]
 
 CLASHING_NAMES = (
-    "n_words kept_text row result shard key value label toxic quality score SIZE features probability prediction family "
-    "fold copies target taken secrets masked_text licenses sentence_ids hit_spans item_ids n_hit kept stratum n_tokens "
-    "component_id doc place _result_0 _key_0 _place_0 _stratum_0 a.b"
+    "n_words kept_text row result shard key value label toxic quality score SIZE features probability prediction "
+    "family fold copies target taken secrets masked_text licenses sentence_ids hit_spans item_ids n_hit kept stratum "
+    "n_tokens component_id doc place _result_0 _key_0 _place_0 _stratum_0 a.b"
 ).split()
 
 UNRULY = [

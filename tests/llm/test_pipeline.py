@@ -20,14 +20,16 @@ def ids(docs):
 
 def test_a_hand_worked_corpus(spark, tmp_path):
     clean, item = prose("clean", 100), prose("item", 20)
-    texts = [clean, "too short", clean, edited(clean, 1), f"{prose(4, 50)} {item}", f"{item} end", f"{prose(6, 49)} token=madeup99"]
+    texts = [clean, "too short", clean, edited(clean, 1)]
+    texts += [f"{prose(4, 50)} {item}", f"{item} end", f"{prose(6, 49)} token=madeup99"]
     docs = [*(document(at, text, source="b") for at, text in enumerate(texts)), document(7, prose(7, 10), source="a")]
     data_dir = write_corpus(tmp_path, docs, items=[{"item_id": 1, "text": item}])
     good, distinct, unleaked, masked, mixed = stage_tables(spark, data_dir, tmp_path / "out")
 
     assert (ids(good), ids(distinct), ids(unleaked)) == ([0, 2, 3, 4, 5, 6, 7], [0, 4, 5, 6, 7], [0, 4, 6, 7])
     final = {0: clean, 4: f"{prose(4, 50)} ", 6: f"{prose(6, 49)} token=[SECRET]", 7: prose(7, 10)}
-    assert {doc["doc_id"]: (doc["text"], doc["n_chars"]) for doc in masked} == {k: (v, len(v)) for k, v in final.items()}
+    assert {doc["doc_id"]: doc["text"] for doc in masked} == final
+    assert all(doc["n_chars"] == len(doc["text"]) for doc in masked)
     assert sorted(doc["copy"] for doc in mixed if doc["source"] == "a") == [0, 1, 2]
 
 
@@ -46,4 +48,5 @@ def test_each_stage_agrees_with_brute_force_on_its_own_input(spark, medium_dir,
     taken, longest = Counter(), max(len(brute_force.words(doc["text"])) for doc in masked)
     for doc in mixed:
         taken[doc["source"]] += len(brute_force.words(doc["text"]))
-    assert all(abs(taken[source] - target) <= longest / 2 for source, (_, target) in brute_force.mix_targets(masked).items())
+    for source, (_, target) in brute_force.mix_targets(masked).items():
+        assert abs(taken[source] - target) <= longest / 2

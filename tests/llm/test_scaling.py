@@ -31,7 +31,8 @@ def test_a_salted_join_spreads_a_hot_key_and_null_over_all_tasks(spark, settings
     rows = spark.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id END AS key")
     joined = salted_join(rows, spark.range(10).selectExpr("id AS key", "id * 2 AS value"), "key", "id", "left")
     assert dict(joined.groupBy("value").count().collect()) == {2: 10_001, 8: 1, 14: 1, None: 19_997}
-    assert max(max(rows_per_partition(node)) for node in executed_nodes(joined) if node.nodeName() == "Exchange") < 2_500
+    exchanges = [node for node in executed_nodes(joined) if node.nodeName() == "Exchange"]
+    assert max(max(rows_per_partition(exchange)) for exchange in exchanges) < 2_500
 
 
 def test_the_pipeline_survives_losing_all_executor_data_between_its_steps(spark, small_dir, start_losing_data):

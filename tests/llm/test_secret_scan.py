@@ -24,7 +24,8 @@ def with_crc32(prefix):
 
 def wallet_key():
     data = bytes.fromhex("0488ade4") + bytes(42) + b"made up for the test".ljust(32)
-    return spelt(int.from_bytes(data + hashlib.sha256(hashlib.sha256(data).digest()).digest()[:4], "big"), checksums.BASE58)
+    check = hashlib.sha256(hashlib.sha256(data).digest()).digest()[:4]
+    return spelt(int.from_bytes(data + check, "big"), checksums.BASE58)
 
 
 def armoured(name, checksum=None):
@@ -38,8 +39,9 @@ def test_the_report_equals_brute_force(spark, corpus_dir):
 
 
 def test_the_keyword_prefilter_misses_nothing_in_dense_random_fragments(spark, tmp_path):
-    fragments = ["token", "secre", "PassWd", "api_key", "apiKey", "ſecret", "toKen", "AKIA", "akia", "B7" * 4]
-    fragments += ["=", ":", " ", '"', "'", "abc", "0a1b2c3d4e5f", "0a1b2c3d4e5", "é", "\U0001f511", "İ", "\n", "\x01" * 24]
+    fragments = ["token", "secre", "PassWd", "api_key", "apiKey", "\u017fecret", "to\u212aen", "AKIA", "akia", "B7" * 4]
+    fragments += ["=", ":", " ", '"', "'", "abc", "0a1b2c3d4e5f", "0a1b2c3d4e5"]
+    fragments += ["é", "\U0001f511", "İ", "\n", "\x01" * 24]
     docs = numbered("".join(random.Random(seed).choices(fragments, k=150)) for seed in range(400))
     found = by_id(queries.secret_scan(spark, write_corpus(tmp_path, docs)), *COLUMNS)
     assert found == brute_force.secret_scan(docs)

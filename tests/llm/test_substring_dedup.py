@@ -16,7 +16,8 @@ def test_the_report_equals_brute_force(spark, corpus_dir):
 @pytest.mark.parametrize("width", [1, 4, 7])
 def test_dense_repeats_across_many_small_shards(spark, width):
     docs = numbered(prose(seed, seed % 40, vocabulary=3) for seed in range(150))
-    found = by_id(remove_repeated_passages(frame(spark, docs), width, shard_bytes=300), "n_words", "n_removed", "kept_text")
+    result = remove_repeated_passages(frame(spark, docs), width, shard_bytes=300)
+    found = by_id(result, "n_words", "n_removed", "kept_text")
     digests = {id_: (*counts, brute_force.sha256(" ".join(text.split()))) for id_, (*counts, text) in found.items()}
     assert digests == brute_force.substring_dedup(docs, width)
 
@@ -28,7 +29,7 @@ def test_windows_merge_into_maximal_spans_and_the_rest_keeps_its_layout(spark):
 
 
 def test_equal_and_null_ids_remove_nothing_from_each_other(spark):
-    docs = [document(None, "a b c"), document(None, "a b c"), document(1, "a b c"), document(1, "a b c"), document(2, "a b c")]
+    docs = [document(doc_id, "a b c") for doc_id in (None, None, 1, 1, 2)]
     found = remove_repeated_passages(frame(spark, [*docs, document(3, None)]), width=3).sort("doc_id")
     assert [(row.doc_id, row.kept_text) for row in found.collect()] == [
         *[(None, "a b c")] * 2,
