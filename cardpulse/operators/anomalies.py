@@ -10,6 +10,7 @@ from cardpulse.functions.numeric import number
 from cardpulse.operators.features import highest_income, with_features
 from cardpulse.operators.quantiles import (
     OUTER_QUARTILES,
+    collect_quantiles,
     exact_quantiles,
     quantiles_of_smallest,
     ranked_values,
@@ -18,7 +19,6 @@ from cardpulse.operators.quantiles import (
 from cardpulse.operators.reshape import local_rows
 from cardpulse.operators.skew import hot_keys, split_by_keys
 from cardpulse.schema import ROW_SEQ, quoted
-from cardpulse.session import run_concurrently
 from cardpulse.sources.workspace import staged
 
 # With few values an amount often lies exactly on its fence. The margin keeps rounding error in the
@@ -44,11 +44,15 @@ def iqr_fence(cleaned: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     )
 
 
+def collect_fence(cleaned: DataFrame, policy: Policy = DEFAULT_POLICY) -> float | None:
+    """The fence of cached or stored rows as a number; ``None`` without rows."""
+    found = collect_quantiles(cleaned, "amount", OUTER_QUARTILES)
+    return found["q3"] + (found["q3"] - found["q1"]) * policy.fence_multiplier if found else None
+
+
 def yardsticks(cleaned: DataFrame, policy: Policy = DEFAULT_POLICY) -> tuple[Column, Column]:
-    """The highest income and the fence as literals for ``enrich``. The rows should be cached or stored."""
-    fence = iqr_fence(cleaned, policy).select("upper_fence")
-    found = run_concurrently(cleaned.sparkSession, highest_income(cleaned).first, fence.first)
-    return number(found[0].highest_income), number(found[1].upper_fence)
+    """The highest income and the fence of cached or stored rows, as literals for ``enrich``."""
+    return number(highest_income(cleaned).first()[0]), number(collect_fence(cleaned, policy))
 
 
 def with_anomaly_label(rows: DataFrame, policy: Policy = DEFAULT_POLICY, fence: Column | None = None) -> DataFrame:

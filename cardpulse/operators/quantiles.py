@@ -12,9 +12,12 @@ steps read the same shuffle.
 
 from __future__ import annotations
 
+import math
 import operator
+from bisect import bisect_right
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,14 +30,20 @@ OUTER_QUARTILES = {"q1": 0.25, "q3": 0.75}
 
 # Cells per doubling of the value.
 _GRIDS = {"coarse_cell": 2.0**8, "fine_cell": 2.0**30}
+# The grids of ``collect_quantiles``. The first has 67,000 cells, and each next one splits a cell into 4,096.
+_ZOOM_STEPS = (2.0**4, 2.0**16, 2.0**28, 2.0**40)
 # No double is smaller than 2 ** -1074, so this shift makes every logarithm positive.
 _EXPONENT_SHIFT = 1075
 
 
-def _cell(grid: str) -> Column:
-    """The cell of ``value`` in one of the grids. Cells sort like their values."""
+def _cell_at(resolution: float) -> Column:
+    """The cell of ``value`` in a grid with so many cells per doubling. Cells sort like their values."""
     scale = F.signum("value") * F.coalesce(F.log2(F.abs("value")) + _EXPONENT_SHIFT, F.lit(0.0))
-    return F.floor(scale * _GRIDS[grid]).alias(grid)
+    return F.floor(scale * resolution)
+
+
+def _cell(grid: str) -> Column:
+    return _cell_at(_GRIDS[grid]).alias(grid)
 
 
 def _value_counts(rows: DataFrame, name: str, by: Sequence[str]) -> DataFrame:
@@ -110,6 +119,35 @@ def exact_quantiles(
     return _search(counts, values_in, probabilities, by)
 
 
+def collect_quantiles(rows: DataFrame, name: str, probabilities: Mapping[str, float]) -> dict[str, float]:
+    """The ``exact_quantiles`` of cached or stored rows as numbers; empty without values.
+
+    Each pass counts only the cells around the wanted positions, on a finer grid, until these hold one value each.
+    That takes two or three short passes for money, five at most, and shuffles nothing but the counts.
+    """
+    values = rows.select(F.col(name).cast("double").alias("value")).where(F.col("value").isNotNull())
+    cells, wanted = [], []
+    for grid in (*map(_cell_at, _ZOOM_STEPS), F.col("value")):
+        inside = reduce(operator.or_, (F.col("value").between(*cell[:2]) for cell in wanted), F.lit(not cells))
+        counts = values.where(inside).groupBy(grid).agg(F.min("value"), F.max("value"), row_count())
+        cells = sorted({*cells} - {*wanted} | {cell[1:] for cell in counts.collect()})
+        if not cells:
+            return {}
+        up_to = list(accumulate(copies for _, _, copies in cells))
+        positions = [(up_to[-1] - 1) * probability for probability in probabilities.values()]
+        wanted = [cells[bisect_right(up_to, near(at))] for at in positions for near in (math.floor, math.ceil)]
+        if all(low == high for low, high, _ in wanted):
+            break
+
+    def between(low: float, high: float, fraction: float) -> float:
+        if low == high:
+            return low
+        return low + (high - low) * fraction if fraction < 0.5 else high - (high - low) * (1 - fraction)
+
+    neighbours = zip(probabilities, wanted[::2], wanted[1::2], positions)
+    return {label: between(below[0], above[0], position % 1) for label, below, above, position in neighbours}
+
+
 def quantiles_over_time(rows: DataFrame, name: str, probabilities: Mapping[str, float]) -> DataFrame:
     """``(step, n, *probabilities)``, where a row counts at every step from its ``first_step`` to its ``last_step``.
 

@@ -171,7 +171,7 @@ def _write_detail(
                 return None
 
         def derive() -> tuple[DataFrame, dict[str, Any]]:
-            fence = anomalies.iqr_fence(numbers, policy).first().upper_fence
+            fence = anomalies.collect_fence(numbers, policy)
             scored = with_indicators(numbers, policy, number(highest))
             counts = kpis.run_metrics(raw, anomalies.with_anomaly_label(scored, policy, number(fence))).first()
             figures = {"rows": counts.asDict(), "upper_fence": fence}

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardpulse.operators.profiling import histograms
-from cardpulse.operators.quantiles import exact_quantiles, ranked_values, with_small_group_quantiles
+from cardpulse.operators.quantiles import collect_quantiles, exact_quantiles, ranked_values, with_small_group_quantiles
 
 PROBABILITIES = {"lowest": 0, "p01": 0.01, "q1": 0.25, "median": 0.5, "q3": 0.75, "highest": 1}
 
@@ -53,9 +53,18 @@ def test_ranks_count_the_smaller_values(values):
     assert ranks == list(zip(distinct, copies.cumsum() - copies, copies.cumsum()))
 
 
+@pytest.mark.parametrize("name", [*SAMPLES, "absent"])
+def test_collected_quantiles_equal_numpy(values, name):
+    probabilities = {"low": 0, "q1": 0.25, "odd": 0.377, "q3": 0.75, "high": 1}
+    expected = np.quantile(SAMPLES[name], list(probabilities.values())) if name in SAMPLES else []
+    found = collect_quantiles(values.where(F.col("sample") == name), "x", probabilities)
+    assert found == dict(zip(probabilities, expected))
+
+
 def test_infinities_rank_last_and_first(spark):
     rows = spark.createDataFrame(pd.DataFrame({"x": [np.inf, 1, 2, -np.inf, 3]}))
     assert exact_quantiles(rows, "x", {"low": 0, "q1": 0.25, "high": 1}).first() == (5, -np.inf, 1, np.inf)
+    assert collect_quantiles(rows, "x", {"low": 0, "q1": 0.25, "high": 1}) == {"low": -np.inf, "q1": 1, "high": np.inf}
 
 
 @pytest.mark.parametrize("name", ["single", "constant", "money", "both signs and zeros", "timestamps", "bin edges"])
