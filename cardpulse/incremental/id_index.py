@@ -36,7 +36,7 @@ def with_id_key(rows: DataFrame) -> DataFrame:
 class IdIndex:
     """One folder per ledger batch, all with the same buckets. It holds nothing that the ledger doesn't.
 
-    A state file names the batches that are indexed. If it is lost, they are indexed again.
+    A state file names the batches that are indexed. Without one, the index has to be rebuilt.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -76,10 +76,7 @@ class IdIndex:
 
     def add(self, batch_id: int, entries: DataFrame) -> None:
         """Index the next batch."""
-        if state := self._state():
-            self._write(batch_id, entries, state)
-        else:
-            self.rebuild(batch_id, entries)
+        self._write(batch_id, entries, self._state())
 
     def matching(self, rows: DataFrame, through: int) -> DataFrame:
         """The entries up to a batch that share an id with ``rows``. Only the ids of ``rows`` are shuffled."""

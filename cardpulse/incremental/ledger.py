@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardpulse.functions.dates import month_index
@@ -129,6 +129,8 @@ class IndexedLedger(PaymentLedger):
 
     def merge(self, batch_id: int, rows: DataFrame) -> None:
         """Add the rows that come before every stored row of their id. Merging rows again adds nothing."""
+        if batch_id and not self._index.next_batch():
+            self._index.rebuild(batch_id - 1, self._entries(self._rows.read(batch_id - 1)))
         for earlier in range(self._index.next_batch(), batch_id):
             self._index.add(earlier, self._entries(self._rows.batch(earlier)))
         rivals = self._index.matching(rows, batch_id - 1) if batch_id else None

@@ -3,8 +3,6 @@
 import csv
 import math
 
-import pytest
-
 from cardpulse.plans.daily_report import DETAIL, REPORT_TABLES, read_report
 from cardpulse.plans.dashboard_export import export_for_dashboard, run_dashboard_export
 from cardpulse.queries.daily_report import dashboard_export
