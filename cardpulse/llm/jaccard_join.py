@@ -3,13 +3,16 @@
 With one row per document and one column per n-gram, the product of the incidence matrix with its transpose holds
 every intersection size. Almost none of it has to be computed:
 
-1. A column with a single one adds to no pair and is dropped. Equal rows are multiplied once.
+1. A column with a single one adds to no pair and is dropped. Rows that are then equal and of one size, such as exact
+   copies or pages from one template, are multiplied once.
 2. A row of size ``n`` must share ``ceil(threshold * n)`` columns with a partner. So when columns are ordered by
    rarity, two linked rows share one of their first ``n - ceil(threshold * n) + 1``, the *leading* columns.
    Boilerplate is frequent and sorts last, so it brings no rows together.
-3. Similar rows are put into the same blocks, of bounded size. A tile is the product of two blocks. A row goes to
-   a tile only if it shares a leading column with the other block and their sizes allow a link.
-4. A tile accumulates the overlaps over all columns and discards the pairs below the bound that their sizes give.
+3. Similar rows are put into the same blocks, of bounded size. Where they fill many blocks, those close to the
+   group's centre form a *clique*: a lower bound proves that they all link, so they are counted, not multiplied.
+4. A tile is the product of two blocks. A row goes to a tile only if it shares a leading column with the other block
+   and their sizes allow a link.
+5. A tile accumulates the overlaps over all columns and discards the pairs below the bound that their sizes give.
    It returns one line per row, with a count of links and one edge that keeps the row connected, never the pairs.
 """
 
@@ -23,13 +26,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cardpulse.functions.aggregates import row_count
+from cardpulse.functions.numeric import holds
 from cardpulse.llm.components import connected_components
-from cardpulse.llm.frames import salted_join, scratch_tables, spare_name
+from cardpulse.llm.frames import Store, salted_join, scratch_tables, spare_name
 from cardpulse.llm.shards import SHARD_BYTES, Entries, Shards, bucket_of
 from cardpulse.llm.tiles import Block, overlap_counts, smallest_reachable
 from cardpulse.llm.words import bounds_of, places_in, rolling_hashes, split_words
@@ -79,19 +83,19 @@ def _count_holders(shard: pa.Table, width: int, buckets: int) -> Entries:
 def _matrix_row(shingles: np.ndarray, holders: np.ndarray, threshold: Fraction) -> dict:
     """Describe a set, given how many documents of the corpus hold each of its n-grams.
 
-    ``reach`` is that count for its commonest leading column. ``anchor`` is its smallest n-gram of typical frequency,
-    which near copies tend to have in common; it only chooses a block.
+    A set that shares too few of them to have any link gets only its size. ``reach`` is the count for the commonest
+    leading column. ``anchor`` is the smallest n-gram of typical frequency, which near copies tend to have in common;
+    it only chooses a block.
     """
-    if not len(shingles):
-        return {"n_shingles": 0}
-    row = {"n_shingles": len(shingles), "digest": xxhash.xxh3_128_digest(shingles)}
-    is_shared, needed = holders > 1, math.ceil(threshold * len(shingles))
+    is_shared, needed = holders > 1, max(1, math.ceil(threshold * len(shingles)))
     if np.count_nonzero(is_shared) < needed:
-        return row
+        return {"n_shingles": len(shingles)}
     order = np.argsort(holders[is_shared], kind="stable")
     shared, holders = shingles.view(np.int64)[is_shared][order], holders[is_shared][order]
     n_leading, typical = len(shared) - needed + 1, holders[len(shared) // 2]
-    return row | {
+    return {
+        "n_shingles": len(shingles),
+        "digest": xxhash.xxh3_128_digest(shared, seed=len(shingles)),
         "reach": holders[n_leading - 1],
         "anchor": shared[(2 * holders >= typical) & (holders <= 2 * typical)].min(),
         "n_shared": len(shared),
@@ -122,33 +126,78 @@ def _incidence_matrix(docs: DataFrame, width: int, threshold: Fraction, shard_by
     return shards.revisit(holders.where(F.col("overall") > 1), describe, from_arrow_schema(_MATRIX_ROW))
 
 
-def _distinct_sets(matrix: DataFrame) -> DataFrame:
-    """One row per set that isn't empty, under the smallest id that has it."""
+def _distinct_rows(matrix: DataFrame) -> DataFrame:
+    """Each different row that can have a link, under the smallest id of its ``copies`` and without its columns."""
+    alike = (F.min(name).alias(name) for name in ("doc_id", "n_shingles", "n_shared", "reach", "anchor"))
+    return matrix.where(F.col("digest").isNotNull()).groupBy("digest").agg(row_count().alias("copies"), *alike)
+
+
+def _blocks_needed(block_rows: int) -> Column:
+    return F.ceil(F.sum(F.greatest("n_shared", F.lit(_ONES_PER_ROW))) / (block_rows * _ONES_PER_ROW)).alias("blocks")
+
+
+def _centres(crowded: DataFrame, matrix: DataFrame) -> DataFrame:
+    """For each crowded anchor, as ``clique``: the columns that most of its ``height`` rows have."""
     return (
-        matrix.where(F.col("digest").isNotNull())
-        .groupBy("digest")
-        .agg(row_count().alias("copies"), *(F.min(c).alias(c) for c in ("doc_id", "reach", "anchor", "n_shared")))
+        crowded.join(matrix.select("doc_id", "shared"), "doc_id")
+        .select("anchor", "height", F.explode("shared").alias("column"))
+        .groupBy("anchor", "height", "column")
+        .count()
+        .where(2 * F.col("count") > F.col("height"))
+        .groupBy(F.col("anchor").alias("clique"), "height")
+        .agg(F.collect_list("column").alias("centre"))
     )
 
 
-def _blocks(sets: DataFrame, block_rows: int) -> DataFrame:
-    """Put the sets that share a leading column with another set into blocks, splitting crowded anchors."""
-    open_sets = sets.where(F.col("reach") > F.col("copies"))
-    load = F.sum(F.greatest("n_shared", F.lit(_ONES_PER_ROW)))
-    parts = open_sets.groupBy("anchor").agg(F.ceil(load / (block_rows * _ONES_PER_ROW)).alias("parts"))
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
-    return salted_join(open_sets, parts, "anchor", "doc_id").select("doc_id", "copies", block.alias("block"))
+def _with_cliques(rows: DataFrame, matrix: DataFrame, threshold: Fraction, block_rows: int, store: Store) -> DataFrame:
+    """Add a ``clique`` to the rows that are so close to one centre that they are sure to link with each other.
+
+    Two rows with ``a`` and ``b`` of a centre's ``c`` columns share at least ``a + b - c``. If that is enough for each
+    of them with a row like itself, it is for the pair. A row is held against the busiest centre that has its anchor.
+    """
+    anchored = rows.select("doc_id", "anchor")
+    crowds = rows.groupBy("anchor").agg(row_count().alias("height"), _blocks_needed(block_rows)).where("blocks > 1")
+    crowded = store(salted_join(anchored, crowds, "anchor", "doc_id"))
+    if crowded.isEmpty():
+        return rows.withColumn("clique", F.lit(None).cast("bigint"))
+
+    centres = store(_centres(crowded, matrix))
+    offers = centres.select(F.explode("centre").alias("anchor"), F.struct("height", "clique").alias("offer"))
+    busiest = offers.groupBy("anchor").agg(F.max("offer")["clique"].alias("clique"))
+    members = salted_join(anchored, busiest, "anchor", "doc_id").join(matrix.drop("anchor"), "doc_id")
+    sure_overlap = 2 * F.size(F.array_intersect("shared", "centre")).cast("bigint") - F.size("centre")
+    is_close = _is_enough(sure_overlap, 2 * F.col("n_shingles"), threshold)
+    close = salted_join(members, centres, "clique", "doc_id").where(is_close)
+    return rows.join(store(close.select("doc_id", "clique")), "doc_id", "left")
+
+
+def _blocked_rows(rows: DataFrame, matrix: DataFrame, block_rows: int) -> DataFrame:
+    """The rows with their columns and their ``block``, which holds rows of one clique or else of one anchor.
+
+    For the rows of a clique, ``parent`` is its smallest id and ``links`` counts their partners within it.
+    """
+    group = F.xxhash64(F.coalesce("clique", "anchor"), F.col("clique").isNull())
+    grouped = rows.select("doc_id", "copies", "n_shared", "clique", group.alias("group"))
+    totals = (_blocks_needed(block_rows), F.min("doc_id").alias("parent"), F.sum("copies").alias("all_copies"))
+    placed = salted_join(grouped, grouped.groupBy("group").agg(*totals), "group", "doc_id").select(
+        *("doc_id", "copies", "clique", "parent"),
+        (F.col("all_copies") - F.col("copies")).alias("links"),
+        F.xxhash64("group", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))).alias("block"),
+    )
+    listed = matrix.where(F.col("digest").isNotNull()).drop("digest", "reach", "anchor")
+    return listed.join(placed, "doc_id")
 
 
 def _tile_rows(rows: DataFrame, threshold: Fraction) -> DataFrame:
-    """Copy each row to the tiles in which it can have a link."""
-    ones = rows.select("doc_id", "block", "n_shingles", "n_shared", F.explode("leading").alias("column"))
-    block_ones = ones.groupBy("column", F.col("block").alias("other")).agg(
+    """Copy each row to the tiles in which it can have a link that its clique doesn't already prove."""
+    ones = rows.select("doc_id", "block", "clique", "n_shingles", "n_shared", F.explode("leading").alias("column"))
+    block_ones = ones.groupBy("column", F.col("block").alias("other"), F.col("clique").alias("other_clique")).agg(
         row_count().alias("holders"), F.min("n_shingles").alias("least_size"), F.max("n_shared").alias("most_shared")
     )
     meetings = (
         salted_join(ones, block_ones, "column", "block")
         .where((F.col("other") != F.col("block")) | (F.col("holders") > 1))
+        .where(~holds(F.col("clique") == F.col("other_clique")))
         .where(_is_enough(F.least("n_shared", "most_shared"), F.col("n_shingles") + F.col("least_size"), threshold))
     )
     return rows.join(meetings.select("doc_id", "other").distinct(), "doc_id").select(
@@ -194,33 +243,36 @@ def similarity_groups(
     Words are runs of anything but ASCII white space, with A-Z lower-cased. Returns one row per document:
     ``doc_id``, the size of its set as ``n_shingles``, the smallest id that its links lead to as ``component_id``,
     and the number of documents it links with directly as ``n_links``. N-grams compare by a 64-bit hash; apart from
-    that, no link is missed or estimated. Exact copies cost linear work. A group of ``m`` different near copies costs
-    ``(m / block_rows) ** 2 / 2`` tiles, each of bounded size, spread over all tasks.
+    that, no link is missed or estimated. Exact, templated and close copies cost linear work. Only ``m`` loose copies,
+    whose pairs lie on both sides of the threshold, need ``(m / block_rows) ** 2 / 2`` tiles, spread over all tasks.
 
-    A text of fewer words is one n-gram. A null or wordless text has an empty set and links with nothing. Rows with
-    the same id are one document, with the greatest of their texts. Rows without an id take no part, and an empty
-    table gives no rows.
+    A text of fewer words is one n-gram, and a long one is read whole. A null or wordless text has an empty set and
+    links with nothing. A similarity exactly on the threshold links. Rows with the same id are one document, with the
+    greatest of their texts, and rows without an id take no part. Other columns are ignored. No rows give no rows.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("An n-gram needs at least one word, and the threshold must be above 0 and at most 1")
     bound = Fraction(threshold).limit_denominator(10**6)
     with scratch_tables(docs.sparkSession, "jaccard-join") as store:
         matrix = store(_incidence_matrix(docs, width, bound, shard_bytes))
-        sets = store(_distinct_sets(matrix))
-        listed = matrix.where(F.col("reach").isNotNull()).drop("digest", "reach", "anchor")
-        rows = store(listed.join(_blocks(sets, block_rows), "doc_id"))
+        distinct = store(_distinct_rows(matrix))
+        # Where a row's own copies account for all holders of its leading columns, it has no other partner.
+        candidates = _with_cliques(distinct.where(F.col("reach") > F.col("copies")), matrix, bound, block_rows, store)
+        rows = store(_blocked_rows(candidates, matrix, block_rows))
         tiles = _tile_rows(rows, bound).groupBy("left_block", "right_block")
-        found = store(tiles.applyInArrow(lambda tile: _multiply_tile(tile, bound), _TILE_RESULT))
+        multiplied = tiles.applyInArrow(lambda tile: _multiply_tile(tile, bound), _TILE_RESULT)
+        found = store(multiplied.union(rows.where(F.col("clique").isNotNull()).select("doc_id", "parent", "links")))
 
         roots = connected_components(found.select("node", "parent"), store)
         linked = found.groupBy("node").agg(F.sum("links").alias("links")).join(roots, "node", "left")
-        per_set = sets.join(linked, F.col("doc_id") == F.col("node"), "left").select(
+        among_copies = F.when(_is_enough(F.col("n_shared"), 2 * F.col("n_shingles"), bound), F.col("copies") - 1)
+        per_row = distinct.join(linked, F.col("doc_id") == F.col("node"), "left").select(
             "digest",
             F.coalesce("parent", "doc_id").alias("component_id"),
-            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+            (F.coalesce("links", F.lit(0)) + among_copies.otherwise(0)).alias("n_links"),
         )
         members = matrix.select("doc_id", "n_shingles", "digest")
-        per_doc = salted_join(members, per_set.where(F.col("n_links") > 0), "digest", "doc_id", "left")
+        per_doc = salted_join(members, per_row.where(F.col("n_links") > 0), "digest", "doc_id", "left")
         alone = {"component_id": F.coalesce("component_id", "doc_id"), "n_links": F.coalesce("n_links", F.lit(0))}
         return checkpointed(per_doc.withColumns(alone).drop("digest"))
 

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from cardpulse.llm import queries
+from cardpulse.llm import jaccard_join, queries
 from cardpulse.llm.components import connected_components
 from cardpulse.llm.frames import scratch_tables
 from cardpulse.llm.jaccard_join import drop_near_duplicates, similarity_groups
@@ -21,13 +21,15 @@ def test_the_report_equals_brute_force(spark, corpus_dir):
 
 
 def test_large_groups_chains_and_boilerplate_across_many_small_blocks(spark):
-    base, boilerplate, chain = prose("base", 120), prose("boilerplate", 90), [prose("chain", 80)]
+    base, close, boilerplate = prose("base", 120), prose("close", 400), prose("boilerplate", 90)
+    chain = [prose("chain", 80)]
     for seed in range(40):
         chain.append(edited(chain[-1], seed))
     texts = [
         *[base] * 60,
         *(edited(base, seed, 1 + seed % 4) for seed in range(120)),
         *(f"{boilerplate} {prose(seed, seed % 30)}" for seed in range(90)),
+        *(edited(close, seed, 1 + seed % 9) for seed in range(60)),
         *chain,
     ]
     random.Random(0).shuffle(texts)
@@ -35,6 +37,21 @@ def test_large_groups_chains_and_boilerplate_across_many_small_blocks(spark):
     assert by_id(found, *COLUMNS) == brute_force.jaccard_join(numbered(texts))
 
 
+def test_huge_groups_of_exact_templated_and_close_copies_need_no_tile(spark, monkeypatch):
+    exact, template, close = prose("exact", 50), prose("template", 50), prose("close", 400)
+    texts = [text for seed in range(3_000) for text in (exact, f"{template} page{seed}", edited(close, seed, 3))]
+    tile_rows, sent = jaccard_join._tile_rows, []
+
+    def counted(*arguments):
+        sent.append(tile_rows(*arguments).count())
+        return tile_rows(*arguments)
+
+    monkeypatch.setattr(jaccard_join, "_tile_rows", counted)
+    found = by_id(similarity_groups(frame(spark, numbered(texts)), block_rows=50), "component_id", "n_links")
+    assert found == {doc_id: (doc_id % 3, 2_999) for doc_id in range(len(texts))}
+    assert sent == [0]
+
+
 @pytest.mark.parametrize(("width", "percent"), [(1, 80), (2, 35), (3, 100)])
 def test_other_widths_and_thresholds_with_many_ties(spark, width, percent):
     docs = numbered(prose(seed, seed % 14, vocabulary=9) for seed in range(200))
