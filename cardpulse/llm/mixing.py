@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardpulse.functions.aggregates import row_count
+from cardpulse.functions.aggregates import row_count, total
 from cardpulse.llm.frames import WORD, Store, join_back, row_key, scratch_tables, whole_text
 from cardpulse.operators.skew import attach
 from cardpulse.sources.workspace import checkpointed
@@ -24,34 +24,36 @@ Weights = Mapping[str | None, float] | Sequence[float]
 FAN_IN = 128
 
 
-def _weight(weights: Weights) -> Column:
-    """A source's weight: by name, or from a list that repeats over the sources in code point order, null last."""
-    if isinstance(weights, Mapping):
-        named = (F.when(F.col("source").eqNullSafe(name), float(weight)) for name, weight in weights.items())
-        return F.coalesce(*named, F.lit(0.0))
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.lit([float(weight) for weight in weights])[place % len(weights)]
-
-
-def _targets(units: DataFrame, weights: Weights, share: float, max_copies: int) -> DataFrame:
-    """One row per source, with the words it should give. The windows see only these rows.
+def _weighted_sources(units: DataFrame, weights: Weights, store: Store) -> DataFrame:
+    """One row per source, with its size and weight.
 
-    Sources reach their limit in the order of limit over weight. Supposing that all before a given source have, the
-    others would get so many words per unit of weight; the true figure is the highest of these suppositions.
+    Sources may be as many as web hosts. So each is numbered within its sorted partition, and only the sizes of the
+    partitions pass through a window and a broadcast.
     """
     sources = units.groupBy("source").agg(F.sum("words").alias("source_size"), row_count().alias("n_units"))
-    limit, weight = F.col("source_size") * max_copies, F.col("weight")
-    order = Window.orderBy(F.try_divide(limit, weight).asc_nulls_last(), "source")
-    everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    if isinstance(weights, Mapping):
+        named = (F.when(F.col("source").eqNullSafe(name), float(weight)) for name, weight in weights.items())
+        return store(sources.withColumn("weight", F.coalesce(*named, F.lit(0.0))))
+
+    places = {"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    ordered = store(sources.orderBy(F.asc_nulls_last("source")).withColumns(places))
+    shift = F.sum(row_count()).over(Window.orderBy("part")) - F.max("place") - 1
+    shifts = ordered.groupBy("part").agg(shift.alias("shift"))
+    weight = F.lit([float(weight) for weight in weights])[(F.col("place") + F.col("shift")) % len(weights)]
+    return ordered.join(F.broadcast(shifts), "part").select(*sources.columns, weight.alias("weight"))
 
-    def before(value: Column) -> Column:
-        return F.coalesce(F.sum(value).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
-    words_left = F.sum("source_size").over(everything) * float(share) - before(limit)
-    level = F.when(weight > 0, F.try_divide(words_left, F.sum(weight).over(everything) - before(weight)))
-    levels = sources.withColumn("weight", _weight(weights)).withColumn("level", level)
-    target = F.least(limit.cast("double"), F.coalesce(weight * F.max("level").over(everything), F.lit(0.0)))
-    return levels.select("source", "source_size", "n_units", target.alias("target"))
+def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFrame:
+    """Add the words that each source should give. The excess over the limits is shared again until none is left."""
+    limit, weight, per_weight = F.col("source_size") * max_copies, F.col("weight"), 0.0
+    while True:
+        is_full = limit <= weight * per_weight
+        sums = (total("source_size"), total(F.when(is_full, limit)), total(F.when(~is_full, weight)))
+        all_words, words_of_full, open_weight = sources.agg(*sums).first()
+        raised = (share * all_words - words_of_full) / open_weight if open_weight else per_weight
+        if raised <= per_weight:
+            return sources.withColumn("target", F.least(limit.cast("double"), weight * per_weight))
+        per_weight = raised
 
 
 def _meet(state: Column, newcomer: Column) -> Column:
@@ -124,7 +126,7 @@ def plan_mix(
 
     with scratch_tables(docs.sparkSession, "mixing") as store:
         units = store(sized.groupBy("key", "source", "size").agg(F.sum("size").alias("words")))
-        targets = store(_targets(units, weights, share, max_copies))
+        targets = store(_with_targets(_weighted_sources(units, weights, store), share, max_copies))
         rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
         rated = attach(units, targets, ["source"]).withColumn("mass", rate % 1 * F.col("words"))
 

@@ -41,6 +41,12 @@ def test_a_deep_tree_over_a_hot_source_is_unbiased_and_ignores_the_layout(spark)
     assert by_id(plan, "copies") != by_id(plan_mix(frame(spark, docs), (1, 1), seed=1), "copies")
 
 
+def test_many_sources_keep_their_order_across_partitions(spark, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    docs = [document(at, "word " * (1 + at % 7 * at % 90), source=f"host{at % 700}") for at in range(1_000)]
+    assert_meets_targets(plan_mix(frame(spark, docs), (5, 2, 1)), docs)
+
+
 def test_excess_is_shared_again_and_a_source_without_weight_gives_nothing(spark):
     sizes = {"a": 5, "b": 20, None: 75, "unlisted": 50}
     docs = [document(at, "word " * size, source=source) for at, (source, size) in enumerate(sizes.items())]
