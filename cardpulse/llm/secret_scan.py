@@ -28,8 +28,9 @@ from cardpulse.llm.words import byte_classes, merge_spans, text_udf
 MASK = "[SECRET]"
 
 # A hex string has no keyword. So the automaton also reads the text with each hex digit as byte 1 and all else as 0.
+# That view lags by one byte, so the 0 before a run stands where the run starts, and each run is hit once.
 _HEX_DIGITS = byte_classes(rb"[0-9a-f]")
-_HEX_RUN = "\x01" * 24
+_HEX_RUN = "\x00" + "\x01" * 24
 
 
 class Detector(NamedTuple):
@@ -53,7 +54,7 @@ GENERIC_DETECTORS = (
         lambda value: len(value) >= 6,
     ),
     Detector("access", ("akia",), r"AKIA[A-Z0-9]+", lambda value: len(value) >= 20),
-    Detector("hex", (_HEX_RUN,), r"[0-9a-f]+", lambda value: len(value) >= len(_HEX_RUN)),
+    Detector("hex", (_HEX_RUN,), r"[0-9a-f]+", lambda value: len(value) >= 24),
 )
 
 # Published formats that carry a checksum or a structure to verify.
@@ -93,7 +94,7 @@ class _Scanner:
         plain = text.encode("ascii", "replace")
         return sorted(
             (last + 1 - length, number)
-            for view in (plain.lower(), plain.translate(_HEX_DIGITS))
+            for view in (plain.lower(), b"\x00" + plain.translate(_HEX_DIGITS))
             for last, (length, owners) in self._keywords.iter(view.decode())
             for number in owners
         )

@@ -48,6 +48,11 @@ def test_the_keyword_prefilter_misses_nothing_in_dense_random_fragments(spark, t
     assert all(sum(counts[kind] for counts in found.values()) for kind in range(3))
 
 
+def test_a_hex_run_of_any_length_is_one_secret(spark):
+    found = by_id(find_secrets(frame(spark, numbered(["a" * 5_000_000, "a" * 23, "é" + "a" * 24]))), "secrets")
+    assert found == {0: [("hex", 0, 5_000_000, 0)], 1: [], 2: [("hex", 1, 25, 1)]}
+
+
 def test_formats_with_a_check_count_only_if_it_holds(spark):
     header = base64.urlsafe_b64encode(b'{"alg":"none"}').decode().rstrip("=")
     cases = {
