@@ -57,7 +57,7 @@ def _version(number: str) -> str:
 
 
 def _one_sentence_grants() -> dict[str, tuple[str, str]]:
-    """Each licence that a single sentence can name, with its category and that sentence. Versions come first."""
+    """Each licence that a single sentence can name, with its category and that sentence."""
     grants = {
         "Apache-2.0": ("permissive", rf"apache (?:software )?(?:license 2|2\.0 license)|{_granted('apache 2')}"),
         "MIT": ("permissive", rf"mit licensed?|{_granted('mit')}"),
@@ -93,6 +93,7 @@ _GRANTS = _one_sentence_grants()
 SENTENCES = {
     "rights_reserved": r"all rights reserved|alle rechte vorbehalten|tous droits réservés|derechos reservados",
     "copying_forbidden": r"unauthori[sz]ed (?:copying|reproduction) .{0,80}prohibited|proprietary and confidential",
+    "or_later": r"any later version|(?<=\d )or later",
     "public_domain": r"(?:released|placed|dedicated) (?:in|into|to) the public domain",
     "mit_grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software",
     "mit_notice": r"the above copyright notice and this permission notice shall be included",
@@ -110,8 +111,12 @@ SENTENCES = {
 # A sentence that matches this is identified as "denial", whatever licence it names.
 DENIAL = r"(?:not|never|no longer) (?:\w+ )?(?:licensed|released|distributed|available|covered) (?:under|by)"
 
-# A sentence that matches this but no known sentence is identified as "unknown_grant".
-UNKNOWN_GRANT = r"licensed under|license identifier|(?:released|distributed|available) under (?:[\w.]+ ){0,8}license"
+# A sentence that matches this but no known one is an "unknown_grant". A licence that refers to itself grants no other.
+_UNDER_ANOTHER = r"under (?!(?:the terms of )?(?:this|the|that) license)"
+UNKNOWN_GRANT = (
+    rf"licensed {_UNDER_ANOTHER}\w+|license identifier"
+    rf"|(?:released|distributed|available) {_UNDER_ANOTHER}(?:[\w.]+ ){{1,8}}license"
+)
 
 # Every sentence above holds one of these, so that texts and sentences without one need no closer look.
 CUES = (
@@ -129,6 +134,11 @@ RULES = (
     Rule("ISC", "permissive", "rights_reserved? isc_grant"),
     Rule("Zlib", "permissive", "rights_reserved? zlib_grant zlib_origin"),
     Rule("Unlicense", "public_domain", "Unlicense public_domain"),
+    *(
+        Rule(f"{family}-{number}-or-later", category, f"rights_reserved? {family}-{number} or_later")
+        for family, (_, category, versions) in _GNU_FAMILIES.items()
+        for number in versions
+    ),
     *(Rule(name, category, f"rights_reserved? {name}") for name, (category, _) in _GRANTS.items()),
     Rule("Public-Domain", "public_domain", "public_domain"),
     Rule("Proprietary", "proprietary", "rights_reserved? copying_forbidden"),

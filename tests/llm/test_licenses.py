@@ -24,13 +24,14 @@ CASES = {
     MIT_GRANT: (["MIT-0"], "permissive"),
     "RELEASED UNDER THE MIT LICENCE. Released under the MIT License.": (["MIT"], "permissive"),
     "// SPDX-License-Identifier: MIT OR Apache-2.0": (["MIT", "Apache-2.0"], "permissive"),
-    "SPDX-License-Identifier: LGPL-2.1-or-later": (["LGPL-2.1"], "weak_copyleft"),
+    "SPDX-License-Identifier: LGPL-2.1-or-later": (["LGPL-2.1-or-later"], "weak_copyleft"),
     'Licensed under the Apache License, Version 2.0 (the "License");': (["Apache-2.0"], "permissive"),
     "subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy": (["MPL-2.0"], "weak_copyleft"),
     "the GNU General Public License as published by\nthe Free Software Foundation, either version 3": (
         ["GPL-3.0"],
         "copyleft",
     ),
+    "GPL version 2, or (at your option) any later version. Needs 1.0 or later.": (["GPL-2.0-or-later"], "copyleft"),
     "Code: GPLv2. Server: AGPLv3.": (["GPL-2.0", "AGPL-3.0"], "copyleft"),
     "Distributed under the GNU GPL.": (["GPL"], "copyleft"),
     "Licensed under CC BY-NC 4.0. Code under the MIT license.": (["CC-BY-NC-4.0", "MIT"], "restricted"),
@@ -39,6 +40,7 @@ CASES = {
     "This is free and unencumbered software released into the public domain.": (["Unlicense"], "public_domain"),
     "© 2021 Personne. Tous droits réservés.": (["All-Rights-Reserved"], "proprietary"),
     "Licensed under the Nobody Community License.": (["Unknown"], "unknown"),
+    "Apache License, Version 2.0. The Work is made available under the License.": (["Apache-2.0"], "permissive"),
     "This file is not licensed under the MIT License.": ([], "none"),
     "Sie kam mit dem Zug. A driving licence is needed under the rules of the MIT campus.": ([], "none"),
     f"{prose(1, 50_000)} All rights reserved": (["All-Rights-Reserved"], "proprietary"),
