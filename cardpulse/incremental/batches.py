@@ -20,6 +20,7 @@ from cardpulse.operators.reshape import stacked
 from cardpulse.operators.skew import possibly_among
 from cardpulse.schema import quoted
 from cardpulse.sources.filesystem import child, read_json, write_text
+from cardpulse.sources.tables import write_partitioned
 
 BATCH = "batch"
 SNAPSHOT_EVERY = 16
@@ -35,7 +36,7 @@ class BatchTable:
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
         self._spark = spark
         self._path = path
-        self._partition_by = list(partition_by)
+        self._partition_by = partition_by
 
     def _folder(self, batch_id: int, compacted: bool = False) -> str:
         return child(self._path, f"{BATCH}={batch_id}{'-compacted' * compacted}")
@@ -51,7 +52,7 @@ class BatchTable:
         return state
 
     def _commit(self, rows: DataFrame, folder: str, start: Mapping[str, Any]) -> None:
-        rows.write.parquet(folder, "overwrite", self._partition_by or None)
+        write_partitioned(rows, folder, self._partition_by)
         write_text(self._spark, child(folder, _MARKER), json.dumps({**start, "schema": rows.schema.jsonValue()}))
 
     def _load(self, folders: Sequence[str], marker: Mapping[str, Any]) -> DataFrame:

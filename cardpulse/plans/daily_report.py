@@ -35,7 +35,7 @@ from cardpulse.session import SPLIT_LONG_METHODS, cached, run_concurrently, sess
 from cardpulse.sources.csv_records import DEFAULT_FORMAT, CsvFormat
 from cardpulse.sources.extracts import Extract, extract_version, open_extract
 from cardpulse.sources.filesystem import child
-from cardpulse.sources.tables import write_table, write_tables
+from cardpulse.sources.tables import write_partitioned, write_table, write_tables
 
 log = logging.getLogger(__name__)
 
@@ -186,7 +186,7 @@ def _write_detail(
             lambda: model and model.accuracy(numbers).first().asDict(),
             lambda: (model.save if model else RiskModel.withdraw)(spark, child(folder, MODEL)),
             # Without rows, a partitioned table would have no file to tell its columns.
-            lambda: detail.write.parquet(child(folder, DETAIL), "overwrite", "year" if has_payments else None),
+            lambda: write_partitioned(detail, child(folder, DETAIL), ["year"] if has_payments else []),
         )
     return {"quality": checks, **figures, "model": accuracy, "model_status": "trained" if model else "no model"}
 

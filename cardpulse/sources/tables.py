@@ -7,7 +7,7 @@ folder is ever touched.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import Any
 
@@ -62,6 +62,11 @@ def write_table(rows: DataFrame, folder: str, name: str, table_format: str = "pa
     return read_table(rows.sparkSession, folder, name, rows.schema, table_format)
 
 
+def write_partitioned(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Write a Parquet table in folders by these columns. No earlier folder stays, whatever the session's mode."""
+    rows.write.option("partitionOverwriteMode", "static").save(path, "parquet", "overwrite", list(partition_by) or None)
+
+
 def write_tables(tables: Mapping[str, DataFrame], folder: str, table_format: str = "parquet") -> dict[str, DataFrame]:
     """Write several tables side by side and return them as read back."""
     if not tables:
