@@ -8,33 +8,33 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Sequence
-from pathlib import Path
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from cardpulse.functions.aggregates import row_count, total
-from cardpulse.llm.frames import join_back, let, row_key, scratch_tables, whole_text
+from cardpulse.functions.aggregates import total
+from cardpulse.llm.frames import join_back, row_key, scratch_tables, whole_text
+from cardpulse.llm.pre_tokens import split_pre_tokens
+from cardpulse.llm.words import text_slices
 from cardpulse.sources.workspace import checkpointed
 
 COMMON_PRE_TOKENS = 250_000
 
-# How the byte-level pre-tokenizer splits a text, with Unicode white space spelt out for Java.
-_SPACE = r"\t-\r\x85\p{Z}"
-_PRE_TOKEN = (
-    rf" ?\p{{L}}+|'(?:s|t|re|ve|m|ll|d)| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
-)
-_UNASSIGNED = r"\p{Cn}"
+_FREQUENCY = pa.struct([("pre_token", pa.string()), ("n", pa.int64())])
 
 # A longer pre-token is joined by its SHA-256, so that no key has more than 64 bytes.
 _LONGEST_KEY = 63
 
 
-def _added_tokens(definition: str) -> list[str]:
-    """The strings that are one token wherever they stand. Raises unless ``_PRE_TOKEN`` is this tokenizer's rule."""
-    config = json.loads(definition)
+def _added_tokens(tokenizer: Tokenizer) -> list[str]:
+    """The strings that are one token wherever they stand. Raises if the tokenizer splits by another rule."""
+    config = json.loads(tokenizer.to_str())
     splitter, added = config.get("pre_tokenizer") or {}, config.get("added_tokens") or []
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     depends_on_context = (
@@ -45,63 +45,48 @@ def _added_tokens(definition: str) -> list[str]:
     )
     if not is_byte_level or depends_on_context:
         raise ValueError("Only a byte-level tokenizer without normaliser, prefix space or dropout can be counted")
-    return sorted((token["content"] for token in added), key=len, reverse=True)
+    return [token["content"] for token in added]
 
 
-def _pre_tokens(text: Column, added_tokens: Sequence[str]) -> Column:
-    """The pre-tokens and added tokens of a text, in no particular order.
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pre-tokens take more room than their texts, so they leave a task a slice at a time."""
+    return (batch[part] for batch in batches for part in text_slices(batch["text"]))
 
-    The tokenizer may know characters that are newer than the JVM. A stretch with one is left for it to split.
-    """
-
-    def split(part: Column) -> Column:
-        matches = F.regexp_extract_all(part, F.lit(_PRE_TOKEN), 0)
-        return F.when(part.rlike(_UNASSIGNED), F.array(part)).otherwise(matches)
-
-    def around_added_tokens(whole: Column) -> Column:
-        pattern = "|".join("".join(rf"\x{{{ord(character):X}}}" for character in token) for token in added_tokens)
-        found = F.regexp_extract_all(whole, F.lit(pattern), 0)
-        has_any = F.exists(F.lit(list(added_tokens)), lambda token: whole.contains(token))
-        between = F.flatten(F.transform(F.split(whole, pattern), split))
-        return F.when(has_any, F.concat(found, between)).otherwise(split(whole))
-
-    return let(text, around_added_tokens if added_tokens else split)
 
+def _pooled_frequencies(batches: Iterator[pa.RecordBatch], added_tokens: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The distinct pre-tokens of each slice of texts, and their numbers."""
+    for rows in _slices(batches):
+        _, coded = split_pre_tokens(rows["text"], added_tokens)
+        counts = np.bincount(coded.indices.to_numpy())
+        yield pa.record_batch([coded.dictionary.cast(pa.string()), counts], _FREQUENCY.names)
 
-def _frequencies(pre_tokens: Column) -> Column:
-    """The distinct values of an array as ``(pre_token, n)``, counted within the row."""
 
-    def runs(ordered: Column) -> Column:
-        closing = F.transform(ordered, lambda value, at: F.when(~value.eqNullSafe(F.get(ordered, at + 1)), at))
-
-        def run(ends: Column, end: Column, number: Column) -> Column:
-            length = end - F.coalesce(F.get(ends, number - 1), F.lit(-1))
-            return F.struct(ordered[end].alias("pre_token"), length.alias("n"))
-
-        return let(F.array_compact(closing), lambda ends: F.transform(ends, lambda end, number: run(ends, end, number)))
-
-    return let(F.sort_array(pre_tokens), runs)
+def _own_frequencies(batches: Iterator[pa.RecordBatch], added_tokens: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """For each row, its key and the list of its distinct pre-tokens and their numbers."""
+    for rows in _slices(batches):
+        owners, coded = split_pre_tokens(rows["text"], added_tokens)
+        cells, counts = np.unique(owners << 32 | coded.indices.to_numpy(), return_counts=True)
+        holders, codes = np.divmod(cells, 2**32)
+        entries = pa.StructArray.from_arrays([coded.dictionary.cast(pa.string()).take(codes), counts], type=_FREQUENCY)
+        offsets = pa.array(np.searchsorted(holders, np.arange(len(rows) + 1)), pa.int32())
+        yield pa.record_batch({"key": rows["key"], "runs": pa.ListArray.from_arrays(offsets, entries)})
 
 
 def _entry(pre_token: Column) -> Column:
     return F.when(F.octet_length(pre_token) > _LONGEST_KEY, F.sha2(pre_token, 256)).otherwise(pre_token).alias("entry")
 
 
-def _vocabulary(docs: DataFrame, pre_tokens: Column, definition: str) -> DataFrame:
+def _vocabulary(texts: DataFrame, added_tokens: Sequence[str], tokenizer: Tokenizer) -> DataFrame:
     """One ``entry`` per distinct pre-token of the corpus, with its ``occurrences`` and its number of ``pieces``."""
-    shared_definition = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = texts.sparkSession.sparkContext.broadcast(tokenizer)
 
     @F.arrow_udf("bigint")
-    def count_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = Tokenizer.from_str(shared_definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        for batch in batches:
-            counts = (len(tokenizer.encode(pre_token, add_special_tokens=False)) for pre_token in batch.to_pylist())
-            yield pa.array(counts, pa.int64())
-
-    distinct = docs.select(F.explode(pre_tokens).alias("pre_token")).groupBy("pre_token")
-    counted = distinct.agg(row_count().alias("occurrences"))
+    def count_pieces(pre_tokens: pa.Array) -> pa.Array:
+        encode = partial(shared.value.encode, add_special_tokens=False)
+        return pa.array([len(encode(pre_token)) for pre_token in pre_tokens.to_pylist()], pa.int64())
+
+    pooled = texts.mapInArrow(partial(_pooled_frequencies, added_tokens=added_tokens), from_arrow_type(_FREQUENCY))
+    counted = pooled.groupBy("pre_token").agg(F.sum("n").alias("occurrences"))
     return counted.select(_entry(F.col("pre_token")), "occurrences", count_pieces("pre_token").alias("pieces"))
 
 
@@ -147,14 +132,19 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, common_entries: int = COM
     A null or empty text has 0 of both. Each row gets the count of its own text, also where ids repeat or are null.
     Results replace columns of the same name. No rows give no rows.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    pre_tokens = _pre_tokens(whole_text(), _added_tokens(definition))
-    keyed = docs.select(row_key().alias("key"), "text")
-    listed = keyed.select("key", F.posexplode_outer(_frequencies(pre_tokens)).alias("place", "run"))
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    added_tokens = _added_tokens(tokenizer)
+
+    keyed = docs.select(row_key().alias("key"), whole_text().alias("text"))
+    schema = StructType([keyed.schema["key"]]).add("runs", from_arrow_type(pa.list_(_FREQUENCY)))
+    counted = keyed.mapInArrow(partial(_own_frequencies, added_tokens=added_tokens), schema)
+    listed = counted.select("key", F.posexplode_outer("runs").alias("place", "run"))
     opens_row = F.coalesce("place", F.lit(0)) == 0
     frequencies = listed.select("key", _entry(F.col("run.pre_token")), "run.n", opens_row.alias("opens_row"))
 
     with scratch_tables(docs.sparkSession, "token-counts") as store:
-        vocabulary = store(_vocabulary(docs, pre_tokens, definition))
+        vocabulary = store(_vocabulary(keyed.select("text"), added_tokens, tokenizer))
         counts = checkpointed(_sum_pieces(frequencies, vocabulary, common_entries))
     return join_back(docs.withColumn("n_bytes", F.octet_length(whole_text()).cast("bigint")), row_key(), counts)

@@ -81,6 +81,12 @@ class Words:
         return b"".join([*kept, self.texts[text][at:]]).decode(errors="replace")
 
 
+def coded_words(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.DictionaryArray:
+    """The pieces of ``data`` between consecutive 64-bit offsets, as codes for the distinct ones."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).dictionary_encode()
+
+
 def split_words(texts: pa.Array | pa.ChunkedArray, classes: bytes = NON_SPACE, lower: bool = False) -> Words:
     """Split texts into maximal runs of one class of bytes. ``lower`` folds A-Z first; a null text has no words."""
     encoded = [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
@@ -95,8 +101,7 @@ def split_words(texts: pa.Array | pa.ChunkedArray, classes: bytes = NON_SPACE, l
     runs = np.flatnonzero(kinds[edges[:-1]])
     starts, ends = edges[runs], edges[runs + 1]
 
-    buffers = [None, pa.py_buffer(bounds_of(ends - starts)), pa.py_buffer(np.frombuffer(data, np.uint8)[kinds != 0])]
-    coded = pa.Array.from_buffers(pa.large_binary(), len(runs), buffers).dictionary_encode()
+    coded = coded_words(np.frombuffer(data, np.uint8)[kinds != 0], bounds_of(ends - starts))
     bounds = np.searchsorted(starts, text_bounds)
     owners = np.repeat(np.arange(len(encoded)), np.diff(bounds))
     shifts = text_bounds[owners]

@@ -3,10 +3,15 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from cardpulse.llm import queries
+from cardpulse.llm.pre_tokens import split_pre_tokens
 from cardpulse.llm.token_counts import count_tokens
 from tests.llm.corpora import by_id, document, frame, numbered, read_rows
 
@@ -30,7 +35,8 @@ def test_the_report_equals_the_tokenizer(spark, corpus_dir, path):
 
 @pytest.mark.parametrize("common_entries", [0, 40, 10**6])
 def test_random_fragments_whatever_is_broadcast(spark, path, common_entries):
-    fragments = [*" \n\t\r\x0b\x1c\x85\xa0  ᠎​'1½٣.", "  ", "'s", "'ll", "'T", "re", "word", "é", "é"]
+    fragments = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u2028\u180e\u200b'1½٣."]
+    fragments += ["  ", "'s", "'ll", "'T", "re", "word", "é", "e\u0301"]
     fragments += ["漢", "\U0001f600", "<|endoftext|>", "<|", "-" * 70]
     docs = numbered("".join(random.Random(seed).choices(fragments, k=seed % 60)) for seed in range(600))
     assert by_id(count_tokens(frame(spark, docs), path, common_entries), "n_tokens") == encoded_lengths(path, docs)
@@ -38,7 +44,8 @@ def test_random_fragments_whatever_is_broadcast(spark, path, common_entries):
 
 def test_characters_of_every_script_and_age(spark, path):
     codes = [code for code in (*range(0x3400), *range(0x3400, 0x32000, 7)) if not 0xD800 <= code < 0xE000]
-    docs = numbered("".join(f"{chr(code)}'s  {chr(code)}\n\n" for code in codes[at : at + 4]) for at in range(0, len(codes), 4))
+    probes = [f"{chr(code)}'s  {chr(code)}\n\n" for code in codes]
+    docs = numbered("".join(probes[at : at + 4]) for at in range(0, len(probes), 4))
     assert by_id(count_tokens(frame(spark, docs), path), "n_tokens") == encoded_lengths(path, docs)
 
 
@@ -51,3 +58,11 @@ def test_each_row_counts_its_own_text_where_ids_repeat_or_are_null(spark, path):
 def test_a_tokenizer_with_another_splitting_rule_is_refused(spark, tokenizer_dir):
     with pytest.raises(ValueError, match="byte-level"):
         count_tokens(frame(spark, []), os.path.join(tokenizer_dir, "word_bpe_49k.json"))
+
+
+@given(st.lists(st.lists(st.sampled_from([*"'stdlrev \n1.é\xa0"]) | st.characters(codec="utf-8")).map("".join)))
+def test_a_batch_splits_as_the_tokenizer_splits_each_text(texts):
+    owners, coded = split_pre_tokens(pa.array(texts, pa.string()), [])
+    split = ByteLevel(add_prefix_space=False).pre_tokenize_str
+    expected = [(owner, text[slice(*span)].encode()) for owner, text in enumerate(texts) for _, span in split(text)]
+    assert list(zip(owners, coded.to_pylist())) == expected
