@@ -46,7 +46,8 @@ def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def _pack(shard: int, entries: Entries) -> pa.Table:
-    order = np.argsort(entries.buckets, kind="stable")
+    """One block per bucket. Equal values lie side by side, where the shuffle's compression removes them."""
+    order = np.argsort(entries.buckets.astype(np.int64) << 32 | entries.values.astype(np.uint32))
     buckets, sizes = np.unique(entries.buckets, return_counts=True)
     offsets = pa.array(bounds_of(sizes), pa.int32())
     return pa.table(

@@ -39,12 +39,11 @@ def _windows(shard: pa.Table, width: int, buckets: int) -> _Windows:
     doc_ids = ids.fill_null(0).to_numpy()[words.owners[starts]]
     keys, routes = (rolling_hashes(hashes, starts, starts + width) for hashes in words.hashes())
 
-    coded = pa.array(keys.view(np.int64)).dictionary_encode()
-    places, count = coded.indices.to_numpy(), len(coded.dictionary)
-    first_ids, homes = np.full(count, np.iinfo(np.int64).max), np.empty(count, np.int32)
+    distinct, places = np.unique(keys.view(np.int64), return_inverse=True)
+    first_ids, homes = np.full(len(distinct), np.iinfo(np.int64).max), np.empty(len(distinct), np.int32)
     np.minimum.at(first_ids, places, doc_ids)
     homes[places] = bucket_of(routes, buckets)
-    return _Windows(words, starts, doc_ids, places, Entries(homes, coded.dictionary.to_numpy(), first_ids))
+    return _Windows(words, starts, doc_ids, places, Entries(homes, distinct, first_ids))
 
 
 def _cut(shard: pa.Table, seen_earlier: Entries, width: int, buckets: int) -> pa.Table:
