@@ -25,6 +25,8 @@ from cardpulse.sources import filesystem
 _FOREST = "forest"
 # Written last and inside the forest's folder, so it can only ever stand beside the forest it belongs to.
 _RULES = "scoring_rules.json"
+# A forest of another format reads its features differently, and must not be loaded.
+_FORMAT = 2
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,7 @@ class RiskModel:
         """Load what ``save`` wrote. Raises ``FileNotFoundError`` if no complete, current model is there."""
         rules_path = filesystem.child(folder, _FOREST, _RULES)
         rules = json.loads(filesystem.read_text(spark, rules_path)) if filesystem.exists(spark, rules_path) else {}
-        if "policy" not in rules:
+        if rules.get("format") != _FORMAT:
             raise FileNotFoundError(f"No saved risk model in {folder}")
         policy = DEFAULT_POLICY.overridden(rules["policy"])
         model = RandomForestClassificationModel.read().session(spark).load(filesystem.child(folder, _FOREST))
@@ -61,7 +63,7 @@ class RiskModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save the model into a folder, replacing the one saved there before."""
         self.forest.model.write().session(spark).overwrite().save(filesystem.child(folder, _FOREST))
-        rules = {"highest_income": self.highest_income, "policy": asdict(self.policy)}
+        rules = {"format": _FORMAT, "highest_income": self.highest_income, "policy": asdict(self.policy)}
         filesystem.write_text(spark, filesystem.child(folder, _FOREST, _RULES), json.dumps(rules, indent=2))
 
     @staticmethod
