@@ -15,7 +15,8 @@ CATEGORIES = ("public_domain", "permissive", "weak_copyleft", "copyleft", "unkno
 class Rule(NamedTuple):
     """A licence, by its SPDX name where it has one, and the consecutive sentences that grant it.
 
-    ``sequence`` lists sentence identifiers; one that ends in ``?`` may be missing.
+    ``sequence`` lists sentence identifiers; one that ends in ``?`` may be missing. ``...`` stands for the body of a
+    licence: any sentences but the one before it, so that the licences which the body only mentions don't count.
     """
 
     license: str
@@ -42,7 +43,7 @@ _CC_VERSIONS = ("4.0", "3.0", "2.5", "2.0")
 _GNU_FAMILIES = {
     "AGPL": ("affero general public license|agpl", "copyleft", ("3.0",)),
     "LGPL": ("(?:lesser|library) general public license|lgpl", "weak_copyleft", ("3.0", "2.1", "2.0")),
-    "GPL": ("gnu general public license|gpl", "copyleft", ("3.0", "2.0")),
+    "GPL": ("gnu general public license|gpl", "copyleft", ("3.0", "2.0", "1.0")),
 }
 _GNU_PUBLISHER = "(?: as published by [a-z ]{0,60})?"
 
@@ -66,7 +67,11 @@ def _one_sentence_grants() -> dict[str, tuple[str, str]]:
         "BSD-2-Clause": ("permissive", r"bsd 2 clause|2 clause bsd|simplified bsd license"),
         "BSL-1.0": ("permissive", rf"boost software license|{_granted('bsl 1')}"),
         "Zlib": ("permissive", rf"zlib license|{_granted('zlib')}"),
+        "PSF-2.0": ("permissive", rf"python software foundation license|{_granted('psf')}"),
         "MPL-2.0": ("weak_copyleft", rf"(?:mozilla public license|mpl) ?{_version('2.0')}"),
+        "MPL-1.1": ("weak_copyleft", rf"(?:mozilla public license|mpl) ?{_version('1.1')}"),
+        "Artistic-2.0": ("weak_copyleft", rf"(?:artistic license|{_granted('artistic')}) {_version('2.0')}"),
+        "Artistic-1.0": ("weak_copyleft", r"to state the conditions under which a package may be copied"),
         "EPL-2.0": ("weak_copyleft", rf"(?:eclipse public license|{_granted('epl')}) {_version('2.0')}"),
         "EPL-1.0": ("weak_copyleft", rf"(?:eclipse public license|{_granted('epl')}) {_version('1.0')}"),
         "GFDL": ("copyleft", rf"gnu free documentation license|{_granted('gfdl')}"),
@@ -105,6 +110,17 @@ SENTENCES = {
     "bsd_binary": r"redistributions in binary form must reproduce",
     "bsd_advertising": r"all advertising materials mentioning features",
     "bsd_endorsement": r"be used to endorse or promote products",
+    "gnu_opening": r"everyone is permitted to copy and distribute verbatim copies of this license document",
+    "end_of_terms": r"end of terms and conditions",
+    "gnu_appendix": r"how to apply these terms to your new",
+    "lgpl3_closing": r"permanent authorization for you to choose that version for the library",
+    "gfdl_closing": r"to permit their use in free software",
+    "mpl2_opening": r"contributes to the creation of or owns covered software",
+    "mpl2_closing": r"this source code form is incompatible with secondary licenses",
+    "mpl1_opening": r"each entity that creates or contributes to the creation of modifications",
+    "mpl1_closing": r"a recipient may use your version of this file under either the mpl",
+    "psf_opening": r"this license agreement is between the python software foundation",
+    "psf_closing": r"agrees to be bound by the terms and conditions of this license agreement",
     **{name: pattern for name, (_, pattern) in _GRANTS.items()},
 }
 
@@ -121,11 +137,27 @@ UNKNOWN_GRANT = (
 # Every sentence above holds one of these, so that texts and sentences without one need no closer look.
 CUES = (
     "licen under terms rights rechte droits derechos prohibited confidential public permission misrepresented "
-    "redistribution advertising endorse unencumbered commons gpl mpl bsd cc"
+    "redistribution advertising endorse unencumbered contributes commons gpl mpl bsd cc"
 ).split()
 
+# Licences in their full text. That of a GNU licence may end with an appendix, whose sample notice grants nothing.
+_FULL_TEXTS = (
+    Rule("LGPL-3.0", "weak_copyleft", "LGPL-3.0 gnu_opening ... lgpl3_closing"),
+    *(
+        Rule(f"{family}-{number}", category, f"{family}-{number} gnu_opening ... end_of_terms {appendix}")
+        for family, (_, category, versions) in _GNU_FAMILIES.items()
+        for number in versions
+        for appendix in (f"gnu_appendix {family}-{number} or_later", "")
+    ),
+    Rule("GFDL", "copyleft", "GFDL gnu_opening ... gfdl_closing"),
+    Rule("MPL-2.0", "weak_copyleft", "MPL-2.0 mpl2_opening ... mpl2_closing MPL-2.0"),
+    Rule("MPL-1.1", "weak_copyleft", "MPL-1.1 mpl1_opening ... mpl1_closing"),
+    Rule("PSF-2.0", "permissive", "PSF-2.0? psf_opening ... psf_closing"),
+)
+
 # The first rule that matches uses up its sentences, so longer sequences come before their own parts.
 RULES = (
+    *_FULL_TEXTS,
     Rule("BSD-4-Clause", "permissive", "rights_reserved? bsd_grant bsd_source bsd_binary bsd_advertising"),
     Rule("BSD-3-Clause", "permissive", "rights_reserved? bsd_grant bsd_source bsd_binary bsd_endorsement"),
     Rule("BSD-2-Clause", "permissive", "rights_reserved? bsd_grant bsd_source bsd_binary"),

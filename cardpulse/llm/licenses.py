@@ -58,12 +58,23 @@ def _sentence_ids(text: Column) -> Column:
     return F.flatten(F.transform(F.transform(candidates, _normalised), _identifiers))
 
 
+def _pattern(rule: Rule) -> str:
+    """A rule as a pattern over identifiers. A body ends where its licence starts again, so matching stays linear."""
+    parts, previous = [], ""
+    for step in rule.sequence.split():
+        if step == "...":
+            parts.append(rf"(?:(?!{previous})[^\[])*?")
+        else:
+            previous = f"<{re.escape(step.rstrip('?'))}>"
+            parts.append(f"(?:{previous})" + "?" * step.endswith("?"))
+    return "".join(parts)
+
+
 def _licenses(sentence_ids: Column, rules: Sequence[Rule]) -> Column:
     """Apply the rules in order to the identifiers, written as ``<a><b>``. Each match turns into ``[licence]``."""
     sequence = F.concat(F.lit("<"), F.concat_ws("><", sentence_ids), F.lit(">"))
     for rule in rules:
-        steps = (f"(?:<{re.escape(step.rstrip('?'))}>)" + "?" * step.endswith("?") for step in rule.sequence.split())
-        sequence = F.regexp_replace(sequence, "".join(steps), f"[{rule.license}]")
+        sequence = F.regexp_replace(sequence, _pattern(rule), f"[{rule.license}]")
     found = F.array_distinct(F.regexp_extract_all(sequence, F.lit(r"\[([^\]]+)\]"), 1))
     return F.when(F.size(sentence_ids) > 0, found).otherwise(sentence_ids)
 
@@ -72,7 +83,8 @@ def find_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Add each text's ``sentence_ids``, the distinct ``licenses`` they form, in order, and ``license_category``.
 
     The category is that of the most restrictive licence found, and "none" without any. "All rights reserved" just
-    before a grant belongs to that grant. A grant of a licence that no rule knows is "Unknown". Nothing is shuffled.
+    before a grant belongs to that grant, and a licence's full text counts as that licence alone, whichever others it
+    mentions. A grant of a licence that no rule knows is "Unknown". Nothing is shuffled.
 
     A null or empty text has no sentences and no licences; a long one is read whole. Every row is scanned by itself,
     also if its id is null or repeated. Results replace columns of the same name. No rows give no rows.

@@ -16,7 +16,37 @@ BSD_ENDORSEMENT = " * 3. The name of the author may not be used to endorse or\n
 MIT_GRANT = "# Permission is hereby granted, free of charge, to any person\n# obtaining a copy of this software.\n"
 MIT_NOTICE = "#\n# The above copyright notice and this permission notice shall be\n# included in all copies.\n"
 
+# Full licence texts, shortened to the sentences that matter.
+LGPL_OPENING = """GNU LESSER GENERAL PUBLIC LICENSE
+Version 2.1, February 1999
+
+Everyone is permitted to copy and distribute verbatim copies
+of this license document, but changing it is not allowed.
+"""
+LGPL_TEXT = f"""{LGPL_OPENING}
+Most GNU software is covered by the ordinary GNU General Public License, version 2.
+You must cause the work to be licensed under these very terms.
+
+END OF TERMS AND CONDITIONS
+
+"""
+LGPL_APPENDIX = "How to Apply These Terms to Your New Libraries\n\n"
+LGPL_NOTICE = "Use it under the GNU Lesser General Public License, version 2.1, or any later version.\n"
+MPL_TEXT = """Mozilla Public License Version 2.0
+
+"Contributor" means each entity that creates, contributes to the creation of, or owns Covered Software.
+"Secondary License" means the GNU General Public License, Version 2.0, or any later version.
+This Source Code Form is "Incompatible With Secondary Licenses", as defined by the Mozilla Public License, v. 2.0.
+"""
+
 CASES = {
+    LGPL_TEXT: (["LGPL-2.1"], "weak_copyleft"),
+    LGPL_TEXT + LGPL_APPENDIX + LGPL_NOTICE: (["LGPL-2.1"], "weak_copyleft"),
+    LGPL_TEXT + LGPL_NOTICE: (["LGPL-2.1", "LGPL-2.1-or-later"], "weak_copyleft"),
+    LGPL_OPENING * 3_000 + "Released under the MIT License. " + LGPL_TEXT: (["LGPL-2.1", "MIT"], "weak_copyleft"),
+    LGPL_OPENING + "All rights reserved. " * 3_000: (["LGPL-2.1", "All-Rights-Reserved"], "proprietary"),
+    MPL_TEXT: (["MPL-2.0"], "weak_copyleft"),
+    MPL_TEXT + "Server: AGPLv3. " + MPL_TEXT + LGPL_TEXT: (["MPL-2.0", "AGPL-3.0", "LGPL-2.1"], "copyleft"),
     BSD_GRANT + BSD_SOURCE + BSD_BINARY: (["BSD-2-Clause"], "permissive"),
     BSD_GRANT + BSD_SOURCE + BSD_BINARY + BSD_ENDORSEMENT: (["BSD-3-Clause"], "permissive"),
     BSD_GRANT + BSD_BINARY + BSD_SOURCE: (["All-Rights-Reserved", "Unknown"], "proprietary"),
@@ -68,4 +98,5 @@ def test_the_report_finds_the_licence_lines_of_the_corpus_and_nothing_else(spark
 
 
 def test_rules_name_only_known_sentences():
-    assert {step.rstrip("?") for rule in RULES for step in rule.sequence.split()} == {*SENTENCES, "unknown_grant"}
+    steps = {step.rstrip("?") for rule in RULES for step in rule.sequence.split()}
+    assert steps == {*SENTENCES, "unknown_grant", "..."}
