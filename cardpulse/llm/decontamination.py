@@ -1,15 +1,17 @@
 """Find and remove passages of test sets in training documents.
 
-The test items are cut into blocks of bounded size. Each block becomes a suffix automaton that every document is
-streamed through where it lies. With one block nothing is shuffled; each further block costs one more scan.
+The test items are cut into blocks of bounded size, and each block becomes a suffix automaton. With one block, every
+document is streamed through it where it lies and nothing is shuffled. With more, a sieve first sets aside the
+documents that may hold a window of any item, and only those visit the automata, one after another. So the corpus is
+read twice at most, however large the test sets are.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +20,11 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from cardpulse.llm.frames import join_back, row_key, whole_text, with_fields
+from cardpulse.llm.frames import join_back, row_key, scratch_tables, spare_name, whole_text, with_fields
+from cardpulse.llm.sieve import MAX_SIEVE_BYTES, WindowSieve
 from cardpulse.llm.suffix_automaton import SuffixAutomaton
 from cardpulse.llm.words import WORD_SPANS, Words, byte_classes, merge_spans, places_in, split_words, text_udf
+from cardpulse.sources.workspace import checkpointed
 
 # Words are runs of ASCII letters and digits and of anything beyond ASCII, so punctuation can't hide a passage.
 _ALPHANUMERIC = byte_classes(rb"[0-9a-z\x80-\xFF]")
@@ -35,21 +39,29 @@ _RESULT = pa.struct(
     ]
 )
 
+# The findings that one automaton hands on to another.
+_FINDINGS = ("hit_spans", "item_ids")
+
 
 @dataclass(frozen=True)
 class MatchLimits:
     """When a match counts: at ``min_words`` words, or sooner if it covers ``item_coverage`` of a short item.
 
     ``block_bytes`` bounds the item text behind one automaton, which takes about 100 times that in each Python worker.
+    ``sieve_bytes`` is the size of the sieve ahead of several automata, which stays sharp up to twice as much item text.
+    Neither changes a result.
     """
 
     min_words: int = 10
     item_coverage: float = 1.0
     block_bytes: int = 2 * 2**20
+    sieve_bytes: int = 64 * 2**20
 
     def __post_init__(self) -> None:
         if self.min_words < 1 or not 0 < self.item_coverage <= 1:
             raise ValueError("A match needs at least one word, and the coverage must be above 0 and at most 1")
+        if not 0 < self.sieve_bytes <= MAX_SIEVE_BYTES:
+            raise ValueError(f"The sieve must have from 1 to {MAX_SIEVE_BYTES} bytes")
 
 
 def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
@@ -65,13 +77,19 @@ def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
     yield block
 
 
+def _item_words(block: list[Row], limits: MatchLimits) -> tuple[Words, np.ndarray]:
+    """The words of a block, and the width of each item's windows."""
+    words = split_words(pa.array([item.text for item in block], pa.large_string()), _ALPHANUMERIC, lower=True)
+    return words, np.minimum(limits.min_words, np.ceil(limits.item_coverage * words.counts)).astype(np.int64)
+
+
 def _index(block: list[Row], limits: MatchLimits) -> tuple:
     """A block's ids, vocabulary, narrowest window and automaton, as plain values that any worker can unpickle."""
-    words = split_words(pa.array([item.text for item in block], pa.large_string()), _ALPHANUMERIC, lower=True)
+    words, widths = _item_words(block, limits)
     sequences = [words.codes[start:end].tolist() for start, end in zip(words.bounds, words.bounds[1:])]
-    widths = [min(limits.min_words, math.ceil(limits.item_coverage * len(sequence))) for sequence in sequences]
-    narrowest = min(filter(None, widths), default=limits.min_words)
-    return [item.item_id for item in block], words.distinct, narrowest, tuple(SuffixAutomaton.build(sequences, widths))
+    automaton = SuffixAutomaton.build(sequences, widths.tolist())
+    narrowest = widths.min(where=widths > 0, initial=limits.min_words)
+    return [item.item_id for item in block], words.distinct, narrowest, tuple(automaton)
 
 
 def _known_runs(words: Words, is_known: np.ndarray, narrowest: int) -> Iterator[tuple[int, int]]:
@@ -107,10 +125,51 @@ def _scan(texts: pa.Array, known_spans: pa.Array, known_ids: pa.Array, index: Br
     return pa.array(results, _RESULT)
 
 
-def _scanned(docs: DataFrame, index: Broadcast, known: list[Column]) -> DataFrame:
+def _no_findings() -> dict[str, Column]:
+    return {name: F.array().cast(from_arrow_type(_RESULT.field(name).type)) for name in _FINDINGS}
+
+
+def _scanned(docs: DataFrame, index: Broadcast, has_findings: bool = False) -> DataFrame:
+    known = _FINDINGS if has_findings else _no_findings().values()
     return with_fields(docs, text_udf(partial(_scan, index=index), _RESULT)(whole_text(), *known))
 
 
+def _scanned_in_turn(docs: DataFrame, items: DataFrame, limits: MatchLimits) -> DataFrame:
+    """Stream documents through the automaton of each block. Findings are stored, so one is broadcast at a time."""
+    context, blocks = docs.sparkSession.sparkContext, _item_blocks(items, limits.block_bytes)
+    with scratch_tables(docs.sparkSession, "decontamination") as store:
+        stored, merging_block, found = store(docs), next(blocks), []
+        keyed = stored.select(row_key().alias("key"), "text")
+        for block in blocks:
+            index = context.broadcast(_index(block, limits))
+            found.append(store(_scanned(keyed, index).where(F.col("n_hit") > 0).select("key", *_FINDINGS)))
+            index.destroy()
+        merged = (F.flatten(F.collect_list(name)).alias(name) for name in _FINDINGS)
+        findings = reduce(DataFrame.union, found).distinct().groupBy("key").agg(*merged)
+        index = context.broadcast(_index(merging_block, limits))
+        return checkpointed(_scanned(join_back(stored, row_key(), findings), index, has_findings=True))
+
+
+def _words_if_clean(texts: pa.Array, sieve: Broadcast) -> pa.Array:
+    """The number of words of each text that surely holds no window, and null for the others."""
+    words = split_words(texts, _ALPHANUMERIC, lower=True)
+    return pa.array(words.counts, pa.int64(), mask=WindowSieve(*sieve.value).lets_through(words))
+
+
+def _sifted_and_scanned(docs: DataFrame, items: DataFrame, limits: MatchLimits) -> DataFrame:
+    """The results for items of several blocks, whose automata see only the documents that pass the sieve."""
+    sieve = WindowSieve.empty(limits.sieve_bytes)
+    for block in _item_blocks(items, limits.block_bytes):
+        sieve.add(*_item_words(block, limits))
+    shared, name = docs.sparkSession.sparkContext.broadcast(tuple(sieve)), spare_name(docs, "clean_words")
+    count_if_clean = text_udf(partial(_words_if_clean, sieve=shared), pa.int64())
+    sifted = with_fields(docs, F.struct(count_if_clean(whole_text()).alias(name)))
+
+    untouched = {"n_words": F.col(name), "n_hit": F.lit(0), **_no_findings(), "kept_text": F.lit(None)}
+    clean = sifted.where(F.col(name).isNotNull()).withColumns(untouched).drop(name)
+    return clean.unionByName(_scanned_in_turn(sifted.where(F.col(name).isNull()).drop(name), items, limits))
+
+
 def find_contamination(docs: DataFrame, items: DataFrame, limits: MatchLimits = MatchLimits()) -> DataFrame:
     """Mark the words of each document that lie in a long enough match with one of ``items`` (item_id, text).
 
@@ -122,14 +181,10 @@ def find_contamination(docs: DataFrame, items: DataFrame, limits: MatchLimits =
     and one without an id hits but isn't listed. Every row is judged by its own text, also if its id is null or
     repeated. Results replace columns of the same name. Without items nothing is hit, and no rows give no rows.
     """
-    context = docs.sparkSession.sparkContext
-    *earlier, last = (context.broadcast(_index(block, limits)) for block in _item_blocks(items, limits.block_bytes))
-    carried = ("hit_spans", "item_ids")
-    known = [F.lit(None).cast(from_arrow_type(_RESULT.field(name).type)) for name in carried]
-    if earlier:
-        keyed = docs.select(row_key().alias("key"), "text")
-        scans = (_scanned(keyed, index, known).where(F.col("n_hit") > 0).select("key", *carried) for index in earlier)
-        findings = reduce(DataFrame.union, scans).distinct().groupBy("key")
-        docs = join_back(docs, row_key(), findings.agg(*(F.flatten(F.collect_list(c)).alias(c) for c in carried)))
-        known = [F.col(name) for name in carried]
-    return _scanned(docs, last, known).withColumn("kept_text", F.coalesce("kept_text", "text"))
+    first, *further = islice(_item_blocks(items, limits.block_bytes), 2)
+    if further:
+        scanned = _sifted_and_scanned(docs, items, limits)
+    else:
+        index = docs.sparkSession.sparkContext.broadcast(_index(first, limits))
+        scanned = _scanned(docs, index)
+    return scanned.withColumn("kept_text", F.coalesce("kept_text", "text"))

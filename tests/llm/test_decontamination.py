@@ -2,15 +2,20 @@
 
 import math
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from cardpulse.llm import queries
 from cardpulse.llm.decontamination import MatchLimits, find_contamination
+from cardpulse.llm.sieve import WindowSieve
 from cardpulse.llm.suffix_automaton import SuffixAutomaton
+from cardpulse.llm.words import split_words
 from tests.llm import brute_force
 from tests.llm.corpora import BENCHMARK, by_id, document, frame, numbered, prose, read_rows
+from tests.test_scaling import plan_text
 
 
 def test_the_report_equals_brute_force(spark, corpus_dir):
@@ -36,11 +41,38 @@ def test_the_automaton_reports_every_window_of_every_sequence(items, stream):
     }
 
 
-@pytest.mark.parametrize("block_bytes", [10**6, 300])
-def test_coverage_limits_and_blocks_of_items(spark, block_bytes):
+@given(
+    st.lists(st.tuples(st.text("abc", max_size=12), st.integers(1, 6)), max_size=6),
+    st.lists(st.text("abcd", max_size=12), max_size=6),
+)
+def test_a_sieve_of_any_size_passes_every_holder_and_a_large_one_no_other_text(items, texts):
+    def letters(strings):
+        return split_words(pa.array([" ".join(string) for string in strings], pa.string()))
+
+    windows = {item[at : at + width] for item, width in items for at in range(len(item) - width + 1)}
+    holders = np.array([any(window in text for window in windows) for text in texts], bool)
+    crowded, large = WindowSieve.empty(3), WindowSieve.empty(2**16)
+    for sieve in (crowded, large):
+        sieve.add(letters(item for item, _ in items), np.array([width for _, width in items], np.int64))
+    assert crowded.lets_through(letters(texts))[holders].all()
+    assert np.array_equal(large.lets_through(letters(texts)), holders)
+
+
+def test_several_blocks_give_the_same_rows_without_a_scan_for_each(spark, corpus_dir):
+    docs, items = (queries.corpus_table(spark, corpus_dir, name) for name in ("documents", "benchmark"))
+    item_bytes = sum(len(item["text"] or "") for item in read_rows(corpus_dir, "benchmark"))
+    in_blocks = find_contamination(docs, items, MatchLimits(block_bytes=item_bytes // 3, sieve_bytes=2**20))
+    at_once = find_contamination(docs, items)
+    assert plan_text(in_blocks).count("FileScan") == 1
+    assert in_blocks.dtypes == at_once.dtypes
+    assert sorted(map(repr, in_blocks.collect())) == sorted(map(repr, at_once.collect()))
+
+
+@pytest.mark.parametrize(("block_bytes", "sieve_bytes"), [(10**6, 2**16), (300, 2**16), (300, 1)])
+def test_coverage_limits_and_blocks_of_items(spark, block_bytes, sieve_bytes):
     docs = numbered(prose(seed, seed % 50, vocabulary=5) for seed in range(100))
     items = [{"item_id": seed % 25, "text": prose(-seed, 4 + seed % 12, vocabulary=5)} for seed in range(30)]
-    limits = MatchLimits(min_words=5, item_coverage=0.5, block_bytes=block_bytes)
+    limits = MatchLimits(min_words=5, item_coverage=0.5, block_bytes=block_bytes, sieve_bytes=sieve_bytes)
     found = find_contamination(frame(spark, docs + docs[:10]), frame(spark, items, BENCHMARK), limits).collect()
     expected = brute_force.decontamination(docs, items, lambda length: min(5, math.ceil(length / 2)))
     assert len(found) == 110
