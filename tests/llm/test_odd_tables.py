@@ -4,9 +4,10 @@ import pytest
 
 import corpus_pipeline
 from cardpulse.llm import queries
+from cardpulse.llm.decontamination import MatchLimits, find_contamination
 from cardpulse.llm.licenses import find_licenses
 from cardpulse.llm.substring_dedup import remove_repeated_passages
-from tests.llm.corpora import document, numbered, odd_items, prose, write_corpus
+from tests.llm.corpora import BENCHMARK, document, frame, numbered, odd_items, prose, write_corpus
 
 REPORTS = [
     queries.substring_dedup,
@@ -66,6 +67,18 @@ def test_an_operator_replaces_only_the_columns_that_it_returns(spark, unruly_cor
     assert {name for name in CLASHING_NAMES if row[name] != name} == replaced
 
 
+def test_a_benchmark_in_blocks_gives_the_same_rows(spark, unruly_corpus, empty_corpus):
+    texts = (prose(0, 30), None, prose("no id", 30))
+    items = frame(spark, [{"item_id": at, "text": text} for at, text in enumerate(texts)], BENCHMARK).coalesce(1)
+    docs, limits = queries.corpus_table(spark, unruly_corpus), MatchLimits(block_bytes=1, sieve_bytes=2**16)
+    in_blocks, at_once = find_contamination(docs, items, limits), find_contamination(docs, items)
+    rows = in_blocks.collect()
+    assert in_blocks.dtypes == at_once.dtypes
+    assert sorted(map(repr, rows)) == sorted(map(repr, at_once.collect()))
+    assert sorted(str(row.doc_id) for row in rows if row.n_hit) == ["0", "0", "None"]
+    assert find_contamination(queries.corpus_table(spark, empty_corpus), items, limits).collect() == []
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_hands_on_every_column_untouched(spark, unruly_corpus, empty_corpus, name, stage):
     docs = queries.corpus_table(spark, unruly_corpus)
