@@ -49,11 +49,15 @@ def with_split(examples: DataFrame, settings: ModelSettings) -> DataFrame:
     return examples.withColumn("split", F.when(held_out, TEST).otherwise(TRAIN))
 
 
+def layout_partitions(size: int) -> int:
+    """Over how many partitions ``in_fixed_layout`` spreads this many rows."""
+    return max(_MIN_PARTITIONS, math.ceil(size / _ROWS_PER_PARTITION))
+
+
 def in_fixed_layout(rows: DataFrame, row_key: Sequence[str], size: int) -> DataFrame:
     """Checkpoint ``size`` rows, spread evenly in an order that depends only on a key that tells them apart.
 
     MLlib seeds its sampling per partition. With a fixed layout the same rows give the same model on
     any cluster, and a task that runs again after an executor is lost draws the same sample.
     """
-    partitions = max(_MIN_PARTITIONS, math.ceil(size / _ROWS_PER_PARTITION))
-    return checkpointed(rows.repartition(partitions, *row_key).sortWithinPartitions(*row_key))
+    return checkpointed(rows.repartition(layout_partitions(size), *row_key).sortWithinPartitions(*row_key))

@@ -6,6 +6,7 @@ client in one fold shows how the risk model does on people it never saw.
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,11 +15,11 @@ from pyspark.sql import functions as F
 from cardpulse.config import ModelSettings
 from cardpulse.functions.aggregates import row_count
 from cardpulse.functions.numeric import uniform_draw
-from cardpulse.models.examples import training_set
+from cardpulse.models.examples import layout_partitions, training_set
 from cardpulse.models.forest import accuracy_measures, fit_and_score
 from cardpulse.operators.reshape import stacked
 from cardpulse.schema import ROW_SEQ
-from cardpulse.session import run_concurrently
+from cardpulse.session import ample_tasks, run_concurrently
 
 FOLDS = 5
 
@@ -30,13 +31,19 @@ def folded_examples(scored: DataFrame, settings: ModelSettings, folds: int = FOL
 
 
 def out_of_fold_scores(examples: DataFrame, settings: ModelSettings, folds: int = FOLDS) -> DataFrame:
-    """Score each fold with a forest fitted on the others. The forests train side by side from cached examples."""
+    """Score each fold with a forest fitted on the others, from cached examples.
+
+    While it trains, a forest caches one weight per row and tree. So only as many train side by side as it takes to
+    keep the cores busy; more would only push each other's weights out to disk.
+    """
+    spark = examples.sparkSession
+    at_once = math.ceil(ample_tasks(spark) / layout_partitions(examples.count() * (folds - 1) // folds))
 
     def score(fold: int) -> DataFrame:
         held_out = F.col("fold") == fold
         return fit_and_score(examples.where(~held_out), examples.where(held_out), settings)
 
-    scored = run_concurrently(examples.sparkSession, *(partial(score, fold) for fold in range(folds)))
+    scored = run_concurrently(spark, *(partial(score, fold) for fold in range(folds)), at_once=at_once)
     return stacked(scored).select(ROW_SEQ, "client_id", "label", "fold", "probability")
 
 

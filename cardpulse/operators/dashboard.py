@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import combinations
 
@@ -11,10 +12,15 @@ from pyspark.sql import functions as F
 from cardpulse.functions.aggregates import row_count
 from cardpulse.functions.numeric import percent
 from cardpulse.schema import named
+from cardpulse.session import ample_tasks
+from cardpulse.sources.workspace import checkpointed
 
 ALL = "ALL"
 CUBE_DIMENSIONS = ("year", "merchant_city", "income_segment", "health_tier")
 
+# A task groups this many rows after the fan-out, at about 200 bytes a group.
+_FANNED_ROWS_PER_TASK = 1_000_000
+
 
 def dashboard_cube(featured: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS) -> DataFrame:
     """The dashboard's figures under every subset of its filters, with exact client counts.
@@ -22,6 +28,9 @@ def dashboard_cube(featured: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSI
     ``cube`` with distinct counts would shuffle each row once per subset and count. Here rows are
     first totalled per client and cell. Those totals are brought together by client, so that fanning
     them out to the subsets and counting each client once needs no further large shuffle.
+
+    Spark would size that step by the bytes shuffled, blind to the fan-out that follows. So the totals
+    are stored and counted right away, and the number of tasks grows with them.
     """
     sums = {
         "row_count": row_count(),
@@ -37,12 +46,9 @@ def dashboard_cube(featured: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSI
         name: F.col("subset").isin([index for index, subset in enumerate(subsets) if name in subset])
         for name in dimensions
     }
-    cells = (
-        featured.groupBy("client_id", *dimensions)
-        .agg(*named(sums))
-        .repartition("client_id")
-        .withColumn("subset", F.explode(F.lit(list(range(len(subsets))))))
-    )
+    totals = checkpointed(featured.groupBy("client_id", *dimensions).agg(*named(sums)))
+    tasks = max(ample_tasks(featured.sparkSession), math.ceil(totals.count() * len(subsets) / _FANNED_ROWS_PER_TASK))
+    cells = totals.repartition(tasks, "client_id").withColumn("subset", F.explode(F.lit(list(range(len(subsets))))))
     for name, is_used in groups_by.items():
         cells = cells.where(~is_used | F.col(name).isNotNull())
     per_client = (

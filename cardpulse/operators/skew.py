@@ -80,6 +80,15 @@ def possibly_among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> D
     Each key of ``others`` sets three bits in one word of a Bloom filter. That is broadcast with at most
     ``FILTER_WORDS`` rows however many keys there are; more keys only let more rows through.
     """
+    return _filter_join(rows, others, keys, "left_semi")
+
+
+def surely_not_among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly the rows that ``possibly_among`` drops."""
+    return _filter_join(rows, others, keys, "left_anti")
+
+
+def _filter_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     digest = F.xxhash64(*keys)
 
     def bit(offset: int) -> Column:
@@ -89,7 +98,7 @@ def possibly_among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> D
     word, bits = F.pmod(digest, FILTER_WORDS), bit(40).bitwiseOR(bit(46)).bitwiseOR(bit(52))
     words = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     matches = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), matches, "left_semi")
+    return rows.join(F.broadcast(words), matches, how)
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from cardpulse.functions.numeric import finite_or_zero, number
 from cardpulse.operators.reshape import stacked
 from cardpulse.plans.daily_report import DETAIL, run_daily_report
 from cardpulse.schema import ROW_SEQ, column
-from cardpulse.session import run_concurrently
+from cardpulse.session import run_concurrently, session_settings, split_sizing
 from cardpulse.sources.filesystem import child
 from cardpulse.sources.tables import read_table, write_table
 
@@ -66,9 +66,13 @@ def export_for_dashboard(report: Mapping[str, DataFrame], folder: str) -> DataFr
 
     The account has the column's table, position and header, the table's records, how many of them fill the column,
     and the sum of its finite numbers. Probabilities aren't summed.
+
+    One task writes a CSV file and one accounts for it, so the tables are exported in small splits.
     """
+    spark = report[DETAIL].sparkSession
     exports = (partial(_export, name, table, folder) for name, table in report.items())
-    return stacked(run_concurrently(report[DETAIL].sparkSession, *exports))
+    with session_settings(spark, split_sizing(spark)):
+        return stacked(run_concurrently(spark, *exports))
 
 
 def run_dashboard_export(spark: SparkSession, input_path: str, output_folder: str, as_of: datetime) -> DataFrame:

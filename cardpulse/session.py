@@ -27,12 +27,15 @@ _SETTINGS = {
 }
 
 MAX_CONCURRENT_ACTIONS = 12
+_TASKS_PER_CORE = 4
 
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _INPUT_BYTES_PER_PARTITION = 64 * 2**20
 # Beyond this, keeping track of a shuffle's blocks costs more than letting its tasks spill.
 _MAX_PARTITIONS = 200_000
 
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
+
 # By default a cached result keeps every shuffle partition, however small, and each later pass runs as many tasks.
 _MERGE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
@@ -78,6 +81,19 @@ def shuffle_sizing(spark: SparkSession, input_bytes: int) -> dict[str, str]:
     return {_INITIAL_PARTITIONS: str(wanted)}
 
 
+def ample_tasks(spark: SparkSession) -> int:
+    """Enough tasks to keep every core busy until a stage ends, even if they differ in length."""
+    return _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def split_sizing(spark: SparkSession) -> dict[str, str]:
+    """The settings that cut each scan into several splits per core. There are none if the user chose a number.
+
+    Spark aims at one split per core and packs the largest files together, so that one task can outlast all others.
+    """
+    return {} if spark.conf.get(_MIN_SPLITS, None) else {_MIN_SPLITS: str(ample_tasks(spark))}
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the actions of one block. The lineage stays, so lost partitions are recomputed."""
@@ -93,12 +109,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions side by side and return their results in order.
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Any], at_once: int | None = None) -> list[Any]:
+    """Run independent Spark actions side by side, at most ``at_once`` of them, and return their results in order.
 
     The last stages of a report are tiny, so one action at a time leaves most of a cluster idle.
     If an action fails, its error is raised once the others have ended.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once or MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardpulse.operators.skew import attach
+from cardpulse.operators.skew import attach, possibly_among, surely_not_among
 from cardpulse.sources.csv_records import ends_in_open_quote, is_record
 from cardpulse.sources.workspace import checkpointed, staged
 
@@ -22,6 +22,7 @@ from cardpulse.sources.workspace import checkpointed, staged
 IS_FRAGMENT = "_is_fragment"
 
 _SPLIT = ["file_path", "_split_start"]
+_LINE = [*_SPLIT, "_line_id"]
 _NO_SUCH_LINE = 2**62
 
 
@@ -62,6 +63,12 @@ def _with_record_starts(lines: DataFrame) -> DataFrame:
     return _over_lines(judged, F.max, F.greatest, _record_start=F.when(~F.col("_ends_open"), index + 1))
 
 
+def _part_places(lines: DataFrame) -> DataFrame:
+    """Where the lines lie that are only a part of a record. No text is read for this."""
+    is_whole = (F.col("_index") == F.col("_record_start")) & ~F.col("_ends_open")
+    return _with_record_starts(lines).where(~is_whole).select(*_LINE, "_index", "_record_start", "_ends_open")
+
+
 def _with_fragments_marked(parts: DataFrame) -> DataFrame:
     """Tell each line of a record of several lines whether the record's last line fails to close its quote properly.
 
@@ -92,12 +99,20 @@ def whole_records(lines: DataFrame) -> Iterator[DataFrame]:
 
     The columns are ``file_path``, ``_split_start``, ``_line_id`` and ``line_text``, and the result adds
     ``IS_FRAGMENT``. A record may have any number of lines; those of a broken one are never gathered.
+
+    The text is stored once. Only the parts of longer records, and the few lines that a Bloom filter takes for such,
+    are shuffled with their text.
     """
     text = F.col("line_text")
     from_outside, from_inside = ends_in_open_quote(text), ends_in_open_quote(F.concat(F.lit('"'), text))
     marked = lines.withColumn("_flips", from_outside).withColumn("_settles", F.col("_flips") == from_inside)
-    with staged(marked, "raw-lines") as stored, staged(_with_record_starts(stored), "placed-lines") as placed:
-        is_whole = (F.col("_index") == F.col("_record_start")) & ~F.col("_ends_open")
-        single_lines = placed.where(is_whole).select(*lines.columns, F.lit(False).alias(IS_FRAGMENT))
-        with staged(_joined(_with_fragments_marked(placed.where(~is_whole))), "records") as records:
-            yield single_lines.unionByName(records)
+    is_part = F.col("_index").isNotNull()
+    with (
+        staged(marked, "raw-lines", compression="zstd") as stored,
+        staged(_part_places(stored), "part-places") as places,
+        staged(possibly_among(stored, places, _LINE).join(places, _LINE, "left"), "placed-lines") as placed,
+        staged(_joined(_with_fragments_marked(placed.where(is_part))), "records") as records,
+    ):
+        unmoved = surely_not_among(stored, places, _LINE).select(*lines.columns)
+        single_lines = unmoved.unionByName(placed.where(~is_part).select(*lines.columns))
+        yield single_lines.withColumn(IS_FRAGMENT, F.lit(False)).unionByName(records)

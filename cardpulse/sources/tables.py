@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cardpulse.schema import conform
-from cardpulse.session import run_concurrently
+from cardpulse.session import run_concurrently, session_settings, split_sizing
 from cardpulse.sources.filesystem import child, require_path
 
 TABLE_FORMATS = ("parquet", "csv")
@@ -56,9 +56,13 @@ def read_table(
     return spark.read.load(child(folder, name), table_format, schema, **_options(table_format, _CSV_READ_OPTIONS))
 
 
-def write_table(rows: DataFrame, folder: str, name: str, table_format: str = "parquet") -> DataFrame:
-    """Write a table in parallel, replacing an earlier one of that name, and return it as read back."""
-    rows.write.options(**_options(table_format, _CSV_OPTIONS)).save(child(folder, name), table_format, "overwrite")
+def write_table(rows: DataFrame, folder: str, name: str, table_format: str = "parquet", **options: str) -> DataFrame:
+    """Write a table in parallel, replacing an earlier one of that name, and return it as read back.
+
+    ``options`` are further options of Spark's writer, such as ``compression``.
+    """
+    writer = rows.write.options(**_options(table_format, _CSV_OPTIONS), **options)
+    writer.save(child(folder, name), table_format, "overwrite")
     return read_table(rows.sparkSession, folder, name, rows.schema, table_format)
 
 
@@ -68,9 +72,13 @@ def write_partitioned(rows: DataFrame, path: str, partition_by: Sequence[str]) -
 
 
 def write_tables(tables: Mapping[str, DataFrame], folder: str, table_format: str = "parquet") -> dict[str, DataFrame]:
-    """Write several tables side by side and return them as read back."""
+    """Write several tables side by side and return them as read back.
+
+    One task writes a CSV file and one reads it back, so stored tables are copied to CSV in small splits.
+    """
     if not tables:
         return {}
     spark = next(iter(tables.values())).sparkSession
     writes = (partial(write_table, rows, folder, name, table_format) for name, rows in tables.items())
-    return dict(zip(tables, run_concurrently(spark, *writes)))
+    with session_settings(spark, split_sizing(spark) if table_format == "csv" else {}):
+        return dict(zip(tables, run_concurrently(spark, *writes)))

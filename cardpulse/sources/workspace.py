@@ -46,8 +46,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, purpose: str, **options: str) -> Iterator[DataFrame]:
     """Rows as a Parquet table for the length of one block, so that each reader scans only its columns."""
     spark = rows.sparkSession
     with filesystem.temporary_folder(spark, shared_folder(spark), purpose) as folder:
-        yield write_table(rows, folder, "rows")
+        yield write_table(rows, folder, "rows", **options)

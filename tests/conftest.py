@@ -6,6 +6,7 @@ from contextlib import ExitStack
 import pytest
 
 from cardpulse.session import build_session, session_settings
+from cardpulse.sources.tables import write_table
 from tests import samples
 
 
@@ -62,6 +63,13 @@ def worked_dir(tmp_path_factory):
     return samples.write_data_folder(tmp_path_factory.mktemp("worked"), samples.worked_example(), [], [])
 
 
+@pytest.fixture
+def many_files(spark, tmp_path):
+    """A stored table of 10,000 amounts in eight files per core."""
+    amounts = spark.range(10_000, numPartitions=8 * spark.sparkContext.defaultParallelism).toDF("amount")
+    return write_table(amounts, str(tmp_path), "stored")
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

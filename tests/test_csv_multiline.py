@@ -2,9 +2,12 @@
 
 import csv
 import random
+from contextlib import contextmanager
 
 import pytest
 
+from cardpulse.operators import skew
+from cardpulse.sources import csv_multiline, workspace
 from cardpulse.sources.csv_records import EXPORT_FORMAT, CsvFormat
 from cardpulse.sources.tables import write_table
 from tests.samples import AWKWARD_TEXTS, HEADER, csv_line, frame, payment, record
@@ -62,6 +65,31 @@ def test_a_quote_that_never_closes_is_quarantined_line_by_line_and_ends_with_its
     assert {row.reason for row in rejects} == {"quoting"}
 
 
+def test_the_text_of_a_one_line_record_is_stored_once(spark, tmp_path, monkeypatch):
+    copies = []
+
+    @contextmanager
+    def counted(rows, purpose, **options):
+        with workspace.staged(rows, purpose, **options) as stored:
+            if "line_text" in stored.columns:
+                copies.append(stored.where("line_text LIKE '%one line%'").count())
+            yield stored
+
+    monkeypatch.setattr(csv_multiline, "staged", counted)
+    lines = [HEADER, record(0, gender='"two\nlines"'), *(record(seq, gender='"one line"') for seq in range(1, 201))]
+    payments, rejects = load_lines(spark, tmp_path, lines, MULTI_LINE)
+    assert ([row.gender for row in payments], rejects) == (["two\nlines"] + ["one line"] * 200, [])
+    assert sum(copies) == 200
+
+
+def test_lines_mistaken_for_parts_of_a_record_still_load_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "FILTER_WORDS", 1)
+    texts = ["one line" if seq % 10 else "two\nlines" for seq in range(200)]
+    lines = [HEADER, *(record(seq, gender=f'"{text}"') for seq, text in enumerate(texts))]
+    payments, rejects = load_lines(spark, tmp_path, lines, MULTI_LINE)
+    assert ([row.gender for row in payments], rejects) == (texts, [])
+
+
 def test_an_export_loads_again_as_an_extract_however_many_lines_a_record_has(spark, tmp_path):
     texts = [*AWKWARD_TEXTS, "x\n" * 15_000]
     rows = frame(spark, [payment(seq, narration=text, amount=1.5e7 + seq) for seq, text in enumerate(texts)])

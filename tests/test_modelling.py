@@ -1,13 +1,16 @@
 """Cross-validation, the stress forecast and the client clusters, each checked by brute force."""
 
 import math
+import time
 from collections import Counter, defaultdict
 from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from cardpulse.config import INDICATORS
+from cardpulse.config import INDICATORS, ModelSettings
+from cardpulse.models import validation
 from cardpulse.operators.portfolio import Portfolio
 from cardpulse.plans import modelling
 from cardpulse.queries import risk
@@ -60,6 +63,23 @@ def test_a_fold_learns_nothing_from_its_own_clients(spark, tmp_path):
     assert (sum(fold.row_count for fold in folds), sum(fold.false_neg for fold in folds)) == (120, 60)
 
 
+def test_forests_that_each_fill_the_cluster_train_one_after_another(spark, monkeypatch):
+    training, most_at_once = [], []
+
+    def fit_and_score(examples, unseen, settings):
+        training.append(examples)
+        time.sleep(0.3)
+        most_at_once.append(len(training))
+        training.pop()
+        return unseen.withColumn("probability", F.lit(0.0))
+
+    monkeypatch.setattr("cardpulse.models.examples._ROWS_PER_PARTITION", 1)
+    monkeypatch.setattr(validation, "fit_and_score", fit_and_score)
+    rows = spark.range(10_000).selectExpr("id AS row_seq", "id AS client_id", "0 AS label", "id % 5 AS fold")
+    assert validation.out_of_fold_scores(rows, ModelSettings()).count() == 10_000
+    assert most_at_once == [1] * validation.FOLDS
+
+
 def test_a_lone_client_has_no_model_to_be_scored_by(spark, tmp_path):
     tables = modelling.run_cross_validation(Portfolio(frame(spark, [payment(1), payment(2)])), str(tmp_path))
     assert [row.probability for row in tables["scores"].collect()] == [None, None]

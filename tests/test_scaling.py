@@ -23,6 +23,7 @@ from cardpulse.queries import (
 from cardpulse.queries.inputs import portfolio
 from cardpulse.session import cached, shuffle_sizing
 from cardpulse.sources import workspace
+from cardpulse.sources.tables import write_tables
 from tests.samples import STRESSED, frame, payment
 
 ROWS = 60_000
@@ -152,6 +153,17 @@ def test_no_task_receives_all_moments_of_a_pooled_account(spark, skewed_dir, set
             assert max(rows_per_partition(node)) < 2 * ROWS / PARTITIONS
 
 
+def test_the_cube_takes_more_tasks_for_more_clients(spark, skewed_dir, settings, monkeypatch):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(PARTITIONS)})
+    monkeypatch.setattr("cardpulse.operators.dashboard._FANNED_ROWS_PER_TASK", 3_200, raising=False)
+    monkeypatch.setattr("cardpulse.operators.dashboard.checkpointed", lambda rows: rows, raising=False)
+    nodes = executed_nodes(dashboard.dashboard_cube(spark, skewed_dir))
+    largest = {node.simpleString(10): max(rows_per_partition(node)) for node in nodes if node.nodeName() == "Exchange"}
+    (by_client,) = (rows for name, rows in largest.items() if re.search(r"\(client_id#\d+, \d+\)", name))
+    assert by_client * 16 < 2 * 3_200
+    assert max(largest.values()) < 2 * ROWS / PARTITIONS
+
+
 def test_the_quantile_search_reads_the_payments_once(spark, small_dir, settings):
     settings({"spark.sql.adaptive.enabled": "false"})
     plan = plan_text(anomalies.iqr_fence(spark, small_dir))
@@ -192,6 +204,13 @@ def test_shuffles_grow_with_the_input_unless_the_user_has_sized_them(spark, sett
     assert shuffle_sizing(spark, 2**40) == {}
 
 
+def test_a_csv_copy_is_written_by_several_tasks_per_core(spark, many_files, tmp_path):
+    copy = write_tables({"copy": many_files}, str(tmp_path), "csv")["copy"]
+    assert sorted(row.amount for row in copy.collect()) == list(range(10_000))
+    assert len(copy.inputFiles()) > 2 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
