@@ -19,7 +19,7 @@ ALL = "ALL"
 CUBE_DIMENSIONS = ("year", "merchant_city", "income_segment", "health_tier")
 
 # A task groups this many rows after the fan-out, at about 200 bytes a group.
-_FANNED_ROWS_PER_TASK = 1_000_000
+_FANNED_ROWS_PER_TASK = 500_000
 
 
 def dashboard_cube(featured: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS) -> DataFrame:

@@ -10,8 +10,10 @@ from cardpulse.operators import clients, dashboard, rankings
 from cardpulse.operators.cleaning import dated_up_to
 from cardpulse.operators.features import with_savings_capacity, with_stress_flag
 from cardpulse.queries.anomalies import ALERTS_SQL
-from cardpulse.queries.inputs import REPORT_TIME, cleaned_payments, portfolio
+from cardpulse.queries.inputs import REPORT_TIME, cleaned_payments, extract_path, portfolio
 from cardpulse.queries.shared_sql import CLEANED_SQL, ENRICHED_SQL, FEATURED_SQL, sql_rounded
+from cardpulse.session import session_settings, small_task_sizing
+from cardpulse.sources.filesystem import total_bytes
 
 _MEAN_CAPACITY_SQL = "sum(round(savings_capacity * 100)) / (count(savings_capacity) * 100)"
 
@@ -58,7 +60,8 @@ FROM savers QUALIFY position <= 10"""
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's figures under every combination of its year, city, income and health filters."""
-    return dashboard.dashboard_cube(portfolio(spark, data_dir).featured())
+    with session_settings(spark, small_task_sizing(spark, total_bytes(spark, extract_path(data_dir)))):
+        return dashboard.dashboard_cube(portfolio(spark, data_dir).featured())
 
 
 DASHBOARD_CUBE_SQL = f"""

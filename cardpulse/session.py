@@ -36,6 +36,13 @@ _MAX_PARTITIONS = 200_000
 
 _MIN_SPLITS = "spark.sql.files.minPartitionNum"
 
+# What a small task reads from files and from a shuffle. Sorted or grouped, rows take several times these bytes.
+_SMALL_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 32 * 2**20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 * 2**20,
+}
+_INPUT_BYTES_PER_SMALL_TASK = 16 * 2**20
+
 # By default a cached result keeps every shuffle partition, however small, and each later pass runs as many tasks.
 _MERGE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
@@ -70,17 +77,25 @@ def brief_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
         yield
 
 
-def shuffle_sizing(spark: SparkSession, input_bytes: int) -> dict[str, str]:
+def shuffle_sizing(
+    spark: SparkSession, input_bytes: int, bytes_per_partition: int = _INPUT_BYTES_PER_PARTITION
+) -> dict[str, str]:
     """The settings that start each shuffle with enough partitions for an input; Spark merges the small ones.
 
     There are none if the session already has enough, or if its user chose a number to start with.
     """
-    wanted = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MAX_PARTITIONS)
+    wanted = min(input_bytes // bytes_per_partition, _MAX_PARTITIONS)
     if spark.conf.get(_INITIAL_PARTITIONS, None) or wanted <= int(spark.conf.get("spark.sql.shuffle.partitions")):
         return {}
     return {_INITIAL_PARTITIONS: str(wanted)}
 
 
+def small_task_sizing(spark: SparkSession, input_bytes: int) -> dict[str, str]:
+    """The settings that give a larger input more tasks instead of larger ones. Sizes that the user chose stay."""
+    limits = {name: str(size) for name, size in _SMALL_TASK_BYTES.items() if not spark.conf.get(name, None)}
+    return limits | shuffle_sizing(spark, input_bytes, _INPUT_BYTES_PER_SMALL_TASK)
+
+
 def ample_tasks(spark: SparkSession) -> int:
     """Enough tasks to keep every core busy until a stage ends, even if they differ in length."""
     return _TASKS_PER_CORE * spark.sparkContext.defaultParallelism

@@ -20,9 +20,10 @@ from cardpulse.queries import (
     reports,
     risk,
 )
-from cardpulse.queries.inputs import portfolio
+from cardpulse.queries.inputs import extract_path, portfolio
 from cardpulse.session import cached, shuffle_sizing
 from cardpulse.sources import workspace
+from cardpulse.sources.filesystem import total_bytes
 from cardpulse.sources.tables import write_tables
 from tests.samples import STRESSED, frame, payment
 
@@ -164,6 +165,23 @@ def test_the_cube_takes_more_tasks_for_more_clients(spark, skewed_dir, settings,
     assert max(largest.values()) < 2 * ROWS / PARTITIONS
 
 
+def test_the_cube_totals_a_larger_extract_in_more_tasks(spark, skewed_dir, settings, monkeypatch):
+    tasks = []
+
+    def stored(rows):
+        tasks.append(rows.rdd.getNumPartitions())
+        return workspace.checkpointed(rows)
+
+    settings({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"})
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1"})
+    fortieth = total_bytes(spark, extract_path(skewed_dir)) // 40
+    monkeypatch.setattr("cardpulse.session._INPUT_BYTES_PER_SMALL_TASK", fortieth, raising=False)
+    monkeypatch.setattr("cardpulse.operators.dashboard.checkpointed", stored)
+    dashboard.dashboard_cube(spark, skewed_dir)
+    assert tasks == [40]
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
+
+
 def test_the_quantile_search_reads_the_payments_once(spark, small_dir, settings):
     settings({"spark.sql.adaptive.enabled": "false"})
     plan = plan_text(anomalies.iqr_fence(spark, small_dir))
