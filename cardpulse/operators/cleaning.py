@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardpulse.functions.dates import wall_clock
+from cardpulse.operators.places import rows_at, scans_in_parallel, with_places
 from cardpulse.operators.skew import hot_keys, join_on, split_by_keys, with_bounded_fan_in
 from cardpulse.schema import FEED_SEQ, ROW_SEQ, conform, payment_columns, quoted, require_columns
 
@@ -51,6 +52,16 @@ def clean(raw: DataFrame, order: Sequence[str] = (ROW_SEQ,), keys: Sequence[str]
     return keep_positive(keep_first(conform(raw), keys, order))
 
 
+def clean_stored(stored: DataFrame) -> DataFrame:
+    """``clean`` for rows read straight from Parquet files, when all of their columns are wanted.
+
+    Only ids, amounts and places are sorted and shuffled, right away; a second scan picks out the rows that stay.
+    A table that few tasks can scan, or that has too many rows to list, is shuffled whole.
+    """
+    kept = rows_at(stored, clean(with_places(stored))) if scans_in_parallel(stored) else None
+    return clean(stored) if kept is None else conform(kept)
+
+
 def highest_after_cleaning(raw: DataFrame, name: str, candidates: int = 1_000) -> float | None:
     """The highest value of a column among the cleaned rows, nearly always found without shuffling the table.
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardpulse.operators.cleaning import clean_stored
 from cardpulse.operators.profiling import monthly_volume
 from cardpulse.plans.exploration import run_column_profile
 from cardpulse.plans.ingest import run_ingest
-from cardpulse.queries.inputs import archived_lines, cleaned_payments, raw_payments, restored_csv_folder
+from cardpulse.queries.inputs import archived_lines, raw_payments, restored_csv_folder
 from cardpulse.queries.shared_sql import PAYMENT_COLUMNS_SQL
 from cardpulse.schema import CARRIED_COLUMNS, REQUIRED_COLUMNS, ROW_SEQ
 from cardpulse.sources.csv_records import rejected_lines
@@ -135,7 +136,7 @@ FROM judged GROUP BY file_name"""
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand the cleaned payments to other tools as CSV, and return them as read back from those files."""
-    return write_table(cleaned_payments(spark, data_dir), new_folder(spark, "export"), "payments", "csv")
+    return write_table(clean_stored(raw_payments(spark, data_dir)), new_folder(spark, "export"), "payments", "csv")
 
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:

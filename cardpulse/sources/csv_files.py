@@ -133,7 +133,7 @@ def parsed_extract(lines: DataFrame, csv_format: CsvFormat = DEFAULT_FORMAT) ->
     in_order, line_id = lines.withColumn("_line_id", F.monotonically_increasing_id()), F.col("_line_id")
     with (
         whole_records(in_order) if csv_format.multi_line else nullcontext(in_order) as records,
-        staged(_parsed(records, csv_format), "parsed-lines") as stored,
+        staged(_parsed(records, csv_format), "parsed-lines", compression="zstd") as stored,
         _with_offsets(stored) as placed,
     ):
         numbers = {ROW_SEQ: line_id + F.col("_extract_offset"), "line_no": line_id + F.col("_file_offset")}

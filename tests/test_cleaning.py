@@ -5,10 +5,11 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from cardpulse.operators import profiling, quality
+from cardpulse.operators import profiling, quality, skew
 from cardpulse.operators.anomalies import enrich
-from cardpulse.operators.cleaning import clean, highest_after_cleaning, removed_rows
+from cardpulse.operators.cleaning import clean, clean_stored, highest_after_cleaning, removed_rows
 from cardpulse.queries.inputs import REPORT_TIME, raw_payments
+from cardpulse.sources.tables import write_table
 from tests.compare import assert_same_frames
 from tests.samples import frame, payment
 
@@ -88,3 +89,17 @@ def test_the_first_amount_of_an_id_has_no_part_in_what_is_discarded(spark):
     rows = frame(spark, [payment(seq, transaction_id=key, amount=amount) for seq, (key, amount) in enumerate(amounts)])
     discarded = quality.duplicate_id_conflicts(rows).select("transaction_id", "discarded_amount")
     assert dict(discarded.collect()) == {"A": 5, "B": 0.05, "C": 0}
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "is_shuffled"), [(skew.MAX_BROADCAST_BYTES, False), (0, True)])
+def test_stored_rows_are_cleaned_where_they_lie(spark, tmp_path, monkeypatch, broadcast_bytes, is_shuffled):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    ids, amounts = [None, *map(str, range(40))], [5.0, 7.5, None, math.nan, -1.0, 9.0, 0.0]
+    rows = [
+        payment(seq or None, transaction_id=ids[seq % 41], amount=amounts[seq % 7], total_debt=math.nan)
+        for seq in range(100)
+    ]
+    twice = frame(spark, rows * 2).repartition(spark.sparkContext.defaultParallelism)
+    cleaned = clean_stored(write_table(twice, str(tmp_path), "twice"))
+    assert ("hashpartitioning(transaction_id" in cleaned._jdf.queryExecution().executedPlan().toString()) == is_shuffled
+    assert_same_frames(cleaned, clean(twice))
