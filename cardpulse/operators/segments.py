@@ -6,7 +6,8 @@ exactly; Spark spreads that count over (key, client) pairs, so a dominant city o
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +16,46 @@ from cardpulse.config import DEFAULT_POLICY, Bands, Policy
 from cardpulse.functions.numeric import band_position, rounded
 from cardpulse.schema import named
 
+# The number of clients by a band's column and label.
+BandClients = Mapping[tuple[str, str], int]
+
+_BITS_PER_WORD = 63
+
 
 def _clients() -> Column:
     return F.count_distinct("client_id")
 
 
+def clients_per_band(featured: DataFrame, policy: Policy = DEFAULT_POLICY) -> BandClients:
+    """Count the clients of all bands in one shuffle, of one bit per client and band.
+
+    Given these as ``counted``, the band reports of the same rows need no shuffle by client of their own.
+    """
+    kinds = {
+        "income_segment": policy.income_segments,
+        "credit_category": policy.credit_categories,
+        "age_group": policy.age_groups,
+        "health_tier": policy.health_tiers,
+        "savings_segment": policy.savings_segments,
+    }
+    bands = dict.fromkeys((key, label) for key, kind in kinds.items() for label in kind.labels)
+    marks, counts = defaultdict(list), []
+    for index, (key, label) in enumerate(bands):
+        word, bit = f"_word_{index // _BITS_PER_WORD}", index % _BITS_PER_WORD
+        marks[word].append(F.shiftleft(F.col(key).eqNullSafe(label).cast("bigint"), bit))
+        counts.append(F.count_if(F.bit_get(word, F.lit(bit)) == 1))
+    words = {word: F.bit_or(sum(bits)) for word, bits in marks.items()}
+    clients = featured.dropna(subset="client_id").groupBy("client_id").agg(*named(words))
+    return dict(zip(bands, clients.agg(*counts).first()))
+
+
+def _band_clients(key: str, counted: BandClients | None) -> Column:
+    if counted is None:
+        return _clients()
+    counts = (F.when(F.col(key) == label, clients) for (name, label), clients in counted.items() if name == key)
+    return F.coalesce(*counts, F.lit(0)).cast("bigint")
+
+
 def _mean(name: str) -> Column:
     return rounded(F.avg(name), 2)
 
@@ -70,13 +106,15 @@ def monthly_trend(cleaned: DataFrame) -> DataFrame:
     return month_totals(cleaned).orderBy("year", "month")
 
 
-def income_segments(featured: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def income_segments(
+    featured: DataFrame, policy: Policy = DEFAULT_POLICY, counted: BandClients | None = None
+) -> DataFrame:
     """Clients, health, savings capacity, spending and credit per income band."""
     return _band_report(
         featured,
         "income_segment",
         policy.income_segments,
-        clients=_clients(),
+        clients=_band_clients("income_segment", counted),
         avg_health_score=_mean("financial_health_score"),
         avg_savings_cap=_mean("savings_capacity"),
         avg_txn_value=_mean("amount"),
@@ -84,13 +122,15 @@ def income_segments(featured: DataFrame, policy: Policy = DEFAULT_POLICY) -> Dat
     )
 
 
-def credit_analysis(featured: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def credit_analysis(
+    featured: DataFrame, policy: Policy = DEFAULT_POLICY, counted: BandClients | None = None
+) -> DataFrame:
     """Clients, income, debt, savings capacity and spending per credit band."""
     return _band_report(
         featured,
         "credit_category",
         policy.credit_categories,
-        count=_clients(),
+        count=_band_clients("credit_category", counted),
         avg_income=_mean("yearly_income"),
         avg_debt=_mean("total_debt"),
         avg_savings_cap=_mean("savings_capacity"),
@@ -98,13 +138,15 @@ def credit_analysis(featured: DataFrame, policy: Policy = DEFAULT_POLICY) -> Dat
     )
 
 
-def age_group_analysis(featured: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def age_group_analysis(
+    featured: DataFrame, policy: Policy = DEFAULT_POLICY, counted: BandClients | None = None
+) -> DataFrame:
     """Clients, spending, income, health and savings capacity per age band."""
     return _band_report(
         featured,
         "age_group",
         policy.age_groups,
-        clients=_clients(),
+        clients=_band_clients("age_group", counted),
         avg_txn_value=_mean("amount"),
         avg_income=_mean("yearly_income"),
         avg_health_score=_mean("financial_health_score"),
@@ -112,13 +154,15 @@ def age_group_analysis(featured: DataFrame, policy: Policy = DEFAULT_POLICY) ->
     )
 
 
-def health_distribution(featured: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def health_distribution(
+    featured: DataFrame, policy: Policy = DEFAULT_POLICY, counted: BandClients | None = None
+) -> DataFrame:
     """Clients, income, credit, debt and savings capacity per health tier."""
     return _band_report(
         featured,
         "health_tier",
         policy.health_tiers,
-        count=_clients(),
+        count=_band_clients("health_tier", counted),
         avg_income=_mean("yearly_income"),
         avg_credit=_mean("credit_score"),
         avg_debt=_mean("total_debt"),
@@ -126,13 +170,15 @@ def health_distribution(featured: DataFrame, policy: Policy = DEFAULT_POLICY) ->
     )
 
 
-def savings_segments(featured: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def savings_segments(
+    featured: DataFrame, policy: Policy = DEFAULT_POLICY, counted: BandClients | None = None
+) -> DataFrame:
     """Clients, income, health and spending per savings band. A client can be in several bands."""
     return _band_report(
         featured,
         "savings_segment",
         policy.savings_segments,
-        count=_clients(),
+        count=_band_clients("savings_segment", counted),
         avg_income=_mean("yearly_income"),
         avg_health=_mean("financial_health_score"),
         avg_txn=_mean("amount"),

@@ -25,16 +25,16 @@ from cardpulse.functions.aggregates import row_count, total
 from cardpulse.functions.numeric import number, percent
 from cardpulse.models.examples import EmptyTrainingSetError, model_inputs
 from cardpulse.models.risk import RiskModel, client_risk, risk_overview
-from cardpulse.operators import alerts, anomalies, kpis, quality, segments
+from cardpulse.operators import alerts, anomalies, kpis, places, quality, segments
 from cardpulse.operators.cleaning import clean, keep_positive
 from cardpulse.operators.features import with_indicators
 from cardpulse.operators.reshape import stacked
 from cardpulse.plans.journal import COMPLETE, HISTORY, RunJournal, read_status
-from cardpulse.schema import quoted
-from cardpulse.session import SPLIT_LONG_METHODS, cached, run_concurrently, session_settings
+from cardpulse.schema import ROW_SEQ, quoted
+from cardpulse.session import SPLIT_LONG_METHODS, cached, run_concurrently, session_settings, small_task_sizing
 from cardpulse.sources.csv_records import DEFAULT_FORMAT, CsvFormat
 from cardpulse.sources.extracts import Extract, extract_version, open_extract
-from cardpulse.sources.filesystem import child
+from cardpulse.sources.filesystem import child, total_bytes
 from cardpulse.sources.tables import write_partitioned, write_table, write_tables
 
 log = logging.getLogger(__name__)
@@ -81,15 +81,16 @@ def _summaries(
     detail: DataFrame, figures: DataFrame, as_of: datetime, policy: Policy
 ) -> dict[str, Callable[[], DataFrame]]:
     """How each of the other eleven tables derives from the scored detail table and its ``kpi_values``."""
+    clients = segments.clients_per_band(detail, policy)
     return {
         "KPI_Summary": partial(kpis.kpi_summary, figures, as_of),
         "City_Performance": partial(segments.city_performance, detail),
-        "Income_Segments": partial(segments.income_segments, detail, policy),
-        "Credit_Analysis": partial(segments.credit_analysis, detail, policy),
+        "Income_Segments": partial(segments.income_segments, detail, policy, clients),
+        "Credit_Analysis": partial(segments.credit_analysis, detail, policy, clients),
         "Monthly_Trend": partial(segments.monthly_trend, detail),
-        "Age_Group_Analysis": partial(segments.age_group_analysis, detail, policy),
-        "Financial_Health": partial(segments.health_distribution, detail, policy),
-        "Savings_Segments": partial(segments.savings_segments, detail, policy),
+        "Age_Group_Analysis": partial(segments.age_group_analysis, detail, policy, clients),
+        "Financial_Health": partial(segments.health_distribution, detail, policy, clients),
+        "Savings_Segments": partial(segments.savings_segments, detail, policy, clients),
         ALERTS: partial(alerts.at_risk_alerts, detail),
         CLIENT_RISK: partial(client_risk, detail, policy),
         "KPI_Digest": partial(kpis.kpi_digest, figures, as_of),
@@ -135,7 +136,7 @@ def run_daily_report(
 
     if not journal.is_done(DETAIL):
         with (
-            session_settings(spark, SPLIT_LONG_METHODS),
+            session_settings(spark, SPLIT_LONG_METHODS | small_task_sizing(spark, total_bytes(spark, input_path))),
             open_extract(spark, input_path, input_format, csv_format) as extract,
         ):
             finish(DETAIL, _write_detail(extract, output_folder, as_of, policy, journal))
@@ -154,12 +155,15 @@ def _write_detail(
 ) -> dict[str, Any]:
     """Write the model, the audit tables and the scored detail table; return the run's figures.
 
-    The model, the fence and the quality counts come from one cached copy of a few numbers per id, so the full rows
-    are shuffled only once, on their way to the detail table. Nothing in the folder changes until the model exists.
+    The model, the fence and the quality counts come from one cached copy of a few numbers per id. For a Parquet extract
+    that copy also says where the cleaned rows lie, so they go from the scan straight to the detail table; otherwise
+    they are shuffled once. Nothing in the folder changes until the model exists.
     """
     raw, spark = extract.payments, extract.payments.sparkSession
     inputs = model_inputs(raw, policy.model).columns
-    with cached(quality.checked_firsts(raw, as_of, policy, inputs)) as firsts:
+    in_place = extract.has_places and places.scans_in_parallel(raw) and raw.where(F.isnull(ROW_SEQ)).isEmpty()
+    checked, keep = (places.with_places(raw), [*inputs, *places.PLACE]) if in_place else (raw, inputs)
+    with cached(quality.checked_firsts(checked, as_of, policy, keep)) as firsts:
         numbers = keep_positive(firsts).select(*inputs)
         has_payments, highest = numbers.agg(row_count() > 0, F.max("yearly_income")).first()
 
@@ -175,7 +179,11 @@ def _write_detail(
             scored = with_indicators(numbers, policy, number(highest))
             counts = kpis.run_metrics(raw, anomalies.with_anomaly_label(scored, policy, number(fence))).first()
             figures = {"rows": counts.asDict(), "upper_fence": fence}
-            return anomalies.enrich(clean(raw), policy, number(highest), number(fence)), figures
+            kept = places.rows_at(raw, keep_positive(firsts)) if in_place else None
+            cleaned = clean(raw) if kept is None else kept
+            enriched = anomalies.enrich(cleaned, policy, number(highest), number(fence))
+            # The write needs this order anyway. Sorting here lets Spark compile the features apart from the scoring.
+            return enriched.sortWithinPartitions("year"), figures
 
         model, (enriched, figures) = run_concurrently(spark, train, derive)
         detail = model.with_churn_probability(enriched) if model else enriched.withColumn(_PROBABILITY, number(0))

@@ -22,10 +22,14 @@ INPUT_FORMATS = ("csv", "parquet")
 
 @dataclass(frozen=True)
 class Extract:
-    """Raw payments with ``row_seq``, and the lines that couldn't be loaded; a Parquet table has none."""
+    """Raw payments with ``row_seq``, and the lines that couldn't be loaded; a Parquet table has none.
+
+    ``has_places`` says that the payments are read straight from Parquet files.
+    """
 
     payments: DataFrame
     rejects: DataFrame
+    has_places: bool = False
 
 
 @contextmanager
@@ -39,7 +43,7 @@ def open_extract(
     elif input_format == "parquet":
         payments = read_payments(spark, path)
         require_columns(payments, [ROW_SEQ])
-        yield Extract(payments.drop("file_name", "line_no"), local_rows(spark, [], ddl(LINE_COLUMNS)))
+        yield Extract(payments.drop("file_name", "line_no"), local_rows(spark, [], ddl(LINE_COLUMNS)), has_places=True)
     else:
         raise ValueError(f"Unknown input format {input_format!r}; choose from {', '.join(INPUT_FORMATS)}")
 
