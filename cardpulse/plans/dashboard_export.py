@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField
+from pyspark.sql.types import NumericType
 
 from cardpulse.functions.aggregates import row_count, total
 from cardpulse.functions.numeric import finite_or_zero, number
@@ -18,6 +18,7 @@ from cardpulse.schema import ROW_SEQ, column
 from cardpulse.session import run_concurrently, session_settings, split_sizing
 from cardpulse.sources.filesystem import child
 from cardpulse.sources.tables import read_table, write_table
+from cardpulse.sources.workspace import checkpointed
 
 # The columns that a table is grouped by. They keep their own names, like client_id and all columns of the detail.
 _GROUP_KEYS = {
@@ -45,20 +46,26 @@ def _export(name: str, table: DataFrame, folder: str) -> DataFrame:
     shown = table.drop(ROW_SEQ if name == DETAIL else "position")
     write_table(shown.toDF(*(dashboard_header(name, own) for own in shown.columns)), folder, name, "csv")
     written = read_table(table.sparkSession, folder, name, None, "csv")
-
-    def account(position: int, header: str, field: StructField) -> Column:
-        is_summed = isinstance(field.dataType, NumericType) and field.name != "churn_probability"
+    # Numbers are parsed in a step of their own. Inside the sum, Spark would parse each once to test and once to add it.
+    summed = {
+        header: f"_number_{index}"
+        for index, (header, field) in enumerate(zip(written.columns, shown.schema))
+        if isinstance(field.dataType, NumericType) and field.name != "churn_probability"
+    }
+    parsed = written.withColumns({value: column(header).cast("double") for header, value in summed.items()})
+
+    def account(position: int, header: str) -> Column:
         return F.struct(
             F.lit(name).alias("table_name"),
             F.lit(position).alias("position"),
             F.lit(header).alias("header"),
             row_count().alias("row_count"),
             F.count_if(column(header) != "").alias("filled"),
-            (total(finite_or_zero(column(header))) if is_summed else number(None)).alias("total"),
+            (total(finite_or_zero(F.col(summed[header]))) if header in summed else number(None)).alias("total"),
         )
 
-    accounts = (account(position, *pair) for position, pair in enumerate(zip(written.columns, shown.schema), 1))
-    return written.agg(F.array(*accounts).alias("accounts")).select(F.inline("accounts"))
+    accounts = (account(position, header) for position, header in enumerate(written.columns, 1))
+    return checkpointed(parsed.agg(F.array(*accounts).alias("accounts")).select(F.inline("accounts")))
 
 
 def export_for_dashboard(report: Mapping[str, DataFrame], folder: str) -> DataFrame:
@@ -67,7 +74,8 @@ def export_for_dashboard(report: Mapping[str, DataFrame], folder: str) -> DataFr
     The account has the column's table, position and header, the table's records, how many of them fill the column,
     and the sum of its finite numbers. Probabilities aren't summed.
 
-    One task writes a CSV file and one accounts for it, so the tables are exported in small splits.
+    One task writes a CSV file and one accounts for it, so the tables are exported and read back in small splits.
+    The account is stored, so the files are read once however often it is used.
     """
     spark = report[DETAIL].sparkSession
     exports = (partial(_export, name, table, folder) for name, table in report.items())

@@ -49,6 +49,12 @@ def test_the_detail_is_exported_by_several_tasks_per_core(spark, many_files, tmp
     assert len(list((tmp_path / DETAIL).glob("*.csv"))) > 2 * spark.sparkContext.defaultParallelism
 
 
+def test_the_account_is_taken_once_and_outlasts_the_next_export(spark, many_files, tmp_path):
+    account = export_for_dashboard({DETAIL: many_files}, str(tmp_path))
+    export_for_dashboard({DETAIL: many_files.limit(1)}, str(tmp_path))
+    assert account.collect() == [(DETAIL, 1, "amount", 10_000, 10_000, sum(range(10_000)))]
+
+
 def test_empty_tables_keep_the_headers_of_the_dashboard(spark, empty_dir):
     headers = {name: [] for name in REPORT_TABLES}
     for row in dashboard_export(spark, empty_dir).orderBy("position").collect():
