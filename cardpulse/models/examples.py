@@ -7,7 +7,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardpulse.config import ModelSettings
@@ -54,10 +54,14 @@ def layout_partitions(size: int) -> int:
     return max(_MIN_PARTITIONS, math.ceil(size / _ROWS_PER_PARTITION))
 
 
-def in_fixed_layout(rows: DataFrame, row_key: Sequence[str], size: int) -> DataFrame:
+def in_fixed_layout(
+    rows: DataFrame, row_key: Sequence[str], size: int, columns: Sequence[Column | str] = ("*",)
+) -> DataFrame:
     """Checkpoint ``size`` rows, spread evenly in an order that depends only on a key that tells them apart.
 
     MLlib seeds its sampling per partition. With a fixed layout the same rows give the same model on
     any cluster, and a task that runs again after an executor is lost draws the same sample.
+    Only ``columns`` are stored, so they are computed once and the key need not be among them.
     """
-    return checkpointed(rows.repartition(layout_partitions(size), *row_key).sortWithinPartitions(*row_key))
+    laid_out = rows.repartition(layout_partitions(size), *row_key).sortWithinPartitions(*row_key)
+    return checkpointed(laid_out.select(*columns))

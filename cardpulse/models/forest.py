@@ -53,8 +53,8 @@ class Forest:
             seed=settings.seed,
         )
         label = F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES)
-        laid_out = in_fixed_layout(examples, examples.columns, size)
-        fitted = classifier.fit(laid_out.select(_vector(settings.features), label))
+        # MLlib reads its input three times, so it is stored ready to use and without the other columns.
+        fitted = classifier.fit(in_fixed_layout(examples, examples.columns, size, [_vector(settings.features), label]))
         # The copy has no training summary, which would drag the whole session into every scoring task.
         return cls(fitted.copy().setRawPredictionCol("").setPredictionCol(""), settings.features)
 

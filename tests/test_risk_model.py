@@ -9,7 +9,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cardpulse.config import DEFAULT_POLICY, INDICATORS, RISK_LABELS, ModelSettings
-from cardpulse.models.examples import EmptyTrainingSetError, training_set, with_split
+from cardpulse.models.examples import EmptyTrainingSetError, in_fixed_layout, training_set, with_split
 from cardpulse.models.forest import Forest
 from cardpulse.models.risk import RiskModel
 from cardpulse.operators.cleaning import clean
@@ -18,6 +18,7 @@ from cardpulse.plans.modelling import run_churn_prediction
 from cardpulse.queries import live, risk
 from cardpulse.queries.inputs import cleaned_payments, portfolio, stored_feed
 from cardpulse.queries.shared_sql import CLEANED_FEED_SQL, CLEANED_SQL, sql_with_features
+from cardpulse.sources.workspace import checkpointed
 from tests.compare import assert_matches_sql, assert_same_frames
 from tests.samples import STRESSED, frame, payment
 
@@ -155,6 +156,23 @@ def test_equal_examples_are_weighed_by_their_number(spark):
     assert 0 < max(row.probability for row in scored.collect()) < 0.1
 
 
+def test_a_forest_stores_only_vectors_and_labels_in_the_order_of_the_whole_rows(spark, monkeypatch):
+    examples = spark.range(500).selectExpr("id", "md5(string(id)) AS client_id", "id % 7 AS x", "id % 2 AS label")
+    whole = in_fixed_layout(examples, examples.columns, 500).select("*", F.spark_partition_id().alias("part"))
+    stored = []
+
+    def store(rows):
+        stored.append(checkpointed(rows))
+        return stored[-1]
+
+    monkeypatch.setattr("cardpulse.models.examples.checkpointed", store)
+    Forest.fit(examples, ModelSettings(("x",)))
+    assert [len(rows.columns) for rows in stored] == [2]
+    found = stored[0].select("*", F.spark_partition_id()).collect()
+    expected = [([row.x], row.label, row.part) for row in whole.collect()]
+    assert [(list(vector), label, part) for vector, label, part in found] == expected
+
+
 def test_scoring_works_in_a_session_that_has_observed_metrics(spark):
     session = spark.newSession()
     session.range(1).observe(Observation(), F.count("id")).collect()
